@@ -1,0 +1,93 @@
+"""Deliveries that publish a file again, and so may withdraw trips as well as add and amend them.
+
+When a record is withdrawn, a copy in another file may take its place, so the raw records are kept
+beside the fact. They are partitioned by file, which lets a delivery swap a file without touching
+the others, and by pickup month, which lets it find every record of the trips that it affects.
+"""
+
+from datetime import date
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hailstone.incremental.merging import distinct_dates, read_dates, replace_dates
+from hailstone.models import marts, star
+from hailstone.models.catalog import MODELS
+from hailstone.models.staging import conform_layout, stage_trips
+from hailstone.models.validation import validate_trips, validated_trips
+from hailstone.quality.checks import require_reconciled
+from hailstone.runtime import concurrently
+from hailstone.settings import Settings
+from hailstone.sources.store import Table, TableStore, month_of
+from hailstone.sources.trip_files import with_load_time
+
+RAW_FILES = Table("raw/trip_files", {"file": "md5(filename)", "month": month_of("tpep_pickup_datetime")})
+FACT = MODELS["fct_trips"].table
+ZONE_MART = MODELS["daily_zone_performance"].table
+CHANGE_LOG = Table("results/fact_changes")
+
+
+class Delivered(NamedTuple):
+    """The pickup ``dates`` that a delivery touched, and their fact rows before and after it."""
+
+    dates: list[date]
+    before: DataFrame
+    after: DataFrame
+
+
+def store_history(store: TableStore, raw: DataFrame, zones: DataFrame, settings: Settings) -> DataFrame:
+    """Store the raw records and the fact that later deliveries apply to; return the fact."""
+    tables = {FACT: _fact(raw, zones, settings), RAW_FILES: conform_layout(raw)}
+    return store.publish_together(tables)[0]
+
+
+def apply_delivery(store: TableStore, delivery: DataFrame, zones: DataFrame, settings: Settings) -> Delivered:
+    """Replace or add the delivery's files and bring the fact up to date, in one commit.
+
+    The touched dates are those of the valid records that arrive or leave, whatever month their
+    file is named for. Columns that the stored records lack are ignored.
+    """
+    arriving = with_load_time(conform_layout(delivery)).select(*store.read(RAW_FILES, file=[]).columns)
+    files = [row[0] for row in arriving.selectExpr(RAW_FILES.partitions["file"]).distinct().collect()]
+    moving = validate_trips(stage_trips(store.read(RAW_FILES, file=files).unionByName(arriving)), settings)
+    find_dates = partial(distinct_dates, moving, "pickup_at")
+    with store.transaction():
+        dates, _ = concurrently(store.spark, [find_dates, partial(store.replace, RAW_FILES, arriving, file=files)])
+        before = read_dates(store, FACT, "pickup_date", dates)
+        records = read_dates(store, RAW_FILES, "tpep_pickup_datetime", dates)
+        replace_dates(store, FACT, "pickup_date", dates, _fact(records, zones, settings))
+    return Delivered(dates, before, read_dates(store, FACT, "pickup_date", dates))
+
+
+def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row per trip that was added, removed or changed, with the columns that changed."""
+    columns = sorted(name for name in before.columns if name != "trip_id")
+    old, new = F.col("old"), F.col("new")
+    change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
+    differing = [F.when(~old[name].eqNullSafe(new[name]), name) for name in columns]
+    either = F.coalesce(new, old)
+    return (
+        before.select("trip_id", F.struct(*columns).alias("old"))
+        .join(after.select("trip_id", F.struct(*columns).alias("new")), "trip_id", "full")
+        .where(~old.eqNullSafe(new))
+        .select(
+            "trip_id",
+            change.alias("change_type"),
+            F.when(change == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
+            *(either[name].alias(name) for name in ("pickup_date", "pickup_location_id", "total_amount")),
+        )
+    )
+
+
+def refresh_zone_mart(store: TableStore, delivered: Delivered, zones: DataFrame) -> None:
+    """Recompute the touched dates of the daily zone mart; commit only if it reconciles."""
+    with store.transaction():
+        fresh = marts.daily_zone_performance(delivered.after, zones)
+        replace_dates(store, ZONE_MART, "pickup_date", delivered.dates, fresh)
+        require_reconciled(store.read(ZONE_MART), store.read(FACT).count())
+
+
+def _fact(raw: DataFrame, zones: DataFrame, settings: Settings) -> DataFrame:
+    return star.fct_trips(star.enrich_with_zones(validated_trips(stage_trips(raw), settings), zones))
