@@ -24,6 +24,7 @@ class Model:
     inputs: tuple[str, ...]
     derive: Callable[..., DataFrame]
     partitions: dict[str, str] = field(default_factory=dict)
+    compact: bool = False
 
     @property
     def is_view(self) -> bool:
@@ -31,7 +32,7 @@ class Model:
 
     @property
     def table(self) -> Table:
-        return Table(f"{self.layer}/{self.name}", self.partitions)
+        return Table(f"{self.layer}/{self.name}", self.partitions, self.compact)
 
     @property
     def sql_name(self) -> str:
@@ -84,6 +85,7 @@ MODELS = {
             ("fct_trips", "dim_zones"),
             lambda _, fact, zones: marts.daily_zone_performance(fact, zones),
             partitions={"month": month_of("pickup_date")},
+            compact=True,
         ),
         Model(
             "daily_weather_trip_summary",
@@ -139,7 +141,8 @@ class Relations:
         """These columns of ``fct_trips``: from the stored fact, or else by the cheapest plan."""
         if "fct_trips" in self._stored:
             return self["fct_trips"].select(*columns)
-        return star.fact_projection(self["stage_trips"], self["stage_zones"], self.settings, columns)
+        zones = partial(self.__getitem__, "stage_zones")
+        return star.fact_projection(self["stage_trips"], zones, self.settings, columns)
 
     def share_fact(self, *columns: str) -> None:
         """De-duplicate once for many readers: store what the marts read of the fact, and more."""

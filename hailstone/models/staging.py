@@ -9,6 +9,7 @@ from pyspark.sql.types import FractionalType
 from hailstone.functions import codes
 from hailstone.functions.money import to_money
 from hailstone.functions.numbers import nan_to_null
+from hailstone.functions.reuse import built_once
 from hailstone.sources.tables import lower_case_columns
 
 # Staged name and raw name of each money column. The total comes last.
@@ -57,11 +58,15 @@ def stage_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
     raw = conform_layout(raw)
     fractional = {column.name for column in raw.schema if isinstance(column.dataType, FractionalType)}
+    return raw.select(*_staged_columns(frozenset(fractional)), *keep)
 
+
+@built_once
+def _staged_columns(fractional: frozenset[str]) -> tuple[Column, ...]:
     def whole(name: str, kind: str = "int") -> Column:
         return (F.rint(nan_to_null(F.col(name))) if name in fractional else F.col(name)).cast(kind)
 
-    return raw.select(
+    return (
         whole("vendorid").alias("vendor_id"),
         codes.decode_vendor(F.col("vendorid")).alias("vendor_name"),
         F.col("tpep_pickup_datetime").cast("timestamp_ntz").alias("pickup_at"),
@@ -77,8 +82,7 @@ def stage_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         codes.decode_payment_type(F.col("payment_type")).alias("payment_type_description"),
         *(to_money(F.col(raw_name)).alias(name) for name, raw_name in MONEY_COLUMNS.items()),
         F.col("filename").alias("source_file"),
-        "_loaded_at",
-        *keep,
+        F.col("_loaded_at"),
     )
 
 

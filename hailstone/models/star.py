@@ -4,14 +4,15 @@ Joins to the zone list carry no broadcast hint. Spark broadcasts it while its me
 below the session's threshold, and beyond that shuffles and splits the busy zones.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions import measures
 from hailstone.functions.clock import is_weekend, iso_day_of_week
+from hailstone.functions.reuse import built_once
 from hailstone.models.staging import AMOUNTS
 from hailstone.models.validation import SURVIVOR_ORDER, validated_trips
 from hailstone.settings import Settings
@@ -55,25 +56,21 @@ def with_zone(trips: DataFrame, zones: DataFrame, role: str) -> DataFrame:
     return trips.join(lookup, F.col(f"{role}_location_id") == F.col("_zone"), "left").drop("_zone")
 
 
-def with_trip_measures(trips: DataFrame) -> DataFrame:
-    """Add duration, speed and tip percentage."""
+@built_once
+def _trip_measures() -> tuple[Column, ...]:
     times = F.col("pickup_at"), F.col("dropoff_at")
-    return trips.withColumns(
-        {
-            "trip_duration_minutes": measures.trip_duration_minutes(*times),
-            "average_speed_mph": measures.average_speed_mph(F.col("trip_distance_miles"), *times),
-            "tip_percentage": measures.tip_percentage(F.col("tip_amount"), F.col("fare_amount")),
-        }
+    return (
+        measures.trip_duration_minutes(*times).alias("trip_duration_minutes"),
+        measures.average_speed_mph(F.col("trip_distance_miles"), *times).alias("average_speed_mph"),
+        measures.tip_percentage(F.col("tip_amount"), F.col("fare_amount")).alias("tip_percentage"),
     )
 
 
-def enrich_with_zones(
-    trips: DataFrame, zones: DataFrame, roles: Sequence[str] = ZONE_ROLES
-) -> DataFrame:
+def enrich_with_zones(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Validated trips with the names of their zones and their derived measures."""
-    for role in roles:
+    for role in ZONE_ROLES:
         trips = with_zone(trips, zones, role)
-    return with_trip_measures(trips)
+    return trips.select("*", *_trip_measures())
 
 
 def fct_trips(enriched: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> DataFrame:
@@ -84,19 +81,22 @@ def fct_trips(enriched: DataFrame, columns: Sequence[str] = FACT_COLUMNS) -> Dat
 
 
 def fact_projection(
-    staged: DataFrame, zones: DataFrame, settings: Settings, columns: Sequence[str]
+    staged: DataFrame, zones: Callable[[], DataFrame], settings: Settings, columns: Sequence[str]
 ) -> DataFrame:
     """Some columns of the fact, for less work than building all of it.
 
     A survivor's attribute is settled by the survivor order up to that attribute, so the rest of
     the order needn't be read, sorted or shuffled. Columns that follow from the trip key need no
-    order at all, and then duplicates go in a hash aggregate. Zone ids must be unique.
+    order at all, and then duplicates go in a hash aggregate. ``zones`` is called only if a zone's
+    name or borough is wanted, and its ids must be unique.
     """
     needed = {_SETTLED_BY.get(name, name) for name in columns}
     depth = max((place for place, name in enumerate(SURVIVOR_ORDER, 1) if name in needed), default=0)
-    roles = [role for role in ZONE_ROLES if needed & {f"{role}_borough", f"{role}_zone_name"}]
     trips = validated_trips(staged, settings, SURVIVOR_ORDER[:depth])
-    return fct_trips(enrich_with_zones(trips, zones, roles), columns)
+    for role in ZONE_ROLES:
+        if needed & {f"{role}_borough", f"{role}_zone_name"}:
+            trips = with_zone(trips, zones(), role)
+    return fct_trips(trips.select("*", *_trip_measures()), columns)
 
 
 def dim_zones(zones: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """From staged records to trips: plausibility rules, one survivor per trip, and a stable id."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.clock import boundary_diff, midnight
 from hailstone.functions.keys import surrogate_key
+from hailstone.functions.reuse import built_once
 from hailstone.models.staging import CHARGES
 from hailstone.operators.duplicates import deduplicate
 from hailstone.operators.frames import all_of
@@ -31,11 +32,13 @@ SURVIVOR_ORDER = (
 )
 
 
+@built_once
 def trip_id() -> Column:
     return surrogate_key(*TRIP_KEY).alias("trip_id")
 
 
-def trip_rules(settings: Settings) -> dict[str, Column]:
+@built_once
+def trip_rules(settings: Settings) -> Mapping[str, Column]:
     """What a staged record must meet, by rule name. A rule that comes out null isn't met."""
     limits = settings.limits
     pickup, dropoff = F.col("pickup_at"), F.col("dropoff_at")

@@ -33,10 +33,15 @@ class Table:
 
     ``partitions`` maps each partition's name to a SQL expression over the table's columns, whose
     values must be letters and digits. Partitions shape the folders only; they are not columns.
+
+    Each task writes a file into every partition that it has rows for. For tables of trips that
+    gives files of a fair size, and saves shuffling their wide rows again. A ``compact`` table is
+    shuffled into files of even size first, which suits tables of totals.
     """
 
     name: str
     partitions: Mapping[str, str] = field(default_factory=dict, compare=False)
+    compact: bool = False
 
     def partition_columns(self) -> list[Column]:
         return [F.expr(value).alias(name) for name, value in self.partitions.items()]
@@ -143,10 +148,9 @@ class TableStore:
         """Write rows in the table's layout, without making them a part of it yet."""
         schema = rows.schema.jsonValue()
         folders = [f"{table.name}/{uuid4().hex}"]
-        if table.partitions:
-            # Rebalancing splits a large partition over many tasks and gathers a small one into
-            # a single file, where each task would otherwise add a file to every partition.
-            rows = rows.select("*", *table.partition_columns()).hint("rebalance", *table.partitions)
+        rows = rows.select("*", *table.partition_columns())
+        if table.compact:
+            rows = rows.hint("rebalance", *table.partitions)
         rows.write.partitionBy(*table.partitions).parquet(f"{self.root}/{folders[0]}")
         for partition in table.partitions:
             folders = [

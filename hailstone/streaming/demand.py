@@ -22,8 +22,8 @@ from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore, month_of, months_of
 from hailstone.streaming.feeds import Feed, start_job
 
-DEMAND_WINDOWS = Table("streaming/demand_windows", {"month": month_of("window_start")})
-BUSY_SPELLS = Table("streaming/busy_spells", {"month": month_of("spell_end")})
+DEMAND_WINDOWS = Table("streaming/demand_windows", {"month": month_of("window_start")}, compact=True)
+BUSY_SPELLS = Table("streaming/busy_spells", {"month": month_of("spell_end")}, compact=True)
 
 WINDOW_STEP = "15 minutes"
 STEPS_PER_WINDOW = 4

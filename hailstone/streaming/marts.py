@@ -24,7 +24,7 @@ from hailstone.sources.store import Table, TableStore, month_of
 from hailstone.sources.tables import WEATHER_RESPONSE_SCHEMA
 from hailstone.streaming.feeds import Feed, start_job
 
-ZONE_MART = Table("streaming/daily_zone_performance", {"month": month_of("pickup_date")})
+ZONE_MART = Table("streaming/daily_zone_performance", {"month": month_of("pickup_date")}, compact=True)
 
 # These two have one row per day, and so need no partitions.
 DAILY_TOTALS = Table("streaming/daily_trip_totals")
