@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.money import money_sum, total_or_zero
 from hailstone.operators.duplicates import possible_duplicates
-from hailstone.operators.frames import fan_out, sum_or_zero, union_by_name
+from hailstone.operators.frames import fan_out, group_by_each, sum_or_zero, union_by_name
 
 
 def audit_join_fanout(
@@ -51,22 +51,16 @@ def audit_join_row_loss(
     """The rows and money that inner joins would drop, per ``join_name`` and ``key_text``.
 
     Each join is (column of ``left``, other frame, its column of the same type). Null matches
-    nothing. Keys are compared as text, so that one scan of ``left`` serves all joins.
+    nothing. One scan of ``left`` serves all joins.
     """
-    sides = fan_out(
-        {"join_name": F.lit(name), "key_text": F.col(key).cast("string")}
-        for name, (key, _, _) in joins.items()
-    )
+    keys = {name: key for name, (key, _, _) in joins.items()}
+    used = group_by_each(left, keys, F.count("*"), money_sum(amount))
     offered = union_by_name(
         right.select(F.lit(name).alias("join_name"), F.col(key).cast("string").alias("key_text"))
         for name, (_, right, key) in joins.items()
     )
-    return (
-        left.select(sides, amount)
-        .groupBy("join_name", "key_text")
-        .agg(F.count("*").alias("lost_rows"), money_sum(amount).alias("lost_amount"))
-        .join(offered, ["join_name", "key_text"], "left_anti")
-    )
+    named = used.toDF("join_name", "key_text", "lost_rows", "lost_amount")
+    return named.join(offered, ["join_name", "key_text"], "left_anti")
 
 
 def audit_null_groups(

@@ -1,11 +1,12 @@
 -- uses: stage_trips
 WITH cells AS (
-    SELECT source_file, column_name, if(isfinite(number), number, NULL) AS value
-    FROM (SELECT source_file, COLUMNS('_(id|count|miles|amount)$')::DOUBLE FROM stage_trips)
+    SELECT source_file, column_name, if(isfinite(number::DOUBLE), number::DOUBLE, NULL) AS value,
+           if(value IS NOT NULL, (value, TRY_CAST(number AS BIGINT)), NULL) AS exact
+    FROM (SELECT source_file, COLUMNS('_(id|count|miles|amount)$')::TEXT FROM stage_trips)
     UNPIVOT INCLUDE NULLS (number FOR column_name IN (COLUMNS(* EXCLUDE (source_file))))
 )
 SELECT source_file, column_name, count(*) AS row_count, count(*) - count(value) AS missing_count,
        count(*) FILTER (value = 0) AS zero_count, count(*) FILTER (value < 0) AS negative_count,
-       count(DISTINCT value) AS distinct_count, min(value) AS min_value, max(value) AS max_value
+       count(DISTINCT exact) AS distinct_count, min(value) AS min_value, max(value) AS max_value
 FROM cells
 GROUP BY ALL

@@ -14,6 +14,10 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = "-- uses:"
 
 
+def defined_names() -> list[str]:
+    return sorted(_FILES)
+
+
 def sql_definition(name: str, **replacements: str) -> str:
     """One self-contained statement over the source tables for the result called ``name``."""
     return with_definitions(_FILES[name].read_text(), **replacements)

@@ -1,12 +1,17 @@
-"""Reusing large column expressions."""
+"""Keeping large or costly column expressions from being built or evaluated many times."""
 
 from collections.abc import Callable, Hashable
 from functools import lru_cache, wraps
+from typing import TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+T = TypeVar("T")
 
-def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
+
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Remember the expressions that ``build`` returns for its arguments and Spark context.
 
     Every node of an expression takes several calls into the JVM. For staging and validation that
@@ -22,3 +27,12 @@ def built_once[T](build: Callable[..., T]) -> Callable[..., T]:
         return remembered(SparkContext.getOrCreate(), *arguments)
 
     return expressions
+
+
+def evaluated_once(value: Column) -> Column:
+    """``value`` as a column that is computed once per row, however many expressions read it.
+
+    The optimizer copies a plain column's expression into every filter that uses it, but it
+    doesn't look behind a generator.
+    """
+    return F.explode(F.array(value))

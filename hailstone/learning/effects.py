@@ -36,7 +36,7 @@ class GroupEffects:
 
     def fit(self, rows: DataFrame) -> DataFrame:
         """The model: one ``effect`` per ``level`` and ``group``; no rows if there are none."""
-        levels = self._all_levels()
+        levels = {"overall": Level([F.lit("all")], prior_rows=0), **self.levels}
         cells = materialize(
             rows.where(self.label.isNotNull())
             .groupBy(*(level.group.alias(name) for name, level in levels.items()))
@@ -54,11 +54,9 @@ class GroupEffects:
     def predict(self, model: DataFrame, rows: DataFrame) -> DataFrame:
         """Add the sum of each row's effects as ``prediction``; null with an empty model."""
         scored = rows
-        for name, level in self._all_levels().items():
+        for name, level in self.levels.items():
             effects = model.where(F.col("level") == name).select("group", F.col("effect").alias(f"_{name}"))
             scored = scored.join(effects, level.group == F.col("group"), "left").drop("group")
-        total = sum((F.zeroifnull(f"_{name}") for name in self.levels), F.col("_overall"))
+        overall = model.where(F.col("level") == "overall").select("effect").scalar()
+        total = sum((F.zeroifnull(f"_{name}") for name in self.levels), overall)
         return scored.select(*rows.columns, total.alias("prediction"))
-
-    def _all_levels(self) -> dict[str, Level]:
-        return {"overall": Level([F.lit("all")], prior_rows=0), **self.levels}

@@ -107,7 +107,7 @@ class Relations:
     """The relations of one run by name, each a lazy plan that is derived when first asked for.
 
     ``source`` gives the source table of a name. Assigning a stored table to a relation's name
-    makes the relations derived afterwards read that table.
+    makes all that depends on the relation read that table.
     """
 
     def __init__(
@@ -116,8 +116,8 @@ class Relations:
         self.spark = spark
         self.source = cache(source)
         self.settings = settings
-        self._frames: dict[str, DataFrame] = {}
-        self._stored: set[str] = set()
+        self._stored: dict[str, DataFrame] = {}
+        self._plans: dict[str, DataFrame] = {}
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Relations":
@@ -125,17 +125,23 @@ class Relations:
         return cls(spark, partial(read_table, spark, folder), settings)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
+        if name in self._stored:
+            return self._stored[name]
+        if name not in self._plans:
             model = MODELS[name]
-            self._frames[name] = model.derive(self, *(self[each] for each in model.inputs))
-        return self._frames[name]
+            self._plans[name] = model.derive(self, *(self[each] for each in model.inputs))
+        return self._plans[name]
 
     def __setitem__(self, name: str, stored: DataFrame) -> None:
-        self._frames[name] = stored
-        self._stored.add(name)
+        self._stored[name] = stored
+        outdated = {name}
+        for model in MODELS.values():
+            if outdated.intersection(model.inputs):
+                outdated.add(model.name)
+                self._plans.pop(model.name, None)
 
     def __contains__(self, name: str) -> bool:
-        return name in MODELS or name in self._frames
+        return name in MODELS or name in self._stored
 
     def fact(self, *columns: str) -> DataFrame:
         """These columns of ``fct_trips``: from the stored fact, or else by the cheapest plan."""

@@ -14,7 +14,7 @@ from hailstone.functions import measures
 from hailstone.functions.clock import is_weekend, iso_day_of_week
 from hailstone.functions.reuse import built_once
 from hailstone.models.staging import AMOUNTS
-from hailstone.models.validation import SURVIVOR_ORDER, validated_trips
+from hailstone.models.validation import TOTAL_ORDER, validated_trips
 from hailstone.settings import Settings
 
 ZONE_ROLES = ("pickup", "dropoff")
@@ -40,13 +40,7 @@ FACT_COLUMNS = (
 )
 
 # Derived fact columns, and the last column of the survivor order that each depends on.
-_SETTLED_BY = {
-    "average_speed_mph": "trip_distance_miles",
-    "rate_code_description": SURVIVOR_ORDER[-1],
-    "payment_type_description": SURVIVOR_ORDER[-1],
-    "vendor_name": SURVIVOR_ORDER[-1],
-    "tip_percentage": "tip_amount",
-}
+_SETTLED_BY = {"average_speed_mph": "trip_distance_miles", "tip_percentage": "tip_amount"}
 
 
 def with_zone(trips: DataFrame, zones: DataFrame, role: str) -> DataFrame:
@@ -91,8 +85,8 @@ def fact_projection(
     name or borough is wanted, and its ids must be unique.
     """
     needed = {_SETTLED_BY.get(name, name) for name in columns}
-    depth = max((place for place, name in enumerate(SURVIVOR_ORDER, 1) if name in needed), default=0)
-    trips = validated_trips(staged, settings, SURVIVOR_ORDER[:depth])
+    depth = max((place for place, name in enumerate(TOTAL_ORDER, 1) if name in needed), default=0)
+    trips = validated_trips(staged, settings, TOTAL_ORDER[:depth])
     for role in ZONE_ROLES:
         if needed & {f"{role}_borough", f"{role}_zone_name"}:
             trips = with_zone(trips, zones(), role)

@@ -31,6 +31,10 @@ SURVIVOR_ORDER = (
     *CHARGES,
 )
 
+# Fractional raw codes can leave records that differ in nothing but a label.
+LABELS = ("rate_code_description", "payment_type_description", "vendor_name")
+TOTAL_ORDER = (*SURVIVOR_ORDER, *LABELS)
+
 
 @built_once
 def trip_id() -> Column:
@@ -76,7 +80,7 @@ def rejected_trips(staged: DataFrame, settings: Settings) -> DataFrame:
 
 
 def validated_trips(
-    staged: DataFrame, settings: Settings, order: Sequence[str] = SURVIVOR_ORDER
+    staged: DataFrame, settings: Settings, order: Sequence[str] = TOTAL_ORDER
 ) -> DataFrame:
     """One row per valid trip, with its ``trip_id``.
 

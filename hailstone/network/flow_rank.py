@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstone.operators.frames import fan_out
-from hailstone.runtime import checkpoint
+from hailstone.runtime import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def flow_rank(
     if not node_count:
         return flows.withColumn("score", F.lit(0.0))
 
-    moves = checkpoint(_transitions(flows, edges, hub, node_count, damping))
+    moves = materialize(_transitions(flows, edges, hub, node_count, damping))
     scores = moves.groupBy(F.col("origin").alias("node")).agg(F.lit(1 / (node_count + 1)).alias("score"))
     # Each step shrinks the error by ``damping`` or more, so the last change bounds what is left.
     shrink = damping**_STEPS_PER_CHECKPOINT

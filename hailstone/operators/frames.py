@@ -22,6 +22,23 @@ def fan_out(variants: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def group_by_each(frame: DataFrame, groupings: Mapping[str, str], *figures: Column) -> DataFrame:
+    """Aggregate by each of several columns on its own, in one scan and one shuffle.
+
+    ``groupings`` gives each column a name. A result row has that name as its ``grouping``, the
+    column's ``value`` as text, and the aggregates ``figures``.
+    """
+    keys = {name: f"_by_{name}" for name in groupings}
+    grouping = F.coalesce(*(F.when(F.grouping(key) == 0, name) for name, key in keys.items()))
+    value = F.coalesce(*(F.col(key).cast("string") for key in keys.values()))
+    return (
+        frame.withColumns({keys[name]: F.col(column) for name, column in groupings.items()})
+        .groupingSets([[key] for key in keys.values()], *keys.values())
+        .agg(grouping.alias("grouping"), value.alias("value"), *figures)
+        .drop(*keys.values())
+    )
+
+
 def names_where(conditions: Mapping[str, Column]) -> Column:
     """An array of the names whose condition holds, in the given order."""
     return F.array_compact(F.array(*(F.when(holds, name) for name, holds in conditions.items())))

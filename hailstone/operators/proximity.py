@@ -35,7 +35,7 @@ def cluster_close_points(points: DataFrame, alike: Sequence[str], x: str, y: str
     return crowded.join(components, "node", "left").select(*points.columns, cluster)
 
 
-def _cell(right: int, up: int) -> Column:
+def _cell(right: Column | int, up: Column | int) -> Column:
     """The cell so many steps from the point's own."""
     return F.struct("_kind", (F.col("_column") + right).alias("column"), (F.col("_row") + up).alias("row"))
 
@@ -67,19 +67,21 @@ def _linked_cells(points: DataFrame, u: Column, v: Column) -> DataFrame:
     """
     level = F.lit(0).cast("bigint")
     directions = {(1, 0): (level, u), (0, 1): (level, v), (1, 1): (u, v), (1, -1): (u, -v)}
-    nothing = F.lit(None).cast("bigint")
+    column, row, nothing = F.col("_column"), F.col("_row"), F.lit(None).cast("bigint")
     roles = []
     for (right, up), (sweep, height) in directions.items():
-        own, ahead, behind = _cell(0, 0), _cell(right, up), _cell(-right, -up)
-        roles.append({"a": own, "b": ahead, "sweep": sweep, "in_a": height, "in_b": nothing})
-        roles.append({"a": behind, "b": own, "sweep": sweep, "in_a": nothing, "in_b": height})
-    lowest_so_far = F.min("in_b").over(Window.partitionBy("a", "b").orderBy("sweep"))
+        way = {"right": F.lit(right), "up": F.lit(up), "sweep": sweep}
+        roles.append({"_column": column, "_row": row, **way, "in_a": height, "in_b": nothing})
+        roles.append({"_column": column - right, "_row": row - up, **way, "in_a": nothing, "in_b": height})
+    pair = ["_column", "_row", "right", "up", "_kind"]
+    lowest_so_far = F.min("in_b").over(Window.partitionBy(*pair).orderBy("sweep"))
     return (
-        points.select(fan_out(roles))
-        .groupBy("a", "b", "sweep")
+        points.select("_kind", fan_out(roles))
+        .groupBy(*pair, "sweep")
         .agg(F.max("in_a").alias("in_a"), F.min("in_b").alias("in_b"))
         .withColumn("linked", lowest_so_far <= F.col("in_a"))
         .where("linked")
-        .select("a", "b")
+        .select(*pair)
         .distinct()
+        .select(_cell(0, 0).alias("a"), _cell(F.col("right"), F.col("up")).alias("b"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hailstone.models.catalog import MODELS, Model, Relations
 from hailstone.operators.frames import sum_or_zero, union_by_name
 from hailstone.quality.rules import ERROR, Rule
-from hailstone.quality.runs import Outcome, outcome_frame, report, run_checks, verdict
+from hailstone.quality.runs import by_relation, examine, outcome_frame, report, require_declared_columns, verdict
 from hailstone.quality.suite import DATA_TESTS
 from hailstone.runtime import concurrently, small_frame
 from hailstone.settings import DEFAULTS, Settings
@@ -59,7 +59,8 @@ def publish_tested_layers(
     A relation that depends on a failed or skipped one is skipped, and its stored table stays as
     it was. Warnings block nothing, and branches that don't depend on a failure finish.
     """
-    statuses, results, outcomes = {}, [], []
+    require_declared_columns(run, tests)
+    tests_of, statuses, results, outcomes = by_relation(tests), {}, [], []
     for level in _levels():
         ready = []
         for model in level:
@@ -69,8 +70,8 @@ def publish_tested_layers(
             else:
                 ready.append(model)
         _publish(run, store, ready)
-        examined = concurrently(run.spark, (partial(_examine, run, m.name, tests) for m in ready))
-        for model, (row_count, own) in zip(ready, examined):
+        actions = [partial(examine, run, model.name, tests_of[model.name]) for model in ready]
+        for model, (row_count, own) in zip(ready, concurrently(run.spark, actions)):
             statuses[model.name] = verdict(own)
             failed = sum(outcome.failures > 0 for outcome in own)
             results.append((model.name, verdict(own), row_count, len(own), failed))
@@ -153,8 +154,3 @@ def _publish(run: Relations, store: TableStore, models: Sequence[Model]) -> None
             run[model.name] = rows
     for model in models:
         run[model.name].createOrReplaceTempView(model.sql_name)
-
-
-def _examine(run: Relations, name: str, tests: Sequence[Rule]) -> tuple[int, list[Outcome]]:
-    own = [test for test in tests if test.relation == name]
-    return tuple(concurrently(run.spark, [run[name].count, partial(run_checks, run.spark, run, own)]))

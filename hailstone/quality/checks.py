@@ -10,7 +10,7 @@ from hailstone.functions.money import TOTAL, money_sum, total_or_zero
 from hailstone.functions.numbers import nan_to_null
 from hailstone.models.validation import TRIP_KEY
 from hailstone.operators.duplicates import disagree, duplicate_groups
-from hailstone.operators.frames import any_of, fan_out, names_where, sum_or_zero, union_by_name
+from hailstone.operators.frames import any_of, fan_out, group_by_each, names_where, sum_or_zero, union_by_name
 
 # Records of one trip should agree on these. Only a missing passenger count is a disagreement.
 CONFLICT_ATTRIBUTES = ("passenger_count", "trip_distance_miles", "fare_amount", "tip_amount")
@@ -64,6 +64,11 @@ def check_primary_key(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _key_counts(frame, columns).where(F.col("has_null") | (F.col("row_count") > 1))
 
 
+def check_grain(frame: DataFrame, per: Sequence[str]) -> DataFrame:
+    """Combinations of ``per`` with more than one row. Unlike a primary key, they may hold nulls."""
+    return check_unique_combination(frame, per)
+
+
 def check_accepted_values(
     frame: DataFrame, accepted: Mapping[str, Collection], *figures: Column
 ) -> DataFrame:
@@ -88,6 +93,20 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     return used.join(parent.select(F.col(field).alias(column)), column, "left_anti")
 
 
+def check_foreign_keys(child: DataFrame, parents: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Like ``check_relationships`` for several columns in one scan, with their values as text.
+
+    ``parents`` gives each column's parent frame and the field there.
+    """
+    used = group_by_each(child, {column: column for column in parents}, F.count("*"))
+    listed = union_by_name(
+        parent.select(F.lit(column).alias("column_name"), F.col(field).cast("string").alias("value_text"))
+        for column, (parent, field) in parents.items()
+    )
+    values = used.toDF("column_name", "value_text", "orphan_rows").where(F.isnotnull("value_text"))
+    return values.join(listed, ["column_name", "value_text"], "left_anti")
+
+
 def check_non_negative(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows in which any of ``columns`` is below zero."""
     return frame.where(any_negative(columns))
@@ -104,7 +123,8 @@ def check_range(frame: DataFrame, column: str, bounds: Bounds) -> DataFrame:
 
 def check_determines(frame: DataFrame, determinant: str, dependent: str) -> DataFrame:
     """Values of ``determinant`` that occur with several of ``dependent``; null is a value."""
-    return _dependent_counts(frame, determinant, dependent).where(F.col("variants") > 1)
+    combinations = frame.groupBy(determinant, dependent).count()
+    return combinations.groupBy(determinant).agg(*_variants_and_rows()).where(F.col("variants") > 1)
 
 
 def duplicate_trip_groups(staged: DataFrame) -> DataFrame:
@@ -202,21 +222,28 @@ def dependency_summary(frame: DataFrame, dependencies: Sequence[tuple[str, str]]
 
     Values are compared by their text, which tells apart any two ids, flags or labels.
     """
-    names = ["determinant", "dependent"]
-    pairs = frame.select(
-        fan_out(
-            {"pair": F.lit(pair), "value": F.col(left).cast("string"), "seen": F.col(right).cast("string")}
-            for pair, (left, right) in enumerate(dependencies)
-        )
+    involved = sorted({name for columns in dependencies for name in columns})
+    pairs = fan_out(
+        {"pair": F.lit(pair), "value": F.col(left).cast("string"), "seen": F.col(right).cast("string")}
+        for pair, (left, right) in enumerate(dependencies)
+    )
+    values = (
+        frame.groupBy(*involved)
+        .count()
+        .select(pairs, "count")
+        .groupBy("pair", "value", "seen")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("pair", "value")
+        .agg(*_variants_and_rows())
     )
-    values = _dependent_counts(pairs, "pair", "value", "seen")
     figures = []
-    for pair, columns in enumerate(dependencies):
+    for pair, (determinant, dependent) in enumerate(dependencies):
         own = F.col("pair") == pair
         violating = own & (F.col("variants") > 1)
         figures.append(
             F.struct(
-                *(F.lit(column).alias(name) for name, column in zip(names, columns)),
+                F.lit(determinant).alias("determinant"),
+                F.lit(dependent).alias("dependent"),
                 F.count_if(own).alias("determinant_values"),
                 F.count_if(violating).alias("violating_values"),
                 sum_or_zero("row_count", where=violating).alias("violating_rows"),
@@ -230,12 +257,8 @@ def _key_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.withColumn("has_null", any_of(F.isnull(name) for name in columns))
 
 
-def _dependent_counts(frame: DataFrame, *columns: str) -> DataFrame:
-    """For each value of all columns but the last: its rows, and its variants of the last."""
-    combinations = frame.groupBy(*columns).count()
-    return combinations.groupBy(*columns[:-1]).agg(
-        F.count("*").alias("variants"), F.sum("count").alias("row_count")
-    )
+def _variants_and_rows() -> list[Column]:
+    return [F.count("*").alias("variants"), F.sum("count").alias("row_count")]
 
 
 def _mart_revenue(mart: DataFrame) -> Column:

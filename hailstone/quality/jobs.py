@@ -5,7 +5,7 @@ and some also try it on relations that promise nothing, such as the draft of the
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,9 +126,12 @@ def check_relationships(spark: SparkSession, source: str, settings: Settings = D
     """Zone ids and dates that the declared foreign keys can't find in their dimension."""
     run = Relations.over(spark, source, settings)
     run.share_fact("dropoff_location_id")
-    return union_by_name(
-        _by_value(key.relation, key.violations(run)) for key in declared(rules.ForeignKey)
-    )
+
+    def orphans(frame: DataFrame, keys: list[rules.ForeignKey]) -> DataFrame:
+        parents = {key.column_name: (run[key.parent], key.parent_column) for key in keys}
+        return checks.check_foreign_keys(frame, parents)
+
+    return _per_relation(run, declared(rules.ForeignKey), orphans)
 
 
 def check_unique_combination(spark: SparkSession, source: str) -> DataFrame:
@@ -178,10 +181,8 @@ def check_primary_keys(spark: SparkSession, source: str, settings: Settings = DE
     run = Relations.over(spark, source, settings)
     run.share_fact("trip_id")
     run["zone_draft"] = run.source("zone_draft")
-    return union_by_name(
-        checks.key_summary(run[key.relation], key.columns).select(_relation_name(key.relation), "*")
-        for key in (*declared(rules.PrimaryKey, rules.Grain), *_TRIAL_KEYS)
-    )
+    keys = [*declared(rules.PrimaryKey, rules.Grain), *_TRIAL_KEYS]
+    return _per_relation(run, keys, lambda frame, own: checks.key_summary(frame, own[0].columns))
 
 
 def check_ranges(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -189,11 +190,11 @@ def check_ranges(spark: SparkSession, source: str, settings: Settings = DEFAULTS
     run, ranges = Relations.over(spark, source, settings), declared(rules.Range)
     run.share_fact()
     runs.violating_rows(spark, run, ranges).createOrReplaceTempView("range_violations")
-    summaries = {
-        name: checks.range_summary(run[name], {rule.column_name: rule.bounds for rule in group})
-        for name, group in runs.by_relation(ranges).items()
-    }
-    return union_by_name(rows.select(_relation_name(name), "*") for name, rows in summaries.items())
+
+    def summary(frame: DataFrame, own: list[rules.Range]) -> DataFrame:
+        return checks.range_summary(frame, {rule.column_name: rule.bounds for rule in own})
+
+    return _per_relation(run, ranges, summary)
 
 
 def check_dependencies(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -201,11 +202,11 @@ def check_dependencies(spark: SparkSession, source: str, settings: Settings = DE
     run = Relations.over(spark, source, settings)
     run.share_fact("pickup_borough", "pickup_zone_name", "dropoff_location_id", "dropoff_borough")
     run["zone_draft"] = run.source("zone_draft")
-    summaries = {
-        name: checks.dependency_summary(run[name], [rule.columns for rule in group])
-        for name, group in runs.by_relation([*declared(rules.Dependency), *_TRIAL_DEPENDENCIES]).items()
-    }
-    return union_by_name(rows.select(_relation_name(name), "*") for name, rows in summaries.items())
+
+    def summary(frame: DataFrame, own: list[rules.Dependency]) -> DataFrame:
+        return checks.dependency_summary(frame, [rule.columns for rule in own])
+
+    return _per_relation(run, [*declared(rules.Dependency), *_TRIAL_DEPENDENCIES], summary)
 
 
 def check_money(spark: SparkSession, source: str) -> DataFrame:
@@ -224,6 +225,14 @@ def _built(
     return run, store
 
 
+def _per_relation(run: Relations, wanted: Sequence[rules.Rule], check: Callable[..., DataFrame]) -> DataFrame:
+    """Stack what ``check`` gives for each relation and the rules that are about it."""
+    return union_by_name(
+        check(run[name], own).select(_relation_name(name), "*")
+        for name, own in runs.by_relation(wanted).items()
+    )
+
+
 def _relation_name(name: str) -> Column:
     return F.lit(name).alias("relation_name")
 

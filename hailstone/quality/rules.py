@@ -128,11 +128,14 @@ class UniqueCombination(Rule):
         return checks.check_unique_combination(relations[self.relation], self.columns)
 
 
-class Grain(UniqueCombination):
+class Grain(Rule):
     """The relation has one row per combination of the columns."""
 
     kind = "grain"
 
+    def violations(self, relations: Frames) -> DataFrame:
+        return checks.check_grain(relations[self.relation], self.columns)
+
 
 class PrimaryKey(Rule):
     """The columns identify a row. Each repeated key and each row with a null in it is a failure."""

@@ -5,6 +5,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,25 +34,37 @@ class Outcome:
         return self.rule.severity if self.failures else PASS
 
 
-def run_checks(spark: SparkSession, relations: Frames, rules: Sequence[Rule]) -> list[Outcome]:
-    """Count the failures of every rule, whatever the others find.
+class Examination(NamedTuple):
+    """A relation's size, and the outcomes of its rules."""
 
-    The row rules of a relation share one scan. Each other rule is an aggregation of its own, and
-    all of them run side by side.
-    """
+    row_count: int
+    outcomes: list[Outcome]
+
+
+def run_checks(spark: SparkSession, relations: Frames, rules: Sequence[Rule]) -> list[Outcome]:
+    """Count the failures of every rule, whatever the others find. Relations run side by side."""
     require_declared_columns(relations, rules)
+    actions = [partial(examine, relations, name, own) for name, own in by_relation(rules).items()]
+    return [outcome for examined in concurrently(spark, actions) for outcome in examined.outcomes]
 
-    def scan(frame: DataFrame, row_rules: list[RowRule]) -> dict[Rule, int]:
-        counts = frame.agg(*(F.count_if(rule.is_broken(frame)) for rule in row_rules)).first()
-        return dict(zip(row_rules, counts))
 
-    def aggregate(rule: Rule) -> dict[Rule, int]:
-        return {rule: rule.failures(relations).first()[0]}
+def examine(relations: Frames, name: str, rules: Sequence[Rule]) -> Examination:
+    """Check the rules of one relation in a single query.
 
-    actions = [partial(aggregate, rule) for rule in rules if not isinstance(rule, RowRule)]
-    actions += [partial(scan, relations[name], group) for name, group in _row_rules(rules).items()]
-    failures = {rule: n for counts in concurrently(spark, actions) for rule, n in counts.items()}
-    return [Outcome(rule, failures[rule]) for rule in rules]
+    The row count and all row rules share one scan. If the relation is a view with a shuffle in
+    it, the other rules reuse that shuffle.
+    """
+    frame = relations[name]
+    scanned = [rule for rule in rules if isinstance(rule, RowRule)]
+    others = [rule for rule in rules if rule not in scanned]
+    counts = [F.count("*"), *(F.count_if(rule.is_broken(frame)) for rule in scanned)]
+    parts = [frame.agg(F.array(*counts))]
+    parts += [rule.failures(relations).select(F.array("*")) for rule in others]
+    numbered = (part.toDF("counts").withColumn("part", F.lit(n)) for n, part in enumerate(parts))
+    rows = sorted(union_by_name(numbered).collect(), key=lambda row: row.part)
+    row_count, *counted = (count for row in rows for count in row.counts)
+    failures = dict(zip([*scanned, *others], counted, strict=True))
+    return Examination(row_count, [Outcome(rule, failures[rule]) for rule in rules])
 
 
 def require_declared_columns(relations: Frames, rules: Iterable[Rule]) -> None:
@@ -93,7 +106,7 @@ def outcome_frame(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame
 def violating_rows(spark: SparkSession, relations: Frames, rules: Sequence[Rule]) -> DataFrame:
     """All violations of ``rules`` in one frame, each as a JSON ``record`` beside its rule."""
     found = [small_frame(spark, [], _VIOLATION_SCHEMA)]
-    for name, group in _row_rules(rules).items():
+    for name, group in by_relation(rule for rule in rules if isinstance(rule, RowRule)).items():
         frame = relations[name]
         tests = fan_out({**_labels(rule), "is_broken": rule.is_broken(frame)} for rule in group)
         suspects = frame.where(any_of(rule.is_broken(frame) for rule in group))
@@ -105,17 +118,13 @@ def violating_rows(spark: SparkSession, relations: Frames, rules: Sequence[Rule]
     return union_by_name(found)
 
 
-def by_relation[R: Rule](rules: Iterable[R]) -> dict[str, list[R]]:
+def by_relation(rules: Iterable[Rule]) -> dict[str, list[Rule]]:
     groups = defaultdict(list)
     for rule in rules:
         groups[rule.relation].append(rule)
     return groups
 
 
-def _row_rules(rules: Iterable[Rule]) -> dict[str, list[RowRule]]:
-    return by_relation(rule for rule in rules if isinstance(rule, RowRule))
-
-
 def _labels(rule: Rule) -> dict[str, Column]:
     return {
         "relation_name": F.lit(rule.relation),

@@ -8,7 +8,7 @@ from hailstone.functions.codes import CARD
 from hailstone.functions.measures import DRY, HEAVY_RAIN, SNOW
 from hailstone.functions.money import money_sum
 from hailstone.models.marts import join_pickup_zone, trips_and_revenue
-from hailstone.operators.frames import fan_out, sum_or_zero
+from hailstone.operators.frames import fan_out, group_by_each, sum_or_zero
 from hailstone.operators.quantiles import nearest_rank, ranks_from_counts, upper_median
 from hailstone.runtime import checkpoint
 
@@ -117,23 +117,17 @@ def speed_patterns(fact: DataFrame) -> DataFrame:
 
 def tipping_patterns(fact: DataFrame) -> DataFrame:
     """Tipping by borough, zone, hour and tariff. Only card trips count: cash tips go unrecorded."""
-    segments = fan_out(
-        {"segment_type": F.lit(name), "segment_value": F.col(column).cast("string")}
-        for name, column in _TIP_SEGMENTS.items()
-    )
     pooled = 100 * F.sum("tip_amount").cast("double") / F.sum("fare_amount").cast("double")
-    return (
-        fact.where((F.col("payment_type_id") == CARD) & (F.col("fare_amount") > 0))
-        .select(segments, "fare_amount", "tip_amount", "tip_percentage")
-        .groupBy("segment_type", "segment_value")
-        .agg(
-            F.count("*").alias("trip_count"),
-            (F.count_if(F.col("tip_amount") > 0) / F.count("*")).alias("tipped_share"),
-            F.avg("tip_percentage").alias("avg_tip_percentage"),
-            money_sum("tip_amount").alias("total_tips"),
-            pooled.alias("pooled_tip_percentage"),
-        )
+    segments = group_by_each(
+        fact.where((F.col("payment_type_id") == CARD) & (F.col("fare_amount") > 0)),
+        _TIP_SEGMENTS,
+        F.count("*").alias("trip_count"),
+        (F.count_if(F.col("tip_amount") > 0) / F.count("*")).alias("tipped_share"),
+        F.avg("tip_percentage").alias("avg_tip_percentage"),
+        money_sum("tip_amount").alias("total_tips"),
+        pooled.alias("pooled_tip_percentage"),
     )
+    return segments.withColumnsRenamed({"grouping": "segment_type", "value": "segment_value"})
 
 
 def headline_figures(fact: DataFrame, hourly: DataFrame, rankings: DataFrame, effects: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from hailstone.sources.filesystem import FileSystem
 
 CONCURRENT_ACTIONS = 8
 
+T = TypeVar("T")
+
 
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     """A session sized for one machine. On a cluster, use the session that spark-submit gives."""
@@ -26,6 +29,7 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.driver.memory", memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.files.openCostInBytes", "512k")
@@ -71,12 +75,16 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Cut the lineage of ``frame`` in the shared folder; lighter than ``materialize``."""
+    """Cut the lineage of ``frame`` in the shared folder; quicker than ``materialize`` for totals.
+
+    The result keeps Spark's estimate of its size, and joins multiply estimates. So state that is
+    joined with itself in a loop needs ``materialize``, or planning time grows exponentially.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-def concurrently[T](spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

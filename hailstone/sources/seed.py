@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
+from hailstone.functions.reuse import evaluated_once
 from hailstone.operators.frames import any_of
 
 _QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
@@ -32,7 +33,8 @@ def read_seed(spark: SparkSession, path: str, schema: str) -> Seed:
     """
     columns = StructType.fromDDL(schema).fields
     record = rf"\A{','.join([_FIELD] * len(columns))}\z"
-    texts = [_unquote(F.regexp_extract("line", record, place + 1)) for place in range(len(columns))]
+    fields = F.array(*(F.regexp_extract("line", record, place + 1) for place in range(len(columns))))
+    texts = [F.col("texts")[place] for place in range(len(columns))]
     values = [_convert(text, column) for text, column in zip(texts, columns)]
     mistyped = any_of(text.isNotNull() & value.isNull() for text, value in zip(texts, values))
     reason = (
@@ -40,9 +42,13 @@ def read_seed(spark: SparkSession, path: str, schema: str) -> Seed:
         .when(~F.col("line").rlike(record), f"not a record of {len(columns)} fields")
         .when(mistyped, "field of the wrong type")
     )
-    lines = _lines_after_header(spark, path).withColumn("reason", reason)
+    split = evaluated_once(F.transform(fields, _unquote))
+    lines = _lines_after_header(spark, path).withColumn("texts", split).withColumn("reason", reason)
     named = [value.alias(column.name) for value, column in zip(values, columns)]
-    return Seed(lines.where(F.isnull("reason")).select(*named), lines.where(F.isnotnull("reason")))
+    return Seed(
+        rows=lines.where(F.isnull("reason")).select(*named),
+        rejected=lines.where(F.isnotnull("reason")).select("line", "reason"),
+    )
 
 
 def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:

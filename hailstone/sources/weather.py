@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstone.functions.reuse import evaluated_once
 from hailstone.operators.duplicates import deduplicate
 from hailstone.operators.frames import any_of
 from hailstone.sources.filesystem import FileSystem
@@ -78,8 +79,7 @@ def _parse(responses: DataFrame) -> DataFrame:
     """Add the payload's ``daily`` arrays, and the ``reason`` if the response is unusable."""
     # Spark's parser ignores text after a document, but inside an envelope such text is an error.
     envelope = F.concat(F.lit('{"document":'), F.col("payload"), F.lit(',"closed":true}'))
-    # Behind a generator each payload is parsed once, however many expressions read the result.
-    parsed = F.explode(F.array(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON)))
+    parsed = evaluated_once(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
     daily = F.col("parsed.document.daily")
     real_dates = F.forall(daily["time"], lambda day: day.rlike(_DATE) & day.try_cast("date").isNotNull())
     reason = (

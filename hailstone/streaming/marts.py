@@ -18,7 +18,7 @@ from hailstone.incremental.weather import WEATHER_DAYS, upsert_responses
 from hailstone.models import marts
 from hailstone.models.star import date_spine, dim_dates, fct_trips
 from hailstone.operators.frames import union_by_name
-from hailstone.runtime import concurrently, materialize
+from hailstone.runtime import checkpoint, concurrently
 from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore, month_of
 from hailstone.sources.tables import WEATHER_RESPONSE_SCHEMA
@@ -68,8 +68,9 @@ def start_weather_mart(
         return dates
 
     def take_weather(batch: DataFrame) -> list[date]:
-        merge = upsert_responses(store, materialize(_unwrap(batch, "response")))
-        return distinct_dates(merge.changes.where(at_site), "observation_date")
+        merge = upsert_responses(store, checkpoint(_unwrap(batch, "response")))
+        in_calendar = F.col("observation_date").between(settings.calendar_start, settings.calendar_end)
+        return distinct_dates(merge.changes.where(at_site & in_calendar), "observation_date")
 
     def update(batch: DataFrame) -> None:
         changed = concurrently(spark, [partial(take_trips, batch), partial(take_weather, batch)])
