@@ -9,6 +9,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from hailstone.sources.tables import RAW_TRIP_SCHEMA
+
 LOADED_AT = datetime(2025, 4, 30, 6)
 
 PLAIN_TRIP = {
@@ -65,7 +67,7 @@ def trip_table(trips: Iterable[dict]) -> pa.Table:
 
 
 def raw_trips(spark: SparkSession, trips: Iterable[dict]) -> DataFrame:
-    return spark.createDataFrame(trip_table(trips))
+    return spark.createDataFrame(trip_table(trips), RAW_TRIP_SCHEMA)
 
 
 def zone_frame(spark: SparkSession) -> DataFrame:
