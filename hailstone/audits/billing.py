@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import ticks
-from hailstone.functions.money import TOTAL
+from hailstone.functions.money import TOTAL, total_or_zero
+from hailstone.models.marts import trips_and_revenue
 from hailstone.models.staging import CHARGES
 from hailstone.models.validation import RIDE_KEY, ROUTE, TRIP_KEY, trip_id
 from hailstone.operators.frames import any_of
@@ -39,8 +40,8 @@ def charge_mismatches(fact: DataFrame) -> DataFrame:
 def reversed_charges(staged: DataFrame, valid: DataFrame) -> DataFrame:
     """Trips that the fact counts although ``staged`` holds a refund of their whole bill.
 
-    ``valid`` has the records that pass validation, with or without their duplicates. A trip's id
-    follows from its key, so only the few refunded keys need to be made distinct.
+    ``valid`` has the records that pass validation, with or without their duplicates. All that is
+    reported of a trip follows from its key, so one shuffle both drops the copies and joins.
     """
     total = F.col("total_amount")
     refunds = materialize(
@@ -48,7 +49,7 @@ def reversed_charges(staged: DataFrame, valid: DataFrame) -> DataFrame:
         .groupBy(F.struct(*RIDE_KEY, (-total).alias("total_amount")).alias("trip"))
         .agg(F.count("*").alias("refund_rows"), F.min("source_file").alias("refund_file"))
     )
-    refunded = valid.select(F.struct(*TRIP_KEY).alias("trip")).join(refunds, "trip").distinct()
+    refunded = valid.select(F.struct(*TRIP_KEY).alias("trip")).distinct().join(refunds, "trip")
     return refunded.select("trip.*", "refund_rows", "refund_file").select(
         trip_id(),
         F.col("pickup_at").cast("date").alias("pickup_date"),
@@ -102,3 +103,20 @@ def near_duplicate_clusters(fact: DataFrame, slack: timedelta = timedelta(second
     return members.join(clusters, "cluster").select(
         "trip_id", "cluster_id", "cluster_size", is_surplus, "pickup_at", "total_amount"
     )
+
+
+def restated_revenue(fact: DataFrame, refunded: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Each day's revenue, less that of ``reversed_charges`` and of surplus near duplicates.
+
+    A trip that is both is deducted once, as refunded.
+    """
+    resent = clusters.where("is_surplus").join(refunded, "trip_id", "left_anti")
+    deductions = {"refunded": refunded, "resent": resent.withColumn("pickup_date", F.to_date("pickup_at"))}
+    days = fact.groupBy("pickup_date").agg(*trips_and_revenue())
+    for reason, trips in deductions.items():
+        count, amount = f"{reason}_trips", f"{reason}_revenue"
+        daily = trips.groupBy("pickup_date").agg(*trips_and_revenue()).toDF("pickup_date", count, amount)
+        days = days.join(daily, "pickup_date", "left")
+        days = days.withColumns({count: F.zeroifnull(count), amount: total_or_zero(amount)})
+    net = F.col("total_revenue") - F.col("refunded_revenue") - F.col("resent_revenue")
+    return days.withColumn("net_revenue", net.cast(TOTAL))

@@ -45,7 +45,7 @@ def load_funnel(staged: DataFrame, settings: Settings) -> DataFrame:
 
 
 def file_verdicts(staged: DataFrame, zones: DataFrame, dates: DataFrame, settings: Settings) -> DataFrame:
-    """How the data tests would judge each file if it were the whole input.
+    """The verdict that the data tests would give each file if it were the whole input.
 
     All files are judged in one pass, with the file as a part of the trip key.
     """

@@ -1,17 +1,24 @@
 """Audit jobs over a folder of source tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.audits import billing, deliveries, hazards, zones
+from hailstone.audits.clock_changes import clock_change_trips
+from hailstone.audits.weather import weather_revisions
 from hailstone.functions.measures import HEAVY_RAIN_MM
 from hailstone.models import marts, validation
 from hailstone.models.catalog import Relations
 from hailstone.models.staging import AMOUNTS, stage_trips, stage_zones
 from hailstone.models.validation import ROUTE, SURVIVOR_ORDER, TRIP_KEY
 from hailstone.quality.rules import ERROR
+from hailstone.runtime import concurrently
 from hailstone.settings import DEFAULTS, Settings
 from hailstone.sources.store import Table, TableStore
+from hailstone.sources.tables import read_table
+from hailstone.sources.weather import flatten_responses
 
 PASSING_TRIPS = Table("staging/passing_trips")
 REJECTED_TRIPS = Table("quarantine/rejected_trips")
@@ -167,7 +174,7 @@ def load_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS)
 def gate_monthly_files(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Judge each file on its own, publish those without errors, and hold the others back whole."""
+    """Test each file on its own, publish those without errors, and hold the others back whole."""
     run, store = Relations.over(spark, source, settings), TableStore(spark, target)
     judged = deliveries.file_verdicts(run["stage_trips"], run["stage_zones"], run["dim_dates"], settings)
     raw = run.source("yellow_trips")
@@ -219,3 +226,20 @@ def near_duplicate_clusters(spark: SparkSession, source: str, settings: Settings
     """Trips that were sent again with a slightly shifted clock, and so escaped de-duplication."""
     run = Relations.over(spark, source, settings)
     return billing.near_duplicate_clusters(run.fact(*TRIP_KEY, "trip_distance_miles"))
+
+
+def restate_daily_revenue(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What is left of each day's revenue once refunded and resent trips are taken out."""
+    fact = Relations.over(spark, source, settings).fact("pickup_date", "total_amount")
+    findings = [partial(job, spark, source, settings) for job in (reversed_charges, near_duplicate_clusters)]
+    return billing.restated_revenue(fact, *concurrently(spark, findings))
+
+
+def audit_clock_changes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Trips that daylight saving makes an hour too long or too short, or gets rejected."""
+    return clock_change_trips(Relations.over(spark, source)["stage_trips"], settings)
+
+
+def audit_weather_revisions(spark: SparkSession, source: str) -> DataFrame:
+    """By site and month, the days that later fetches revised, even into another condition."""
+    return weather_revisions(flatten_responses(read_table(spark, source, "weather_responses")))

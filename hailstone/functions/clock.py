@@ -10,8 +10,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MICROS_PER_SECOND = 1_000_000
-
 
 def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp_ntz")

@@ -53,8 +53,9 @@ def apply_delivery(store: TableStore, delivery: DataFrame, zones: DataFrame, set
     files = [row[0] for row in arriving.selectExpr(RAW_FILES.partitions["file"]).distinct().collect()]
     moving = validate_trips(stage_trips(store.read(RAW_FILES, file=files).unionByName(arriving)), settings)
     find_dates = partial(distinct_dates, moving, "pickup_at")
+    swap_files = partial(store.replace, RAW_FILES, arriving, file=files)
     with store.transaction():
-        dates, _ = concurrently(store.spark, [find_dates, partial(store.replace, RAW_FILES, arriving, file=files)])
+        dates, _ = concurrently(store.spark, [find_dates, swap_files])
         before = read_dates(store, FACT, "pickup_date", dates)
         records = read_dates(store, RAW_FILES, "tpep_pickup_datetime", dates)
         replace_dates(store, FACT, "pickup_date", dates, _fact(records, zones, settings))

@@ -17,9 +17,10 @@ from hailstone.models.validation import ROUTE
 from hailstone.operators.frames import fan_out
 from hailstone.operators.quantiles import nearest_rank, ranks_from_histogram
 
-# The fact columns that are shown beside a score, and all those that are read.
+# The fact columns that are shown beside a score, those that pick the peers, and all that are read.
 _EVIDENCE = ("trip_id", "pickup_at", *ROUTE, "trip_distance_miles", "trip_duration_minutes")
-ANOMALY_INPUTS = (*_EVIDENCE, "vendor_id", "pickup_hour", "rate_code_description", "payment_type_id", *AMOUNTS)
+_CONTEXT = ("vendor_id", "pickup_hour", "rate_code_description", "payment_type_id")
+ANOMALY_INPUTS = (*_EVIDENCE, *_CONTEXT, *AMOUNTS)
 
 SUSPICIOUS_SCORE = 8.0
 
@@ -70,11 +71,12 @@ def learn_norms(fact: DataFrame) -> DataFrame:
 
 def score_trips(norms: DataFrame, fact: DataFrame) -> DataFrame:
     """Every trip with its ``anomaly_score``, to two decimals, and its ``main_reason``."""
-    deviations = []
+    norms, deviations = norms.withColumn("norm", F.struct("centre", "deviation")), []
     for name, signal in _signals().items():
-        own = norms.where(F.col("signal") == name).select("peers", F.struct("centre", "deviation").alias("norm"))
+        own = norms.where(F.col("signal") == name).select("peers", "norm")
         norm = F.coalesce("norm", own.where(F.isnull("peers")).select("norm").scalar())
-        distance = (signal.value - norm["centre"]) / F.greatest(norm["deviation"], F.lit(signal.least_deviation))
+        yardstick = F.greatest(norm["deviation"], F.lit(signal.least_deviation))
+        distance = (signal.value - norm["centre"]) / yardstick
         fact = fact.join(own, signal.peers == F.col("peers"), "left").withColumn(f"_{name}", distance)
         fact = fact.drop("peers", "norm")
         reason = F.when(F.col(f"_{name}") < 0, f"low {name}").otherwise(f"high {name}")

@@ -6,7 +6,7 @@ whole city. Recent days weigh more than old ones in both parts.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import is_weekend, iso_day_of_week
@@ -21,6 +21,9 @@ HALF_LIFE_DAYS = 56
 # covered if it has this share of the trips of a typical day of the last four weeks.
 _COVERED_SHARE = 0.2
 
+# A one-off event shouldn't lift the weeks after it. It counts as this many of the zone's busy days.
+_EVENT_FACTOR = 1.5
+
 # The weight that trips on the other kind of day, weekday or weekend, have in a zone's share.
 _OTHER_DAYS_WEIGHT = 0.05
 
@@ -34,21 +37,28 @@ def forecast_demand(
     weather forecast. The baseline repeats the zone's last week before ``first_day``.
     """
     zones, day = zones.select("location_id"), F.col("pickup_date")
-    daily = fact.groupBy(F.col("pickup_location_id").alias("location_id"), day).agg(F.count("*").alias("trips"))
-    daily = checkpoint(daily.join(zones, "location_id"))
+    daily = fact.groupBy(F.col("pickup_location_id").alias("location_id"), day)
+    daily = checkpoint(daily.agg(F.count("*").alias("trips")).join(zones, "location_id"))
     history = daily.withColumn("age", F.datediff(F.lit(first_day), day)).where(F.col("age") > 0)
-    history = history.withColumn("recency", F.pow(0.5, F.col("age") / HALF_LIFE_DAYS))
+    busy_day = F.percentile("trips", 0.9).over(Window.partitionBy("location_id"))
+    history = history.withColumns(
+        {
+            "trips": F.least("trips", busy_day * _EVENT_FACTOR),
+            "recency": F.pow(0.5, F.col("age") / HALF_LIFE_DAYS),
+        }
+    )
 
     horizon = date_spine(fact.sparkSession, first_day, first_day + timedelta(days)).toDF("pickup_date")
     city = _city_totals(history, horizon, weather).withColumn("is_weekend", is_weekend(day))
     last_week = F.date_add(F.lit(first_day), F.datediff(day, F.lit(first_day)) % 7 - 7)
     expected = F.zeroifnull(F.col("prediction") * F.col("share")).alias("forecast_trips")
+    on_the_day, on_base_date = ["location_id", "pickup_date"], ["location_id", "base_date"]
     return (
         _zone_shares(history, zones)
         .join(city, "is_weekend")
         .withColumn("base_date", last_week)
-        .join(daily.toDF("location_id", "pickup_date", "actual_trips"), ["location_id", "pickup_date"], "left")
-        .join(daily.toDF("location_id", "base_date", "baseline_trips"), ["location_id", "base_date"], "left")
+        .join(daily.toDF(*on_the_day, "actual_trips"), on_the_day, "left")
+        .join(daily.toDF(*on_base_date, "baseline_trips"), on_base_date, "left")
         .fillna(0, ["actual_trips", "baseline_trips"])
         .select("location_id", day.alias("forecast_date"), "actual_trips", expected, "baseline_trips")
     )
@@ -68,7 +78,7 @@ def _city_totals(history: DataFrame, horizon: DataFrame, weather: DataFrame) ->
         label=F.col("trips").cast("double"),
         categories={"weekday": iso_day_of_week("pickup_date"), "weather": F.col("weather_condition")},
         family="poisson",
-        prior_rows=50,
+        prior_rows=0.2,
     )
     model = regression.fit(join_weather(covered, weather), weight=F.col("recency"))
     return regression.predict(model, join_weather(horizon, weather)).select("pickup_date", "prediction")

@@ -26,7 +26,6 @@ log = logging.getLogger(__name__)
 
 SPLIT = date(2025, 3, 1)
 FORECAST_START = date(2025, 3, 18)
-FORECAST_DAYS = 14
 
 FARE_MODEL = Table("models/fare")
 TRIP_NORMS = Table("models/trip_norms")
@@ -102,13 +101,14 @@ def forecast_zone_demand(
     target: str | None = None,
     settings: Settings = DEFAULTS,
     first_day: date = FORECAST_START,
+    days: int = 14,
 ) -> DataFrame:
-    """Store a forecast of each zone's pickups for two weeks, and report how well it did."""
+    """Store a forecast of each zone's daily pickups, and report how well it did."""
     run = Relations.over(spark, source, settings)
     fact = run.fact("pickup_date", "pickup_location_id")
-    expected = forecast.forecast_demand(fact, run["dim_zones"], run["stage_weather"], first_day, FORECAST_DAYS)
+    expected = forecast.forecast_demand(fact, run["dim_zones"], run["stage_weather"], first_day, days)
     stored = TableStore(spark, target).publish(DEMAND_FORECAST, expected)
-    log.info("root mean squared error %.3f; repeating last week gives %.3f", *forecast.forecast_errors(stored))
+    log.info("root mean squared error %.3f; the baseline's is %.3f", *forecast.forecast_errors(stored))
     return stored.drop("baseline_trips")
 
 

@@ -89,7 +89,7 @@ def cash_model() -> Regression:
         categories={"borough": F.col("pickup_borough"), "zone": listed_zone},
         numbers={"miles": F.log("trip_distance_miles"), "fare": F.log1p("fare_amount")},
         family="binomial",
-        prior_rows=3,
+        prior_rows=15,
     )
 
 

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from hailstone.models.catalog import MODELS, Model, Relations
 from hailstone.operators.frames import sum_or_zero, union_by_name
+from hailstone.quality import runs
 from hailstone.quality.rules import ERROR, Rule
-from hailstone.quality.runs import by_relation, examine, outcome_frame, report, require_declared_columns, verdict
 from hailstone.quality.suite import DATA_TESTS
 from hailstone.runtime import concurrently, small_frame
 from hailstone.settings import DEFAULTS, Settings
@@ -59,8 +59,8 @@ def publish_tested_layers(
     A relation that depends on a failed or skipped one is skipped, and its stored table stays as
     it was. Warnings block nothing, and branches that don't depend on a failure finish.
     """
-    require_declared_columns(run, tests)
-    tests_of, statuses, results, outcomes = by_relation(tests), {}, [], []
+    runs.require_declared_columns(run, tests)
+    tests_of, statuses, results, outcomes = runs.by_relation(tests), {}, [], []
     for level in _levels():
         ready = []
         for model in level:
@@ -70,19 +70,19 @@ def publish_tested_layers(
             else:
                 ready.append(model)
         _publish(run, store, ready)
-        actions = [partial(examine, run, model.name, tests_of[model.name]) for model in ready]
+        actions = [partial(runs.examine, run, model.name, tests_of[model.name]) for model in ready]
         for model, (row_count, own) in zip(ready, concurrently(run.spark, actions)):
-            statuses[model.name] = verdict(own)
+            statuses[model.name] = runs.verdict(own)
             failed = sum(outcome.failures > 0 for outcome in own)
-            results.append((model.name, verdict(own), row_count, len(own), failed))
+            results.append((model.name, runs.verdict(own), row_count, len(own), failed))
             outcomes += own
 
     with store.transaction():
-        store.notes["verdict"] = overall = report("build", outcomes)
+        store.notes["verdict"] = overall = runs.report("build", outcomes)
         stored, _ = store.publish_together(
             {
                 RUN_RESULTS: small_frame(run.spark, results, _RUN_SCHEMA),
-                TEST_RESULTS: outcome_frame(run.spark, outcomes),
+                TEST_RESULTS: runs.outcome_frame(run.spark, outcomes),
             }
         )
     return GatedBuild(overall, statuses, stored, run)

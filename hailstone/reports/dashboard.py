@@ -130,7 +130,9 @@ def tipping_patterns(fact: DataFrame) -> DataFrame:
     return segments.withColumnsRenamed({"grouping": "segment_type", "value": "segment_value"})
 
 
-def headline_figures(fact: DataFrame, hourly: DataFrame, rankings: DataFrame, effects: DataFrame) -> DataFrame:
+def headline_figures(
+    fact: DataFrame, hourly: DataFrame, rankings: DataFrame, effects: DataFrame
+) -> DataFrame:
     """One row for the top of the dashboard. A figure with nothing to compute it from is null."""
     busiest = rankings.where((F.col("ranked_by") == "trips") & (F.col("zone_rank") == 1))
     peak = hourly.select(F.min(F.struct(-F.col("trip_count"), "iso_day_of_week", "pickup_hour"))).scalar()

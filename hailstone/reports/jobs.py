@@ -50,6 +50,13 @@ def tipping_patterns(spark: SparkSession, source: str, settings: Settings = DEFA
     return dashboard.tipping_patterns(run.fact(*dashboard.TIPPING_INPUTS))
 
 
+def daily_zone_tipping(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each zone and day, the tip on card trips beside the zone mart's blended figure."""
+    run = Relations.over(spark, source, settings)
+    fact = run.fact("pickup_date", "pickup_location_id", "payment_type_id", "tip_percentage")
+    return zones.daily_zone_tipping(fact)
+
+
 def airport_traffic(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Daily trips, revenue and fees from and to each airport zone."""
     run = Relations.over(spark, source, settings)

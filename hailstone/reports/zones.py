@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailstone.functions.codes import UNKNOWN
+from hailstone.functions.codes import CARD, UNKNOWN
 from hailstone.functions.measures import DRY
 from hailstone.functions.money import money_sum, total_or_zero
 from hailstone.models.marts import join_calendar, join_weather, means, trips_and_revenue
@@ -42,6 +42,23 @@ def airport_traffic(fact: DataFrame, zones: DataFrame) -> DataFrame:
     return traffic.join(airports, "location_id").select(*grain, "zone_name", *traffic.columns[len(grain) :])
 
 
+def daily_zone_tipping(fact: DataFrame) -> DataFrame:
+    """The zone mart's average tip beside that of card trips alone, at the mart's own grain.
+
+    Only card tips are recorded, so the mart's figure falls with a zone's share of cash trips.
+    ``understated_by`` is the difference in percentage points.
+    """
+    by_card = F.col("payment_type_id") == CARD
+    blended, card_only = F.avg("tip_percentage"), F.avg(F.when(by_card, F.col("tip_percentage")))
+    return fact.groupBy("pickup_date", "pickup_location_id").agg(
+        F.count("*").alias("trip_count"),
+        (F.count_if(by_card) / F.count("*")).alias("card_share"),
+        blended.alias("avg_tip_percentage"),
+        card_only.alias("avg_card_tip_percentage"),
+        (card_only - blended).alias("understated_by"),
+    )
+
+
 def zone_hourly_balance(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Dropoffs against pickups for every listed zone and hour, and their sum through the day."""
     grain = ["location_id", "hour_of_day"]
@@ -68,7 +85,9 @@ def zone_hourly_balance(fact: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def weather_lift_by_zone(fact: DataFrame, zones: DataFrame, weather: DataFrame, dates: DataFrame) -> DataFrame:
+def weather_lift_by_zone(
+    fact: DataFrame, zones: DataFrame, weather: DataFrame, dates: DataFrame
+) -> DataFrame:
     """Each listed zone's demand and speed under each known condition, relative to its dry days."""
     daily = fact.groupBy("pickup_date", F.col("pickup_location_id").alias("location_id")).agg(
         F.count("*").alias("trips"),
@@ -91,7 +110,8 @@ def weather_lift_by_zone(fact: DataFrame, zones: DataFrame, weather: DataFrame,
         F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("avg_speed_mph"),
     )
     per_day = F.col("trip_count") / F.col("day_count")
-    when_dry = F.max(F.when(F.col("weather_condition") == DRY, per_day)).over(Window.partitionBy("location_id"))
+    is_dry = F.col("weather_condition") == DRY
+    when_dry = F.max(F.when(is_dry, per_day)).over(Window.partitionBy("location_id"))
     return (
         grid.join(figures, grain, "left")
         .fillna(0, ["trip_count"])

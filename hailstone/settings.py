@@ -19,7 +19,8 @@ class Settings:
     """Fixed once for a run, so that all its relations agree and a rerun gives the same rows.
 
     Pickups after ``run_date`` are rejected. The calendar runs from ``calendar_start`` up to,
-    but not including, ``calendar_end``. ``weather_site`` is the site where the trips take place.
+    but not including, ``calendar_end``. ``weather_site`` and ``time_zone`` say where the trips
+    take place. Only the audit of clock changes uses the zone; all else is on the wall clock.
     """
 
     run_date: date
@@ -27,6 +28,7 @@ class Settings:
     calendar_start: date = date(2024, 1, 1)
     calendar_end: date = date(2027, 1, 1)
     weather_site: str = "city"
+    time_zone: str = "America/New_York"
 
 
 DEFAULTS = Settings(run_date=date(2025, 4, 30))

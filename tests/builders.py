@@ -87,7 +87,9 @@ def payload(days: list, rain: list | None = None, **arrays) -> str:
     return json.dumps({"daily": daily | arrays})
 
 
-def response(response_id: int, text: str | None, hour: int = 0, site: str = "city", status: int = 200) -> dict:
+def response(
+    response_id: int, text: str | None, hour: int = 0, site: str = "city", status: int = 200
+) -> dict:
     return {
         "response_id": response_id,
         "site": site,

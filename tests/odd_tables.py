@@ -29,7 +29,7 @@ def write_odd_tables(source: str, folder: Path) -> None:
         "zone_draft": [{"locationid": -7, "borough": None}, {"locationid": -7, "borough": ""}, {}],
         "weather_daily": [
             WEATHER_DAY | {"observation_date": date(2025, 4, 29), "precipitation_mm": nan},
-            WEATHER_DAY | {"observation_date": date(2025, 4, 30), "snowfall_cm": nan, "temperature_max_c": inf},
+            WEATHER_DAY | {"observation_date": date(2025, 4, 30), "snowfall_cm": inf},
         ],
         "weather_responses": [
             response(-1, payload(["2025-02-01", "2025-02-01"], [1, None]), hour=23),
@@ -64,7 +64,7 @@ def _odd_trips() -> list[dict]:
         *(trip(pulocationid=zone, dolocationid=zone) for zone in (None, -7, HUGE_ID, HUGE_ID + 1)),
         *(trip("2025-03-09 01:59:59.999999", seconds) for seconds in (1e-6, 1800, 3600.5)),
         trip("2025-03-09 02:30:00.120", 0.5),
-        trip("2024-11-03 01:30", 3600),
+        *(trip("2024-11-03 01:30", seconds) for seconds in (3600, -1200, -2400)),
         *(trip("2025-02-05 10:59", seconds) for seconds in (23 * 3600, 23 * 3600 + 60)),
         trip("2025-02-06 23:45", 900),
         *(trip(time) for time in ("2019-12-31 23:59:59", "2020-01-01", "2025-04-30 23:59:59", "2025-05-01")),

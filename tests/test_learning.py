@@ -1,6 +1,6 @@
 """Models beat their baselines on held-out trips, see nothing they mustn't, and survive odd input."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -104,6 +104,17 @@ def test_the_forecast_beats_repeating_last_week(spark, odd, fact):
     assert np.square(guesses - actual).mean() < 0.8 * np.square(baseline - actual).mean()
 
 
+def test_the_forecast_finds_the_weekly_pattern_despite_a_one_off_event(spark, tmp_path):
+    def usual(day: date) -> int:
+        return 40 + 10 * day.weekday()
+
+    history = {day: usual(day) for day in (jobs.FORECAST_START - timedelta(age) for age in range(1, 141))}
+    history[date(2025, 1, 5)] = 1400
+    trips = [trip(f"{day} {n // 60:02d}:{n % 60:02d}") for day, size in history.items() for n in range(size)]
+    forecast = rows(jobs.forecast_zone_demand(spark, write_source(tmp_path, trips)))[:14]
+    assert [row[3] for row in forecast] == pytest.approx([usual(row[1]) for row in forecast], rel=0.03)
+
+
 @pytest.mark.parametrize("history", [[], [trip()]])
 def test_the_forecast_needs_no_history_and_ignores_the_future(spark, tmp_path, history):
     source = write_source(tmp_path, [*history, trip("2025-03-18", pulocationid=2)])
