@@ -36,21 +36,23 @@ def winning_rows(
     """The best incoming row of each key, if the key is new or the row beats the stored one.
 
     The least row under ``order`` wins, or else the greatest; null is greater than any value. On a
-    tie the stored row stays. Keys must not be null, and must determine the row's partition.
-    Adds ``merge_action``, which is 'inserted' or 'updated'.
+    tie the stored row stays. The first key column must decide the row's partition and never be
+    null; in the others null equals null. Adds ``merge_action``, which is 'inserted' or 'updated'.
     """
+    # Ranking and join use the same two columns, so they share one shuffle and one sort.
+    rest_of_key, on = F.struct(*key[1:]).alias("_key"), [key[0], "_key"]
     direction = F.desc_nulls_first if greatest_wins else F.asc_nulls_last
-    best = deduplicate(incoming, key, [direction(name) for name in order])
+    best = deduplicate(incoming.select("*", rest_of_key), on, [direction(name) for name in order])
     if table not in store:
-        return best.withColumn("merge_action", F.lit(INSERTED))
+        return best.drop("_key").withColumn("merge_action", F.lit(INSERTED))
 
     rank = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
-    rivals = store.read(table, **table.partitions_of(incoming)).select(*key, rank.alias("_rival"))
+    stored = store.read(table, **table.partitions_of(incoming))
     beats = rank > F.col("_rival") if greatest_wins else rank < F.col("_rival")
     action = F.when(F.isnull("_rival"), INSERTED).when(beats, UPDATED)
     return (
-        best.join(rivals, list(key), "left")
-        .select(*best.columns, action.alias("merge_action"))
+        best.join(stored.select(key[0], rest_of_key, rank.alias("_rival")), on, "left")
+        .select(*incoming.columns, action.alias("merge_action"))
         .where(F.isnotnull("merge_action"))
     )
 

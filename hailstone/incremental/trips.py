@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hailstone.incremental.merging import Merge, upsert, winning_rows
 from hailstone.models.staging import stage_trips
 from hailstone.models.star import enrich_with_zones
-from hailstone.models.validation import TOTAL_ORDER, trip_id, validate_trips
+from hailstone.models.validation import TIME_FIRST_KEY, TOTAL_ORDER, trip_id, validate_trips
 from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore, month_of
 
@@ -60,5 +60,5 @@ def backfill(
 
 
 def _winners(store: TableStore, table: Table, raw: DataFrame, settings: Settings) -> DataFrame:
-    valid = validate_trips(stage_trips(raw), settings).select(trip_id(), "*")
-    return winning_rows(store, table, valid, ["trip_id"], TOTAL_ORDER)
+    valid = validate_trips(stage_trips(raw), settings)
+    return winning_rows(store, table, valid, TIME_FIRST_KEY, TOTAL_ORDER).select(trip_id(), "*")

@@ -19,6 +19,9 @@ ROUTE = ("pickup_location_id", "dropoff_location_id")
 RIDE_KEY = ("vendor_id", "pickup_at", "dropoff_at", *ROUTE)
 TRIP_KEY = (*RIDE_KEY, "total_amount")
 
+# Sorting by the key in this order is quickest, and leaves stored trips in the order of their time.
+TIME_FIRST_KEY = ("pickup_at", *(name for name in TRIP_KEY if name != "pickup_at"))
+
 # Among the records of a trip the least in this order survives, with nulls last. It covers every
 # recorded attribute, so the survivor doesn't depend on the order in which records are read.
 SURVIVOR_ORDER = (
@@ -86,6 +89,5 @@ def validated_trips(
 
     Validation comes first, so an invalid record never displaces a valid one.
     """
-    key = ["pickup_at", *(name for name in TRIP_KEY if name != "pickup_at")]
     ranking = [F.asc_nulls_last(name) for name in order]
-    return deduplicate(validate_trips(staged, settings), key, ranking).select(trip_id(), "*")
+    return deduplicate(validate_trips(staged, settings), TIME_FIRST_KEY, ranking).select(trip_id(), "*")

@@ -37,18 +37,12 @@ def flow_rank(
 
     moves = materialize(_transitions(flows, edges, hub, node_count, damping))
     scores = moves.groupBy(F.col("origin").alias("node")).agg(F.lit(1 / (node_count + 1)).alias("score"))
-    # Each step shrinks the error by ``damping`` or more, so the last change bounds what is left.
-    shrink = damping**_STEPS_PER_CHECKPOINT
     steps, error = 0, float("inf")
     while error > tolerance and steps < max_steps:
-        earlier = scores
         for _ in range(_STEPS_PER_CHECKPOINT):
             scores = _step(scores, moves)
         scores, steps = checkpoint(scores), steps + _STEPS_PER_CHECKPOINT
-        compared = scores.join(earlier.withColumnRenamed("score", "earlier"), "node")
-        change = compared.agg(F.sum(F.abs(F.col("score") - F.col("earlier")))).first()[0]
-        # The hub holds up to half of all, and leaving it out makes errors up to four times larger.
-        error = 4 * change * shrink / (1 - shrink)
+        error = _error_bound(scores, moves, damping)
     if error > tolerance:
         log.warning("the scores did not converge in %d steps; error at most %.1e", steps, error)
     else:
@@ -66,7 +60,8 @@ def _flows(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _transitions(flows: DataFrame, edges: DataFrame, hub: int, node_count: int, damping: float) -> DataFrame:
-    """The ``chance`` of each move. The hub follows the same rule as a node with edges to all."""
+    """The ``chance`` of each move. The hub keeps half, so that scores don't swing through it."""
+    stays = max(0.5, 1 - damping)
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("origin"))
     along_edges = edges.select("origin", "destination", (share * damping).alias("chance"))
     node, centre = F.col("node"), F.lit(hub).cast("bigint")
@@ -74,8 +69,8 @@ def _transitions(flows: DataFrame, edges: DataFrame, hub: int, node_count: int,
     through_hub = fan_out(
         [
             {"origin": node, "destination": centre, "chance": jump},
-            {"origin": centre, "destination": node, "chance": F.lit(damping / node_count)},
-            {"origin": centre, "destination": centre, "chance": F.lit((1 - damping) / node_count)},
+            {"origin": centre, "destination": node, "chance": F.lit((1 - stays) / node_count)},
+            {"origin": centre, "destination": centre, "chance": F.lit(stays / node_count)},
         ]
     )
     return along_edges.unionByName(flows.select(through_hub))
@@ -85,3 +80,13 @@ def _step(scores: DataFrame, moves: DataFrame) -> DataFrame:
     received = F.sum(F.col("score") * F.col("chance")).alias("score")
     passed = scores.join(moves, F.col("node") == F.col("origin"))
     return passed.groupBy(F.col("destination").alias("node")).agg(received)
+
+
+def _error_bound(scores: DataFrame, moves: DataFrame, damping: float) -> float:
+    """A step removes at least ``1 - damping`` of the error, so its size bounds the error.
+
+    The hub holds up to two thirds of all, and leaving it out makes errors up to six times larger.
+    """
+    changes = _step(scores, moves).unionByName(scores.withColumn("score", -F.col("score")))
+    per_node = changes.groupBy("node").agg(F.abs(F.sum("score")).alias("change"))
+    return 6 * per_node.agg(F.sum("change")).first()[0] / (1 - damping)

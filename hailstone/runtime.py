@@ -67,11 +67,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     The rows survive the loss of any executor, readers can prune columns, and Spark knows the
     table's true size, so it broadcasts it in later joins only if it really is small.
     """
-    spark = frame.sparkSession
-    folder = fresh_folder(spark, "scratch")
-    frame.write.parquet(folder)
-    FileSystem(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    spark, shared = frame.sparkSession, shared_folder(frame.sparkSession)
+    path = f"{FileSystem(spark, shared).make_scratch_folder(shared)}/rows"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

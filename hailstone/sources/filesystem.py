@@ -52,6 +52,9 @@ class FileSystem:
         if not self._hadoop.rename(self._path(path), self._path(destination)):
             raise OSError(f"could not move {path} to {destination}")
 
-    def remove_at_exit(self, scratch_folder: str) -> None:
-        """Have a scratch folder that this run has just made removed when the application ends."""
-        self._hadoop.deleteOnExit(self._path(scratch_folder))
+    def make_scratch_folder(self, parent: str) -> str:
+        """Make a new folder inside ``parent``, which is removed when the application ends."""
+        folder = f"{parent}/scratch-{uuid4().hex}"
+        self._hadoop.mkdirs(self._path(folder))
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder
