@@ -32,9 +32,12 @@ def clock_change_trips(staged: DataFrame, settings: Settings) -> DataFrame:
 
     ended = F.when(in_order, first(dropoff)).otherwise(last(dropoff))
     began = F.when(last(pickup) < ended, last(pickup)).otherwise(first(pickup))
+    # Conversions are costly. Two of them rule out all trips that are nowhere near a change.
+    before, after = F.least(pickup, dropoff), F.greatest(pickup, dropoff) + hour
+    near_a_change = first(after) - first(before) != after - before
     recorded, elapsed = F.col("recorded_minutes"), F.col("elapsed_minutes")
     return (
-        staged.where(all_of(rules.values()))
+        staged.where(all_of(rules.values()) & near_a_change)
         .select(
             *TRIP_KEY,
             trip_duration_minutes(pickup, dropoff).alias("recorded_minutes"),

@@ -6,10 +6,9 @@ Each first stores the tables of the loaded trips, unless an earlier run has left
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hailstone.incremental import republishing, trips
-from hailstone.incremental.merging import KEPT, falls_on
+from hailstone.incremental.merging import falls_on, with_merge_action
 from hailstone.incremental.republishing import CHANGE_LOG, FACT, RAW_FILES, ZONE_MART
 from hailstone.incremental.trips import MERGED_FACT, MERGED_TRIPS
 from hailstone.models import marts, star
@@ -32,8 +31,7 @@ def merge_incoming_trips(
     merged = store.read(MERGED_TRIPS)
     kept = merged.count() - merge.inserted - merge.updated
     log.info("%d trips inserted, %d updated, %d kept", merge.inserted, merge.updated, kept)
-    this_merge = F.when(F.col("merged_in") == store.version, F.col("merge_action")).otherwise(KEPT)
-    return merged.withColumn("merge_action", this_merge).drop("merged_in", "_loaded_at")
+    return with_merge_action(merged, store.version).drop("_loaded_at")
 
 
 def replace_republished_files(

@@ -1,20 +1,25 @@
 """Changing some rows of a stored, partitioned table.
 
-Only the partitions that a change touches are read, and of those only the ones that lose a row are
-written again.
+A merge reads only the periods that its rows fall in, and adds its winners as new files. Within a
+period, rows lie apart by the merge that brought them. So replacing a row means writing one earlier
+merge's share of that period again, and a stream of small batches doesn't rewrite whole months.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from hailstone.functions.keys import fingerprint
 from hailstone.operators.duplicates import deduplicate
 from hailstone.sources.store import Table, TableStore, months_of
 
-INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
+# The keys of a delivery of up to this many rows are broadcast, as hashes of eight bytes each.
+SMALL_DELIVERY_ROWS = 1_000_000
+
+_VERSION = "version"
 
 
 class Merge(NamedTuple):
@@ -25,6 +30,25 @@ class Merge(NamedTuple):
     updated: int
 
 
+def merged_table(name: str, **period: str) -> Table:
+    """A table for ``upsert``, partitioned by a period such as ``month=month_of("pickup_at")``."""
+    return Table(name, {**period, _VERSION: "merged_in"})
+
+
+def possible_matches(store: TableStore, table: Table, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Stored rows among which are all that share a key with ``incoming``.
+
+    They are those of the same periods. If the delivery is counted to be small, they are also
+    sifted by its keys where they lie, so that a batch of minutes doesn't shuffle a month.
+    """
+    sizes = incoming.groupBy(*_periods(table).partition_columns()).count().collect()
+    stored = store.read(table, **_selection(sizes, _periods(table).partitions))
+    if sum(period["count"] for period in sizes) > SMALL_DELIVERY_ROWS:
+        return stored
+    arriving = F.broadcast(incoming.select(fingerprint(*key).alias("_arriving")))
+    return stored.join(arriving, fingerprint(*key) == F.col("_arriving"), "left_semi")
+
+
 def winning_rows(
     store: TableStore,
     table: Table,
@@ -36,48 +60,54 @@ def winning_rows(
     """The best incoming row of each key, if the key is new or the row beats the stored one.
 
     The least row under ``order`` wins, or else the greatest; null is greater than any value. On a
-    tie the stored row stays. The first key column must decide the row's partition and never be
-    null; in the others null equals null. Adds ``merge_action``, which is 'inserted' or 'updated'.
+    tie the stored row stays. The first key column must decide the row's period and never be null;
+    in the others null equals null. Adds ``replaces``: the beaten row's ``merged_in``, if any.
     """
     # Ranking and join use the same two columns, so they share one shuffle and one sort.
     rest_of_key, on = F.struct(*key[1:]).alias("_key"), [key[0], "_key"]
     direction = F.desc_nulls_first if greatest_wins else F.asc_nulls_last
     best = deduplicate(incoming.select("*", rest_of_key), on, [direction(name) for name in order])
     if table not in store:
-        return best.drop("_key").withColumn("merge_action", F.lit(INSERTED))
+        return best.drop("_key").withColumn("replaces", F.lit(None).cast("int"))
 
     rank = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
-    stored = store.read(table, **table.partitions_of(incoming))
-    beats = rank > F.col("_rival") if greatest_wins else rank < F.col("_rival")
-    action = F.when(F.isnull("_rival"), INSERTED).when(beats, UPDATED)
-    return (
-        best.join(stored.select(key[0], rest_of_key, rank.alias("_rival")), on, "left")
-        .select(*incoming.columns, action.alias("merge_action"))
-        .where(F.isnotnull("merge_action"))
+    rivals = possible_matches(store, table, incoming, key).select(
+        key[0], rest_of_key, rank.alias("_rival"), F.col("merged_in").alias("replaces")
     )
+    beats = rank > F.col("_rival") if greatest_wins else rank < F.col("_rival")
+    winners = best.join(rivals, on, "left").where(F.isnull("replaces") | beats)
+    return winners.select(*incoming.columns, "replaces")
 
 
 def upsert(store: TableStore, table: Table, winners: DataFrame, key: Sequence[str]) -> Merge:
-    """Add ``winning_rows`` to a table and take out the rows that they replace, in one commit.
+    """Add ``winning_rows`` to a ``merged_table`` and take out those they replace, in one commit.
 
-    Each row keeps its ``merge_action``, and in ``merged_in`` the version of the store that got it.
+    ``key`` identifies a row and holds no nulls. Each row keeps in ``merged_in`` the version of the
+    store that got it.
     """
     written = store.write(table, winners.withColumn("merged_in", F.lit(store.version + 1)))
-    replaces = F.col("merge_action") == UPDATED
-    tallies = [F.count_if(~replaces).alias("inserted"), F.count_if(replaces).alias("updated")]
-    partitions = written.rows.groupBy(*table.partition_columns()).agg(*tallies).collect()
+    places = [*_periods(table).partition_columns(), F.col("replaces").alias(_VERSION)]
+    counts = written.rows.groupBy(*places).count().collect()
+    losing = [place for place in counts if place[_VERSION] is not None]
     with store.transaction():
-        if losing := [partition for partition in partitions if partition.updated]:
-            selection = {name: {str(each[name]) for each in losing} for name in table.partitions}
-            replaced = written.rows.where(replaces).select(*key)
+        if losing:
+            selection = _selection(losing, table.partitions)
+            replaced = written.rows.where(F.isnotnull("replaces")).select(*key)
             remaining = store.read(table, **selection).join(replaced, list(key), "left_anti")
-            store.replace(table, remaining, **selection)
+            store.replace(table, remaining.select(*written.rows.columns), **selection)
         store.attach(written)
-    return Merge(
-        written.rows,
-        inserted=sum(partition.inserted for partition in partitions),
-        updated=sum(partition.updated for partition in partitions),
+    changed, updated = (sum(place["count"] for place in some) for some in (counts, losing))
+    return Merge(written.rows, changed - updated, updated)
+
+
+def with_merge_action(merged: DataFrame, version: int) -> DataFrame:
+    """Tell in ``merge_action`` if the upsert of that version inserted, updated or kept each row."""
+    action = (
+        F.when(F.col("merged_in") != version, "kept")
+        .when(F.isnull("replaces"), "inserted")
+        .otherwise("updated")
     )
+    return merged.withColumn("merge_action", action).drop("merged_in", "replaces")
 
 
 def distinct_dates(frame: DataFrame, column: str) -> list[date]:
@@ -106,5 +136,13 @@ def falls_on(column: str, dates: Collection[date]) -> Column:
     return F.expr(f"date({column}) IN ({listed})") if dates else F.lit(False)
 
 
+def _periods(table: Table) -> Table:
+    return Table(table.name, {name: value for name, value in table.partitions.items() if name != _VERSION})
+
+
+def _selection(rows: Sequence[Row], partitions: Iterable[str]) -> dict[str, set[str]]:
+    return {name: {str(row[name]) for row in rows} for name in partitions}
+
+
 def _months(table: Table, dates: Collection[date]) -> dict[str, set[str]]:
     return {"month": months_of(dates)} if "month" in table.partitions else {}

@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hailstone.incremental.merging import Merge, upsert, winning_rows
+from hailstone.incremental.merging import Merge, merged_table, upsert, winning_rows
 from hailstone.models.staging import stage_trips
 from hailstone.models.star import enrich_with_zones
 from hailstone.models.validation import TIME_FIRST_KEY, TOTAL_ORDER, trip_id, validate_trips
@@ -19,10 +19,10 @@ from hailstone.sources.store import Table, TableStore, month_of
 
 log = logging.getLogger(__name__)
 
-MERGED_TRIPS = Table("incremental/validated_trips", {"month": month_of("pickup_at")})
+MERGED_TRIPS = merged_table("incremental/validated_trips", month=month_of("pickup_at"))
 
 # Enriched trips. ``star.fct_trips`` reads the fact from them.
-MERGED_FACT = Table("incremental/fct_trips", {"month": month_of("pickup_at")})
+MERGED_FACT = merged_table("incremental/fct_trips", month=month_of("pickup_at"))
 
 
 def merge_trips(store: TableStore, raw: DataFrame, settings: Settings) -> Merge:

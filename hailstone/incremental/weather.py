@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from hailstone.incremental.merging import Merge, upsert, winning_rows
+from hailstone.incremental.merging import Merge, merged_table, upsert, winning_rows
 from hailstone.quality.checks import DataError, check_unique_combination
 from hailstone.runtime import concurrently
 from hailstone.sources import weather
-from hailstone.sources.store import Table, TableStore
+from hailstone.sources.store import TableStore
 
-WEATHER_DAYS = Table("incremental/weather_days", {"year": "year(observation_date)"})
+WEATHER_DAYS = merged_table("incremental/weather_days", year="year(observation_date)")
 
 
 def upsert_responses(store: TableStore, responses: DataFrame) -> Merge:

@@ -46,11 +46,6 @@ class Table:
     def partition_columns(self) -> list[Column]:
         return [F.expr(value).alias(name) for name, value in self.partitions.items()]
 
-    def partitions_of(self, rows: DataFrame) -> dict[str, set[str]]:
-        """The partitions that ``rows`` belong in, as a selection for the store's methods."""
-        found = rows.select(*self.partition_columns()).distinct().collect()
-        return {name: {str(row[name]) for row in found} for name in self.partitions}
-
 
 class Written(NamedTuple):
     """Rows that have been written for a table."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hailstone.functions.clock import floor_time, interval, ticks
 from hailstone.functions.money import money_sum
-from hailstone.incremental.merging import distinct_dates
+from hailstone.incremental.merging import distinct_dates, possible_matches, read_dates, replace_dates
 from hailstone.models.marts import trips_and_revenue
 from hailstone.models.staging import stage_trips
 from hailstone.models.validation import TRIP_KEY, validate_trips
@@ -72,9 +72,9 @@ def start_sliding_demand(store: TableStore, feed: Feed, settings: Settings) -> S
             store.replace(DEMAND_WINDOWS, windows)
             return
         windows = checkpoint(windows)
-        touched = DEMAND_WINDOWS.partitions_of(windows)
-        together = store.read(DEMAND_WINDOWS, **touched).unionByName(windows)
-        store.replace(DEMAND_WINDOWS, _add_up_windows(together), **touched)
+        dates = distinct_dates(windows, "window_start")
+        together = read_dates(store, DEMAND_WINDOWS, "window_start", dates).unionByName(windows)
+        replace_dates(store, DEMAND_WINDOWS, "window_start", dates, _add_up_windows(together))
 
     return start_job(store, "sliding_demand", feed, _valid_keys(store, feed, settings), update)
 
@@ -106,7 +106,7 @@ def _first_seen(store: TableStore, job: str, keys: DataFrame) -> DataFrame:
     seen = Table(f"streaming/trips_seen_by_{job}", {"month": month_of("trip.pickup_at")})
     new = keys.distinct()
     if seen in store:
-        new = new.join(store.read(seen, **seen.partitions_of(keys)), "trip", "left_anti")
+        new = new.join(possible_matches(store, seen, keys, ["trip"]), "trip", "left_anti")
     return store.append(seen, new).select("trip.*")
 
 

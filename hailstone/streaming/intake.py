@@ -58,6 +58,10 @@ def failure_rates(staged: DataFrame, settings: Settings) -> DataFrame:
 
 
 def start_quality_monitor(store: TableStore, feed: Feed, settings: Settings) -> StreamingQuery:
-    """Keep the table of ``failure_rates`` current. Its state is one row per file and vendor."""
+    """Keep the table of ``failure_rates`` current.
+
+    Its state is one row per file and vendor. Spark spreads that over the shuffle partitions of the
+    job's first start, so a few are enough.
+    """
     rates = failure_rates(stage_trips(feed.read(store.spark)), settings)
     return start_job(store, "quality", feed, rates, partial(store.replace, QUALITY_COUNTS), "complete")

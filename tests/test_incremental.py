@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hailstone.incremental import jobs, republishing, trips, weather
+from hailstone.incremental import jobs, merging, republishing, trips, weather
 from hailstone.settings import DEFAULTS
 from hailstone.sources.store import TableStore
 from hailstone.sources.weather import UNUSABLE_RESPONSES
@@ -23,17 +23,22 @@ from tests.builders import (
 )
 
 
-def test_a_merge_rewrites_only_the_months_that_lose_a_row(spark, store):
-    stored = [trip("2025-01-05"), trip("2025-02-05", passenger_count=None), trip("2025-02-06")]
-    trips.merge_trips(store, raw_trips(spark, stored), DEFAULTS)
-    january = set(store.read(trips.MERGED_TRIPS, month=["202501"]).inputFiles())
+@pytest.mark.parametrize("small_delivery", [0, merging.SMALL_DELIVERY_ROWS])
+def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, store, monkeypatch, small_delivery):
+    def merge(*records: dict) -> tuple[int, int]:
+        return trips.merge_trips(store, raw_trips(spark, records), DEFAULTS)[1:]
 
-    delivery = [trip("2025-01-05"), trip("2025-01-06"), trip("2025-02-05", passenger_count=4)]
-    delivery.append(trip("2025-02-06", passenger_count=2))
-    merges = [trips.merge_trips(store, raw_trips(spark, delivery), DEFAULTS) for _ in range(2)]
-    assert [(merge.inserted, merge.updated) for merge in merges] == [(1, 1), (0, 0)]
-    assert rows(store.read(trips.MERGED_TRIPS), "passenger_count") == [1, 1, 1, 4]
-    assert january < set(store.read(trips.MERGED_TRIPS, month=["202501"]).inputFiles())
+    monkeypatch.setattr(merging, "SMALL_DELIVERY_ROWS", small_delivery)
+    merge(trip("2025-01-05"), trip("2025-02-06"))
+    first_files = set(store.read(trips.MERGED_TRIPS).inputFiles())
+    merge(trip("2025-02-05", vendorid=None, passenger_count=None), trip("2025-02-07"))
+
+    tie, new = trip("2025-01-05"), trip("2025-01-06")
+    better = trip("2025-02-05", vendorid=None, passenger_count=4)
+    worse = trip("2025-02-06", passenger_count=2)
+    assert [merge(tie, new, better, worse) for _ in range(2)] == [(1, 1), (0, 0)]
+    assert rows(store.read(trips.MERGED_TRIPS), "passenger_count") == [1, 1, 1, 1, 4]
+    assert first_files < set(store.read(trips.MERGED_TRIPS).inputFiles())
 
 
 def test_a_backfill_skips_finished_files_and_redoes_the_one_that_failed(spark, store):
