@@ -1,6 +1,7 @@
 """The command line for scheduled runs: ``python -m hailstone COMMAND``, or through spark-submit.
 
-The exit status is 1 if a data test or a model contract ended in an error, so a scheduler can tell.
+The exit status is 1 if a data test or a model contract ended in an error, and 2 if an argument is
+wrong or an input is missing.
 """
 
 import argparse
@@ -24,11 +25,15 @@ from hailstone.sources.store import TableStore
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("hailstone").setLevel(logging.INFO)
     spark = SparkSession.builder.getOrCreate()
-    return int(options.run(TableStore(spark, options.target), options) == ERROR)
+    try:
+        return int(options.run(TableStore(spark, options.target), options) == ERROR)
+    except (ValueError, FileNotFoundError) as problem:
+        parser.exit(2, f"hailstone: {problem}\n")
 
 
 def _ingest(store: TableStore, options: argparse.Namespace) -> str:

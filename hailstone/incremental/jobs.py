@@ -37,12 +37,17 @@ def merge_incoming_trips(
 def replace_republished_files(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Let the incoming files replace their namesakes in the fact; return the log of changed trips."""
+    """Let the incoming files replace their namesakes in the fact; return the log of changed trips.
+
+    A stored zone mart follows in the same commit, since the withdrawn records are gone afterwards.
+    """
     run, store = _with_history(spark, source, target, settings)
     delivery = run.source("trips_incoming")
     with store.transaction():
         delivered = republishing.apply_delivery(store, delivery, run["stage_zones"], settings)
         store.append(CHANGE_LOG, republishing.fact_changes(delivered.before, delivered.after))
+        if ZONE_MART in store:
+            republishing.refresh_zone_mart(store, delivered, run["dim_zones"])
     return store.read(CHANGE_LOG)
 
 
@@ -65,15 +70,16 @@ def backfill_archive(
 ) -> DataFrame:
     """Add the archive's older files to the fact; return it with each survivor's file.
 
-    The backfill stops after every file and starts again from what the store has on record, just
-    as it would after a failure.
+    The backfill stops after its first file. A second one then finishes from what the store has on
+    record alone, just as it would after a failure.
     """
     run, store = Relations.over(spark, source, settings), TableStore(spark, target)
     zones, archive = run["stage_zones"], run.source("trips_archive")
     if MERGED_FACT not in store:
         trips.merge_into_fact(store, run.source("yellow_trips"), zones, settings)
-    while trips.backfill(store, archive, zones, settings, max_files=1):
+    if trips.backfill(store, archive, zones, settings, max_files=1):
         store = TableStore(spark, store.root)
+        trips.backfill(store, archive, zones, settings)
     return star.fct_trips(store.read(MERGED_FACT), [*star.FACT_COLUMNS, "source_file"])
 
 

@@ -100,6 +100,15 @@ def upsert(store: TableStore, table: Table, winners: DataFrame, key: Sequence[st
     return Merge(written.rows, changed - updated, updated)
 
 
+def compact(store: TableStore, table: Table, **periods: Collection[str]) -> None:
+    """Gather what many merges have added to some periods of a ``merged_table`` into few files.
+
+    Run it on periods that have settled. Spark packs small files as it reads, so nothing shuffles.
+    """
+    with store.transaction():
+        store.replace(table, store.read(table, **periods).withColumn("merged_in", F.lit(0)), **periods)
+
+
 def with_merge_action(merged: DataFrame, version: int) -> DataFrame:
     """Tell in ``merge_action`` if the upsert of that version inserted, updated or kept each row."""
     action = (

@@ -37,10 +37,9 @@ class Delivered(NamedTuple):
     after: DataFrame
 
 
-def store_history(store: TableStore, raw: DataFrame, zones: DataFrame, settings: Settings) -> DataFrame:
-    """Store the raw records and the fact that later deliveries apply to; return the fact."""
-    tables = {FACT: _fact(raw, zones, settings), RAW_FILES: conform_layout(raw)}
-    return store.publish_together(tables)[0]
+def store_history(store: TableStore, raw: DataFrame, zones: DataFrame, settings: Settings) -> None:
+    """Store the raw records and the fact that later deliveries apply to."""
+    store.publish_together({FACT: _fact(raw, zones, settings), RAW_FILES: conform_layout(raw)})
 
 
 def apply_delivery(store: TableStore, delivery: DataFrame, zones: DataFrame, settings: Settings) -> Delivered:

@@ -22,7 +22,7 @@ from hailstone.runtime import concurrently, small_frame
 from hailstone.settings import DEFAULTS, Settings
 from hailstone.sources.store import Table, TableStore
 
-SKIPPED = "skipped"
+SKIPPED, UNTESTED = "skipped", "untested"
 
 RUN_RESULTS = Table("results/relations")
 TEST_RESULTS = Table("results/data_tests")
@@ -90,6 +90,8 @@ def publish_tested_layers(
 
 def open_warehouse(run: Relations, store: TableStore) -> Relations:
     """Give a later session the views and tables of a finished build, with that build's run date."""
+    if "run_date" not in store.notes:
+        raise FileNotFoundError(f"no warehouse has been built in {store.root}")
     settings = replace(run.settings, run_date=date.fromisoformat(store.notes["run_date"]))
     opened = Relations(run.spark, run.source, settings)
     for model in MODELS.values():
@@ -148,7 +150,8 @@ def _levels() -> Iterator[list[Model]]:
 def _publish(run: Relations, store: TableStore, models: Sequence[Model]) -> None:
     if tables := [model for model in models if not model.is_view]:
         with store.transaction():
-            store.notes["run_date"] = run.settings.run_date.isoformat()
+            # If the build stops, an earlier verdict mustn't seem to cover these tables.
+            store.notes.update(run_date=run.settings.run_date.isoformat(), verdict=UNTESTED)
             stored = store.publish_together({model.table: run[model.name] for model in tables})
         for model, rows in zip(tables, stored):
             run[model.name] = rows

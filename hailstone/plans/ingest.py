@@ -27,7 +27,8 @@ FETCHED_WEATHER = Table("raw/fetched_weather_days")
 ZONE_SEED = Table("seeds/zone_lookup")
 REJECTED_ZONE_LINES = Table("quarantine/zone_lines")
 
-_PENDING_TRIPS = Table("pending/yellow_trips")
+# Loaded trips go by this name until the weather is there too. Their files then stay where they are.
+_PENDING_TRIPS = Table("raw/yellow_trips/loads")
 
 
 def load_raw_sources(

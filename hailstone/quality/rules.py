@@ -38,6 +38,9 @@ class Rule(ABC):
         if isinstance(self.columns, str):
             object.__setattr__(self, "columns", (self.columns,))
 
+    def __str__(self) -> str:
+        return f"{self.kind} on {self.relation}({', '.join(self.columns) if len(self.columns) <= 3 else '*'})"
+
     @property
     def column_name(self) -> str:
         """The column that the rule is about, or '*' if it is about several."""

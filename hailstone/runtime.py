@@ -5,7 +5,6 @@ import tempfile
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
-from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -56,21 +55,21 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """The path of a folder that no other run uses, under the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder under the shared one, which lasts until the application ends."""
+    shared = shared_folder(spark)
+    return FileSystem(spark, shared).make_scratch_folder(shared)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a scratch table, which lasts until the application ends.
+    """Compute ``frame`` once into a table in a scratch folder, and read it from there.
 
     The rows survive the loss of any executor, readers can prune columns, and Spark knows the
     table's true size, so it broadcasts it in later joins only if it really is small.
     """
-    spark, shared = frame.sparkSession, shared_folder(frame.sparkSession)
-    path = f"{FileSystem(spark, shared).make_scratch_folder(shared)}/rows"
+    path = f"{scratch_folder(frame.sparkSession)}/rows"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ ends. A seed is better off with such a line set aside, so each line must match a
 """
 
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,17 +53,11 @@ def read_seed(spark: SparkSession, path: str, schema: str) -> Seed:
 
 
 def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
-    # Unlike the text reader, this one skips the header and empty lines. A line that does hold
-    # the separator counts as corrupt, and arrives whole in that column.
-    lines = spark.read.csv(
-        path,
-        schema="line string, whole string",
-        header=True,
-        sep="\x1f",
-        quote="",
-        columnNameOfCorruptRecord="whole",
-    )
-    return lines.select(F.coalesce("whole", "line").alias("line"))
+    # Unlike the text reader, this one skips the header and empty lines. With a separator that no
+    # line holds, each line arrives as a single field, which has the whole header as its name.
+    as_lines = {"header": True, "quote": "", "sep": f"\x1f{uuid4().hex}"}
+    (header,) = spark.read.csv(path, **as_lines).columns or ["line"]
+    return spark.read.csv(path, StructType().add(header, "string"), **as_lines).toDF("line")
 
 
 def _unquote(field: Column) -> Column:

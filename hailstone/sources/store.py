@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailstone.runtime import concurrently, fresh_folder
+from hailstone.runtime import concurrently, shared_folder
 from hailstone.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -75,10 +75,11 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or fresh_folder(spark, "warehouse")).rstrip("/")
+        self.root = (root or f"{shared_folder(spark)}/warehouse-{uuid4().hex}").rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._in_transaction = False
         self._load_manifest()
+        log.info("tables are in %s, at version %d", self.root, self.version)
 
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables

@@ -7,6 +7,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from hailstone.incremental import jobs, merging, republishing, trips, weather
+from hailstone.models import jobs as models
 from hailstone.settings import DEFAULTS
 from hailstone.sources.store import TableStore
 from hailstone.sources.weather import UNUSABLE_RESPONSES
@@ -41,6 +42,15 @@ def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, store, monkeypat
     assert first_files < set(store.read(trips.MERGED_TRIPS).inputFiles())
 
 
+def test_a_compacted_month_keeps_its_rows_and_takes_further_merges(spark, store):
+    for day in (1, 2, 3):
+        trips.merge_trips(store, raw_trips(spark, [trip(f"2025-02-0{day}", passenger_count=day)]), DEFAULTS)
+    merging.compact(store, trips.MERGED_TRIPS, month=["202502"])
+    assert store.partition_values(trips.MERGED_TRIPS, "version") == {"0"}
+    assert trips.merge_trips(store, raw_trips(spark, [trip("2025-02-03")]), DEFAULTS).updated == 1
+    assert rows(store.read(trips.MERGED_TRIPS), "passenger_count") == [1, 1, 2]
+
+
 def test_a_backfill_skips_finished_files_and_redoes_the_one_that_failed(spark, store):
     zones = zone_frame(spark)
     first, second = trip(filename="a"), trip("2025-02-02", filename="b")
@@ -80,6 +90,14 @@ def test_a_withdrawn_record_gives_way_to_its_copy_in_another_file(spark, store,
         assert rows(TableStore(spark, store.root).read(republishing.FACT), "passenger_count") == [1, 1, 1, 3]
 
 
+def test_a_stored_zone_mart_follows_the_fact(spark, store, republished):
+    models.daily_zone_performance(spark, republished, store.root)
+    jobs.replace_republished_files(spark, republished, store.root)
+    after = TableStore(spark, store.root)
+    mart, fact = after.read(republishing.ZONE_MART), after.read(republishing.FACT)
+    assert rows(mart, "pickup_date", "total_revenue") == rows(fact, "pickup_date", "total_amount")
+
+
 def test_a_refresh_drops_emptied_dates_and_survives_a_stop(spark, store, republished, monkeypatch):
     def stop(*_):
         raise InterruptedError

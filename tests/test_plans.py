@@ -62,7 +62,7 @@ def test_a_stopped_load_shows_nothing_and_resumes(spark, store, landing, lands_a
         land_trips(landing, "2025-02", [trip()])
     ingest.load_raw_sources(restarted, str(landing), "2025-01", "2025-02")
     assert restarted.read(ingest.RAW_TRIPS).count() == trips
-    assert len(list(Path(store.root).glob("*/yellow_trips/*"))) == copies
+    assert len(list(Path(store.root).glob("raw/yellow_trips/loads/*"))) == copies
 
 
 def test_the_command_line_runs_from_landed_files_to_the_dashboard(spark, store, landing):
@@ -85,6 +85,7 @@ def test_the_command_line_runs_from_landed_files_to_the_dashboard(spark, store,
 
 def test_a_failed_test_keeps_the_earlier_version_of_what_depends_on_it(spark, store, tmp_path):
     build.publish_layers(Relations.over(spark, write_source(tmp_path / "good", [trip()])), store)
+    assert store.notes["verdict"] == "untested"
     doubtful = write_source(tmp_path / "bad", [trip(), trip(passenger_count=2), trip(pulocationid=99)])
     second = build.publish_tested_layers(Relations.over(spark, doubtful), store)
 
@@ -105,6 +106,19 @@ def test_the_command_line_fails_on_an_error(store, tmp_path):
     assert main(["build", "--source", source, "--target", store.root, "--run-date", "2025-04-30"]) == 1
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        (["dashboard"], "no warehouse has been built"),
+        (["ingest", "--landing", "anywhere", "--months", "2025-03", "2025-01"], "after it ends"),
+    ],
+)
+def test_the_command_line_explains_a_wrong_call(store, capsys, command, message):
+    with pytest.raises(SystemExit, match="2"):
+        main([*command, "--target", store.root])
+    assert message in capsys.readouterr().err
+
+
 def test_a_dashboard_that_does_not_add_up_is_not_published(spark, store, tmp_path):
     run = Relations.over(spark, write_source(tmp_path, [trip(), trip("2025-02-02 11:00")]))
     run["hourly_demand_patterns"] = run["hourly_demand_patterns"].where(F.col("pickup_hour") == 10)
