@@ -8,6 +8,7 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -38,20 +39,23 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(store: TableStore, options: argparse.Namespace) -> str:
     """Replace the raw tables and the zone seed from landed files."""
-    ingest.load_raw_sources(store, options.landing, *options.months)
+    ingest.load_raw_sources(store, options.landing, *options.months, _settings(options))
     ingest.load_zones(store, options.landing)
     return PASS
 
 
 def _build(store: TableStore, options: argparse.Namespace) -> str:
     """Build and test every layer, skipping what depends on a failed test."""
-    run = _relations(store, options, Settings(options.run_date))
-    return build.publish_tested_layers(run, store, () if options.untested else DATA_TESTS).verdict
+    run = _relations(store, options)
+    if options.untested:
+        build.publish_layers(run, store)
+        return build.UNTESTED
+    return build.publish_tested_layers(run, store).verdict
 
 
 def _refresh(store: TableStore, options: argparse.Namespace) -> str:
     """Ingest, then build."""
-    return refresh(store, options.landing, *options.months, Settings(options.run_date)).verdict
+    return refresh(store, options.landing, *options.months, _settings(options)).verdict
 
 
 def _test(store: TableStore, options: argparse.Namespace) -> str:
@@ -66,28 +70,39 @@ def _dashboard(store: TableStore, options: argparse.Namespace) -> str:
     return PASS
 
 
-def _relations(store: TableStore, options: argparse.Namespace, settings: Settings = DEFAULTS) -> Relations:
+def _settings(options: argparse.Namespace) -> Settings:
+    given = {name: value for name, value in vars(options).items() if value and name in vars(DEFAULTS)}
+    return replace(DEFAULTS, **given)
+
+
+def _relations(store: TableStore, options: argparse.Namespace) -> Relations:
     if options.source:
-        return Relations.over(store.spark, options.source, settings)
-    return loaded_relations(store, settings)
+        return Relations.over(store.spark, options.source, _settings(options))
+    return loaded_relations(store, _settings(options))
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hailstone", description=__doc__)
     commands = parser.add_subparsers(required=True)
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     for run in (_ingest, _build, _refresh, _test, _dashboard):
         command = commands.add_parser(run.__name__.removeprefix("_"), help=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--target", required=True, help="the folder of the warehouse")
+        option = command.add_argument
+        option("--target", required=True, help="the folder of the warehouse")
         if run in (_ingest, _refresh):
-            command.add_argument("--landing", required=True, help="the folder of the landed files")
-            command.add_argument("--months", required=True, nargs=2, metavar="YYYY-MM", help="first and last")
+            option("--landing", required=True, help="the folder of the landed files")
+            option("--months", required=True, nargs=2, metavar="YYYY-MM", help="the first and the last")
+            option("--trip-file-names", help=f"instead of {DEFAULTS.trip_file_names}")
+            option("--weather-site", help=f"instead of {DEFAULTS.weather_site}")
         else:
-            command.add_argument("--source", help="a folder of source tables, instead of the loaded ones")
+            option("--source", help="a folder of source tables, instead of the loaded ones")
         if run in (_build, _refresh):
-            command.add_argument("--run-date", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
+            option("--run-date", required=True, help="later pickups are rejected", **day)
+            option("--calendar-start", help="the calendar's first day", **day)
+            option("--calendar-end", help="the day after its last", **day)
         if run is _build:
-            command.add_argument("--untested", action="store_true", help="run no tests, and skip nothing")
+            option("--untested", action="store_true", help="run no tests, and skip nothing")
     return parser
 
 

@@ -117,7 +117,7 @@ def stray_dates(staged: DataFrame, settings: Settings) -> DataFrame:
         F.min("pickup_at").alias("first"),
         F.max("pickup_at").alias("last"),
     )
-    offset = months_after_file(F.col("month"), F.col("source_file"))
+    offset = months_after_file(F.col("month"), F.col("source_file"), settings.trip_file_names)
     return months.groupBy("source_file", offset.alias("month_offset")).agg(
         F.sum("rows").alias("row_count"),
         F.sum("valid").alias("valid_rows"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hailstone.quality.checks import key_summary
 from hailstone.runtime import concurrently
-from hailstone.settings import DEFAULTS
+from hailstone.settings import DEFAULTS, Settings
 from hailstone.sources import weather
 from hailstone.sources.filesystem import FileSystem
 from hailstone.sources.seed import read_seed
@@ -32,7 +32,7 @@ _PENDING_TRIPS = Table("raw/yellow_trips/loads")
 
 
 def load_raw_sources(
-    store: TableStore, landing: str, start_month: str, end_month: str, site: str = DEFAULTS.weather_site
+    store: TableStore, landing: str, start_month: str, end_month: str, settings: Settings = DEFAULTS
 ) -> None:
     """Replace the raw trips and the raw weather with those of a range of months.
 
@@ -41,14 +41,15 @@ def load_raw_sources(
     unless the range or a landed file has changed in the meantime.
     """
     spark, months = store.spark, MonthRange(start_month, end_month)
-    trip_folder, files = f"{landing}/trips", FileSystem(store.spark, landing)
-    landed = {path: files.fingerprint(path) for path in month_paths(spark, trip_folder, months)}
+    trip_files = spark, f"{landing}/trips", months, settings.trip_file_names
+    landed = {path: FileSystem(spark, path).fingerprint(path) for path in month_paths(*trip_files)}
     if store.notes.get("pending_trip_files") != landed:
         with store.transaction():
-            store.replace(_PENDING_TRIPS, with_load_time(read_months(spark, trip_folder, months)))
+            store.replace(_PENDING_TRIPS, with_load_time(read_months(*trip_files)))
             store.notes["pending_trip_files"] = landed
 
-    days = weather.daily_weather(weather.read_responses(spark, f"{landing}/weather"), site, months)
+    responses = weather.read_responses(spark, f"{landing}/weather")
+    days = weather.daily_weather(responses, settings.weather_site, months)
     with store.transaction():
         replace_table(store, RAW_WEATHER, with_load_time(days))
         store.rename(_PENDING_TRIPS, RAW_TRIPS)
@@ -71,9 +72,12 @@ def raw_table_summary(store: TableStore, site: str = DEFAULTS.weather_site) -> D
     )
 
 
-def load_trips(store: TableStore, landing: str, start_month: str, end_month: str) -> DataFrame:
+def load_trips(
+    store: TableStore, landing: str, start_month: str, end_month: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Replace the raw trips alone, and return them as stored."""
-    trips = read_months(store.spark, f"{landing}/trips", MonthRange(start_month, end_month))
+    months = MonthRange(start_month, end_month)
+    trips = read_months(store.spark, f"{landing}/trips", months, settings.trip_file_names)
     replace_table(store, RAW_TRIPS, with_load_time(trips))
     return store.read(RAW_TRIPS)
 

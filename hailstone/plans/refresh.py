@@ -21,6 +21,6 @@ def refresh(
 
     Each step replaces its tables whole, so after a stop the same call finishes the run.
     """
-    load_raw_sources(store, landing, start_month, end_month, settings.weather_site)
+    load_raw_sources(store, landing, start_month, end_month, settings)
     load_zones(store, landing)
     return publish_tested_layers(loaded_relations(store, settings), store)

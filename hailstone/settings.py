@@ -21,12 +21,14 @@ class Settings:
     Pickups after ``run_date`` are rejected. The calendar runs from ``calendar_start`` up to,
     but not including, ``calendar_end``. ``weather_site`` and ``time_zone`` say where the trips
     take place. Only the audit of clock changes uses the zone; all else is on the wall clock.
+    In ``trip_file_names``, ``{month}`` stands for the ``YYYY-MM`` of a landed file.
     """
 
     run_date: date
     limits: TripLimits = TripLimits()
     calendar_start: date = date(2024, 1, 1)
     calendar_end: date = date(2027, 1, 1)
+    trip_file_names: str = "trips_{month}.parquet"
     weather_site: str = "city"
     time_zone: str = "America/New_York"
 

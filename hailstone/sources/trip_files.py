@@ -9,13 +9,14 @@ from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hailstone.operators.frames import union_by_name
 from hailstone.runtime import concurrently
+from hailstone.settings import DEFAULTS
 from hailstone.sources.filesystem import FileSystem
 from hailstone.sources.tables import lower_case_columns
 
-FILE_TEMPLATE = "trips_{month}.parquet"
 _MONTH = r"([0-9]{4})-(0[1-9]|1[0-2])"
 
 
@@ -49,7 +50,7 @@ class MonthRange:
 
 
 def month_paths(
-    spark: SparkSession, folder: str, months: MonthRange, template: str = FILE_TEMPLATE
+    spark: SparkSession, folder: str, months: MonthRange, template: str = DEFAULTS.trip_file_names
 ) -> list[str]:
     """The path of each month's file. A gap in the range is an error, not an empty month."""
     paths = [f"{folder}/{template.format(month=month)}" for month in months.months()]
@@ -60,7 +61,7 @@ def month_paths(
 
 
 def read_months(
-    spark: SparkSession, folder: str, months: MonthRange, template: str = FILE_TEMPLATE
+    spark: SparkSession, folder: str, months: MonthRange, template: str = DEFAULTS.trip_file_names
 ) -> DataFrame:
     """Every row of the months' files, with the base name of its file in ``filename``.
 
@@ -88,17 +89,17 @@ def with_load_time(frame: DataFrame, loaded_at: datetime | None = None) -> DataF
     return frame.withColumn("_loaded_at", F.lit(loaded_at.isoformat()).cast("timestamp_ntz"))
 
 
-def file_name_pattern(template: str = FILE_TEMPLATE) -> str:
+def file_name_pattern(template: str) -> str:
     """A regular expression for monthly file names, which captures the year and the month."""
     return _MONTH.join(re.escape(part) for part in template.split("{month}"))
 
 
-def months_after_file(time: Column, filename: Column) -> Column:
+def months_after_file(time: Column, filename: Column, template: str) -> Column:
     """Calendar months from the month in a file's name to ``time``; null for other names."""
-    pattern = rf"\A{file_name_pattern()}\z"
+    pattern = rf"\A{file_name_pattern(template)}\z"
     year, month = (F.regexp_extract(filename, pattern, group).try_cast("int") for group in (1, 2))
     return (F.year(time) - year) * 12 + F.month(time) - month
 
 
-def _schema(spark: SparkSession, path: str):
+def _schema(spark: SparkSession, path: str) -> StructType:
     return spark.read.parquet(path).schema

@@ -83,6 +83,20 @@ def test_the_command_line_runs_from_landed_files_to_the_dashboard(spark, store,
     assert rows(summary, "weather_condition") == ["Dry", "Heavy rain"]
 
 
+def test_the_command_line_takes_other_file_names_and_a_longer_calendar(spark, store, landing):
+    land_weather(landing)
+    write_parquet(trip_table([trip("2027-01-05")]), landing / "trips" / "cabs-2027-01.parquet")
+    loading = ["--landing", str(landing), "--months", "2027-01", "2027-01"]
+    for command in (
+        ["ingest", *loading, "--trip-file-names", "cabs-{month}.parquet"],
+        ["build", "--untested", "--run-date", "2027-01-31", "--calendar-end", "2028-01-01"],
+    ):
+        assert main([*command, "--target", store.root]) == 0
+    built = TableStore(spark, store.root)
+    assert rows(built.read(ingest.RAW_TRIPS), "filename") == ["cabs-2027-01.parquet"]
+    assert rows(built.read(MODELS["daily_weather_trip_summary"].table), "date_day") == [date(2027, 1, 5)]
+
+
 def test_a_failed_test_keeps_the_earlier_version_of_what_depends_on_it(spark, store, tmp_path):
     build.publish_layers(Relations.over(spark, write_source(tmp_path / "good", [trip()])), store)
     assert store.notes["verdict"] == "untested"
