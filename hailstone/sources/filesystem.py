@@ -35,11 +35,14 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all."""
         draft = f"{path}.{uuid4().hex}.draft"
         stream = self._hadoop.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
