@@ -1,0 +1,55 @@
+"""A join and a prefix scan that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hailstone.runtime import materialize
+
+MOST_HOT_KEYS = 1024
+LEAST_HOT_ROWS = 64
+
+
+def join_hot_keys_apart(rows: DataFrame, lookup: DataFrame, key: str, weight: str) -> DataFrame:
+    """Inner join with a stored ``lookup`` that has one row for each key and says how heavy it is.
+
+    Keys with more than one part in ``MOST_HOT_KEYS`` of the weight, of which there are fewer than
+    that many, are broadcast, so their rows are never brought together. The others are shuffled.
+    """
+    total = lookup.agg(F.sum(weight)).first()[0] or 0
+    is_hot = F.col(weight) > max(LEAST_HOT_ROWS, total / MOST_HOT_KEYS)
+    hot = lookup.where(is_hot)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti").join(lookup.where(~is_hot), key)
+    return rows.join(F.broadcast(hot), key).unionByName(others)
+
+
+def prefix_scan(
+    frame: DataFrame,
+    order: Sequence[str],
+    scans: Mapping[str, tuple[Callable[[str], Column], str]],
+    groups: Sequence[str] = (),
+) -> DataFrame:
+    """Add, for each of ``scans``, an aggregate over the earlier rows of the group; 0 if there are none.
+
+    A scan is an associative function and a column, as in ``{"start": (F.sum, "length")}``. The rows
+    are cut into ranges, and only the ranges' totals are scanned across a whole group. Each range
+    then starts from a row that carries in what came before it.
+    """
+    ranged = materialize(
+        frame.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
+    ).withColumns({name: F.col(column) for name, (_, column) in scans.items()})
+
+    def scanned(rows: DataFrame, window: Window) -> DataFrame:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return rows.withColumns({name: combine(name).over(earlier) for name, (combine, _) in scans.items()})
+
+    totals = ranged.groupBy("_range", *groups).agg(
+        *(combine(name).alias(name) for name, (combine, _) in scans.items())
+    )
+    carries = scanned(totals, Window.partitionBy(*groups).orderBy("_range")).withColumn("_carry", F.lit(True))
+    rows = scanned(
+        ranged.unionByName(carries, allowMissingColumns=True),
+        Window.partitionBy("_range", *groups).orderBy(F.asc_nulls_last("_carry"), *order),
+    )
+    return rows.where(F.col("_carry").isNull()).drop("_range", "_carry").fillna(0, list(scans))
