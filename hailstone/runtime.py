@@ -2,8 +2,10 @@
 
 import os
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -18,6 +20,8 @@ CONCURRENT_ACTIONS = 8
 
 T = TypeVar("T")
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     """A session sized for one machine. On a cluster, use the session that spark-submit gives."""
@@ -32,6 +36,7 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", cores)
         .config("spark.sql.files.openCostInBytes", "512k")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
         .config("spark.sql.codegen.cache.maxEntries", 2000)
         .config("spark.sql.codegen.hugeMethodLimit", 8000)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -56,9 +61,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under the shared one, which lasts until the application ends."""
+    """Make a new folder under the shared one, which lasts as long as the application or the scope."""
     shared = shared_folder(spark)
-    return FileSystem(spark, shared).make_scratch_folder(shared)
+    folder, remove = FileSystem(spark, shared).make_scratch_folder(shared)
+    if scope := _scope.get():
+        scope.callback(remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end. No frame may need them later."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -67,9 +83,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     The rows survive the loss of any executor, readers can prune columns, and Spark knows the
     table's true size, so it broadcasts it in later joins only if it really is small.
     """
-    path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return materialize_result(frame.sparkSession, lambda: frame)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what ``compute`` returns, and release the scratch tables that it took to get there."""
+    path = f"{scratch_folder(spark)}/rows"
+    with scratch_scope():
+        frame = compute()
+        frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
@@ -85,7 +108,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(each)) for each in actions]
         return [action.result() for action in running]
 
 

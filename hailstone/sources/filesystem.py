@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can read."""
 
+import re
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,10 +24,20 @@ class FileSystem:
         entries = self._hadoop.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths below ``folder``, relative to it, that match a pattern such as ``day=*/*``."""
+        literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+        entries = self._hadoop.globStatus(self._path(f"{literal}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in entries)
+
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._hadoop.getContentSummary(self._path(path)).getLength()
+
     def fingerprint(self, path: str) -> str:
         """Size and modification time of a file or folder; it changes when that is landed again."""
-        size = self._hadoop.getContentSummary(self._path(path)).getLength()
-        return f"{size}@{self._hadoop.getFileStatus(self._path(path)).getModificationTime()}"
+        return f"{self.size(path)}@{self._hadoop.getFileStatus(self._path(path)).getModificationTime()}"
 
     def read_text(self, path: str) -> str:
         stream = self._hadoop.open(self._path(path))
@@ -55,9 +67,15 @@ class FileSystem:
         if not self._hadoop.rename(self._path(path), self._path(destination)):
             raise OSError(f"could not move {path} to {destination}")
 
-    def make_scratch_folder(self, parent: str) -> str:
-        """Make a new folder inside ``parent``, which is removed when the application ends."""
+    def make_scratch_folder(self, parent: str) -> tuple[str, Callable[[], None]]:
+        """A new folder inside ``parent``, and a function that removes it before the application ends."""
         folder = f"{parent}/scratch-{uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
-        self._hadoop.deleteOnExit(self._path(folder))
-        return folder
+        made = self._path(folder)
+        self._hadoop.mkdirs(made)
+        self._hadoop.deleteOnExit(made)
+
+        def remove() -> None:
+            self._hadoop.delete(made, True)
+            self._hadoop.cancelDeleteOnExit(made)
+
+        return folder, remove
