@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.arrays import binary_array, bounded_slices, offsets_of, rows_of
 from hailstone.llm.documents import ids_and_texts
-from hailstone.llm.skew import prefix_scan
 from hailstone.llm.tasks import Batches, create_file, map_batches, open_file, shuffle_width
 from hailstone.llm.tokens import ID_TYPE, Vocabulary
+from hailstone.operators.skew import prefix_scan
 from hailstone.runtime import materialize
 from hailstone.sources.filesystem import FileSystem
 
@@ -65,8 +65,8 @@ def write_packed_tokens(
         for number, first in enumerate(encoded):
             name = f"shard-{TaskContext.get().partitionId():07d}-{number:05d}-{uuid4().hex}.tokens"
             with create_file(f"{folder}/{name}") as file:
-                lengths = _write_shard(file, chain([first], encoded), bits, block_tokens, shard_tokens)
-            yield pa.record_batch({"file": [name], "n_documents": [len(lengths)], "n_tokens": [lengths.sum()]})
+                sizes = _write_shard(file, chain([first], encoded), bits, block_tokens, shard_tokens)
+            yield pa.record_batch({"file": [name], "n_documents": [len(sizes)], "n_tokens": [sizes.sum()]})
 
     # The last key lets a range end among the copies of a row that is repeated very often.
     order = ["doc_id", "digest", "origin"]
@@ -172,6 +172,7 @@ def _write_shard(
     """Take documents from ``encoded`` until the shard is full, and return their lengths."""
     block_sizes, block_bytes, doc_ids, lengths, written = [], [], [], [], 0
     for some_ids, tokens, some_lengths in encoded:
+        # A view would keep the whole batch of texts alive until the shard is full.
         doc_ids.append(some_ids.fill_null(Shard.NO_ID).to_numpy().copy())
         lengths.append(some_lengths)
         for block in np.split(tokens, range(block_tokens, len(tokens), block_tokens)):

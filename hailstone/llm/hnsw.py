@@ -41,7 +41,8 @@ class Graph:
             entries = np.zeros(len(wave), np.int32)
             for level in reversed(range(len(sizes))):
                 joining = wave < sizes[level]
-                found, scores = graph._search_layer(level, vectors[wave], entries, beam if joining.any() else 1)
+                width = beam if joining.any() else 1
+                found, scores = graph._search_layer(level, vectors[wave], entries, width)
                 entries = found[:, 0]
                 if joining.any():
                     graph._link(level, wave[joining], found[joining], scores[joining])
@@ -82,12 +83,12 @@ class Graph:
             for turn in range(met.shape[1]):
                 is_new[:, turn] = ~seen[rows, met[:, turn]]
                 seen[rows, met[:, turn]] = True
-            met, is_new = np.where(is_new, met, NO_NODE).reshape(len(active), -1), is_new.reshape(len(active), -1)
+            met = np.where(is_new, met, NO_NODE).reshape(len(active), -1)
             merged = np.hstack([scores[active], self._scores(queries[active], met)])
             kept = np.arange(len(active))[:, None], np.argsort(-merged, axis=1, kind="stable")[:, :beam]
             scores[active] = merged[kept]
             nodes[active] = np.hstack([nodes[active], met])[kept]
-            is_open[active] = np.hstack([is_open[active], is_new])[kept]
+            is_open[active] = np.hstack([is_open[active], met != NO_NODE])[kept]
             active = active[is_open[active].any(axis=1)]
         return nodes, scores
 
@@ -97,14 +98,16 @@ class Graph:
         chosen = layer[wave, : self.degree] = self._diverse(found, scores, self.degree)
         sources, places = np.nonzero(chosen != NO_NODE)
         order = np.argsort(chosen[sources, places], kind="stable")
-        targets, first, row = np.unique(chosen[sources, places][order], return_index=True, return_inverse=True)
+        sources, places = sources[order], places[order]
+        targets, first, row = np.unique(chosen[sources, places], return_index=True, return_inverse=True)
         column = (layer[targets] != NO_NODE).sum(axis=1)[row] + np.arange(len(row)) - first[row]
         width = layer.shape[1]
         lists = np.full((len(targets), max(width, column.max()) + 1), NO_NODE, np.int32)
-        lists[:, :width], lists[row, column] = layer[targets], wave[sources[order]]
+        lists[:, :width], lists[row, column] = layer[targets], wave[sources]
         layer[targets] = lists[:, :width]
         full = lists[:, width] != NO_NODE
-        layer[targets[full]] = self._diverse(lists[full], self._scores(self.vectors[targets[full]], lists[full]), width)
+        crowded, lists = targets[full], lists[full]
+        layer[crowded] = self._diverse(lists, self._scores(self.vectors[crowded], lists), width)
 
     def _diverse(self, candidates: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
         """Prefer candidates that are nearer to the node than to any chosen one, then the nearest others."""
@@ -115,7 +118,8 @@ class Graph:
         passed_over = candidates == NO_NODE
         for place in range(candidates.shape[1] - 1):
             passed_over[:, place + 1 :] |= shadows[:, place, place + 1 :] & ~passed_over[:, place, None]
-        return np.take_along_axis(candidates, np.argsort(passed_over, axis=1, kind="stable")[:, :count], axis=1)
+        preferred = np.argsort(passed_over, axis=1, kind="stable")
+        return np.take_along_axis(candidates, preferred[:, :count], axis=1)
 
     def _scores(self, queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         scores = (self.vectors.take(nodes, axis=0) @ queries[:, :, None])[:, :, 0]

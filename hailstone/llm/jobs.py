@@ -44,8 +44,8 @@ def packed_pieces(spark: SparkSession, source: str, vocabulary: Vocabulary | Non
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids, by which a reader can verify them."""
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "cost", "ids")
+    leading = ["doc_id", "start", "length"]
+    return pieces.select(*leading, F.crc32("ids").alias("ids_crc32"), *pieces.drop(*leading).columns)
 
 
 def temperature_mixture(spark: SparkSession, source: str, vocabulary: Vocabulary | None = None) -> DataFrame:
@@ -56,8 +56,8 @@ def temperature_mixture(spark: SparkSession, source: str, vocabulary: Vocabulary
 
 def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
     """Each document's language. A quarter of them is ``held_out`` of training, to measure accuracy on."""
-    fold = F.crc32(F.col("doc_id").cast("string")) % 4
-    docs = read_table(spark, source, "documents").select("doc_id", "text", "lang", fold.eqNullSafe(2).alias("held_out"))
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2).alias("held_out")
+    docs = read_table(spark, source, "documents").select("doc_id", "text", "lang", held_out)
     filters = fit_language_filters(docs.where(~F.col("held_out")))
     return identify_languages(docs, filters).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -65,7 +65,8 @@ def predicted_languages(spark: SparkSession, source: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, source: str) -> DataFrame:
     """Each document's measures, what it loses to its source's template lines, and whether it is kept."""
     judged = apply_quality_rules(read_table(spark, source, "documents"))
-    return judged.select("doc_id", *MEASURES, "base_failed", "kept", "depleted", "n_removed_lines", "n_removed_words")
+    verdict = ["base_failed", "kept", "depleted"]
+    return judged.select("doc_id", *MEASURES, *verdict, "n_removed_lines", "n_removed_words")
 
 
 def bit_packed_tokens(
@@ -74,7 +75,8 @@ def bit_packed_tokens(
     """Write all documents' ids to ``target``, or a scratch folder, and describe each as read back."""
     target = target or scratch_folder(spark)
     write_packed_tokens(read_table(spark, source, "documents"), vocabulary or training_vocabulary(), target)
-    return read_packed_tokens(spark, target).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+    stored = read_packed_tokens(spark, target)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def cross_site_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -75,7 +75,7 @@ def fit_language_filters(
     n-gram enters a language's filter if its frequency there is at least ``min_share_of_peak`` of its
     highest in any language, which keeps quotations and wrong labels from blurring the filters. They
     take at most ``max_bytes``; if that crowds them, the correction for false positives grows.
-    Languages are listed by descending number of rows, then by name.
+    Languages are listed by descending number of texts, then by name.
     """
     usable = labelled.select("text", "lang").dropna().withColumn("digest", F.xxhash64("text"))
     sizes = usable.groupBy("lang").agg(F.count_distinct("digest").alias("texts"))
@@ -87,7 +87,7 @@ def fit_language_filters(
 
     language = (F.array_position(F.lit(list(counts)), F.col("lang")) - 1).cast("int")
     lot = F.pmod("digest", F.lit(np.array(list(counts.values())))[language])
-    sample = usable.where(lot < sample_documents).select("text", language.alias("language"))
+    sample = usable.where(lot < sample_documents).select("text", language.alias("language")).distinct()
     members = materialize(_typical_n_grams(sample, min_share_of_peak))
 
     row_bytes = math.ceil(len(counts) / 8)
@@ -120,9 +120,10 @@ def _typical_n_grams(sample: DataFrame, min_share_of_peak: float) -> DataFrame:
             for language in batch["language"].unique():
                 texts = batch["text"].filter(pc.equal(batch["language"], language))
                 for rows in text_slices(texts, 8 * SLICE_CHARACTERS):
-                    found = [hashes[is_gram] for *_, grams in _n_grams(texts[rows]) for hashes, is_gram in grams]
-                    n_grams, counts = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
-                    yield pa.record_batch({"language": pa.repeat(language, len(counts)), "n_gram": n_grams, "n": counts})
+                    orders = (order for *_, grams in _n_grams(texts[rows]) for order in grams)
+                    found = [hashes[is_gram] for hashes, is_gram in orders]
+                    seen, n = np.unique(np.concatenate(found).view(np.int64), return_counts=True)
+                    yield pa.record_batch({"language": pa.repeat(language, len(n)), "n_gram": seen, "n": n})
 
     partial = map_batches(sample, count, "language int, n_gram long, n long")
     counted = materialize(partial.groupBy("language", "n_gram").agg(F.sum("n").alias("n")))

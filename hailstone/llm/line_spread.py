@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.documents import restore, row_key, set_aside
 from hailstone.llm.lines import hashed_lines, remove_lines
-from hailstone.llm.skew import join_hot_keys_apart
+from hailstone.operators.skew import join_hot_keys_apart
 from hailstone.runtime import materialize
 
 STANDARD_ERRORS = 6

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.llm.documents import row_key, text_or_empty
-from hailstone.llm.skew import join_hot_keys_apart
+from hailstone.operators.skew import join_hot_keys_apart
 from hailstone.runtime import materialize
 
 

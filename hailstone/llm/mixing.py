@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.llm.documents import restore, set_aside
-from hailstone.llm.skew import join_hot_keys_apart, prefix_scan
+from hailstone.operators.skew import join_hot_keys_apart, prefix_scan
 from hailstone.runtime import materialize
 
 BISECTIONS = 60
@@ -58,29 +58,28 @@ def draw_mixture(
     """
     counted = docs.select("doc_id", F.col(source).alias("source"), F.coalesce(tokens, F.lit(0)).alias("n"))
     sized = materialize(counted.groupBy("doc_id", "source").agg(F.sum("n").cast("long").alias("n_tokens")))
-    sources = sized.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("n_docs"))
+    sources = sized.groupBy("source").agg(F.sum("n_tokens").alias("source_tokens"), F.count("*").alias("n"))
     plan = weigh_sources(materialize(sources.where(F.col("source_tokens") > 0)), policy)
 
     # Wrapped in a struct, a null source joins like any other.
     origin, seed = F.struct("source"), F.lit(policy.seed)
     planned = join_hot_keys_apart(
-        sized.withColumn("origin", origin), plan.withColumn("origin", origin).drop("source"), "origin", "n_docs"
+        sized.withColumn("origin", origin), plan.withColumn("origin", origin).drop("source"), "origin", "n"
     )
     epochs = F.greatest(F.ceil(F.col("budget_tokens") / F.col("source_tokens")), F.lit(1))
+    blocks = F.ceil(F.col("source_tokens") / policy.block_tokens)
     offered = (
         planned.withColumn("epoch", F.explode(F.sequence(F.lit(0), epochs - 1)))
-        .withColumn("block", F.pmod(F.xxhash64(seed, "doc_id"), F.ceil(F.col("source_tokens") / policy.block_tokens)))
+        .withColumn("block", F.pmod(F.xxhash64(seed, "doc_id"), blocks))
         .withColumn("block_lot", F.xxhash64(seed, "source", "epoch", "block"))
         .withColumn("doc_lot", F.xxhash64(seed, "epoch", "doc_id"))
     )
     order = ["epoch", "block_lot", "doc_lot", "doc_id"]
     queued = prefix_scan(offered.drop("origin"), order, {"before": (F.sum, "n_tokens")}, groups=["source"])
     drawn = queued.where(2 * F.col("before") + F.col("n_tokens") <= 2 * F.col("budget_tokens"))
-    position = F.col("before") / F.greatest("budget_tokens", F.lit(1))
-    return drawn.select(
-        "doc_id", "source", "epoch", "block", "n_tokens", position.alias("position"),
-        "weight", "budget_tokens", "exponent",
-    )
+    position = (F.col("before") / F.greatest("budget_tokens", F.lit(1))).alias("position")
+    of_source = ["weight", "budget_tokens", "exponent"]
+    return drawn.select("doc_id", "source", "epoch", "block", "n_tokens", position, *of_source)
 
 
 def weigh_sources(sources: DataFrame, policy: MixingPolicy) -> DataFrame:
@@ -95,9 +94,8 @@ def weigh_sources(sources: DataFrame, policy: MixingPolicy) -> DataFrame:
         sizes = counts = np.ones(1)
     exponent, budget = solve_exponent(sizes, counts, policy)
     weight = F.pow("source_tokens", F.lit(exponent)) / float(counts @ sizes**exponent)
-    return sources.withColumns(
-        {"exponent": F.lit(exponent), "weight": weight, "budget_tokens": F.round(weight * budget).cast("long")}
-    )
+    allotted = F.round(weight * budget).cast("long")
+    return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget_tokens": allotted})
 
 
 def solve_exponent(sizes: np.ndarray, counts: np.ndarray, policy: MixingPolicy) -> tuple[float, float]:

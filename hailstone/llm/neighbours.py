@@ -21,6 +21,7 @@ INDEX_SCHEMA = """
     dimension int, shard int, vectors array<double>, member_offsets array<long>, member_ids array<long>,
     degree long, layer_sizes array<long>, neighbours array<int>
 """
+FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
 
 def build_index(vectors: DataFrame, shard_size: int = 8192, degree: int = 16, beam: int = 64) -> DataFrame:
@@ -72,7 +73,8 @@ def search_index(
 
     schema = "dimension int, block int, query_ids array<long>, queries array<double>"
     blocks = materialize(map_groups(_dealt(queries, block_size), ["dimension", "part"], gather, schema))
-    shards, n_blocks = ((frame.agg(F.max(part)).first()[0] or 0) + 1 for frame, part in ((index, "shard"), (blocks, "block")))
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
     tasks = min(shards * n_blocks, max(shards, n_blocks, shuffle_width(index.sparkSession)))
 
     def sent_to_all(frame: DataFrame, other: str, count: int) -> DataFrame:
@@ -83,7 +85,7 @@ def search_index(
     visits = sent_to_all(index, "block", n_blocks).join(
         sent_to_all(blocks, "shard", shards), ["dimension", "shard", "block", "task"]
     )
-    found = map_batches(visits.repartitionById(tasks, "task"), search, "query_id long, vec_id long, score double")
+    found = map_batches(visits.repartitionById(tasks, "task"), search, FOUND_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -100,7 +102,7 @@ def _dealt(vectors: DataFrame, size: int) -> DataFrame:
     """The usable rows with their ``dimension``, in parts of about ``size`` rows, each in its own task."""
     embedding = F.col("embedding")
     finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), embedding.cast("array<double>").alias("embedding"))
+    rows = vectors.select(F.col("vec_id").cast("long"), embedding.cast("array<double>"))
     usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(embedding, lambda value: value != 0))
     parts = max(1, math.ceil(vectors.count() / size))
     part = F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int")
@@ -110,7 +112,8 @@ def _dealt(vectors: DataFrame, size: int) -> DataFrame:
 
 def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     rows = rows.sort_by("vec_id")
-    return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
+    components = rows["embedding"].combine_chunks().flatten().to_numpy()
+    return rows["vec_id"].to_numpy(), components.reshape(len(rows), -1)
 
 
 def _narrowed(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
@@ -124,9 +127,10 @@ def _search_shard(visit: dict, k: int, beam: int | None) -> Iterator[pa.RecordBa
     graph = Graph(_narrowed(vectors), visit["degree"], arrays["layer_sizes"], arrays["neighbours"])
     offsets = arrays["member_offsets"]
     for first in range(0, len(block), SEARCHES_IN_STEP):
-        queries, query_ids = (values[first : first + SEARCHES_IN_STEP] for values in (block, arrays["query_ids"]))
+        some = slice(first, first + SEARCHES_IN_STEP)
+        queries, query_ids = block[some], arrays["query_ids"][some]
         if beam is None:
-            query, node = _exhaustive_candidates(queries, vectors, k + 1)
+            query, node = _true_best(queries, vectors, k + 1)
         else:
             found = graph.search(_narrowed(queries, axis=1), max(beam, k + 1))
             query, node = np.nonzero(found != NO_NODE)[0], found[found != NO_NODE]
@@ -145,7 +149,7 @@ def _search_shard(visit: dict, k: int, beam: int | None) -> Iterator[pa.RecordBa
         yield pa.record_batch({"query_id": query_id[best], "vec_id": vec_id[best], "score": score[best]})
 
 
-def _exhaustive_candidates(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _true_best(queries: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``count`` best nodes, and all that tie with the last of them within rounding."""
     scores = queries @ vectors.T
     last = np.sort(scores, axis=1)[:, [-min(count, len(vectors))]]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.arrays import binary_array, offsets_of
 from hailstone.llm.documents import ids_and_texts
-from hailstone.llm.tasks import map_groups
+from hailstone.llm.tasks import map_groups, shuffle_width
 from hailstone.llm.tokens import ID_TYPE, Vocabulary
 from hailstone.runtime import materialize
 
@@ -25,7 +25,12 @@ PIECE_SCHEMA = """
     doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,
     cost double, ids binary
 """
+MOST_POOLS_PER_TASK = 32
+
+# What a row adds to its pool besides its text.
 ROW_BYTES = 64
+
+# The most repeated rows are broadcast. Each has a share of the bytes that allows fewer than this many.
 MOST_SPREAD_ROWS = 10_000
 
 
@@ -123,7 +128,8 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
     )
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.rpad(joined, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"), "cost")
+    lengths = F.col("pieces.length").alias("lengths")
+    return sequences.select("sequence_id", padded.alias("ids"), lengths, "cost")
 
 
 def _deal_into_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
@@ -141,4 +147,5 @@ def _deal_into_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
     salt = F.coalesce(F.pmod(F.xxhash64(F.monotonically_increasing_id()), "spread"), F.lit(0))
     pool = F.pmod(F.pmod("lot", F.lit(pools)) + salt, F.lit(pools)).cast("int")
     dealt = hashed.join(F.broadcast(spreads), "lot", "left").select("doc_id", "text", pool.alias("pool"))
-    return dealt.repartitionById(pools, "pool")
+    tasks = max(min(pools, 2 * shuffle_width(texts.sparkSession)), math.ceil(pools / MOST_POOLS_PER_TASK))
+    return dealt.repartitionById(tasks, "pool")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hailstone.llm.documents import WORD, restore, row_key, set_aside, text_or_empty, words
 from hailstone.llm.lines import hashed_lines, remove_lines
-from hailstone.llm.skew import join_hot_keys_apart
+from hailstone.operators.skew import join_hot_keys_apart
 from hailstone.runtime import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")

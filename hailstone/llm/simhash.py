@@ -17,17 +17,17 @@ from pyspark.sql import functions as F
 from hailstone.llm.arrays import bounded_slices, one_list, rows_of
 from hailstone.llm.bk_trees import Forest
 from hailstone.llm.documents import restore, row_key, set_aside, text_or_empty, words
-from hailstone.llm.skew import join_hot_keys_apart
 from hailstone.llm.tasks import Batches, map_batches, map_column, map_groups, shuffle_width
 from hailstone.operators.components import connected_components
 from hailstone.operators.duplicates import deduplicate
+from hailstone.operators.skew import join_hot_keys_apart
 from hailstone.runtime import materialize
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SLICE_HASHES = 1 << 19
 TREE_SIZE = 64
 
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
+_BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
 def near_duplicate_groups(
@@ -51,7 +51,8 @@ def near_duplicate_groups(
     lowered = words(F.translate(text_or_empty(), CAPITALS, CAPITALS.lower()))
     worded = docs.select(row_key().alias("key"), lowered.alias("words"))
     hashed = worded.select("key", shingle_hashes(F.col("words"), shingle_words).alias("hashes"))
-    prints = materialize(hashed.select("key", map_column(_majority, F.col("hashes"), "long").alias("fingerprint")))
+    fingerprint = map_column(_majority, F.col("hashes"), "long")
+    prints = materialize(hashed.select("key", fingerprint.alias("fingerprint")))
 
     seniority = F.struct(F.col("key.doc_id").isNull().alias("nameless"), "key")
     distinct = materialize(
@@ -82,7 +83,9 @@ def shingle_hashes(tokens: Column, size: int) -> Column:
     return F.when(F.size(tokens) > 0, hashes).otherwise(F.array().cast("array<long>"))
 
 
-def close_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int, broadcast_nodes: int) -> DataFrame:
+def close_fingerprints(
+    fingerprints: DataFrame, radius: int, shard_size: int, broadcast_nodes: int
+) -> DataFrame:
     """Edges (``a``, ``b``) that connect the stored, distinct fingerprints just as all close pairs would."""
     if not 0 <= radius < 32:
         raise ValueError("the radius must be from 0 to 31 bits")
@@ -101,7 +104,8 @@ def close_fingerprints(fingerprints: DataFrame, radius: int, shard_size: int, br
 
     cells = max(math.ceil(2 * count / shard_size), math.ceil(4 * width / len(masks)))
     schema = "cell long, shard long, mask long, nodes array<long>, edges array<long>"
-    trees = materialize(map_groups(_deal(fingerprints, masks, cells, shard_size), ["cell", "shard"], grow, schema))
+    dealt = _deal(fingerprints, masks, cells, shard_size)
+    trees = materialize(map_groups(dealt, ["cell", "shard"], grow, schema))
     probes = trees.select("cell", "shard", F.col("nodes").alias("probes")).repartition(width, "cell", "shard")
     if count * len(masks) <= broadcast_nodes:
         sent = F.broadcast(trees.withColumnRenamed("shard", "home"))
@@ -153,7 +157,8 @@ def _spanning_edges(forest: Forest, probes: np.ndarray, radius: int) -> pa.Recor
 
 def _with_first_of_component(distinct: DataFrame, components: DataFrame) -> DataFrame:
     linked = materialize(distinct.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint"))
-    firsts = materialize(linked.groupBy("component").agg(F.min("first").alias("first"), F.count("*").alias("size")))
+    figures = F.min("first").alias("first"), F.count("*").alias("size")
+    firsts = materialize(linked.groupBy("component").agg(*figures))
     merged = join_hot_keys_apart(linked.drop("first"), firsts, "component", "size").select(distinct.columns)
     return materialize(distinct.join(linked, "fingerprint", "left_anti").unionByName(merged))
 

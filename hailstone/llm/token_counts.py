@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.llm.arrays import one_list, rows_of
-from hailstone.llm.skew import prefix_scan
 from hailstone.llm.tasks import Batches, map_batches, open_file, shuffle_width
+from hailstone.operators.skew import prefix_scan
 from hailstone.runtime import materialize
 
 
@@ -58,13 +58,14 @@ def _blocks(spark: SparkSession, folder: str, id_bytes: int, block_tokens: int)
     """The blocks of all files, with their places in their file and in the stream, and its length."""
     listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     files = materialize(listed.select("path", "length").where(F.col("length") > 0))
-    total_bytes, cut_off = files.agg(F.sum("length"), F.min(F.when(F.col("length") % id_bytes > 0, F.col("path")))).first()
+    ragged = F.when(F.col("length") % id_bytes > 0, F.col("path"))
+    total_bytes, cut_off = files.agg(F.sum("length"), F.min(ragged)).first()
     if cut_off:
         raise ValueError(f"{cut_off} does not hold whole ids of {id_bytes} bytes")
     sized = files.select("path", F.expr(f"length div {id_bytes}").alias("file_tokens"))
     skipped = F.explode(F.sequence(F.lit(0), F.col("file_tokens") - 1, F.lit(block_tokens)))
-    placed = prefix_scan(sized, ["path"], {"file_start": (F.sum, "file_tokens")}).withColumn("skipped", skipped)
-    blocks = placed.select(
+    placed = prefix_scan(sized, ["path"], {"file_start": (F.sum, "file_tokens")})
+    blocks = placed.withColumn("skipped", skipped).select(
         "path",
         "skipped",
         (F.col("file_start") + F.col("skipped")).alias("start"),
