@@ -15,6 +15,8 @@ import pyarrow as pa
 from hailstone.llm.arrays import offsets_of, struct_array
 from hailstone.llm.repeat_sieve import DIVERSE
 
+Intervals = Iterator[tuple[int, int, int]]
+
 INTERVAL_TYPE = """struct<
     repeat: binary, length: long, first: long, end: long, at_edge: boolean, first_doc_id: long,
     last_doc_id: long, left: long, right: long, restart: boolean
@@ -35,26 +37,28 @@ def repeat_intervals(page: pa.RecordBatch, min_length: int) -> pa.StructArray:
     common = ((table[1:] != table[:-1]) | (table[1:] == DIVERSE)).argmax(axis=1)
 
     members = offsets_of(page["doc_ids"].value_lengths().to_numpy())
-    # A row that stands for several equal suffixes is a node by itself, unless a neighbour extends it.
-    alone = np.flatnonzero((np.diff(members) > 1) & (lengths > np.maximum(np.append(common, 0), np.append(0, common))))
-    found = {*lcp_intervals(common.tolist(), min_length), *_edge_intervals(common, lengths, min_length)}
-    found.update(zip(lengths[alone].tolist(), alone.tolist(), (alone + 1).tolist()))
+    found = {
+        *lcp_intervals(common.tolist(), min_length),
+        *_leaf_intervals(common, lengths, np.diff(members)),
+        *_edge_intervals(common, lengths, min_length),
+    }
     length, first, end = np.array(sorted(found, key=itemgetter(1, 0))).T
-    at_edge = (first == 0) | (end == len(suffixes))
 
     def over_intervals(extreme: np.ufunc, values: np.ndarray) -> np.ndarray:
         return extreme.reduceat(np.append(values, values[0]), np.column_stack([first, end]).ravel())[::2]
 
-    doc_ids = page["doc_ids"].flatten().to_numpy()
-    first_doc, last_doc = (over_intervals(each, each.reduceat(doc_ids, members[:-1])) for each in (np.minimum, np.maximum))
-    least, most = (over_intervals(each, page["left"].to_numpy().astype(np.int64)) for each in (np.minimum, np.maximum))
-    left = np.where(least == most, least, DIVERSE)
+    doc_ids, lefts = page["doc_ids"].flatten().to_numpy(), page["left"].to_numpy().astype(np.int64)
+    first_doc = over_intervals(np.minimum, np.minimum.reduceat(doc_ids, members[:-1]))
+    last_doc = over_intervals(np.maximum, np.maximum.reduceat(doc_ids, members[:-1]))
+    left_changes = offsets_of(lefts[1:] != lefts[:-1])
+    left = np.where(left_changes[first] == left_changes[end - 1], lefts[first], DIVERSE)
     right = np.where(table[first, length] == table[end - 1, length], table[first, length], DIVERSE)
     restart = over_intervals(np.logical_or, page["restart"].to_numpy(zero_copy_only=False))
 
+    at_edge = (first == 0) | (end == len(suffixes))
     kept = np.flatnonzero(at_edge | (first_doc < last_doc) & ((left == DIVERSE) | restart))
     return struct_array(
-        repeat=pa.array([suffixes[row][:size] for row, size in zip(first[kept].tolist(), length[kept].tolist())]),
+        repeat=pa.array([suffixes[row][:n] for row, n in zip(first[kept].tolist(), length[kept].tolist())]),
         length=length[kept],
         first=members[first[kept]],
         end=members[end[kept]],
@@ -67,7 +71,7 @@ def repeat_intervals(page: pa.RecordBatch, min_length: int) -> pa.StructArray:
     )
 
 
-def lcp_intervals(common: list[int], min_length: int) -> Iterator[tuple[int, int, int]]:
+def lcp_intervals(common: list[int], min_length: int) -> Intervals:
     """The (length, first, end) of each node of the tree with ``min_length`` or more, children first.
 
     ``common[i]`` is the length of the prefix shared by suffixes ``i`` and ``i + 1``. The stack holds
@@ -83,7 +87,13 @@ def lcp_intervals(common: list[int], min_length: int) -> Iterator[tuple[int, int
             stack.append((length, first))
 
 
-def _edge_intervals(common: np.ndarray, lengths: np.ndarray, min_length: int) -> Iterator[tuple[int, int, int]]:
+def _leaf_intervals(common: np.ndarray, lengths: np.ndarray, counts: np.ndarray) -> Intervals:
+    """A row that stands for several equal suffixes is a node by itself, unless a neighbour extends it."""
+    alone = np.flatnonzero((counts > 1) & (lengths > np.maximum(np.append(common, 0), np.append(0, common))))
+    return zip(lengths[alone].tolist(), alone.tolist(), (alone + 1).tolist())
+
+
+def _edge_intervals(common: np.ndarray, lengths: np.ndarray, min_length: int) -> Intervals:
     with_first, with_last = -np.minimum.accumulate(common), -np.minimum.accumulate(common[::-1])
     for length in range(min_length, lengths[0] + 1):
         yield length, 0, 1 + int(np.searchsorted(with_first, -length, "right"))

@@ -4,13 +4,14 @@ A suffix array of a whole corpus would be many times its size. Two sieves, which
 leave the suffixes that matter. Hashes that collide let more through; they never lose a repeat.
 
 1. Equal windows of ``min_length`` bytes have the same minimizer (Schleimer et al., 2003). Only the
-   stretches whose minimizers occur in another document stay.
+   stretches whose minimizers occur in another document stay. They are sorted by their least
+   minimizer, which brings copies and near copies together, so that each block sends them on once.
 2. A maximal repeat begins with a window that is preceded by different bytes in different places.
    Only suffixes that begin with such a window stay, and restarts inside very long repeats.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
@@ -25,15 +26,16 @@ from hailstone.llm.arrays import (
     list_array,
     offsets_of,
     one_list,
-    ragged_range,
     rows_of,
     run_starts,
     text_slices,
 )
-from hailstone.llm.tasks import Batches, map_batches, map_groups, materialize_and_release, shuffle_width
+from hailstone.llm.tasks import Batches, map_batches, map_groups, shuffle_width, stored_step
+from hailstone.runtime import materialize
 
-BLOCK_SCHEMA = "data binary, doc_ids array<long>, starts array<long>, lengths array<long>, n_bytes long"
-SUFFIX_SCHEMA = "suffix binary, block long, left short, restart boolean, doc_ids array<long>, starts array<int>"
+BLOCK_SCHEMA = "data binary, n_bytes long, doc_ids array<long>, starts array<long>, lengths array<long>"
+PLACES_SCHEMA = "doc_ids array<long>, starts array<int>"
+SUFFIX_SCHEMA = f"suffix binary, block long, left short, restart boolean, {PLACES_SCHEMA}"
 MARKS_PER_BUCKET = 1 << 20
 SUFFIXES_AT_ONCE = 1 << 15
 
@@ -58,9 +60,8 @@ class Block(NamedTuple):
     def of(cls, row: dict) -> "Block":
         return cls(row["data"], *(row[name].to_numpy() for name in cls._fields[1:]))
 
-    def as_batch(self) -> pa.RecordBatch:
-        lists = {name: one_list(getattr(self, name)) for name in self._fields[1:]}
-        return pa.record_batch({"data": [self.data], **lists, "n_bytes": [len(self.data)]})
+    def cut(self, begins: np.ndarray, ends: np.ndarray) -> pa.BinaryArray:
+        return pa.array([self.data[a:b] for a, b in zip(begins.tolist(), ends.tolist())], pa.binary())
 
     def stretch_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(offsets_of(self.lengths), places, "right") - 1
@@ -98,29 +99,42 @@ def starting_suffixes(texts: DataFrame, min_length: int, depth: int, block_bytes
     Equal suffixes of a block share a row, which lists their ``doc_ids`` and ``starts``. If a window
     begins one of these suffixes, it does so wherever it occurs.
     """
-
-    def gather(batches: Batches) -> Batches:
-        for batch in batches:
-            for rows in text_slices(batch["text"], block_bytes):
-                parts = batch["text"][rows].to_pylist()
-                lengths = np.array([len(part) for part in parts])
-                yield Block(b"".join(parts), batch["doc_id"][rows].to_numpy(), 0 * lengths, lengths).as_batch()
+    spark = texts.sparkSession
 
     def narrow(batches: Batches) -> Batches:
         for row in rows_of(batches):
-            yield _shared_stretches(Block.of(row), _keys(row["passed"]), min_length).as_batch()
+            yield _shared_stretches(Block.of(row), _keys(row["passed"]), min_length)
 
     def cut(batches: Batches) -> Batches:
         for row in rows_of(batches):
             yield from _suffixes(Block.of(row), row["block"], _keys(row["passed"]), min_length, depth)
 
-    def stored(frame: DataFrame, function: Callable[[Batches], Batches]) -> DataFrame:
-        numbered = map_batches(frame, function, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
-        return materialize_and_release(numbered)
+    def stretches() -> DataFrame:
+        whole = texts.where(F.octet_length("text") >= min_length).withColumn("start", F.lit(0).cast("long"))
+        sieved = _sieve(materialize(_blocks(whole, block_bytes)), partial(_minimizers, min_length=min_length))
+        return map_batches(sieved, narrow, "doc_id long, start long, text binary, kin long")
+
+    def kindred_blocks() -> DataFrame:
+        shared = stored_step(spark, stretches).repartitionByRange("kin", "doc_id")
+        return _blocks(shared.sortWithinPartitions("kin", "text"), block_bytes)
+
+    sieved = _sieve(stored_step(spark, kindred_blocks), partial(_windows, min_length=min_length, depth=depth))
+    return map_batches(sieved, cut, SUFFIX_SCHEMA)
+
+
+def _blocks(stretches: DataFrame, block_bytes: int) -> DataFrame:
+    """Consecutive stretches gathered into numbered blocks, which must be stored before they are used."""
+
+    def gather(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in text_slices(batch["text"], block_bytes):
+                parts = batch["text"][rows].to_pylist()
+                lengths = np.array([len(part) for part in parts])
+                lists = {"doc_ids": batch["doc_id"][rows], "starts": batch["start"][rows], "lengths": lengths}
+                content = {"data": [b"".join(parts)], "n_bytes": [lengths.sum()]}
+                yield pa.record_batch(content | {name: one_list(values) for name, values in lists.items()})
 
-    blocks = stored(texts.where(F.octet_length("text") >= min_length), gather)
-    shared = stored(_sieve(blocks, partial(_minimizers, min_length=min_length)), narrow)
-    return map_batches(_sieve(shared, partial(_windows, min_length=min_length, depth=depth)), cut, SUFFIX_SCHEMA)
+    return map_batches(stretches, gather, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
 
 
 def _sieve(blocks: DataFrame, marks_of: Callable[[Block], Marks]) -> DataFrame:
@@ -135,12 +149,13 @@ def _sieve(blocks: DataFrame, marks_of: Callable[[Block], Marks]) -> DataFrame:
         for row in rows_of(batches):
             block = Block.of(row)
             places, keys, lefts = marks_of(block)
-            order = np.argsort(keys)
-            marks, _ = _merge((keys << _TAG_BITS | lefts)[order], block.doc_ids[block.stretch_at(places)][order])
+            order, owners = np.argsort(keys), block.doc_ids[block.stretch_at(places)]
+            marks, _ = _merge((keys << _TAG_BITS | lefts)[order], owners[order])
             bucket = ((marks >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
             first = run_starts(bucket)
             lists = binary_array(marks, np.append(first, len(marks)))
-            yield pa.record_batch({"bucket": bucket[first], "block": np.full(len(first), row["block"]), "marks": lists})
+            asker = np.full(len(first), row["block"])
+            yield pa.record_batch({"bucket": bucket[first], "block": asker, "marks": lists})
 
     def answer(questions: pa.Table) -> pa.Table:
         lists = questions["marks"].combine_chunks()
@@ -156,7 +171,8 @@ def _sieve(blocks: DataFrame, marks_of: Callable[[Block], Marks]) -> DataFrame:
 
     questions = map_batches(blocks, ask, "bucket long, block long, marks binary")
     answers = map_groups(questions, ["bucket"], answer, "block long, keys binary")
-    return blocks.join(materialize_and_release(answers.groupBy("block").agg(F.collect_list("keys").alias("passed"))), "block")
+    by_block = answers.groupBy("block").agg(F.collect_list("keys").alias("passed"))
+    return blocks.join(stored_step(blocks.sparkSession, lambda: by_block), "block")
 
 
 def _merge(marks: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -183,18 +199,19 @@ def _minimizers(block: Block, min_length: int) -> Marks:
     return Marks(places, least[places] * _ODD >> _TAG_BITS, np.full(len(places), DIVERSE, np.uint16))
 
 
-def _shared_stretches(block: Block, passed: np.ndarray, min_length: int) -> Block:
-    """The longest stretches of the block in which the minimizer of every window has ``passed``."""
+def _shared_stretches(block: Block, passed: np.ndarray, min_length: int) -> pa.RecordBatch:
+    """The longest stretches in which every window's minimizer has ``passed``; the least is their ``kin``."""
     places, keys, _ = _minimizers(block, min_length)
     offsets, stretch = offsets_of(block.lengths), block.stretch_at(places)
     run_ends = np.minimum(np.append(places[1:], offsets[-1]) + min_length - 1, offsets[stretch + 1])
     is_shared = _contained(keys, passed)
     first = run_starts(2 * stretch + is_shared)
     last = np.append(first[1:], len(places)) - 1
-    first, last = first[is_shared[first]], last[is_shared[first]]
+    kin = np.minimum.reduceat(keys, first).view(np.int64)
+    first, last, kin = (values[is_shared[first]] for values in (first, last, kin))
     begins, ends, stretch = places[first], run_ends[last], stretch[first]
-    data = b"".join(block.data[begin:end] for begin, end in zip(begins.tolist(), ends.tolist()))
-    return Block(data, block.doc_ids[stretch], block.starts[stretch] + begins - offsets[stretch], ends - begins)
+    origin = {"doc_id": block.doc_ids[stretch], "start": block.starts[stretch] + begins - offsets[stretch]}
+    return pa.record_batch(origin | {"text": block.cut(begins, ends), "kin": kin})
 
 
 def _windows(block: Block, min_length: int, depth: int) -> Marks:
@@ -222,7 +239,7 @@ def _predecessors(block: Block) -> np.ndarray:
     return lefts
 
 
-def _suffixes(block: Block, number: int, passed: np.ndarray, min_length: int, depth: int) -> Iterator[pa.RecordBatch]:
+def _suffixes(block: Block, number: int, passed: np.ndarray, min_length: int, depth: int) -> Batches:
     hashes, offsets = block.hashes(min_length), offsets_of(block.lengths)
     lefts, restarts = _predecessors(block), _restarts(block, hashes, min_length, depth)
     chosen = np.flatnonzero(block.has_window(min_length) & _contained(hashes >> _TAG_BITS, passed))
@@ -230,9 +247,10 @@ def _suffixes(block: Block, number: int, passed: np.ndarray, min_length: int, de
     for at in range(0, len(chosen), SUFFIXES_AT_ONCE):
         places = chosen[at : at + SUFFIXES_AT_ONCE]
         ends = np.minimum(places + depth, offsets[block.stretch_at(places) + 1])
-        coded = pa.array([block.data[begin:end] for begin, end in zip(places.tolist(), ends.tolist())]).dictionary_encode()
+        coded = block.cut(places, ends).dictionary_encode()
         places = places[np.argsort(coded.indices.to_numpy(), kind="stable")]
         stretch, members = block.stretch_at(places), offsets_of(np.bincount(coded.indices.to_numpy()))
+        starts = block.starts[stretch] + places - offsets[stretch]
         least, most = (extreme.reduceat(lefts[places], members[:-1]) for extreme in (np.minimum, np.maximum))
         yield pa.record_batch(
             {
@@ -241,7 +259,7 @@ def _suffixes(block: Block, number: int, passed: np.ndarray, min_length: int, de
                 "left": np.where(least == most, least, DIVERSE).astype(np.int16),
                 "restart": np.logical_or.reduceat(restarts[places], members[:-1]),
                 "doc_ids": list_array(block.doc_ids[stretch], members),
-                "starts": list_array((block.starts[stretch] + places - offsets[stretch]).astype(np.int32), members),
+                "starts": list_array(starts.astype(np.int32), members),
             }
         )
 

@@ -6,6 +6,7 @@ Tasks scan each page's interval tree, and an aggregation joins the intervals tha
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from hailstone.llm.arrays import bounded_slices, list_array, offsets_of, one_list, rows_of, struct_array
 from hailstone.llm.documents import ids_and_texts, restore, set_aside, text_or_empty
 from hailstone.llm.interval_tree import INTERVAL_TYPE, repeat_intervals
-from hailstone.llm.repeat_sieve import DIVERSE, starting_suffixes
-from hailstone.llm.tasks import Batches, map_batches, map_column, materialize_and_release
+from hailstone.llm.repeat_sieve import DIVERSE, PLACES_SCHEMA, starting_suffixes
+from hailstone.llm.tasks import Batches, map_batches, map_column, stored_step
 
+PAGE_SCHEMA = f"{PLACES_SCHEMA}, intervals array<{INTERVAL_TYPE}>"
 SPANS_TYPE = "array<struct<start: int, end: int>>"
 
 
@@ -47,8 +49,8 @@ class Repeats:
         """Every occurrence of every ``repeat``: its ``doc_id`` and its ``start`` in bytes."""
         met = self._by_page("repeat", "is_maximal").select("doc_ids", "starts", F.inline("intervals"))
         first, count = F.col("first") + 1, F.col("end") - F.col("first")
-        places = F.arrays_zip(F.slice("doc_ids", first, count).alias("doc_id"), F.slice("starts", first, count).alias("start"))
-        return met.select("repeat", "is_maximal", F.inline(places))
+        places = F.arrays_zip(F.slice("doc_ids", first, count), F.slice("starts", first, count))
+        return met.select("repeat", "is_maximal", F.inline(places).alias("doc_id", "start"))
 
     def later_spans(self) -> DataFrame:
         """From each occurrence, the longest repeat that a smaller ``doc_id`` has too: ``start``, ``end``."""
@@ -57,13 +59,14 @@ class Repeats:
             for page in rows_of(batches):
                 doc_ids, starts = page["doc_ids"].to_numpy(), page["starts"].to_numpy()
                 reach = np.zeros(len(starts), np.int32)
-                intervals = page["intervals"].sort(by="length")
-                for first, end, length, first_doc_id in zip(*(field.to_numpy().tolist() for field in intervals.flatten())):
+                fields = page["intervals"].sort(by="length").flatten()
+                for first, end, length, first_doc_id in zip(*(each.to_numpy().tolist() for each in fields)):
                     reach[first:end][doc_ids[first:end] > first_doc_id] = length
-                later = reach > 0
-                yield pa.record_batch({"doc_id": doc_ids[later], "start": starts[later], "end": (starts + reach)[later]})
+                spans = pa.record_batch({"doc_id": doc_ids, "start": starts, "end": starts + reach})
+                yield spans.filter(reach > 0)
 
-        return map_batches(self._by_page("length", "first_doc_id"), longest, "doc_id long, start int, end int")
+        pages = self._by_page("length", "first_doc_id")
+        return map_batches(pages, longest, "doc_id long, start int, end int")
 
     def _by_page(self, *fields: str) -> DataFrame:
         gathered = F.collect_list(F.struct("first", "end", *fields)).alias("intervals")
@@ -71,7 +74,11 @@ class Repeats:
 
 
 def find_repeats(
-    docs: DataFrame, min_length: int = 50, depth: int = 256, block_bytes: int = 1 << 20, page_size: int = 1 << 14
+    docs: DataFrame,
+    min_length: int = 50,
+    depth: int = 256,
+    block_bytes: int = 1 << 20,
+    page_size: int = 1 << 14,
 ) -> Repeats:
     """The maximal repeats of at least ``min_length`` UTF-8 bytes that occur in more than one document.
 
@@ -89,12 +96,14 @@ def find_repeats(
                 lists = {name: one_list(page[name].flatten()) for name in ("doc_ids", "starts")}
                 yield pa.record_batch(lists | {"intervals": one_list(repeat_intervals(page, min_length))})
 
-    texts = ids_and_texts(docs).where(F.col("doc_id").isNotNull()).withColumn("text", F.col("text").cast("binary"))
-    suffixes = materialize_and_release(starting_suffixes(texts, min_length, depth, block_bytes))
-    ordered = suffixes.repartitionByRange("suffix", "block").sortWithinPartitions("suffix").drop("block")
-    scanned = map_batches(ordered, scan, f"doc_ids array<long>, starts array<int>, intervals array<{INTERVAL_TYPE}>")
-    pages = materialize_and_release(scanned.withColumn("page", F.monotonically_increasing_id()))
+    def scanned_pages() -> DataFrame:
+        texts = ids_and_texts(docs).dropna().withColumn("text", F.col("text").cast("binary"))
+        suffixes = stored_step(spark, partial(starting_suffixes, texts, min_length, depth, block_bytes))
+        ordered = suffixes.repartitionByRange("suffix", "block").sortWithinPartitions("suffix").drop("block")
+        return map_batches(ordered, scan, PAGE_SCHEMA).withColumn("page", F.monotonically_increasing_id())
 
+    spark = docs.sparkSession
+    pages = stored_step(spark, scanned_pages)
     intervals = pages.select("page", F.inline("intervals"))
     whole = intervals.where(~F.col("at_edge")).unionByName(_joined_across_pages(intervals.where("at_edge")))
     is_maximal = (F.col("left") == DIVERSE) & (F.col("length") < depth)
@@ -111,8 +120,8 @@ def remove_repeats(docs: DataFrame, repeats: Repeats) -> DataFrame:
     and rows that share an id lose the same spans. Columns named like a result are replaced, the others
     pass through. An empty table gives no rows.
     """
-    spans = repeats.later_spans().groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    merged = materialize_and_release(spans.select("doc_id", map_column(_merge_spans, F.col("spans"), SPANS_TYPE).alias("spans")))
+    runs = map_column(_merge_spans, F.collect_list(F.struct("start", "end")), SPANS_TYPE).alias("spans")
+    merged = stored_step(docs.sparkSession, lambda: repeats.later_spans().groupBy("doc_id").agg(runs))
     rows = set_aside(docs, doc_id=F.col("doc_id").cast("long"), text=text_or_empty().cast("binary"))
     text, spans = F.col("text"), F.coalesce("spans", F.array().cast(SPANS_TYPE))
     gaps = F.zip_with(

@@ -12,7 +12,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hailstone.runtime import materialize, scratch_folder
+from hailstone.runtime import materialize_result, shared_folder
 from hailstone.sources.filesystem import FileSystem
 
 Batches = Iterator[pa.RecordBatch]
@@ -31,8 +31,10 @@ def ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w") as modules:
             for module in sorted(package.rglob("*.py")):
                 modules.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = f"{scratch_folder(spark)}/{package.name}.zip"
-        FileSystem(spark, path).create_file(path, archive.getvalue())
+        files = FileSystem(spark, shared_folder(spark))
+        folder, _ = files.make_scratch_folder(shared_folder(spark))
+        path = f"{folder}/{package.name}.zip"
+        files.create_file(path, archive.getvalue())
         spark.sparkContext.addPyFile(path)
     _supplied_contexts.add(spark.sparkContext)
 
@@ -55,15 +57,14 @@ def map_column(function: Callable[[pa.Array], pa.Array], column: Column, result_
     return F.arrow_udf(function, result_type)(column)
 
 
-def materialize_and_release(frame: DataFrame) -> DataFrame:
-    """``materialize``, then free the shuffle files at once instead of at some later garbage collection."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
+def stored_step(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize_result``, which also frees its shuffle files without waiting for a garbage collection."""
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        return materialize(frame)
+        return materialize_result(spark, compute)
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        spark.conf.set(_RELEASE_SHUFFLES, before)
 
 
 def shuffle_width(spark: SparkSession) -> int:
