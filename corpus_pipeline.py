@@ -4,6 +4,8 @@ Each stage takes what the one before it kept. Its result is stored before the ne
 a lost executor costs no more than a part of one stage.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from hailstone.llm.mixing import MixingPolicy, draw_mixture, take_drawn
 from hailstone.llm.packing import pack_documents
 from hailstone.llm.quality_rules import apply_quality_rules
 from hailstone.llm.simhash import keep_representatives, near_duplicate_groups
-from hailstone.runtime import materialize
+from hailstone.runtime import materialize_result
 from hailstone.sources.tables import read_table
 
 # Repeating documents would undo the de-duplication, so the large sources are thinned instead.
@@ -60,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of the folder ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
