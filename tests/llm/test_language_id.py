@@ -28,7 +28,8 @@ def filters(labelled):
 
 
 def unseen_texts(spark):
-    return documents(spark, [(n, prose(100 + n, 80, letters).upper()) for n, letters in enumerate(ALPHABETS.values())])
+    texts = [prose(100 + n, 80, letters).upper() for n, letters in enumerate(ALPHABETS.values())]
+    return documents(spark, enumerate(texts))
 
 
 def test_unseen_texts_get_their_language(spark, filters):
@@ -59,13 +60,15 @@ def test_odd_rows(spark, filters):
 
 def test_without_labels_nothing_is_determined(spark, labelled, filters):
     untaught = fit_language_filters(labelled.where(F.isnull("lang")))
-    assert rows(identify_languages(documents(spark, [(1, "abc")]), untaught), "lang_pred", "score") == [("und", 0.0)]
+    found = identify_languages(documents(spark, [(1, "abc")]), untaught)
+    assert rows(found, "lang_pred", "score") == [("und", 0.0)]
     assert identify_languages(documents(spark, []), filters).isEmpty()
 
 
 def test_texts_without_letters_teach_only_their_label(spark):
     filters = fit_language_filters(small_frame(spark, [("1", "b"), ("2", "a")], "text string, lang string"))
-    assert rows(identify_languages(documents(spark, [(1, "abc")]), filters), "lang_pred", "score") == [("a", 0.0)]
+    found = identify_languages(documents(spark, [(1, "abc")]), filters)
+    assert rows(found, "lang_pred", "score") == [("a", 0.0)]
 
 
 def test_the_job_is_accurate_on_documents_whose_labels_it_never_sees(spark, small, tmp_path):

@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
 def test_measures_of_odd_rows(spark):
-    records = [*enumerate([*ODD_TEXTS, "a b c d a b c", "a a a a", "a b a b\na"]), *[(None, prose(1, 60))] * 2]
+    records = [*enumerate([*ODD_TEXTS, "a b c d a b c", "a a a a", "a b a b\na"])]
+    records += [(None, prose(1, 60))] * 2
     judged = apply_quality_rules(with_clashing_columns(documents(spark, records)))
     assert rows(judged, "doc_id", *MEASURES, "clean_text", "words") == [
         (doc_id, *brute_force.measures(text), text, "mine") for doc_id, text in records
@@ -52,9 +53,10 @@ def test_a_line_is_template_only_where_many_documents_of_a_host_have_it(spark, h
 
 
 def test_a_line_must_also_exceed_its_share_of_a_large_host(spark):
-    texts = [prose(n, 3) + "\neverywhere" + "\nat the limit" * (n < 10) + "\nover it" * (n < 11) for n in range(200)]
+    staying = [prose(n, 3) + "\nat the limit" * (n < 10) for n in range(200)]
+    texts = [text + "\neverywhere" + "\nover it" * (n < 11) for n, text in enumerate(staying)]
     judged = apply_quality_rules(documents(spark, enumerate(texts)), limits=QualityLimits(line_share=0.05))
-    assert rows(judged, "doc_id", "clean_text") == [(n, prose(n, 3) + "\nat the limit" * (n < 10)) for n in range(200)]
+    assert rows(judged, "doc_id", "clean_text") == list(enumerate(staying))
 
 
 def test_filtering_by_the_verdict_runs_no_python_and_measures_once(spark, small, capsys):
@@ -87,7 +89,8 @@ def test_a_line_goes_from_the_threshold_of_distinct_sites_on(spark):
 def test_rough_sketches_decide_only_far_from_the_threshold(spark):
     line = F.col("id").alias("line")
     lines = spark.range(1, 700).select(line, F.explode(F.sequence(F.lit(1), "id")).alias("site"))
-    found = widespread_lines(lines.withColumn("host", F.xxhash64("line", "site")), min_sites=200, sketch_bits=6)
+    hashed = lines.withColumn("host", F.xxhash64("line", "site"))
+    found = widespread_lines(hashed, min_sites=200, sketch_bits=6)
     counted = rows(found, "line", "n_sites", "is_exact")
     assert [line for line, _, _ in counted] == list(range(200, 700))
     assert all(n_sites == line for line, n_sites, is_exact in counted if is_exact)

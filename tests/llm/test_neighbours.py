@@ -16,7 +16,7 @@ from tests.llm.corpora import table_rows, with_clashing_columns
 
 SHAPES = {
     "scattered": lambda chance, noise: noise,
-    "clustered": lambda chance, noise: chance.normal(size=(15, 32))[chance.integers(15, size=3000)] + noise / 10,
+    "clustered": lambda chance, noise: chance.choice(noise[:15], 3000) + noise / 10,
     "of many lengths": lambda chance, noise: noise * chance.lognormal(size=(3000, 1)),
 }
 
@@ -48,7 +48,8 @@ def test_recall_over_several_shards_and_blocks(spark, shape):
     table = vector_table(spark, vectors.items())
     index = build_index(table, shard_size=1000)
     assert rows(index.select(F.explode("member_ids")), "col") == list(vectors)
-    found = rows(search_index(index, table.where("vec_id % 60 = 0"), block_size=20), "query_id", "vec_id", "score")
+    queries = table.where("vec_id % 60 = 0")
+    found = rows(search_index(index, queries, block_size=20), "query_id", "vec_id", "score")
     assert len(found) == 50 * 20 and recall(found, vectors) >= 0.95
 
 

@@ -19,7 +19,7 @@ def test_every_stage_takes_effect(spark, vocabulary):
     records += [(n, clean[n] + f"\n{licence}" * (n < 102), f"site {n % 12}") for n in range(90, 150)]
     records += [(200, menu, "hot"), (201, "too short", "hot"), (202, None, None), (203, "la " * 99, "hot")]
     records += [(204, clean[120].title().replace("É", "é"), "site 1"), records[130]]
-    docs = with_clashing_columns(documents(spark, records).withColumn("n_chars", F.length("text").cast("long")))
+    docs = with_clashing_columns(documents(spark, records).withColumn("n_chars", F.length("text")))
 
     states = [docs]
     for _, stage in corpus_pipeline.STAGES:

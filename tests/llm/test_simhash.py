@@ -5,7 +5,12 @@ import pytest
 
 from hailstone.llm import jobs
 from hailstone.llm.bk_trees import Forest, hamming
-from hailstone.llm.simhash import close_fingerprints, keep_representatives, near_duplicate_groups, routing_masks
+from hailstone.llm.simhash import (
+    close_fingerprints,
+    keep_representatives,
+    near_duplicate_groups,
+    routing_masks,
+)
 from hailstone.runtime import small_frame
 from tests.builders import rows
 from tests.llm import brute_force

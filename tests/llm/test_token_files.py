@@ -1,7 +1,7 @@
 """Token ids equal the tokenizer's, survive bit packing, and are counted right in flat files."""
 
 import zlib
-from itertools import accumulate
+from itertools import accumulate, combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +21,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_clas
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_ids_are_those_of_the_whole_text(name, specials_as_text):
     vocabulary = Vocabulary.named(name, end_id=1, specials_as_text=specials_as_text)
-    texts = pa.array(["skipped", *ODD_TEXTS]).slice(1)
-    found = [part.tolist() for _, ids, sizes in vocabulary.encode(texts) for part in np.split(ids, sizes.cumsum()[:-1])]
+    encoded = vocabulary.encode(pa.array(["skipped", *ODD_TEXTS]).slice(1))
+    found = [part.tolist() for _, ids, sizes in encoded for part in np.split(ids, sizes.cumsum()[:-1])]
     assert found == brute_force.token_ids(vocabulary, ODD_TEXTS)
 
 
@@ -49,7 +49,8 @@ def test_odd_rows_come_back_in_order(spark, tmp_path):
     expected = brute_force.token_ids(vocabulary, [text for _, text in stored])
     found = rows(read_packed_tokens(spark, folder), "start", "doc_id", "ids")
     assert [np.frombuffer(ids, "<u4").tolist() for _, _, ids in found] == expected
-    assert [row[:2] for row in found] == list(zip(accumulate(map(len, expected), initial=0), (row[0] for row in stored)))
+    starts = accumulate(map(len, expected), initial=0)
+    assert [row[:2] for row in found] == [(start, doc_id) for start, (doc_id, _) in zip(starts, stored)]
     with pytest.raises(FileExistsError):
         write_packed_tokens(docs, vocabulary, folder)
 
@@ -61,7 +62,7 @@ def test_any_stretch_of_a_shard_can_be_read(spark, vocabulary, tmp_path):
     with open_file(str(tmp_path / entry.file)) as file:
         shard = Shard(file)
         assert (shard.bits, shard.doc_ids.tolist(), shard.document(0).tolist()) == (16, [4], ids)
-        for start, stop in [(0, 0), (0, 1), (63, 65), (70, 70), (99, 101), (100, 200), (165, 731), (len(ids),) * 2]:
+        for start, stop in combinations_with_replacement([0, 1, 63, 65, 99, 100, 165, 200, 731, len(ids)], 2):
             assert shard.tokens(start, stop).tolist() == ids[start:stop]
         with pytest.raises(IndexError):
             shard.tokens(0, len(ids) + 1)
