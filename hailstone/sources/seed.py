@@ -5,9 +5,8 @@ ends. A seed is better off with such a line set aside, so each line must match a
 """
 
 from typing import NamedTuple
-from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
@@ -53,11 +52,12 @@ def read_seed(spark: SparkSession, path: str, schema: str) -> Seed:
 
 
 def _lines_after_header(spark: SparkSession, path: str) -> DataFrame:
-    # Unlike the text reader, this one skips the header and empty lines. With a separator that no
-    # line holds, each line arrives as a single field, which has the whole header as its name.
-    as_lines = {"header": True, "quote": "", "sep": f"\x1f{uuid4().hex}"}
-    (header,) = spark.read.csv(path, **as_lines).columns or ["line"]
-    return spark.read.csv(path, StructType().add(header, "string"), **as_lines).toDF("line")
+    """The lines that aren't empty, without the first line of each file, whatever that holds."""
+    split = ["_metadata.file_path", "_metadata.file_block_start"]
+    lines = spark.read.text(path).select("value", *split, F.monotonically_increasing_id().alias("place"))
+    number = F.row_number().over(Window.partitionBy("file_path", "file_block_start").orderBy("place"))
+    marked = lines.withColumn("is_header", (F.col("file_block_start") == 0) & (number == 1))
+    return marked.where(~F.col("is_header") & (F.col("value") != "")).select(F.col("value").alias("line"))
 
 
 def _unquote(field: Column) -> Column:

@@ -77,15 +77,18 @@ def daily_weather(responses: DataFrame, site: str, months: MonthRange) -> DataFr
 
 def _parse(responses: DataFrame) -> DataFrame:
     """Add the payload's ``daily`` arrays, and the ``reason`` if the response is unusable."""
-    # Spark's parser ignores text after a document, but inside an envelope such text is an error.
+    # Spark's parser ignores text after a document. No such text can continue both an object and
+    # an array of one element, so the payload is tried inside each.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), F.col("payload"), F.lit("]"))).eqNullSafe(1)
     envelope = F.concat(F.lit('{"document":'), F.col("payload"), F.lit(',"closed":true}'))
     parsed = evaluated_once(F.from_json(envelope, _ENVELOPE_SCHEMA, _STRICT_JSON))
     daily = F.col("parsed.document.daily")
     real_dates = F.forall(daily["time"], lambda day: day.rlike(_DATE) & day.try_cast("date").isNotNull())
+    is_readable = F.isnull("parsed.unreadable") & F.isnotnull("parsed.closed")
     reason = (
         F.when(~F.col("http_status").eqNullSafe(200), "failed call")
         .when(F.isnull("payload"), "no payload")
-        .when(F.isnotnull("parsed.unreadable") | F.isnull("parsed.closed"), "malformed document")
+        .when(~is_readable | ~is_one_value, "malformed document")
         .when(any_of(daily[name].isNull() for name in ("time", *MEASURE_ARRAYS)), "missing array")
         .when(~real_dates, "impossible date")
     )

@@ -50,6 +50,8 @@ def test_months_of_different_layouts_align_by_name_and_widen(spark, tmp_path):
 def test_unusable_responses_are_set_aside_with_their_reason(spark):
     good = payload(DAY)
     not_json = ["", "<html>", good[:-1], good + "}", good + " x", good.replace('"', "'")]
+    not_json += [good + ',"x":1', good + ',"closed":true} <html>', '{"error":true},"document":' + good]
+    not_json += [good + "]", f"{good},{good}"]
     mistyped = [payload(DAY, [entry]) for entry in ("1.5", "NaN", nan, True, [1])]
     payloads = {
         "no payload": [None],
@@ -86,7 +88,7 @@ def test_a_seed_is_read_strictly(spark, tmp_path):
     }
     rejected = {
         '5,a,b,"c': "unclosed quote",
-        **dict.fromkeys(["6,a,b", "7,a,b,c,d", "to do", '8,"a"b,c,d'], "not a record of 4 fields"),
+        **dict.fromkeys(["6,a,b", "7,a,b,c,d", "to do", "  ", '8,"a"b,c,d'], "not a record of 4 fields"),
         **dict.fromkeys([" 9,a,b,c", "1.0,a,b,c", f"{2**63},a,b,c", "id,b,z,s"], "field of the wrong type"),
     }
     path = tmp_path / "zones.csv"
@@ -94,3 +96,11 @@ def test_a_seed_is_read_strictly(spark, tmp_path):
     seed = read_seed(spark, str(path), ZONE_SCHEMA)
     assert rows(seed.rows) == list(accepted.values())
     assert dict(rows(seed.rejected)) == rejected
+
+
+def test_exactly_the_first_line_of_each_seed_file_is_its_header(spark, tmp_path):
+    (tmp_path / "blank_header.csv").write_text("\n1,a,b,c\n2,a,b,c\n")
+    (tmp_path / "long.csv").write_text("".join(f"{number},a,b,c\r\n" for number in range(2, 40)))
+    in_splits = spark.newSession()
+    in_splits.conf.set("spark.sql.files.maxPartitionBytes", 64)
+    assert rows(read_seed(in_splits, str(tmp_path), ZONE_SCHEMA).rows, "locationid") == list(range(1, 40))
