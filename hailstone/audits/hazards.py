@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.money import money_sum, total_or_zero
-from hailstone.operators.duplicates import possible_duplicates
+from hailstone.operators.duplicates import repeated_variants
 from hailstone.operators.frames import fan_out, group_by_each, sum_or_zero, union_by_name
 
 
@@ -141,11 +141,9 @@ def audit_window_ties(
     is for first place.
     """
     ties = (
-        possible_duplicates(frame, keys)
-        .groupBy(*keys, *order_by, *attributes)
-        .count()
+        repeated_variants(frame, keys, [*order_by, *attributes])
         .groupBy(*keys, *order_by)
-        .agg(F.sum("count").alias("tied_rows"), F.count("*").alias("variants"))
+        .agg(F.sum("copies").alias("tied_rows"), F.count("*").alias("variants"))
     )
     ranking = Window.partitionBy(*keys).orderBy(*(F.asc_nulls_last(name) for name in order_by))
     placed = ties.withColumn("decides_survivor", F.row_number().over(ranking) == 1)

@@ -5,9 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hailstone.functions.keys import fingerprint
 from hailstone.operators.frames import any_of
-from hailstone.runtime import materialize
 
 
 def deduplicate(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column]) -> DataFrame:
@@ -23,15 +21,15 @@ def deduplicate(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return frame.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
-def possible_duplicates(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows whose key repeats, and the rare ones whose key only hashes like another.
+def repeated_variants(frame: DataFrame, keys: Sequence[str], attributes: Sequence[str]) -> DataFrame:
+    """For keys held by several rows, each combination of ``attributes`` with its ``copies``.
 
-    Counting fingerprints shuffles a few bytes per row, and leaves costlier exact work to the
-    small share of the rows that can need it.
+    Copies are counted within each task before the first shuffle, so however often a record was
+    sent, it is one row by the time that the variants of its key come together.
     """
-    marked = frame.withColumn("_key_hash", fingerprint(*keys))
-    repeated = marked.groupBy("_key_hash").count().where(F.col("count") > 1).select("_key_hash")
-    return marked.join(materialize(repeated), "_key_hash", "left_semi").drop("_key_hash")
+    variants = frame.groupBy(*keys, *attributes).agg(F.count("*").alias("copies"))
+    in_all = F.sum("copies").over(Window.partitionBy(*keys))
+    return variants.withColumn("_rows", in_all).where(F.col("_rows") > 1).drop("_rows")
 
 
 def duplicate_groups(
@@ -50,8 +48,8 @@ def duplicate_groups(
         if name in null_is_variant:
             count += F.max(F.isnull(name).cast("bigint"))
         variants.append(count.alias(f"{name}_variants"))
-    groups = possible_duplicates(frame, keys).groupBy(*keys)
-    return groups.agg(F.count("*").alias("row_count"), *variants).where(F.col("row_count") > 1)
+    groups = repeated_variants(frame, keys, attributes).groupBy(*keys)
+    return groups.agg(F.sum("copies").alias("row_count"), *variants)
 
 
 def disagree(attributes: Sequence[str], null_is_variant: Collection[str] = ()) -> Column:

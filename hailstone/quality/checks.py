@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.money import TOTAL, money_sum, total_or_zero
 from hailstone.functions.numbers import nan_to_null
-from hailstone.models.validation import TRIP_KEY
+from hailstone.models.validation import TIME_FIRST_KEY, TRIP_KEY
 from hailstone.operators.duplicates import disagree, duplicate_groups
 from hailstone.operators.frames import any_of, fan_out, group_by_each, names_where, sum_or_zero, union_by_name
 
@@ -129,7 +129,8 @@ def check_determines(frame: DataFrame, determinant: str, dependent: str) -> Data
 
 def duplicate_trip_groups(staged: DataFrame) -> DataFrame:
     """Trip keys with several staged records, and how many variants of each attribute they hold."""
-    groups = duplicate_groups(staged, TRIP_KEY, CONFLICT_ATTRIBUTES, _NULL_CONFLICTS)
+    groups = duplicate_groups(staged, TIME_FIRST_KEY, CONFLICT_ATTRIBUTES, _NULL_CONFLICTS)
+    groups = groups.select(*TRIP_KEY, *groups.columns[len(TRIP_KEY) :])
     return groups.withColumnRenamed("trip_distance_miles_variants", "trip_distance_variants")
 
 
