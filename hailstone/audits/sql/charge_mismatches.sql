@@ -1,6 +1,8 @@
 -- uses: fct_trips
 WITH billed AS (
-    SELECT vendor_name, payment_type_description, [*COLUMNS('_amount$')] AS amounts,
+    SELECT vendor_name, payment_type_description,
+           [fare_amount, extra_amount, mta_tax_amount, tip_amount, tolls_amount,
+            improvement_surcharge_amount, congestion_surcharge_amount, airport_fee_amount, total_amount] AS amounts,
            (2 * total_amount - list_sum(amounts))::DECIMAL(38, 2) AS gap_amount,
            count(*) OVER (PARTITION BY vendor_name, payment_type_description) AS segment_trips
     FROM fct_trips

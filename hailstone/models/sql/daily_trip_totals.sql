@@ -1,5 +1,6 @@
 -- uses: fct_trips
 SELECT pickup_date, count(*) AS trip_count, sum(total_amount) AS total_revenue,
-       avg(COLUMNS('^(trip_distance_miles|tip_percentage)$')) AS "avg_\1"
+       avg(trip_distance_miles) AS avg_trip_distance_miles,
+       avg(tip_percentage) AS avg_tip_percentage
 FROM fct_trips
 GROUP BY ALL

@@ -1,9 +1,11 @@
--- The condition is the first of the list whose test holds.
+-- The labels and their limits are the warehouse's fixed weather conditions.
 -- uses: daily_trip_totals, dim_dates, stage_weather
 SELECT date_day, day_name, is_weekend, temperature_max_c, temperature_min_c, precipitation_mm, snowfall_cm,
-       ['Snow', 'Heavy rain', 'Light rain', 'Dry', 'Unknown'][list_position(
-           [snowfall_cm > 0, precipitation_mm >= 5, precipitation_mm > 0, precipitation_mm IS NOT NULL, true],
-           true)] AS weather_condition,
+       CASE WHEN snowfall_cm > 0 THEN 'Snow'
+            WHEN precipitation_mm >= 5 THEN 'Heavy rain'
+            WHEN precipitation_mm > 0 THEN 'Light rain'
+            WHEN precipitation_mm IS NOT NULL THEN 'Dry'
+            ELSE 'Unknown' END AS weather_condition,
        totals.* EXCLUDE (pickup_date)
 FROM dim_dates
 JOIN daily_trip_totals totals ON pickup_date = date_day

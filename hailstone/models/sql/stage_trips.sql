@@ -2,8 +2,9 @@
 WITH in_cents AS (
     SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance,
            ratecodeid, store_and_fwd_flag, pulocationid, dolocationid, payment_type, filename, _loaded_at,
-           (round(nullif(COLUMNS('_amount$|_surcharge$|^extra$|^mta_tax$|^airport_fee$'), 'NaN'::DOUBLE) * 100)::BIGINT
-            * 0.01)::DECIMAL(10, 2)
+           (round(nullif(COLUMNS(['fare_amount', 'extra', 'mta_tax', 'tip_amount', 'tolls_amount',
+                                  'improvement_surcharge', 'congestion_surcharge', 'airport_fee', 'total_amount']),
+                         'NaN'::DOUBLE) * 100)::BIGINT * 0.01)::DECIMAL(10, 2)
     FROM raw_trips
 )
 SELECT vendorid::INTEGER AS vendor_id,

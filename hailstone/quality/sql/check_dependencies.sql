@@ -16,10 +16,14 @@ WITH declared(relation_name, determinant, dependent) AS (
            ('zone_draft', 'locationid', 'borough'),
            ('zone_draft', 'locationid', 'zone_name')
 ), records(relation_name, record) AS (
-    SELECT 'stage_trips', to_json(r) FROM (SELECT COLUMNS('^(vendor|rate_code|payment_type)_') FROM stage_trips) r
+    SELECT 'stage_trips', to_json(r)
+    FROM (SELECT vendor_id, vendor_name, rate_code_id, rate_code_description, payment_type_id,
+                 payment_type_description FROM stage_trips) r
     UNION ALL SELECT 'dim_zones', to_json(r) FROM dim_zones r
     UNION ALL SELECT 'dim_dates', to_json(r) FROM dim_dates r
-    UNION ALL SELECT 'fct_trips', to_json(r) FROM (SELECT COLUMNS('location|borough|zone') FROM fct_trips) r
+    UNION ALL SELECT 'fct_trips', to_json(r)
+    FROM (SELECT pickup_location_id, pickup_borough, pickup_zone_name, dropoff_location_id, dropoff_borough
+          FROM fct_trips) r
     UNION ALL SELECT 'hourly_demand_patterns', to_json(r) FROM hourly_demand_patterns r
     UNION ALL SELECT 'zone_draft', to_json(r) FROM zone_draft r
 ), per_value AS (

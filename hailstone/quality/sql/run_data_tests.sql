@@ -16,11 +16,12 @@ WITH identifiers(relation_name, column_name, found) AS (
     FROM identifiers
     UNION ALL
     SELECT 'stage_trips', 'not_null', name, value
-    FROM (SELECT count(*) - count(COLUMNS('^(pickup|dropoff)_|^total_amount$')) FROM stage_trips)
+    FROM (SELECT count(*) - count(COLUMNS(*))
+          FROM (SELECT pickup_at, dropoff_at, pickup_location_id, dropoff_location_id, total_amount FROM stage_trips))
     UNPIVOT (value FOR name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'fct_trips', 'not_null', name, value
-    FROM (SELECT count(*) - count(COLUMNS('_location_id$')) FROM fct_trips)
+    FROM (SELECT count(*) - count(COLUMNS(['pickup_location_id', 'dropoff_location_id'])) FROM fct_trips)
     UNPIVOT (value FOR name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'stage_zones', 'not_null', 'borough', count(*) - count(borough) FROM zone_lookup
