@@ -1,5 +1,5 @@
 """Taxi trip, zone and weather analytics on Spark: from landed files to tested marts."""
 
-from hailstone.settings import DEFAULTS, Settings, TripLimits
+from hailstone.settings import Settings, TripLimits
 
-__all__ = ["DEFAULTS", "Settings", "TripLimits"]
+__all__ = ["Settings", "TripLimits"]

@@ -8,21 +8,24 @@ import argparse
 import logging
 import sys
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from hailstone.models.catalog import Relations
+from hailstone.incremental import warehouse, zones
+from hailstone.models.catalog import UNTESTED, Relations
 from hailstone.plans import build, ingest
 from hailstone.plans.dashboard import publish_dashboard
-from hailstone.plans.refresh import loaded_relations, refresh
-from hailstone.quality import runs
-from hailstone.quality.contracts import MODEL_CONTRACTS
+from hailstone.plans.refresh import refresh
+from hailstone.quality import stored
 from hailstone.quality.rules import ERROR, PASS
-from hailstone.quality.suite import DATA_TESTS
-from hailstone.settings import DEFAULTS, Settings
+from hailstone.settings import TRIP_FILE_NAMES, WEATHER_SITE, Settings
+from hailstone.sources.seed import read_seed
 from hailstone.sources.store import TableStore
+from hailstone.sources.tables import ZONE_SCHEMA
+from hailstone.sources.trip_files import MonthRange, read_months
+from hailstone.sources.weather import read_responses
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,17 +42,21 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _ingest(store: TableStore, options: argparse.Namespace) -> str:
     """Replace the raw tables and the zone seed from landed files."""
-    ingest.load_raw_sources(store, options.landing, *options.months, _settings(options))
+    names = options.trip_file_names
+    ingest.load_raw_sources(store, options.landing, *options.months, names, options.weather_site)
     ingest.load_zones(store, options.landing)
     return PASS
 
 
 def _build(store: TableStore, options: argparse.Namespace) -> str:
     """Build and test every layer, skipping what depends on a failed test."""
-    run = _relations(store, options)
+    if options.source:
+        run = Relations.over(store.spark, options.source, _settings(options))
+    else:
+        run = Relations.over_loaded(store, _settings(options))
     if options.untested:
         build.publish_layers(run, store)
-        return build.UNTESTED
+        return UNTESTED
     return build.publish_tested_layers(run, store).verdict
 
 
@@ -58,51 +65,81 @@ def _refresh(store: TableStore, options: argparse.Namespace) -> str:
     return refresh(store, options.landing, *options.months, _settings(options)).verdict
 
 
+def _deliver(store: TableStore, options: argparse.Namespace) -> str:
+    """Move the run date, and take in new or republished months and the landed weather."""
+    trips = _landed_trips(store, options)
+    responses = read_responses(store.spark, f"{options.landing}/weather")
+    with store.transaction():
+        warehouse.move_run_date(store, options.run_date)
+        warehouse.apply_delivery(store, trips)
+        warehouse.revise_weather(store, responses)
+    return UNTESTED
+
+
+def _backfill(store: TableStore, options: argparse.Namespace) -> str:
+    """Add older months file by file. After a stop, run it again."""
+    warehouse.backfill(store, _landed_trips(store, options))
+    return UNTESTED
+
+
+def _rezone(store: TableStore, options: argparse.Namespace) -> str:
+    """Publish a new zone list, and restate the names in the fact and the zone mart."""
+    draft = read_seed(store.spark, options.draft, ZONE_SCHEMA)
+    if unreadable := draft.rejected.first():
+        raise ValueError(f"{options.draft} has a line with {unreadable.reason}: {unreadable.line}")
+    zones.apply_draft(store, draft.rows, options.effective)
+    return UNTESTED
+
+
 def _test(store: TableStore, options: argparse.Namespace) -> str:
-    """Check the data tests and the model contracts on the last build."""
-    run = build.open_warehouse(_relations(store, options), store)
-    return runs.report("checks", runs.run_checks(store.spark, run, [*DATA_TESTS, *MODEL_CONTRACTS]))
+    """Check the data tests and the model contracts on the warehouse as it stands; store the findings."""
+    stored.run_suite(store)
+    stored.verify_contracts(store)
+    return ERROR if ERROR in (store.notes["verdict"], store.notes["contract_verdict"]) else PASS
 
 
 def _dashboard(store: TableStore, options: argparse.Namespace) -> str:
-    """Publish the dashboard's data from the last build."""
-    publish_dashboard(build.open_warehouse(_relations(store, options), store), store)
+    """Publish the dashboard's data from the warehouse as it stands."""
+    publish_dashboard(Relations.as_stored(store), store)
     return PASS
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    given = {name: value for name, value in vars(options).items() if value and name in vars(DEFAULTS)}
-    return replace(DEFAULTS, **given)
+    given = {field.name: getattr(options, field.name, None) for field in fields(Settings)}
+    return Settings(**{name: value for name, value in given.items() if value})
 
 
-def _relations(store: TableStore, options: argparse.Namespace) -> Relations:
-    if options.source:
-        return Relations.over(store.spark, options.source, _settings(options))
-    return loaded_relations(store, _settings(options))
+def _landed_trips(store: TableStore, options: argparse.Namespace) -> DataFrame:
+    months = MonthRange(*options.months)
+    return read_months(store.spark, f"{options.landing}/trips", months, options.trip_file_names)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="hailstone", description=__doc__)
     commands = parser.add_subparsers(required=True)
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    for run in (_ingest, _build, _refresh, _test, _dashboard):
+    for run in (_ingest, _build, _refresh, _deliver, _backfill, _rezone, _test, _dashboard):
         command = commands.add_parser(run.__name__.removeprefix("_"), help=run.__doc__)
         command.set_defaults(run=run)
         option = command.add_argument
         option("--target", required=True, help="the folder of the warehouse")
-        if run in (_ingest, _refresh):
+        if run in (_ingest, _refresh, _deliver, _backfill):
             option("--landing", required=True, help="the folder of the landed files")
             option("--months", required=True, nargs=2, metavar="YYYY-MM", help="the first and the last")
-            option("--trip-file-names", help=f"instead of {DEFAULTS.trip_file_names}")
-            option("--weather-site", help=f"instead of {DEFAULTS.weather_site}")
-        else:
-            option("--source", help="a folder of source tables, instead of the loaded ones")
-        if run in (_build, _refresh):
+            option("--trip-file-names", default=TRIP_FILE_NAMES, help="instead of %(default)s")
+        if run in (_ingest, _refresh):
+            option("--weather-site", default=WEATHER_SITE, help="instead of %(default)s")
+        if run in (_build, _refresh, _deliver):
             option("--run-date", required=True, help="later pickups are rejected", **day)
+        if run in (_build, _refresh):
             option("--calendar-start", help="the calendar's first day", **day)
             option("--calendar-end", help="the day after its last", **day)
         if run is _build:
+            option("--source", help="a folder of source tables, instead of the loaded ones")
             option("--untested", action="store_true", help="run no tests, and skip nothing")
+        if run is _rezone:
+            option("--draft", required=True, help="a CSV file laid out like zones.csv")
+            option("--effective", required=True, help="the day from which the history has it", **day)
     return parser
 
 

@@ -14,6 +14,7 @@ from hailstone.models.validation import RIDE_KEY, ROUTE, TRIP_KEY, trip_id
 from hailstone.operators.frames import any_of
 from hailstone.operators.proximity import cluster_close_points
 from hailstone.operators.quantiles import nearest_rank, values_at_ranks
+from hailstone.operators.skew import join_hot_keys_apart
 from hailstone.runtime import materialize
 
 # What a record keeps when it is sent again with another clock reading.
@@ -100,7 +101,7 @@ def near_duplicate_clusters(fact: DataFrame, slack: timedelta = timedelta(second
         .where(F.col("cluster_size") > 1)
     )
     is_surplus = (F.col("trip_id") != F.col("cluster_id")).alias("is_surplus")
-    return members.join(clusters, "cluster").select(
+    return join_hot_keys_apart(members, clusters, "cluster", "cluster_size").select(
         "trip_id", "cluster_id", "cluster_size", is_surplus, "pickup_at", "total_amount"
     )
 
@@ -112,10 +113,10 @@ def restated_revenue(fact: DataFrame, refunded: DataFrame, clusters: DataFrame)
     """
     resent = clusters.where("is_surplus").join(refunded, "trip_id", "left_anti")
     deductions = {"refunded": refunded, "resent": resent.withColumn("pickup_date", F.to_date("pickup_at"))}
-    days = fact.groupBy("pickup_date").agg(*trips_and_revenue())
+    days = fact.groupBy("pickup_date").agg(*trips_and_revenue(fact))
     for reason, trips in deductions.items():
         count, amount = f"{reason}_trips", f"{reason}_revenue"
-        daily = trips.groupBy("pickup_date").agg(*trips_and_revenue()).toDF("pickup_date", count, amount)
+        daily = trips.groupBy("pickup_date").agg(*trips_and_revenue(trips)).toDF("pickup_date", count, amount)
         days = days.join(daily, "pickup_date", "left")
         days = days.withColumns({count: F.zeroifnull(count), amount: total_or_zero(amount)})
     net = F.col("total_revenue") - F.col("refunded_revenue") - F.col("resent_revenue")

@@ -1,5 +1,6 @@
 """Audit jobs over a folder of source tables."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,17 +8,18 @@ from pyspark.sql import functions as F
 
 from hailstone.audits import billing, deliveries, hazards, zones
 from hailstone.audits.clock_changes import clock_change_trips
+from hailstone.audits.outages import vendor_outages
 from hailstone.audits.weather import weather_revisions
 from hailstone.functions.measures import HEAVY_RAIN_MM
 from hailstone.models import marts, validation
 from hailstone.models.catalog import Relations
 from hailstone.models.staging import AMOUNTS, stage_trips, stage_zones
-from hailstone.models.validation import ROUTE, SURVIVOR_ORDER, TRIP_KEY
+from hailstone.models.validation import ROUTE, SURVIVOR_ORDER, TIME_FIRST_KEY, TRIP_KEY
+from hailstone.operators.frames import union_by_name
 from hailstone.quality.rules import ERROR
-from hailstone.runtime import concurrently
-from hailstone.settings import DEFAULTS, Settings
+from hailstone.runtime import concurrently, materialize
+from hailstone.settings import TRIP_FILE_NAMES, Settings
 from hailstone.sources.store import Table, TableStore
-from hailstone.sources.tables import read_table
 from hailstone.sources.weather import flatten_responses
 
 PASSING_TRIPS = Table("staging/passing_trips")
@@ -40,7 +42,7 @@ _TEMPTING_DEFAULTS = {
 }
 
 
-def audit_join_fanout(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_join_fanout(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The trips and revenue that the repeated ids of the draft zone list would multiply."""
     run = Relations.over(spark, source, settings)
     roles = {"pickup": "pickup_location_id", "dropoff": "dropoff_location_id"}
@@ -51,7 +53,7 @@ def audit_join_fanout(spark: SparkSession, source: str, settings: Settings = DEF
     )
 
 
-def audit_join_row_loss(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_join_row_loss(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The trips and revenue that inner joins to draft zones, calendar or weather would drop."""
     run = Relations.over(spark, source, settings)
     joins = {
@@ -65,7 +67,7 @@ def audit_join_row_loss(spark: SparkSession, source: str, settings: Settings = D
     return found.withColumnsRenamed({"lost_rows": "lost_trips", "lost_amount": "lost_revenue"})
 
 
-def audit_null_groups(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_null_groups(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The days on which a borough rollup over the draft zones would merge unrelated zones."""
     run = Relations.over(spark, source, settings)
     fact, draft = run.fact("pickup_date", "pickup_location_id"), run.source("zone_draft")
@@ -83,7 +85,7 @@ def audit_null_groups(spark: SparkSession, source: str, settings: Settings = DEF
     )
 
 
-def audit_outer_filter(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_outer_filter(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """By month, the trips that a filter against heavy rain drops only for lack of weather data."""
     run = Relations.over(spark, source, settings)
     found = hazards.audit_outer_filter(
@@ -111,14 +113,14 @@ def audit_coalesced_key(spark: SparkSession, source: str) -> DataFrame:
     return hazards.audit_coalesced_key(staged, _TEMPTING_DEFAULTS, per=["source_file"])
 
 
-def audit_window_ties(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_window_ties(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The trips whose survivor would be arbitrary if duplicates were ordered by file alone."""
-    valid = validation.validate_trips(Relations.over(spark, source)["stage_trips"], settings)
-    ties = hazards.audit_window_ties(valid, TRIP_KEY, SURVIVOR_ORDER[:1], SURVIVOR_ORDER[1:])
+    valid = validation.validate_trips(*_staged(spark, source, settings))
+    ties = hazards.audit_window_ties(valid, TIME_FIRST_KEY, SURVIVOR_ORDER[:1], SURVIVOR_ORDER[1:])
     return ties.select(validation.trip_id(), "*").drop(*TRIP_KEY)
 
 
-def audit_null_collapse(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_null_collapse(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Weather conditions and decoded labels in which missing values hide among measured ones."""
     run = Relations.over(spark, source, settings)
     trip_days = marts.join_calendar(run.fact("pickup_date").distinct(), run["dim_dates"])
@@ -138,14 +140,14 @@ def audit_null_collapse(spark: SparkSession, source: str, settings: Settings = D
     return in_weather.unionByName(in_records)
 
 
-def audit_tip_payment_mix(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_tip_payment_mix(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """How far the zones' average tips merely reflect their share of card payments."""
     run = Relations.over(spark, source, settings)
     fact = run.fact("pickup_location_id", "payment_type_id", "tip_percentage")
     return zones.audit_tip_payment_mix(fact)
 
 
-def audit_zone_draft_impact(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_zone_draft_impact(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """What the draft zone list changes, and the trips and revenue that each change touches."""
     run = Relations.over(spark, source, settings)
     fact, draft = run.fact(*ROUTE, "total_amount"), stage_zones(run.source("zone_draft"))
@@ -153,10 +155,10 @@ def audit_zone_draft_impact(spark: SparkSession, source: str, settings: Settings
 
 
 def quarantine_rejected_trips(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Split the staged records into a passing and a quarantine table, and return the latter."""
-    staged = Relations.over(spark, source)["stage_trips"]
+    staged, settings = _staged(spark, source, settings)
     rejected, _ = TableStore(spark, target).publish_together(
         {
             REJECTED_TRIPS: validation.rejected_trips(staged, settings),
@@ -166,17 +168,17 @@ def quarantine_rejected_trips(
     return rejected.drop("_loaded_at")
 
 
-def load_funnel(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def load_funnel(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """By file and vendor, how many raw records were rejected, dropped as duplicates and kept."""
-    return deliveries.load_funnel(Relations.over(spark, source)["stage_trips"], settings)
+    return deliveries.load_funnel(*_staged(spark, source, settings))
 
 
 def gate_monthly_files(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Test each file on its own, publish those without errors, and hold the others back whole."""
     run, store = Relations.over(spark, source, settings), TableStore(spark, target)
-    judged = deliveries.file_verdicts(run["stage_trips"], run["stage_zones"], run["dim_dates"], settings)
+    judged = deliveries.file_verdicts(run["stage_trips"], run["stage_zones"], run["dim_dates"], run.settings)
     raw = run.source("yellow_trips")
     with store.transaction():
         verdicts = store.replace(FILE_VERDICTS, judged)
@@ -195,9 +197,9 @@ def profile_source_files(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.profile_files(Relations.over(spark, source)["stage_trips"], _NUMERIC_COLUMNS)
 
 
-def stray_dates_by_file(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def stray_dates_by_file(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """How far the pickups of each file stray from its month, and so which months it touches."""
-    return deliveries.stray_dates(Relations.over(spark, source)["stage_trips"], settings)
+    return deliveries.stray_dates(*_staged(spark, source, settings))
 
 
 def monthly_drift(spark: SparkSession, source: str) -> DataFrame:
@@ -205,41 +207,62 @@ def monthly_drift(spark: SparkSession, source: str) -> DataFrame:
     return deliveries.drift_between_files(Relations.over(spark, source)["stage_trips"], _CODE_COLUMNS)
 
 
-def charge_mismatches(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def charge_mismatches(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Systematic gaps between a trip's total and the sum of its charges."""
     run = Relations.over(spark, source, settings)
     return billing.charge_mismatches(run.fact("vendor_name", "payment_type_description", *AMOUNTS))
 
 
-def reversed_charges(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def reversed_charges(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Trips whose revenue still counts, because validation drops their refund."""
-    staged = Relations.over(spark, source)["stage_trips"]
+    staged, settings = _staged(spark, source, settings)
     return billing.reversed_charges(staged, validation.validate_trips(staged, settings))
 
 
-def fare_outliers(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def fare_outliers(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Valid trips whose fare is far outside what is usual on their route."""
     return billing.fare_outliers(Relations.over(spark, source, settings).fact(*TRIP_KEY, "fare_amount"))
 
 
-def near_duplicate_clusters(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def near_duplicate_clusters(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Trips that were sent again with a slightly shifted clock, and so escaped de-duplication."""
     run = Relations.over(spark, source, settings)
     return billing.near_duplicate_clusters(run.fact(*TRIP_KEY, "trip_distance_miles"))
 
 
-def restate_daily_revenue(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def restate_daily_revenue(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """What is left of each day's revenue once refunded and resent trips are taken out."""
-    fact = Relations.over(spark, source, settings).fact("pickup_date", "total_amount")
-    findings = [partial(job, spark, source, settings) for job in (reversed_charges, near_duplicate_clusters)]
+    run = Relations.over(spark, source, settings)
+    fact = materialize(run.fact(*TRIP_KEY, "pickup_date", "trip_distance_miles"))
+    findings = [
+        partial(billing.reversed_charges, run["stage_trips"], fact),
+        partial(billing.near_duplicate_clusters, fact),
+    ]
     return billing.restated_revenue(fact, *concurrently(spark, findings))
 
 
-def audit_clock_changes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def audit_clock_changes(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Trips that daylight saving makes an hour too long or too short, or gets rejected."""
-    return clock_change_trips(Relations.over(spark, source)["stage_trips"], settings)
+    return clock_change_trips(*_staged(spark, source, settings))
 
 
 def audit_weather_revisions(spark: SparkSession, source: str) -> DataFrame:
     """By site and month, the days that later fetches revised, even into another condition."""
-    return weather_revisions(flatten_responses(read_table(spark, source, "weather_responses")))
+    return weather_revisions(flatten_responses(Relations.over(spark, source).source("weather_responses")))
+
+
+def feed_outages(
+    spark: SparkSession,
+    source: str,
+    tables: Sequence[str] = ("yellow_trips", "trips_patchy"),
+    trip_file_names: str = TRIP_FILE_NAMES,
+) -> DataFrame:
+    """Spans of hours in which one vendor sent no record at all, while the others carried on."""
+    run = Relations.over(spark, source)
+    records = union_by_name(stage_trips(run.source(name)) for name in tables)
+    return vendor_outages(records, trip_file_names)
+
+
+def _staged(spark: SparkSession, source: str, settings: Settings | None) -> tuple[DataFrame, Settings]:
+    run = Relations.over(spark, source, settings)
+    return run["stage_trips"], run.settings

@@ -1,6 +1,9 @@
-"""Money is held in exact cents, summed exactly, and divided only at the very end."""
+"""Money is held in exact cents, summed exactly, and divided only at the very end.
 
-from pyspark.sql import Column
+A money column has its currency in its metadata, which stored tables and Parquet files keep.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import interval
@@ -8,11 +11,22 @@ from hailstone.functions.numbers import nan_to_null
 
 AMOUNT = "decimal(10,2)"
 TOTAL = "decimal(38,2)"
+USD = "USD"
 
 # Doubles can't hold most cents exactly; this many dollars off still counts as a whole cent.
 BINARY_NOISE = 1e-6
 
 
+def currency_of(frame: DataFrame, column: str) -> str | None:
+    return frame.schema[column].metadata.get("currency")
+
+
+def in_currency_of(frame: DataFrame, column: str, figure: Column, name: str) -> Column:
+    """A ``figure`` derived from a money column of ``frame``, under ``name`` and in the same currency."""
+    currency = currency_of(frame, column)
+    return figure.alias(name, metadata={"currency": currency} if currency else {})
+
+
 def to_money(dollars: Column) -> Column:
     """A double as whole cents: times 100, then rounded with halves going away from zero.
 

@@ -1,32 +1,46 @@
-"""Jobs that apply the pending deliveries of a source folder to the tables at ``target``.
+"""Jobs that apply the pending deliveries and revisions of a source folder to the tables at ``target``.
 
-Each first stores the tables of the loaded trips, unless an earlier run has left them there.
+Each first builds the tables that it works on, unless an earlier run has left them there. Every
+other mart that the target holds follows the fact in the same commit.
 """
 
 import logging
+from collections.abc import Collection
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-
-from hailstone.incremental import republishing, trips
-from hailstone.incremental.merging import falls_on, with_merge_action
-from hailstone.incremental.republishing import CHANGE_LOG, FACT, RAW_FILES, ZONE_MART
-from hailstone.incremental.trips import MERGED_FACT, MERGED_TRIPS
-from hailstone.models import marts, star
-from hailstone.models.catalog import Relations
-from hailstone.settings import DEFAULTS, Settings
-from hailstone.sources.store import TableStore
+from pyspark.sql import functions as F
+
+from hailstone.incremental import trips, warehouse, zones
+from hailstone.incremental.merging import compact, falls_on, with_merge_action
+from hailstone.incremental.trips import MERGED_TRIPS
+from hailstone.incremental.warehouse import FACT, HOURLY_MART, WEATHER_MART, ZONE_MART
+from hailstone.models.catalog import MODELS, Relations
+from hailstone.models.marts import DAILY_FIGURES
+from hailstone.models.validation import validated_trips
+from hailstone.operators.frames import union_by_name
+from hailstone.plans.build import publish_layers
+from hailstone.settings import Settings
+from hailstone.sources.store import Table, TableStore
 
 log = logging.getLogger(__name__)
 
+CHANGE_LOG = Table("results/fact_changes")
+
+_FOR_FACT = ("zone_lookup", "fct_trips")
+_FOR_ZONE_MART = (*_FOR_FACT, "dim_zones", "daily_zone_performance")
+_MART_GRAINS = ("pickup_date", "pickup_location_id", "iso_day_of_week", "pickup_hour")
+
 
 def merge_incoming_trips(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Upsert the incoming delivery into the validated trips; return them with what it did to each."""
     run, store = Relations.over(spark, source, settings), TableStore(spark, target)
     if MERGED_TRIPS not in store:
-        trips.merge_trips(store, run.source("yellow_trips"), settings)
-    merge = trips.merge_trips(store, run.source("trips_incoming"), settings)
+        trips.merge_trips(store, run.source("yellow_trips"), run.settings)
+    compact(store, MERGED_TRIPS)
+    merge = trips.merge_trips(store, run.source("trips_incoming"), run.settings)
 
     merged = store.read(MERGED_TRIPS)
     kept = merged.count() - merge.inserted - merge.updated
@@ -35,58 +49,103 @@ def merge_incoming_trips(
 
 
 def replace_republished_files(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
-    """Let the incoming files replace their namesakes in the fact; return the log of changed trips.
-
-    A stored zone mart follows in the same commit, since the withdrawn records are gone afterwards.
-    """
-    run, store = _with_history(spark, source, target, settings)
-    delivery = run.source("trips_incoming")
+    """Let the incoming files replace their namesakes in the fact; return the log of changed trips."""
+    run, store = _opened(spark, source, target, settings, _FOR_FACT)
     with store.transaction():
-        delivered = republishing.apply_delivery(store, delivery, run["stage_zones"], settings)
-        store.append(CHANGE_LOG, republishing.fact_changes(delivered.before, delivered.after))
-        if ZONE_MART in store:
-            republishing.refresh_zone_mart(store, delivered, run["dim_zones"])
+        delivered = warehouse.apply_delivery(store, run.source("trips_incoming"))
+        store.append(CHANGE_LOG, warehouse.fact_changes(delivered.before, delivered.after))
+        compact(store, CHANGE_LOG)
     return store.read(CHANGE_LOG)
 
 
 def refresh_zone_mart(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Apply the incoming files, and recompute only the dates of the zone mart that they touch."""
-    run, store = _with_history(spark, source, target, settings)
-    zones = run["dim_zones"]
-    if ZONE_MART not in store:
-        store.publish(ZONE_MART, marts.daily_zone_performance(store.read(FACT), zones))
-    with store.transaction():
-        delivered = republishing.apply_delivery(store, run.source("trips_incoming"), zones, settings)
-        republishing.refresh_zone_mart(store, delivered, zones)
+    run, store = _opened(spark, source, target, settings, _FOR_ZONE_MART)
+    delivered = warehouse.apply_delivery(store, run.source("trips_incoming"))
     return store.read(ZONE_MART).withColumn("is_refreshed", falls_on("pickup_date", delivered.dates))
 
 
 def backfill_archive(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings | None = None,
+    max_files: int | None = None,
+) -> DataFrame:
+    """Add the archive's files, or the next ``max_files``, to the fact; return it with each trip's file."""
+    run, store = _opened(spark, source, target, settings, _FOR_FACT)
+    warehouse.backfill(store, run.source("trips_archive"), max_files)
+    built = Relations.as_stored(store)
+    origins = validated_trips(built["stage_trips"], built.settings, ["source_file"])
+    return store.read(FACT).join(origins.select("trip_id", "source_file"), "trip_id", "left")
+
+
+def apply_zone_draft(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings | None = None,
+    draft: DataFrame | None = None,
+    effective: date | None = None,
+) -> DataFrame:
+    """Publish a zone list, by default the source's draft from the day after the run; return the history."""
+    run, store = _opened(spark, source, target, settings, _FOR_ZONE_MART)
+    draft = run.source("zone_draft") if draft is None else draft
+    zones.apply_draft(store, draft, effective or run.settings.run_date + timedelta(days=1))
+    return zones.history_in_use(store)
+
+
+def maintain_warehouse(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings | None = None,
+    days_to_next_run: int = 31,
 ) -> DataFrame:
-    """Add the archive's older files to the fact; return it with each survivor's file.
+    """A month's upkeep: build, backfill, take the delivery, revise the weather and move the run date on.
 
-    The backfill stops after its first file. A second one then finishes from what the store has on
-    record alone, just as it would after a failure.
+    Returns the three marts as they stood after each ``step_name``, to show what that step changed.
     """
     run, store = Relations.over(spark, source, settings), TableStore(spark, target)
-    zones, archive = run["stage_zones"], run.source("trips_archive")
-    if MERGED_FACT not in store:
-        trips.merge_into_fact(store, run.source("yellow_trips"), zones, settings)
-    if trips.backfill(store, archive, zones, settings, max_files=1):
-        store = TableStore(spark, store.root)
-        trips.backfill(store, archive, zones, settings)
-    return star.fct_trips(store.read(MERGED_FACT), [*star.FACT_COLUMNS, "source_file"])
-
-
-def _with_history(
-    spark: SparkSession, source: str, target: str | None, settings: Settings
+    next_run = run.settings.run_date + timedelta(days_to_next_run)
+    steps = {
+        "build": lambda: publish_layers(run, store),
+        "backfill": lambda: warehouse.backfill(store, run.source("trips_archive")),
+        "delivery": lambda: warehouse.apply_delivery(store, run.source("trips_incoming")),
+        "weather": lambda: warehouse.revise_weather(store, run.source("weather_responses")),
+        "run_date": lambda: warehouse.move_run_date(store, next_run),
+    }
+    states = []
+    for name, step in steps.items():
+        step()
+        if name == "build":
+            warehouse.reconcile(store)
+        states += [_mart_state(store, name, mart) for mart in (ZONE_MART, WEATHER_MART, HOURLY_MART)]
+    shown = ["step_name", "mart_name", *_MART_GRAINS, *DAILY_FIGURES, "weather_condition"]
+    return union_by_name(states).select(*shown)
+
+
+def _mart_state(store: TableStore, step: str, mart: Table) -> DataFrame:
+    labels = {"step_name": F.lit(step), "mart_name": F.lit(mart.name.removeprefix("marts/"))}
+    return store.read(mart).withColumnRenamed("date_day", "pickup_date").withColumns(labels)
+
+
+def _opened(
+    spark: SparkSession, source: str, target: str | None, settings: Settings | None, needed: Collection[str]
 ) -> tuple[Relations, TableStore]:
+    """The run over ``source``, and the target with the ``needed`` tables as of that run's date."""
     run, store = Relations.over(spark, source, settings), TableStore(spark, target)
-    if RAW_FILES not in store:
-        republishing.store_history(store, run.source("yellow_trips"), run["stage_zones"], settings)
+    if FACT not in store:
+        stale = [name for name, model in MODELS.items() if model.table in store]
+        publish_layers(run, store, [*needed, *stale])
+        return run, store
+    built = Relations.as_stored(store)
+    if lacking := built.unpublished().intersection(needed):
+        publish_layers(built, store, lacking)
+    if run.settings.run_date > built.settings.run_date:
+        warehouse.move_run_date(store, run.settings.run_date)
     return run, store

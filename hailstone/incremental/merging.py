@@ -2,11 +2,13 @@
 
 A merge reads only the periods that its rows fall in, and adds its winners as new files. Within a
 period, rows lie apart by the merge that brought them. So replacing a row means writing one earlier
-merge's share of that period again, and a stream of small batches doesn't rewrite whole months.
+merge's share of that period again, and a stream of small batches doesn't rewrite whole days.
 """
 
+from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
 from datetime import date
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -14,11 +16,13 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.keys import fingerprint
 from hailstone.operators.duplicates import deduplicate
-from hailstone.sources.store import Table, TableStore, months_of
+from hailstone.sources.store import Table, TableStore, days_of, months_of
 
 # The keys of a delivery of up to this many rows are broadcast, as hashes of eight bytes each.
 SMALL_DELIVERY_ROWS = 1_000_000
 
+MOST_FOLDERS_PER_PERIOD = 16
+
 _VERSION = "version"
 
 
@@ -31,15 +35,15 @@ class Merge(NamedTuple):
 
 
 def merged_table(name: str, **period: str) -> Table:
-    """A table for ``upsert``, partitioned by a period such as ``month=month_of("pickup_at")``."""
-    return Table(name, {**period, _VERSION: "merged_in"})
+    """A table for ``upsert``, partitioned by a period such as ``day=day_of("pickup_at")``."""
+    return Table(name, {**period, _VERSION: "merged_in"}, compact=True)
 
 
 def possible_matches(store: TableStore, table: Table, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored rows among which are all that share a key with ``incoming``.
 
     They are those of the same periods. If the delivery is counted to be small, they are also
-    sifted by its keys where they lie, so that a batch of minutes doesn't shuffle a month.
+    sifted by its keys where they lie, so that a batch of minutes doesn't shuffle a day.
     """
     sizes = incoming.groupBy(*_periods(table).partition_columns()).count().collect()
     stored = store.read(table, **_selection(sizes, _periods(table).partitions))
@@ -83,7 +87,7 @@ def upsert(store: TableStore, table: Table, winners: DataFrame, key: Sequence[st
     """Add ``winning_rows`` to a ``merged_table`` and take out those they replace, in one commit.
 
     ``key`` identifies a row and holds no nulls. Each row keeps in ``merged_in`` the version of the
-    store that got it.
+    store that got it; ``compact`` puts a negative number there.
     """
     written = store.write(table, winners.withColumn("merged_in", F.lit(store.version + 1)))
     places = [*_periods(table).partition_columns(), F.col("replaces").alias(_VERSION)]
@@ -91,22 +95,37 @@ def upsert(store: TableStore, table: Table, winners: DataFrame, key: Sequence[st
     losing = [place for place in counts if place[_VERSION] is not None]
     with store.transaction():
         if losing:
-            selection = _selection(losing, table.partitions)
+            shares = [store.folders(table, **_selection([place], table.partitions)) for place in losing]
+            folders = [folder for share in shares for folder in share]
             replaced = written.rows.where(F.isnotnull("replaces")).select(*key)
-            remaining = store.read(table, **selection).join(replaced, list(key), "left_anti")
-            store.replace(table, remaining.select(*written.rows.columns), **selection)
+            remaining = store.read_folders(table, folders).join(replaced, list(key), "left_anti")
+            store.replace_folders(table, remaining.select(*written.rows.columns), folders)
         store.attach(written)
     changed, updated = (sum(place["count"] for place in some) for some in (counts, losing))
     return Merge(written.rows, changed - updated, updated)
 
 
-def compact(store: TableStore, table: Table, **periods: Collection[str]) -> None:
-    """Gather what many merges have added to some periods of a ``merged_table`` into few files.
+def compact(store: TableStore, table: Table) -> None:
+    """In each period that has gathered too many folders, write the smaller ones again as one.
 
-    Run it on periods that have settled. Spark packs small files as it reads, so nothing shuffles.
+    A folder is taken along only if the smaller ones add up to its size, so a row is rewritten a
+    logarithmic number of times. A table without partitions is a single period.
     """
-    with store.transaction():
-        store.replace(table, store.read(table, **periods).withColumn("merged_in", F.lit(0)), **periods)
+    by_period, period = defaultdict(list), tuple(f"{name}=" for name in _periods(table).partitions)
+    for folder in store.folders(table):
+        by_period[tuple(part for part in folder.split("/") if part.startswith(period))].append(folder)
+    chosen = []
+    for folders in by_period.values():
+        if len(folders) > MOST_FOLDERS_PER_PERIOD:
+            sizes, folders = zip(*sorted((store.folder_size(folder), folder) for folder in folders))
+            outgrown = [place for place, total in enumerate(accumulate(sizes)) if 2 * sizes[place] <= total]
+            chosen += folders[: max(len(folders) - MOST_FOLDERS_PER_PERIOD, *outgrown, 1) + 1]
+    if chosen:
+        rows = store.read_folders(table, chosen)
+        if _VERSION in table.partitions:
+            rows = rows.withColumn("merged_in", F.lit(-store.version - 1))
+        with store.transaction():
+            store.replace_folders(table, rows, chosen)
 
 
 def with_merge_action(merged: DataFrame, version: int) -> DataFrame:
@@ -125,18 +144,18 @@ def distinct_dates(frame: DataFrame, column: str) -> list[date]:
 
 
 def read_dates(store: TableStore, table: Table, column: str, dates: Collection[date]) -> DataFrame:
-    """The rows of ``dates``. If the table has months, they must be those of ``column``."""
-    return store.read(table, **_months(table, dates)).where(falls_on(column, dates))
+    """The rows of ``dates``. If the table has days or months, they must be those of ``column``."""
+    return store.read(table, **_holding(table, dates)).where(falls_on(column, dates))
 
 
 def replace_dates(
     store: TableStore, table: Table, column: str, dates: Collection[date], rows: DataFrame
 ) -> None:
     """Put ``rows`` in the place of all rows of ``dates``. A date without new rows disappears."""
-    months = _months(table, dates)
-    if table in store:
-        rows = store.read(table, **months).where(~falls_on(column, dates)).unionByName(rows)
-    store.replace(table, rows, **months)
+    periods = _holding(table, dates)
+    if table in store and "day" not in periods:
+        rows = store.read(table, **periods).where(~falls_on(column, dates)).unionByName(rows)
+    store.replace(table, rows, **periods)
 
 
 def falls_on(column: str, dates: Collection[date]) -> Column:
@@ -153,5 +172,6 @@ def _selection(rows: Sequence[Row], partitions: Iterable[str]) -> dict[str, set[
     return {name: {str(row[name]) for row in rows} for name in partitions}
 
 
-def _months(table: Table, dates: Collection[date]) -> dict[str, set[str]]:
-    return {"month": months_of(dates)} if "month" in table.partitions else {}
+def _holding(table: Table, dates: Collection[date]) -> dict[str, set[str]]:
+    periods = {"day": days_of(dates), "month": months_of(dates)}
+    return {name: values for name, values in periods.items() if name in table.partitions}

@@ -5,24 +5,19 @@ the new records is the least of all records, so any sequence of merges ends with
 a full rebuild, and merging a delivery twice changes nothing.
 """
 
-import logging
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hailstone.incremental.merging import Merge, merged_table, upsert, winning_rows
 from hailstone.models.staging import stage_trips
 from hailstone.models.star import enrich_with_zones
 from hailstone.models.validation import TIME_FIRST_KEY, TOTAL_ORDER, trip_id, validate_trips
 from hailstone.settings import Settings
-from hailstone.sources.store import Table, TableStore, month_of
-
-log = logging.getLogger(__name__)
+from hailstone.sources.store import Table, TableStore, day_of
 
-MERGED_TRIPS = merged_table("incremental/validated_trips", month=month_of("pickup_at"))
+MERGED_TRIPS = merged_table("incremental/validated_trips", day=day_of("pickup_at"))
 
-# Enriched trips. ``star.fct_trips`` reads the fact from them.
-MERGED_FACT = merged_table("incremental/fct_trips", month=month_of("pickup_at"))
+# The enriched trips of a streaming job. ``star.fct_trips`` reads its fact from them.
+MERGED_FACT = merged_table("streaming/fct_trips", day=day_of("pickup_at"))
 
 
 def merge_trips(store: TableStore, raw: DataFrame, settings: Settings) -> Merge:
@@ -36,29 +31,6 @@ def merge_into_fact(store: TableStore, raw: DataFrame, zones: DataFrame, setting
     return upsert(store, MERGED_FACT, enriched, ["trip_id"])
 
 
-def backfill(
-    store: TableStore,
-    archive: DataFrame,
-    zones: DataFrame,
-    settings: Settings,
-    max_files: int | None = None,
-) -> int:
-    """Merge the files of ``archive`` into the stored fact one by one; return how many remain.
-
-    A file is recorded as finished in the commit that adds its trips. So a later call skips the
-    finished files, and redoes from the start the one that a stop interrupted.
-    """
-    names = {row.filename for row in archive.select("filename").distinct().collect()}
-    waiting = sorted(names.difference(store.notes.get("backfilled_files", [])))
-    chosen = waiting[:max_files]
-    for name in chosen:
-        with store.transaction():
-            merge = merge_into_fact(store, archive.where(F.col("filename") == name), zones, settings)
-            store.notes.setdefault("backfilled_files", []).append(name)
-        log.info("%s: %d trips inserted, %d updated", name, merge.inserted, merge.updated)
-    return len(waiting) - len(chosen)
-
-
 def _winners(store: TableStore, table: Table, raw: DataFrame, settings: Settings) -> DataFrame:
     valid = validate_trips(stage_trips(raw), settings)
     return winning_rows(store, table, valid, TIME_FIRST_KEY, TOTAL_ORDER).select(trip_id(), "*")

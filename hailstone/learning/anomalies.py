@@ -24,8 +24,8 @@ ANOMALY_INPUTS = (*_EVIDENCE, *_CONTEXT, *AMOUNTS)
 
 SUSPICIOUS_SCORE = 8.0
 
-# A smaller peer group says too little, and the trip is compared with all trips instead.
-MIN_PEERS = 20
+# A small peer group says little. At this size its norm counts as much as that of all trips.
+PRIOR_PEERS = 10
 
 # Signals are logarithms, and are counted in steps of 2%.
 _STEPS_PER_UNIT = 50
@@ -60,9 +60,9 @@ def learn_norms(fact: DataFrame) -> DataFrame:
     quartiles = {"q1": nearest_rank(25), "q2": nearest_rank(50), "q3": nearest_rank(75)}
     return (
         ranks_from_histogram(histograms, group, "step", quartiles)
-        .where((F.col("size") >= MIN_PEERS) | F.isnull("peers"))
         .select(
             *group,
+            "size",
             (F.col("q2") / _STEPS_PER_UNIT).alias("centre"),
             ((F.col("q3") - F.col("q1")) / _STEPS_PER_UNIT / _IQR_IN_DEVIATIONS).alias("deviation"),
         )
@@ -71,12 +71,12 @@ def learn_norms(fact: DataFrame) -> DataFrame:
 
 def score_trips(norms: DataFrame, fact: DataFrame) -> DataFrame:
     """Every trip with its ``anomaly_score``, to two decimals, and its ``main_reason``."""
-    norms, deviations = norms.withColumn("norm", F.struct("centre", "deviation")), []
+    norms, deviations = norms.withColumn("norm", F.struct("size", "centre", "deviation")), []
     for name, signal in _signals().items():
         own = norms.where(F.col("signal") == name).select("peers", "norm")
-        norm = F.coalesce("norm", own.where(F.isnull("peers")).select("norm").scalar())
-        yardstick = F.greatest(norm["deviation"], F.lit(signal.least_deviation))
-        distance = (signal.value - norm["centre"]) / yardstick
+        overall = own.where(F.isnull("peers")).select("norm").scalar()
+        yardstick = F.greatest(_shrunk("deviation", overall), F.lit(signal.least_deviation))
+        distance = (signal.value - _shrunk("centre", overall)) / yardstick
         fact = fact.join(own, signal.peers == F.col("peers"), "left").withColumn(f"_{name}", distance)
         fact = fact.drop("peers", "norm")
         reason = F.when(F.col(f"_{name}") < 0, f"low {name}").otherwise(f"high {name}")
@@ -105,6 +105,12 @@ def review_queue(scores: DataFrame, threshold: float = SUSPICIOUS_SCORE) -> Data
     return suspicious.join(ranks, "anomaly_score").select("review_rank", *scores.columns)
 
 
+def _shrunk(figure: str, overall: Column) -> Column:
+    """A figure of the peers' ``norm``, drawn toward the ``overall`` one the fewer the peers are."""
+    trust = F.col("norm.size") / (F.col("norm.size") + PRIOR_PEERS)
+    return overall[figure] + F.zeroifnull(trust * (F.col("norm")[figure] - overall[figure]))
+
+
 def _signals() -> dict[str, _Signal]:
     miles, fare = F.log1p("trip_distance_miles"), F.log1p("fare_amount")
     band = F.rint(miles * 5)

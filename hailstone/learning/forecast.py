@@ -1,12 +1,15 @@
 """A forecast of each zone's daily pickups: the city's total for the day, times the zone's share.
 
 A single zone has too few trips to show what weekday and weather do, so these are learned for the
-whole city. Recent days weigh more than old ones in both parts.
+whole city. Every day is learned from, with its true count. It weighs less if it is old, if it towers
+over comparable days, as a one-off event does, or if the days around it are nearly empty too, as
+where the feed holds only late and misdated records. A single empty day, such as that of a blizzard,
+has its full weight.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.clock import is_weekend, iso_day_of_week
@@ -17,12 +20,9 @@ from hailstone.runtime import checkpoint
 
 HALF_LIFE_DAYS = 56
 
-# Late and misdated records leave a trickle on days that the feed doesn't cover. A day counts as
-# covered if it has this share of the trips of a typical day of the last four weeks.
-_COVERED_SHARE = 0.2
-
-# A one-off event shouldn't lift the weeks after it. It counts as this many of the zone's busy days.
-_EVENT_FACTOR = 1.5
+# A day is set against this many days to either side, and has half its weight when off by this factor.
+_SURROUNDING_DAYS = 7
+_HALF_WEIGHT_FACTOR = 3.0
 
 # The weight that trips on the other kind of day, weekday or weekend, have in a zone's share.
 _OTHER_DAYS_WEIGHT = 0.05
@@ -43,7 +43,7 @@ def forecast_demand(
     busy_day = F.percentile("trips", 0.9).over(Window.partitionBy("location_id"))
     history = history.withColumns(
         {
-            "trips": F.least("trips", busy_day * _EVENT_FACTOR),
+            "ordinariness": _credence(F.col("trips") / busy_day),
             "recency": F.pow(0.5, F.col("age") / HALF_LIFE_DAYS),
         }
     )
@@ -70,17 +70,26 @@ def forecast_errors(forecast: DataFrame) -> tuple[float, float]:
     return tuple(forecast.agg(*(F.zeroifnull(F.sqrt(F.avg(F.pow(miss, 2)))) for miss in misses)).first())
 
 
+def _credence(factor: Column) -> Column:
+    """A weight that is close to 1 up to a ``factor`` of 1, and then falls smoothly but never to 0."""
+    return 1 / (1 + F.pow(factor / _HALF_WEIGHT_FACTOR, 4))
+
+
 def _city_totals(history: DataFrame, horizon: DataFrame, weather: DataFrame) -> DataFrame:
-    totals = history.groupBy("pickup_date", "age", "recency").agg(F.sum("trips").alias("trips"))
-    typical = totals.where(F.col("age") <= 28).select(F.median("trips")).scalar()
-    covered = totals.where(F.col("trips") >= F.zeroifnull(typical) * _COVERED_SHARE)
+    totals = checkpoint(history.groupBy("pickup_date", "age", "recency").agg(F.sum("trips").alias("trips")))
+    nearby = F.explode(F.sequence(F.col("age") - _SURROUNDING_DAYS, F.col("age") + _SURROUNDING_DAYS))
+    levels = totals.select(nearby.alias("age"), "trips").groupBy("age").agg(F.median("trips").alias("level"))
+    of_late = F.zeroifnull(totals.where(F.col("age") <= 28).select(F.median("trips")).scalar())
+    level = F.col("level")
+    weight = F.col("recency") * _credence(F.col("trips") / level) * _credence(of_late / level)
+    weighted = totals.join(levels, "age").withColumn("day_weight", weight)
     regression = Regression(
         label=F.col("trips").cast("double"),
         categories={"weekday": iso_day_of_week("pickup_date"), "weather": F.col("weather_condition")},
         family="poisson",
         prior_rows=0.2,
     )
-    model = regression.fit(join_weather(covered, weather), weight=F.col("recency"))
+    model = regression.fit(join_weather(weighted, weather), weight=F.col("day_weight"))
     return regression.predict(model, join_weather(horizon, weather)).select("pickup_date", "prediction")
 
 
@@ -91,7 +100,7 @@ def _zone_shares(history: DataFrame, zones: DataFrame) -> DataFrame:
     volumes = (
         history.select("*", both_kinds)
         .groupBy("location_id", "is_weekend")
-        .agg(F.sum(F.col("trips") * F.col("recency") * likeness).alias("volume"))
+        .agg(F.sum(F.col("trips") * F.col("recency") * F.col("ordinariness") * likeness).alias("volume"))
     )
     whole = volumes.groupBy("is_weekend").agg(F.sum("volume").alias("whole"))
     shares = volumes.join(whole, "is_weekend").withColumn("share", F.col("volume") / F.col("whole"))

@@ -19,7 +19,7 @@ from hailstone.learning.least_squares import least_squares
 from hailstone.models import marts
 from hailstone.models.catalog import Relations
 from hailstone.runtime import materialize
-from hailstone.settings import DEFAULTS, Settings
+from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore
 
 log = logging.getLogger(__name__)
@@ -38,7 +38,7 @@ def predict_trip_duration(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     split: date = SPLIT,
 ) -> DataFrame:
     """The actual and the predicted minutes of each later trip."""
@@ -47,14 +47,14 @@ def predict_trip_duration(
     earlier, later = _split(trips, split)
     model = trip_models.duration_model().fit(earlier)
     save_model(TableStore(spark, target), "duration", model)
-    return trip_models.predict_durations(model, later)
+    return trip_models.predict_durations(model, later, run.settings.limits)
 
 
 def predict_fare(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     split: date = SPLIT,
 ) -> DataFrame:
     """The actual fare of each later trip, and the quote that it would have got up front."""
@@ -68,7 +68,7 @@ def estimate_unrecorded_tips(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     split: date = SPLIT,
 ) -> DataFrame:
     """The likely tip of every cash trip, and of the later card trips as a check on the model."""
@@ -84,7 +84,7 @@ def predict_cash_payment(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     split: date = SPLIT,
 ) -> DataFrame:
     """For each later card or cash trip, how it was paid and how likely cash was."""
@@ -99,7 +99,7 @@ def forecast_zone_demand(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     first_day: date = FORECAST_START,
     days: int = 14,
 ) -> DataFrame:
@@ -113,7 +113,7 @@ def forecast_zone_demand(
 
 
 def cluster_zone_profiles(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Sort the zones into four kinds by their hourly demand, and store each kind's profile."""
     run = Relations.over(spark, source, settings)
@@ -123,7 +123,9 @@ def cluster_zone_profiles(
     return clustering.zones
 
 
-def weather_demand_regression(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weather_demand_regression(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """How many trips a day gains per degree, millimetre of rain and centimetre of snow."""
     run = Relations.over(spark, source, settings)
     totals = run.fact("pickup_date").groupBy("pickup_date").agg(F.count("*").alias("trip_count"))
@@ -133,15 +135,19 @@ def weather_demand_regression(spark: SparkSession, source: str, settings: Settin
 
 
 def score_trip_anomalies(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    settings: Settings | None = None,
+    threshold: float = anomalies.SUSPICIOUS_SCORE,
 ) -> DataFrame:
-    """Learn what is normal, store a score for every trip, and rank the suspicious ones."""
+    """Learn what is normal, store a score for every trip, and rank those from ``threshold`` up."""
     fact = materialize(Relations.over(spark, source, settings).fact(*anomalies.ANOMALY_INPUTS))
     store = TableStore(spark, target)
     with store.transaction():
         norms = store.replace(TRIP_NORMS, anomalies.learn_norms(fact))
         scores = store.replace(ANOMALY_SCORES, anomalies.score_trips(norms, fact))
-    return anomalies.review_queue(scores)
+    return anomalies.review_queue(scores, threshold)
 
 
 def save_model(store: TableStore, name: str, model: PipelineModel | None) -> None:

@@ -1,7 +1,7 @@
 """The four models of single trips: what each may look at, and what it predicts.
 
-Durations and fares are learned as logarithms. That keeps day-long trips and tenfold charges from
-pulling the fit, and makes the prediction a typical value instead of a mean.
+Durations, fares and tips are learned as logarithms. That keeps day-long trips and tenfold charges
+from pulling the fit, and makes the prediction a typical value instead of a mean.
 """
 
 from pyspark.ml import PipelineModel
@@ -13,6 +13,7 @@ from hailstone.functions.codes import CASH
 from hailstone.learning.effects import GroupEffects, Level
 from hailstone.learning.regression import Regression
 from hailstone.models.validation import ROUTE
+from hailstone.settings import TripLimits
 
 # The fact columns that each model reads, its label included.
 _START = ("trip_id", "pickup_date", "pickup_hour", "pickup_borough")
@@ -22,7 +23,6 @@ TIP_INPUTS = (*_START, "payment_type_id", "fare_amount", "tip_amount")
 CASH_INPUTS = (*_START, "pickup_location_id", "trip_distance_miles", "payment_type_id", "fare_amount")
 
 _BOROUGHS = ["pickup_borough", "dropoff_borough"]
-_MINUTES_PER_DAY = 1440.0
 
 
 def duration_model() -> Regression:
@@ -38,8 +38,10 @@ def duration_model() -> Regression:
     )
 
 
-def predict_durations(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
-    minutes = _within(F.exp("prediction"), _MINUTES_PER_DAY).alias("predicted_minutes")
+def predict_durations(model: PipelineModel | None, trips: DataFrame, limits: TripLimits) -> DataFrame:
+    """No prediction is longer than ``limits`` let a valid trip be."""
+    expected, longest = F.exp("prediction"), limits.hours_below * 60.0
+    minutes = F.when(expected > longest, longest).otherwise(expected).alias("predicted_minutes")
     actual = F.col("trip_duration_minutes").alias("actual_minutes")
     return duration_model().predict(model, trips).select("trip_id", actual, minutes)
 
@@ -60,14 +62,14 @@ def fare_model() -> GroupEffects:
 
 
 def quote_fares(model: DataFrame, trips: DataFrame) -> DataFrame:
-    fare = _within(F.expm1("prediction"), float("inf")).alias("predicted_fare")
+    fare = _not_negative(F.expm1("prediction")).alias("predicted_fare")
     return fare_model().predict(model, trips).select("trip_id", "fare_amount", fare)
 
 
 def tip_model() -> Regression:
-    """The tip as a share of the fare. A tip above the fare teaches no more than one equal to it."""
+    """By what factor the tip raises the fare."""
     return Regression(
-        label=F.least(F.col("tip_amount").cast("double") / _tip_base(), F.lit(1.0)),
+        label=F.log1p(F.col("tip_amount").cast("double") / _tip_base()),
         categories={"slot": _time_slot(), "borough": F.col("pickup_borough")},
         numbers={"fare": F.log(_tip_base())},
         prior_rows=50,
@@ -76,7 +78,7 @@ def tip_model() -> Regression:
 
 def estimate_tips(model: PipelineModel | None, trips: DataFrame) -> DataFrame:
     role = F.when(F.col("payment_type_id") == CASH, "cash").otherwise("holdout").alias("trip_role")
-    tip = (_within(F.col("prediction"), 1.0) * _tip_base()).alias("estimated_tip")
+    tip = (_not_negative(F.expm1("prediction")) * _tip_base()).alias("estimated_tip")
     recorded = F.col("tip_amount").alias("recorded_tip")
     return tip_model().predict(model, trips).select("trip_id", role, recorded, tip)
 
@@ -107,6 +109,5 @@ def _tip_base() -> Column:
     return F.greatest(F.col("fare_amount").cast("double"), F.lit(1.0))
 
 
-def _within(value: Column, most: float) -> Column:
-    """``value`` held between zero and ``most``. Null stays null."""
-    return F.when(value < 0, 0.0).when(value > most, most).otherwise(value)
+def _not_negative(value: Column) -> Column:
+    return F.when(value < 0, 0.0).otherwise(value)

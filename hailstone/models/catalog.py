@@ -1,18 +1,30 @@
 """The twelve relations of the warehouse: their layers, their inputs and how each is derived."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
-from functools import cache, partial
+from functools import cache, cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hailstone.models import marts, staging, star, validation
 from hailstone.runtime import materialize
-from hailstone.settings import DEFAULTS, Settings
-from hailstone.sources.store import Table, month_of
+from hailstone.settings import Settings
+from hailstone.sources.store import Table, TableStore, day_of, month_of
 from hailstone.sources.tables import read_table
 
 VIEW_LAYERS = ("staging", "intermediate")
+UNTESTED = "untested"
+
+# Where a store holds the source tables, once they have been loaded into it.
+RAW_TRIPS = Table("raw/yellow_trips")
+RAW_WEATHER = Table("raw/weather_daily")
+ZONE_SEED = Table("seeds/zone_lookup")
+LOADED_SOURCES = {"yellow_trips": RAW_TRIPS, "weather_daily": RAW_WEATHER, "zone_lookup": ZONE_SEED}
+
+# What changes to a warehouse keep for later ones. The note lapses when the raw trips are replaced
+# whole, and the table when the fact is.
+RAW_CHANGES = "raw_changes"
+HOURLY_TOTALS = Table("incremental/hourly_trip_totals")
 
 
 @dataclass(frozen=True)
@@ -77,7 +89,8 @@ MODELS = {
             "marts",
             ("enriched_trips",),
             lambda _, enriched: star.fct_trips(enriched),
-            partitions={"month": month_of("pickup_date")},
+            partitions={"day": day_of("pickup_date")},
+            compact=True,
         ),
         Model(
             "daily_zone_performance",
@@ -103,28 +116,79 @@ MODELS = {
 }
 
 
+def mark_untested(store: TableStore) -> None:
+    """Call this when tables change, so that no earlier verdict seems to cover the new rows."""
+    store.notes.update(verdict=UNTESTED, contract_verdict=UNTESTED, currency_verdict=UNTESTED)
+
+
 class Relations:
     """The relations of one run by name, each a lazy plan that is derived when first asked for.
 
-    ``source`` gives the source table of a name. Assigning a stored table to a relation's name
-    makes all that depends on the relation read that table.
+    ``source`` gives the source table of a name: from ``store`` if it is among the ``loaded`` ones,
+    and else from ``folder``. Assigning a stored table to a relation's name makes all that depends
+    on the relation read that table.
     """
 
     def __init__(
-        self, spark: SparkSession, source: Callable[[str], DataFrame], settings: Settings = DEFAULTS
+        self,
+        spark: SparkSession,
+        settings: Settings | None,
+        folder: str | None,
+        store: TableStore | None = None,
+        loaded: Sequence[str] = (),
     ):
         self.spark = spark
-        self.source = cache(source)
-        self.settings = settings
+        self.source = cache(self._read_source)
+        self._settings, self._folder, self._store, self._loaded = settings, folder, store, list(loaded)
+        self._is_opened = False
         self._stored: dict[str, DataFrame] = {}
         self._plans: dict[str, DataFrame] = {}
 
     @classmethod
-    def over(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> "Relations":
-        """The relations over a folder of source tables."""
-        return cls(spark, partial(read_table, spark, folder), settings)
+    def over(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Relations":
+        """The relations over a folder of source tables; or, if it holds a warehouse, as stored there."""
+        if not TableStore.exists(spark, folder):
+            return cls(spark, settings, folder)
+        run = cls.as_stored(TableStore(spark, folder))
+        if settings not in (None, run.settings):
+            raise ValueError(f"the warehouse in {folder} was built with other settings")
+        return run
+
+    @classmethod
+    def over_loaded(cls, store: TableStore, settings: Settings) -> "Relations":
+        """The relations, derived anew, over the raw and seed tables that were loaded into ``store``."""
+        return cls(store.spark, settings, None, store, LOADED_SOURCES)
+
+    @classmethod
+    def as_stored(cls, store: TableStore) -> "Relations":
+        """A warehouse as it stands: its tables, and its views with the settings of its last run."""
+        if "settings" not in store.notes:
+            raise FileNotFoundError(f"no warehouse has been built in {store.root}")
+        notes = store.notes
+        run = cls(store.spark, Settings.from_json(notes["settings"]), notes["folder"], store, notes["loaded"])
+        run._is_opened = True
+        return run
+
+    @cached_property
+    def settings(self) -> Settings:
+        return self._settings or Settings.from_environment()
+
+    def record(self, store: TableStore) -> None:
+        """Note, in the transaction that publishes this run's tables, what ``as_stored`` needs to know."""
+        store.notes.update(settings=self.settings.to_json(), folder=self._folder, loaded=self._loaded)
+        mark_untested(store)
+        store.forget(HOURLY_TOTALS)
+        if "yellow_trips" not in self._loaded:
+            store.notes.pop(RAW_CHANGES, None)
+
+    def unpublished(self) -> set[str]:
+        """The tables that an opened warehouse lacks. Asking for one derives it, without storing it."""
+        tables = [name for name, model in MODELS.items() if self._is_opened and not model.is_view]
+        return {name for name in tables if not self._is_published(name)}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._stored and self._is_published(name):
+            self._stored[name] = self._store.read(MODELS[name].table)
         if name in self._stored:
             return self._stored[name]
         if name not in self._plans:
@@ -145,7 +209,7 @@ class Relations:
 
     def fact(self, *columns: str) -> DataFrame:
         """These columns of ``fct_trips``: from the stored fact, or else by the cheapest plan."""
-        if "fct_trips" in self._stored:
+        if "fct_trips" in self._stored or self._is_published("fct_trips"):
             return self["fct_trips"].select(*columns)
         zones = partial(self.__getitem__, "stage_zones")
         return star.fact_projection(self["stage_trips"], zones, self.settings, columns)
@@ -153,4 +217,15 @@ class Relations:
     def share_fact(self, *columns: str) -> None:
         """De-duplicate once for many readers: store what the marts read of the fact, and more."""
         wanted = dict.fromkeys([*marts.ZONE_MART_INPUTS, *marts.HOURLY_MART_INPUTS, *columns])
-        self["fct_trips"] = materialize(self.fact(*wanted))
+        if not self._is_published("fct_trips"):
+            self["fct_trips"] = materialize(self.fact(*wanted))
+
+    def _is_published(self, name: str) -> bool:
+        return self._is_opened and name in MODELS and MODELS[name].table in self._store
+
+    def _read_source(self, name: str) -> DataFrame:
+        if name in self._loaded:
+            return self._store.read(LOADED_SOURCES[name])
+        if not self._folder:
+            raise FileNotFoundError(f"the warehouse has no source table {name}")
+        return read_table(self.spark, self._folder, name)

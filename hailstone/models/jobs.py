@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.models import marts
-from hailstone.models.catalog import MODELS, Relations
+from hailstone.models.catalog import MODELS, Relations, mark_untested
 from hailstone.quality.checks import require_reconciled, total_trips
 from hailstone.runtime import checkpoint
-from hailstone.settings import DEFAULTS, Settings
-from hailstone.sources.store import TableStore, replace_table
+from hailstone.settings import Settings
+from hailstone.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -24,39 +24,42 @@ def stage_trips(spark: SparkSession, source: str) -> DataFrame:
     return Relations.over(spark, source)["stage_trips"]
 
 
-def validated_trips(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def validated_trips(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The plausible trips, each once and with a stable id."""
     return Relations.over(spark, source, settings)["validated_trips"]
 
 
-def enriched_trips(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def enriched_trips(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Validated trips with zone names and derived measures, still traceable to their file."""
     return Relations.over(spark, source, settings)["enriched_trips"]
 
 
-def daily_trip_totals(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_trip_totals(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Trips, revenue and averages for every pickup date, also outside the calendar."""
     run = Relations.over(spark, source, settings)
     return marts.daily_trip_totals(run.fact(*marts.DAILY_TOTAL_INPUTS))
 
 
 def fct_trips(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
-    """Replace the trip fact, which is stored by pickup month, and report its size."""
-    store, table = TableStore(spark, target), MODELS["fct_trips"].table
-    replace_table(store, table, Relations.over(spark, source, settings)["fct_trips"])
-    return store.read(table)
+    """Replace the trip fact, which is stored by pickup date, and report its size."""
+    run, store = Relations.over(spark, source, settings), TableStore(spark, target)
+    with store.transaction():
+        run.record(store)
+        stored = _publish(store, "fct_trips", run["fct_trips"])
+    log.info("fct_trips: %d rows", stored.count())
+    return stored
 
 
 def dim_zones(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the zone dimension, which flags the airports."""
     zones = Relations.over(spark, source)["dim_zones"]
-    return TableStore(spark, target).publish(MODELS["dim_zones"].table, zones)
+    return _publish(TableStore(spark, target), "dim_zones", zones)
 
 
 def daily_zone_performance(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Replace the daily zone mart, provided that it accounts for every trip of the fact."""
     run, store = Relations.over(spark, source, settings), TableStore(spark, target)
@@ -64,7 +67,7 @@ def daily_zone_performance(
     counted = fact.observe(passing_by, F.count("*").alias("trips"))
     with store.transaction():
         mart = marts.daily_zone_performance(counted, run["dim_zones"])
-        stored = store.replace(MODELS["daily_zone_performance"].table, mart)
+        stored = _publish(store, "daily_zone_performance", mart)
         # Counting in passing is free, but retried tasks inflate the figure and an empty input
         # gives none. So the fact is derived a second time before a mismatch fails the job.
         mart_trips = total_trips(stored)
@@ -74,25 +77,31 @@ def daily_zone_performance(
 
 
 def daily_weather_trip_summary(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Replace the mart of each day's trips and weather, and report the trips it can't hold."""
     run = Relations.over(spark, source, settings)
     totals = checkpoint(marts.daily_trip_totals(run.fact(*marts.DAILY_TOTAL_INPUTS)))
     _report_outside_calendar(totals, run["dim_dates"])
     mart = marts.describe_days(totals, run["stage_weather"], run["dim_dates"])
-    return TableStore(spark, target).publish(MODELS["daily_weather_trip_summary"].table, mart)
+    return _publish(TableStore(spark, target), "daily_weather_trip_summary", mart)
 
 
 def hourly_demand_patterns(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Replace the mart of demand by weekday and hour, and report the trips it can't hold."""
     run = Relations.over(spark, source, settings)
     totals = checkpoint(marts.hourly_trip_totals(run.fact(*marts.HOURLY_MART_INPUTS)))
     _report_outside_calendar(totals, run["dim_dates"])
     mart = marts.fold_into_week(totals, run["dim_dates"])
-    return TableStore(spark, target).publish(MODELS["hourly_demand_patterns"].table, mart)
+    return _publish(TableStore(spark, target), "hourly_demand_patterns", mart)
+
+
+def _publish(store: TableStore, name: str, rows: DataFrame) -> DataFrame:
+    with store.transaction():
+        mark_untested(store)
+        return store.replace(MODELS[name].table, rows)
 
 
 def _report_outside_calendar(totals: DataFrame, dates: DataFrame) -> None:

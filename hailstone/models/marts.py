@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.functions.measures import weather_condition
-from hailstone.functions.money import money_mean, money_sum
+from hailstone.functions.money import in_currency_of, money_mean, money_sum
 
 # The fact columns that each mart reads.
 DAILY_TOTAL_INPUTS = ("pickup_date", "total_amount", "trip_distance_miles", "tip_percentage")
@@ -21,13 +21,15 @@ HOURLY_MART_INPUTS = (
     "trip_duration_minutes",
 )
 
+DAILY_FIGURES = ("trip_count", "total_revenue", "avg_trip_distance_miles", "avg_tip_percentage")
 _SUMMARY_WEATHER = ("temperature_max_c", "temperature_min_c", "precipitation_mm", "snowfall_cm")
 _HOURLY_MEANS = ("total_amount", "trip_distance_miles", "trip_duration_minutes")
 
 
-def trips_and_revenue() -> list[Column]:
-    """Aggregates over fact rows: ``trip_count`` and the exact ``total_revenue``."""
-    return [F.count("*").alias("trip_count"), money_sum("total_amount").alias("total_revenue")]
+def trips_and_revenue(fact: DataFrame) -> list[Column]:
+    """Aggregates over rows of ``fact``: ``trip_count``, and the exact ``total_revenue`` in its currency."""
+    revenue = in_currency_of(fact, "total_amount", money_sum("total_amount"), "total_revenue")
+    return [F.count("*").alias("trip_count"), revenue]
 
 
 def means(*columns: str) -> list[Column]:
@@ -58,8 +60,8 @@ def daily_zone_performance(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and averages per pickup date and zone id. Unlisted ids stay apart."""
     grain = ["pickup_date", "pickup_location_id"]
     totals = fact.groupBy(*grain).agg(
-        *trips_and_revenue(),
-        money_mean("fare_amount").alias("avg_fare_amount"),
+        *trips_and_revenue(fact),
+        in_currency_of(fact, "fare_amount", money_mean("fare_amount"), "avg_fare_amount"),
         *means("trip_distance_miles", "trip_duration_minutes", "tip_percentage"),
     )
     figures = totals.columns[len(grain) :]
@@ -69,7 +71,7 @@ def daily_zone_performance(fact: DataFrame, zones: DataFrame) -> DataFrame:
 def daily_trip_totals(fact: DataFrame) -> DataFrame:
     """Trips, revenue, and average distance and tip percentage per pickup date."""
     return fact.groupBy("pickup_date").agg(
-        *trips_and_revenue(), *means("trip_distance_miles", "tip_percentage")
+        *trips_and_revenue(fact), *means("trip_distance_miles", "tip_percentage")
     )
 
 
@@ -88,14 +90,17 @@ def daily_weather_trip_summary(fact: DataFrame, weather: DataFrame, dates: DataF
 
 def hourly_trip_totals(fact: DataFrame) -> DataFrame:
     """Trips, and the sums of bill, distance and duration, per pickup date and hour."""
-    sums = [F.sum(name).alias(name) for name in _HOURLY_MEANS]
+    sums = [in_currency_of(fact, name, F.sum(name), name) for name in _HOURLY_MEANS]
     return fact.groupBy("pickup_date", "pickup_hour").agg(F.count("*").alias("trip_count"), *sums)
 
 
 def fold_into_week(hourly_totals: DataFrame, dates: DataFrame) -> DataFrame:
     """The hourly mart's rows for the given ``hourly_trip_totals``."""
     trips = F.sum("trip_count")
-    averages = [(F.sum(name).cast("double") / trips).alias(f"avg_{name}") for name in _HOURLY_MEANS]
+    averages = [
+        in_currency_of(hourly_totals, name, F.sum(name).cast("double") / trips, f"avg_{name}")
+        for name in _HOURLY_MEANS
+    ]
     return (
         join_calendar(hourly_totals, dates)
         .groupBy("iso_day_of_week", "day_name", "is_weekend", "pickup_hour")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FractionalType
 
 from hailstone.functions import codes
-from hailstone.functions.money import to_money
+from hailstone.functions.money import USD, currency_of, to_money
 from hailstone.functions.numbers import nan_to_null
 from hailstone.functions.reuse import built_once
 from hailstone.sources.tables import lower_case_columns
@@ -54,15 +54,17 @@ def stage_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One standard record per raw record: money in cents, and a label beside each code.
 
     Labels decode the raw code, so a rate code of 1.4 has the id 1 but the label 'Unknown'.
-    Raw columns that staging doesn't know are dropped, unless they are named in ``keep``.
+    Raw columns that staging doesn't know are dropped, unless they are named in ``keep``. Each amount
+    keeps the currency that its raw column is tagged with; untagged ones are US dollars.
     """
     raw = conform_layout(raw)
     fractional = {column.name for column in raw.schema if isinstance(column.dataType, FractionalType)}
-    return raw.select(*_staged_columns(frozenset(fractional)), *keep)
+    currencies = tuple(currency_of(raw, name) or USD for name in MONEY_COLUMNS.values())
+    return raw.select(*_staged_columns(frozenset(fractional), currencies), *keep)
 
 
 @built_once
-def _staged_columns(fractional: frozenset[str]) -> tuple[Column, ...]:
+def _staged_columns(fractional: frozenset[str], currencies: tuple[str, ...]) -> tuple[Column, ...]:
     def whole(name: str, kind: str = "int") -> Column:
         return (F.rint(nan_to_null(F.col(name))) if name in fractional else F.col(name)).cast(kind)
 
@@ -80,7 +82,10 @@ def _staged_columns(fractional: frozenset[str]) -> tuple[Column, ...]:
         whole("dolocationid", "bigint").alias("dropoff_location_id"),
         whole("payment_type").alias("payment_type_id"),
         codes.decode_payment_type(F.col("payment_type")).alias("payment_type_description"),
-        *(to_money(F.col(raw_name)).alias(name) for name, raw_name in MONEY_COLUMNS.items()),
+        *(
+            to_money(F.col(raw_name)).alias(name, metadata={"currency": currency})
+            for (name, raw_name), currency in zip(MONEY_COLUMNS.items(), currencies)
+        ),
         F.col("filename").alias("source_file"),
         F.col("_loaded_at"),
     )

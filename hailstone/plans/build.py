@@ -5,9 +5,8 @@ table is read back once it is written, so the aggregate marts come from the stor
 sees every published relation as ``<layer>__<name>``.
 """
 
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
-from datetime import date
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,10 @@ from hailstone.quality import runs
 from hailstone.quality.rules import ERROR, Rule
 from hailstone.quality.suite import DATA_TESTS
 from hailstone.runtime import concurrently, small_frame
-from hailstone.settings import DEFAULTS, Settings
+from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore
 
-SKIPPED, UNTESTED = "skipped", "untested"
+SKIPPED = "skipped"
 
 RUN_RESULTS = Table("results/relations")
 TEST_RESULTS = Table("results/data_tests")
@@ -44,11 +43,11 @@ class GatedBuild:
         return relation.where(F.lit(False)) if self.statuses[name] == SKIPPED else relation
 
 
-def publish_layers(run: Relations, store: TableStore) -> None:
-    """Build all relations without testing them. The tables change together, in one commit."""
+def publish_layers(run: Relations, store: TableStore, names: Collection[str] = tuple(MODELS)) -> None:
+    """Build relations, by default all, without testing them. The tables change in one commit."""
     with store.transaction():
         for level in _levels():
-            _publish(run, store, level)
+            _publish(run, store, [model for model in level if model.name in names])
 
 
 def publish_tested_layers(
@@ -88,18 +87,12 @@ def publish_tested_layers(
     return GatedBuild(overall, statuses, stored, run)
 
 
-def open_warehouse(run: Relations, store: TableStore) -> Relations:
-    """Give a later session the views and tables of a finished build, with that build's run date."""
-    if "run_date" not in store.notes:
-        raise FileNotFoundError(f"no warehouse has been built in {store.root}")
-    settings = replace(run.settings, run_date=date.fromisoformat(store.notes["run_date"]))
-    opened = Relations(run.spark, run.source, settings)
-    for model in MODELS.values():
-        if model.table in store:
-            opened[model.name] = store.read(model.table)
-        if model.is_view or model.table in store:
-            opened[model.name].createOrReplaceTempView(model.sql_name)
-    return opened
+def open_warehouse(store: TableStore) -> Relations:
+    """Give a later session the views and tables of a warehouse, with the settings of its last run."""
+    run = Relations.as_stored(store)
+    for name in MODELS.keys() - run.unpublished():
+        run[name].createOrReplaceTempView(MODELS[name].sql_name)
+    return run
 
 
 def inventory(spark: SparkSession) -> DataFrame:
@@ -122,7 +115,7 @@ def inventory(spark: SparkSession) -> DataFrame:
 
 
 def build_warehouse(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Build and publish every layer for the run date of ``settings``; list what was published."""
     publish_layers(Relations.over(spark, source, settings), TableStore(spark, target))
@@ -130,7 +123,7 @@ def build_warehouse(
 
 
 def build_with_test_gates(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Build so that a failed test keeps bad data out of all that follows; list how each went."""
     run = Relations.over(spark, source, settings)
@@ -150,8 +143,7 @@ def _levels() -> Iterator[list[Model]]:
 def _publish(run: Relations, store: TableStore, models: Sequence[Model]) -> None:
     if tables := [model for model in models if not model.is_view]:
         with store.transaction():
-            # If the build stops, an earlier verdict mustn't seem to cover these tables.
-            store.notes.update(run_date=run.settings.run_date.isoformat(), verdict=UNTESTED)
+            run.record(store)
             stored = store.publish_together({model.table: run[model.name] for model in tables})
         for model, rows in zip(tables, stored):
             run[model.name] = rows

@@ -10,7 +10,7 @@ from hailstone.models.catalog import Relations
 from hailstone.quality.checks import require_reconciled
 from hailstone.reports import dashboard
 from hailstone.runtime import concurrently
-from hailstone.settings import DEFAULTS, Settings
+from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore
 
 HEADLINES = Table("dashboard/headlines")
@@ -44,7 +44,7 @@ def publish_dashboard(run: Relations, store: TableStore) -> DataFrame:
 
 
 def publish_dashboard_data(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """Derive the fact once from a folder of source tables, and publish the dashboard from it."""
     run = Relations.over(spark, source, settings)

@@ -9,9 +9,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hailstone.models.catalog import RAW_CHANGES, RAW_TRIPS, RAW_WEATHER, ZONE_SEED
 from hailstone.quality.checks import key_summary
 from hailstone.runtime import concurrently
-from hailstone.settings import DEFAULTS, Settings
+from hailstone.settings import TRIP_FILE_NAMES, WEATHER_SITE
 from hailstone.sources import weather
 from hailstone.sources.filesystem import FileSystem
 from hailstone.sources.seed import read_seed
@@ -21,10 +22,7 @@ from hailstone.sources.trip_files import MonthRange, month_paths, read_months, w
 
 log = logging.getLogger(__name__)
 
-RAW_TRIPS = Table("raw/yellow_trips")
-RAW_WEATHER = Table("raw/weather_daily")
 FETCHED_WEATHER = Table("raw/fetched_weather_days")
-ZONE_SEED = Table("seeds/zone_lookup")
 REJECTED_ZONE_LINES = Table("quarantine/zone_lines")
 
 # Loaded trips go by this name until the weather is there too. Their files then stay where they are.
@@ -32,7 +30,12 @@ _PENDING_TRIPS = Table("raw/yellow_trips/loads")
 
 
 def load_raw_sources(
-    store: TableStore, landing: str, start_month: str, end_month: str, settings: Settings = DEFAULTS
+    store: TableStore,
+    landing: str,
+    start_month: str,
+    end_month: str,
+    trip_file_names: str = TRIP_FILE_NAMES,
+    weather_site: str = WEATHER_SITE,
 ) -> None:
     """Replace the raw trips and the raw weather with those of a range of months.
 
@@ -41,7 +44,7 @@ def load_raw_sources(
     unless the range or a landed file has changed in the meantime.
     """
     spark, months = store.spark, MonthRange(start_month, end_month)
-    trip_files = spark, f"{landing}/trips", months, settings.trip_file_names
+    trip_files = spark, f"{landing}/trips", months, trip_file_names
     landed = {path: FileSystem(spark, path).fingerprint(path) for path in month_paths(*trip_files)}
     if store.notes.get("pending_trip_files") != landed:
         with store.transaction():
@@ -49,15 +52,16 @@ def load_raw_sources(
             store.notes["pending_trip_files"] = landed
 
     responses = weather.read_responses(spark, f"{landing}/weather")
-    days = weather.daily_weather(responses, settings.weather_site, months)
+    days = weather.daily_weather(responses, weather_site, months)
     with store.transaction():
         replace_table(store, RAW_WEATHER, with_load_time(days))
         store.rename(_PENDING_TRIPS, RAW_TRIPS)
         del store.notes["pending_trip_files"]
+        store.notes.pop(RAW_CHANGES, None)
     log.info("%s: %d rows", RAW_TRIPS.name, store.read(RAW_TRIPS).count())
 
 
-def raw_table_summary(store: TableStore, site: str = DEFAULTS.weather_site) -> DataFrame:
+def raw_table_summary(store: TableStore, site: str = WEATHER_SITE) -> DataFrame:
     """What the raw tables hold: rows and first and last date, per trip file and weather site."""
     trips = store.read(RAW_TRIPS).select(
         F.lit("yellow_trips").alias("raw_table"),
@@ -73,12 +77,14 @@ def raw_table_summary(store: TableStore, site: str = DEFAULTS.weather_site) -> D
 
 
 def load_trips(
-    store: TableStore, landing: str, start_month: str, end_month: str, settings: Settings = DEFAULTS
+    store: TableStore, landing: str, start_month: str, end_month: str, trip_file_names: str = TRIP_FILE_NAMES
 ) -> DataFrame:
     """Replace the raw trips alone, and return them as stored."""
     months = MonthRange(start_month, end_month)
-    trips = read_months(store.spark, f"{landing}/trips", months, settings.trip_file_names)
-    replace_table(store, RAW_TRIPS, with_load_time(trips))
+    trips = read_months(store.spark, f"{landing}/trips", months, trip_file_names)
+    with store.transaction():
+        replace_table(store, RAW_TRIPS, with_load_time(trips))
+        store.notes.pop(RAW_CHANGES, None)
     return store.read(RAW_TRIPS)
 
 

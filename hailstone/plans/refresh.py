@@ -2,17 +2,10 @@
 
 from hailstone.models.catalog import Relations
 from hailstone.plans.build import GatedBuild, publish_tested_layers
-from hailstone.plans.ingest import RAW_TRIPS, RAW_WEATHER, ZONE_SEED, load_raw_sources, load_zones
+from hailstone.plans.ingest import load_raw_sources, load_zones
 from hailstone.settings import Settings
 from hailstone.sources.store import TableStore
 
-_LOADED = {"yellow_trips": RAW_TRIPS, "weather_daily": RAW_WEATHER, "zone_lookup": ZONE_SEED}
-
-
-def loaded_relations(store: TableStore, settings: Settings) -> Relations:
-    """The relations over the raw and seed tables that have been loaded into ``store``."""
-    return Relations(store.spark, lambda name: store.read(_LOADED[name]), settings)
-
 
 def refresh(
     store: TableStore, landing: str, start_month: str, end_month: str, settings: Settings
@@ -21,6 +14,6 @@ def refresh(
 
     Each step replaces its tables whole, so after a stop the same call finishes the run.
     """
-    load_raw_sources(store, landing, start_month, end_month, settings)
+    load_raw_sources(store, landing, start_month, end_month, settings.trip_file_names, settings.weather_site)
     load_zones(store, landing)
-    return publish_tested_layers(loaded_relations(store, settings), store)
+    return publish_tested_layers(Relations.over_loaded(store, settings), store)

@@ -1,4 +1,4 @@
-"""The currency of a money column, kept in the column's metadata, which Parquet stores with it."""
+"""Declaring the currency of money columns, and checking their amounts against it."""
 
 import logging
 from collections.abc import Sequence
@@ -7,17 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from hailstone.functions.money import is_fractional_cents
+from hailstone.functions.money import USD, currency_of, is_fractional_cents
 from hailstone.operators.frames import any_of, fan_out
 
 log = logging.getLogger(__name__)
 
-USD = "USD"
-
-
-def currency_of(frame: DataFrame, column: str) -> str | None:
-    return frame.schema[column].metadata.get("currency")
-
 
 def tag_currency(frame: DataFrame, columns: Sequence[str], currency: str = USD) -> DataFrame:
     """Tag money columns with ``currency``. One that has another tag is reported and keeps it."""
@@ -38,15 +32,34 @@ def has_fractional_cents(frame: DataFrame, column: str) -> Column:
 
 
 def check_money(frame: DataFrame, columns: Sequence[str], currency: str = USD) -> DataFrame:
-    """Each row once per amount that isn't whole cents, with its column, value and currency."""
+    """Each row once per amount that isn't whole cents, with its column, value and declared currency."""
     frame = tag_currency(frame, columns, currency)
     fractional = {name: has_fractional_cents(frame, name) for name in columns}
     findings = fan_out(
         {
             "column_name": F.lit(name),
             "raw_amount": F.when(wrong, F.col(name).cast("double")),
-            "currency": F.lit(currency_of(frame, name)),
+            "currency": F.lit(currency),
         }
         for name, wrong in fractional.items()
     )
-    return frame.where(any_of(fractional.values())).select("*", findings).where(F.isnotnull("raw_amount"))
+    found = frame.where(any_of(fractional.values())).select("*", findings).where(F.isnotnull("raw_amount"))
+    return tag_currency(found, ["raw_amount"], currency)
+
+
+def money_columns(frame: DataFrame) -> list[str]:
+    return [name for name in frame.columns if currency_of(frame, name)]
+
+
+def currency_summary(frame: DataFrame) -> DataFrame:
+    """Each column that carries a ``currency``, with its ``value_count`` and ``max_amount``; one scan."""
+    figures = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(currency_of(frame, name)).alias("currency"),
+            F.count(name).alias("value_count"),
+            F.max(name).cast("double").alias("max_amount"),
+        )
+        for name in money_columns(frame)
+    ]
+    return frame.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

@@ -2,6 +2,9 @@
 
 The first two run everything that is declared. The others each look closer at one kind of rule,
 and some also try it on relations that promise nothing, such as the draft of the next zone list.
+
+A job with a ``target`` checks the warehouse there as it stands, and changes none of its relations.
+Only an empty target is first built from ``source``.
 """
 
 import logging
@@ -11,24 +14,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.codes import PAYMENT_TYPES, RATE_CODES, VENDORS
-from hailstone.models.catalog import Relations
+from hailstone.models.catalog import MODELS, Relations
 from hailstone.models.staging import MONEY_COLUMNS
 from hailstone.models.validation import RIDE_KEY, TRIP_KEY, trip_id
 from hailstone.operators.frames import union_by_name
-from hailstone.plans.build import TEST_RESULTS, publish_layers
-from hailstone.quality import checks, currency, rules, runs
+from hailstone.plans.build import publish_layers
+from hailstone.quality import checks, currency, rules, runs, stored
 from hailstone.quality.contracts import MODEL_CONTRACTS, declared
 from hailstone.quality.suite import DATA_TESTS, NON_NEGATIVE_AMOUNTS, REQUIRED_TRIP_COLUMNS
-from hailstone.runtime import materialize, small_frame
-from hailstone.settings import DEFAULTS, Settings
-from hailstone.sources.store import Table, TableStore
-from hailstone.sources.tables import read_table
+from hailstone.runtime import materialize, scratch_scope
+from hailstone.settings import Settings
+from hailstone.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-TEST_VIOLATIONS = Table("results/test_violations")
-CONTRACT_FINDINGS = Table("results/contract_findings")
-
 _ACCEPTED_RAW_VALUES = {
     "vendorid": VENDORS,
     "ratecodeid": RATE_CODES,
@@ -49,50 +48,32 @@ def run_data_tests(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     suite: Sequence[rules.Rule] = DATA_TESTS,
 ) -> DataFrame:
-    """Build the warehouse and run every test; store the outcomes, violations and verdict."""
-    run, store = _built(spark, source, target, settings)
-    outcomes = runs.run_checks(spark, run, suite)
-    failed = [outcome.rule for outcome in outcomes if outcome.failures]
-    with store.transaction():
-        store.notes["verdict"] = runs.report("data tests", outcomes)
-        results, _ = store.publish_together(
-            {
-                TEST_RESULTS: runs.outcome_frame(spark, outcomes),
-                TEST_VIOLATIONS: runs.violating_rows(spark, run, failed),
-            }
-        )
-    return results
+    """Run every data test on the warehouse; store the outcomes, the violations and the verdict."""
+    store = TableStore(spark, target)
+    if _has_relations(store):
+        return stored.run_suite(store, suite).drop("relation_rows")
+    with scratch_scope():
+        run = Relations.over(spark, source, settings)
+        run["validated_trips"] = materialize(run["validated_trips"])
+        publish_layers(run, store, [name for name, model in MODELS.items() if not model.is_view])
+        return stored.run_suite(store, suite, run).drop("relation_rows")
 
 
 def verify_model_contracts(
     spark: SparkSession,
     source: str,
     target: str | None = None,
-    settings: Settings = DEFAULTS,
+    settings: Settings | None = None,
     contracts: Sequence[rules.Rule] = MODEL_CONTRACTS,
 ) -> DataFrame:
-    """Build the warehouse and check what its models promise; sum up by relation and kind of rule.
+    """Check what the warehouse's models promise; sum up by relation and kind of rule.
 
     One finding per broken rule is stored, together with the verdict.
     """
-    run, store = _built(spark, source, target, settings)
-    outcomes = runs.run_checks(spark, run, contracts)
-    checked = small_frame(
-        spark,
-        [(o.rule.relation, o.rule.kind, list(o.rule.columns), o.failures) for o in outcomes],
-        "relation_name string, rule_kind string, columns array<string>, failures bigint",
-    )
-    with store.transaction():
-        store.notes["contract_verdict"] = runs.report("model contracts", outcomes)
-        store.replace(CONTRACT_FINDINGS, checked.where(F.col("failures") > 0))
-    return checked.groupBy("relation_name", "rule_kind").agg(
-        F.count("*").cast("int").alias("rule_count"),
-        F.sum("failures").alias("failures"),
-        F.when(F.sum("failures") > 0, rules.ERROR).otherwise(rules.PASS).alias("status"),
-    )
+    return stored.verify_contracts(_warehouse(spark, source, target, settings), contracts)
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -101,7 +82,7 @@ def check_not_null(spark: SparkSession, source: str) -> DataFrame:
     return checks.check_not_null(staged.select("source_file", *TRIP_KEY), REQUIRED_TRIP_COLUMNS)
 
 
-def check_unique(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_unique(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Repeated trip ids before and after validation, draft zone ids, and zone names."""
     run = Relations.over(spark, source, settings)
     # Equal keys give equal ids, so only the keys that do repeat need to be hashed.
@@ -118,11 +99,11 @@ def check_unique(spark: SparkSession, source: str, settings: Settings = DEFAULTS
 def check_accepted_values(spark: SparkSession, source: str) -> DataFrame:
     """Raw codes and flags that staging would silently turn into 'Unknown' or false."""
     files = F.count_distinct("filename").alias("file_count")
-    raw = read_table(spark, source, "yellow_trips")
+    raw = Relations.over(spark, source).source("yellow_trips")
     return checks.check_accepted_values(raw, _ACCEPTED_RAW_VALUES, files)
 
 
-def check_relationships(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_relationships(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Zone ids and dates that the declared foreign keys can't find in their dimension."""
     run = Relations.over(spark, source, settings)
     run.share_fact("dropoff_location_id")
@@ -141,7 +122,7 @@ def check_unique_combination(spark: SparkSession, source: str) -> DataFrame:
     return checks.check_unique_combination(staged, RIDE_KEY, totals)
 
 
-def check_non_negative(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_non_negative(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Trips with a negative fare, tip or total, among the staged records and in the fact."""
     run = Relations.over(spark, source, settings)
     relations = {
@@ -155,11 +136,14 @@ def check_non_negative(spark: SparkSession, source: str, settings: Settings = DE
 
 
 def check_reconciles(
-    spark: SparkSession, source: str, target: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
-    """Build the warehouse, and set the trips and revenue of each stored mart against the fact's."""
-    run, _ = _built(spark, source, target, settings)
-    return checks.reconciliation(run["fct_trips"], {name: run[name] for name in _AGGREGATE_MARTS})
+    """The trips and revenue of each stored mart against the stored fact's. A missing mart is empty."""
+    run = Relations.as_stored(_warehouse(spark, source, target, settings))
+    if "fct_trips" in run.unpublished():
+        raise FileNotFoundError(f"the warehouse in {target} has no fact to reconcile with")
+    marts = {name: run[name].where(F.lit(name not in run.unpublished())) for name in _AGGREGATE_MARTS}
+    return checks.reconciliation(run["fct_trips"], marts)
 
 
 def duplicate_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -176,7 +160,7 @@ def check_duplicate_conflicts(spark: SparkSession, source: str) -> DataFrame:
     return conflicts
 
 
-def check_primary_keys(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_primary_keys(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Null and repeated keys of each declared primary key and grain, and of two candidates."""
     run = Relations.over(spark, source, settings)
     run.share_fact("trip_id")
@@ -185,7 +169,7 @@ def check_primary_keys(spark: SparkSession, source: str, settings: Settings = DE
     return _per_relation(run, keys, lambda frame, own: checks.key_summary(frame, own[0].columns))
 
 
-def check_ranges(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_ranges(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Violations and extremes of each declared range. The view ``range_violations`` has the rows."""
     run, ranges = Relations.over(spark, source, settings), declared(rules.Range)
     run.share_fact()
@@ -197,7 +181,7 @@ def check_ranges(spark: SparkSession, source: str, settings: Settings = DEFAULTS
     return _per_relation(run, ranges, summary)
 
 
-def check_dependencies(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def check_dependencies(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """How well one column determines another, for the declared dependencies and four trials."""
     run = Relations.over(spark, source, settings)
     run.share_fact("pickup_borough", "pickup_zone_name", "dropoff_location_id", "dropoff_borough")
@@ -211,18 +195,22 @@ def check_dependencies(spark: SparkSession, source: str, settings: Settings = DE
 
 def check_money(spark: SparkSession, source: str) -> DataFrame:
     """Raw amounts that aren't whole US cents, and that staging would therefore change."""
-    found = currency.check_money(read_table(spark, source, "yellow_trips"), [*MONEY_COLUMNS.values()])
+    raw = Relations.over(spark, source).source("yellow_trips")
+    found = currency.check_money(raw, [*MONEY_COLUMNS.values()])
     return found.select(
         "filename", "vendorid", "tpep_pickup_datetime", "column_name", "raw_amount", "currency"
     )
 
 
-def _built(
-    spark: SparkSession, source: str, target: str | None, settings: Settings
-) -> tuple[Relations, TableStore]:
-    run, store = Relations.over(spark, source, settings), TableStore(spark, target)
-    publish_layers(run, store)
-    return run, store
+def _warehouse(spark: SparkSession, source: str, target: str | None, settings: Settings | None) -> TableStore:
+    store = TableStore(spark, target)
+    if not _has_relations(store):
+        publish_layers(Relations.over(spark, source, settings), store)
+    return store
+
+
+def _has_relations(store: TableStore) -> bool:
+    return any(model.table in store for model in MODELS.values())
 
 
 def _per_relation(run: Relations, wanted: Sequence[rules.Rule], check: Callable[..., DataFrame]) -> DataFrame:

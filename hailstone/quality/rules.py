@@ -12,10 +12,10 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hailstone.functions.money import USD, currency_of
 from hailstone.models.validation import TRIP_KEY
-from hailstone.operators.frames import sum_or_zero
 from hailstone.quality import checks
-from hailstone.quality.currency import USD, currency_of, has_fractional_cents
+from hailstone.quality.currency import has_fractional_cents
 
 Frames = Mapping[str, DataFrame]
 
@@ -54,9 +54,9 @@ class Rule(ABC):
     def violations(self, relations: Frames) -> DataFrame:
         """The rows or values that break the rule."""
 
-    def failures(self, relations: Frames) -> DataFrame:
-        """One row with the number of failures."""
-        return self.violations(relations).agg(F.count("*"))
+    def failures(self) -> Column:
+        """How many failures a row of the ``violations`` stands for."""
+        return F.lit(1)
 
 
 class RowRule(Rule):
@@ -148,9 +148,9 @@ class PrimaryKey(Rule):
     def violations(self, relations: Frames) -> DataFrame:
         return checks.check_primary_key(relations[self.relation], self.columns)
 
-    def failures(self, relations: Frames) -> DataFrame:
-        summary = checks.key_summary(relations[self.relation], self.columns)
-        return summary.select(F.col("null_key_rows") + F.col("repeated_keys"))
+    def failures(self) -> Column:
+        rows = F.col("row_count")
+        return F.when(F.col("has_null"), rows).otherwise(0) + (rows > 1).cast("bigint")
 
 
 @dataclass(frozen=True)
@@ -179,8 +179,8 @@ class Relationship(Rule):
         child, parent = relations[self.relation], relations[self.parent]
         return checks.check_relationships(child, self.column_name, parent, self.parent_column)
 
-    def failures(self, relations: Frames) -> DataFrame:
-        return self.violations(relations).agg(sum_or_zero("orphan_rows"))
+    def failures(self) -> Column:
+        return F.col("orphan_rows")
 
 
 class ForeignKey(Relationship):
@@ -223,7 +223,3 @@ class DuplicatesAgree(Rule):
 
     def violations(self, relations: Frames) -> DataFrame:
         return checks.check_duplicate_conflicts(relations[self.relation])
-
-    def failures(self, relations: Frames) -> DataFrame:
-        trips = relations[self.relation].groupBy(*TRIP_KEY)
-        return trips.agg(checks.records_conflict().alias("conflict")).agg(F.count_if("conflict"))

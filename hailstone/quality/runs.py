@@ -2,7 +2,7 @@
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -11,26 +11,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.operators.frames import any_of, fan_out, union_by_name
-from hailstone.quality.rules import ERROR, PASS, WARN, Frames, RowRule, Rule
+from hailstone.quality.rules import ERROR, PASS, WARN, Frames, Relationship, RowRule, Rule
 from hailstone.runtime import concurrently, small_frame
+from hailstone.sources.store import Table, TableStore, Written
 
 log = logging.getLogger(__name__)
 
-_OUTCOME_SCHEMA = (
-    "relation_name string, test_kind string, column_name string, failures bigint, status string"
-)
-_VIOLATION_SCHEMA = "relation_name string, test_kind string, column_name string, record string"
+_RULE_SCHEMA = "relation_name string, test_kind string, column_name string"
+_OUTCOME_SCHEMA = f"{_RULE_SCHEMA}, failures bigint, status string"
+_VIOLATION_SCHEMA = f"rule_no int, {_RULE_SCHEMA}, failures bigint, record string"
 
 
 @dataclass(frozen=True)
 class Outcome:
-    """How often a rule was broken."""
+    """How often a rule was broken; None, which is an error, if a relation that it reads is missing."""
 
     rule: Rule
-    failures: int
+    failures: int | None
 
     @property
     def status(self) -> str:
+        if self.failures is None:
+            return ERROR
         return self.rule.severity if self.failures else PASS
 
 
@@ -41,30 +43,52 @@ class Examination(NamedTuple):
     outcomes: list[Outcome]
 
 
-def run_checks(spark: SparkSession, relations: Frames, rules: Sequence[Rule]) -> list[Outcome]:
+def run_checks(
+    spark: SparkSession, relations: Frames, rules: Sequence[Rule], missing: Collection[str] = ()
+) -> list[Outcome]:
     """Count the failures of every rule, whatever the others find. Relations run side by side."""
-    require_declared_columns(relations, rules)
-    actions = [partial(examine, relations, name, own) for name, own in by_relation(rules).items()]
-    return [outcome for examined in concurrently(spark, actions) for outcome in examined.outcomes]
+
+    def check(own: list[Rule]) -> dict[Rule, int]:
+        return _count(violating_rows(spark, relations, own), own)
+
+    groups = by_relation(_runnable(relations, rules, missing)).values()
+    counted = concurrently(spark, [partial(check, own) for own in groups])
+    failures = {rule: count for some in counted for rule, count in some.items()}
+    return [Outcome(rule, failures.get(rule)) for rule in rules]
+
+
+def record_checks(
+    store: TableStore, table: Table, relations: Frames, rules: Sequence[Rule], missing: Collection[str] = ()
+) -> list[Outcome]:
+    """Like ``run_checks``, but replace ``table`` with the ``violating_rows``, and count those."""
+    runnable = _runnable(relations, rules, missing)
+
+    def write(name: str | None) -> Written:
+        own = {number: rule for number, rule in enumerate(runnable) if rule.relation == name}
+        return store.write(table, _violations(store.spark, relations, own))
+
+    with store.transaction():
+        store.forget(table)
+        writes = [partial(write, name) for name in by_relation(runnable) or [None]]
+        for written in concurrently(store.spark, writes):
+            store.attach(written)
+        failures = _count(store.read(table), runnable)
+    return [Outcome(rule, failures.get(rule)) for rule in rules]
 
 
 def examine(relations: Frames, name: str, rules: Sequence[Rule]) -> Examination:
-    """Check the rules of one relation in a single query.
+    """Count the rows of one relation, and the failures of its rules."""
+    frame = relations[name]
+    check = partial(run_checks, frame.sparkSession, relations, rules)
+    return Examination(*concurrently(frame.sparkSession, [frame.count, check]))
+
 
-    The row count and all row rules share one scan. If the relation is a view with a shuffle in
-    it, the other rules reuse that shuffle.
+def violating_rows(spark: SparkSession, relations: Frames, rules: Sequence[Rule]) -> DataFrame:
+    """All violations of ``rules``, each as a JSON ``record`` beside its rule and its ``failures``.
+
+    One scan of a relation serves all its row rules, and one more all its references.
     """
-    frame = relations[name]
-    scanned = [rule for rule in rules if isinstance(rule, RowRule)]
-    others = [rule for rule in rules if rule not in scanned]
-    counts = [F.count("*"), *(F.count_if(rule.is_broken(frame)) for rule in scanned)]
-    parts = [frame.agg(F.array(*counts))]
-    parts += [rule.failures(relations).select(F.array("*")) for rule in others]
-    numbered = (part.toDF("counts").withColumn("part", F.lit(n)) for n, part in enumerate(parts))
-    rows = sorted(union_by_name(numbered).collect(), key=lambda row: row.part)
-    row_count, *counted = (count for row in rows for count in row.counts)
-    failures = dict(zip([*scanned, *others], counted, strict=True))
-    return Examination(row_count, [Outcome(rule, failures[rule]) for rule in rules])
+    return _violations(spark, relations, dict(enumerate(rules)))
 
 
 def require_declared_columns(relations: Frames, rules: Iterable[Rule]) -> None:
@@ -85,9 +109,10 @@ def verdict(outcomes: Iterable[Outcome]) -> str:
 
 def report(title: str, outcomes: Sequence[Outcome]) -> str:
     """Log each broken rule and the verdict, and return the verdict."""
-    broken = [outcome for outcome in outcomes if outcome.failures]
+    broken = [outcome for outcome in outcomes if outcome.status != PASS]
     for outcome in broken:
-        log.info("%s: %d failures of %s", outcome.status, outcome.failures, outcome.rule)
+        finding = f"{outcome.failures} failures of" if outcome.failures else "a relation is missing for"
+        log.info("%s: %s %s", outcome.status, finding, outcome.rule)
     overall = verdict(outcomes)
     level = {PASS: logging.INFO, WARN: logging.WARNING, ERROR: logging.ERROR}[overall]
     log.log(level, "%s: %s, %d of %d rules broken", title, overall, len(broken), len(outcomes))
@@ -103,21 +128,6 @@ def outcome_frame(spark: SparkSession, outcomes: Iterable[Outcome]) -> DataFrame
     return small_frame(spark, rows, _OUTCOME_SCHEMA)
 
 
-def violating_rows(spark: SparkSession, relations: Frames, rules: Sequence[Rule]) -> DataFrame:
-    """All violations of ``rules`` in one frame, each as a JSON ``record`` beside its rule."""
-    found = [small_frame(spark, [], _VIOLATION_SCHEMA)]
-    for name, group in by_relation(rule for rule in rules if isinstance(rule, RowRule)).items():
-        frame = relations[name]
-        tests = fan_out({**_labels(rule), "is_broken": rule.is_broken(frame)} for rule in group)
-        suspects = frame.where(any_of(rule.is_broken(frame) for rule in group))
-        found.append(suspects.select(tests, _record(frame)).where("is_broken").drop("is_broken"))
-    for rule in rules:
-        if not isinstance(rule, RowRule):
-            violations = rule.violations(relations)
-            found.append(violations.select(_record(violations)).withColumns(_labels(rule)))
-    return union_by_name(found)
-
-
 def by_relation(rules: Iterable[Rule]) -> dict[str, list[Rule]]:
     groups = defaultdict(list)
     for rule in rules:
@@ -125,13 +135,60 @@ def by_relation(rules: Iterable[Rule]) -> dict[str, list[Rule]]:
     return groups
 
 
-def _labels(rule: Rule) -> dict[str, Column]:
+def _runnable(relations: Frames, rules: Sequence[Rule], missing: Collection[str]) -> list[Rule]:
+    runnable = [rule for rule in rules if not any(relation in missing for relation, _ in rule.reads())]
+    require_declared_columns(relations, runnable)
+    return runnable
+
+
+def _count(violations: DataFrame, rules: Sequence[Rule]) -> dict[Rule, int]:
+    counts = dict(violations.groupBy("rule_no").agg(F.sum("failures")).collect())
+    return {rule: counts.get(number, 0) for number, rule in enumerate(rules)}
+
+
+def _violations(spark: SparkSession, relations: Frames, rules: Mapping[int, Rule]) -> DataFrame:
+    scans = defaultdict(dict)
+    found = [] if rules else [small_frame(spark, [], _VIOLATION_SCHEMA)]
+    for number, rule in rules.items():
+        if isinstance(rule, RowRule | Relationship):
+            scans[rule.relation, _broken_rows if isinstance(rule, RowRule) else _orphans][number] = rule
+        else:
+            violations = rule.violations(relations)
+            described = {**_labels(number, rule), "record": _record(violations.columns)}
+            found.append(violations.select(*described.values()).toDF(*described))
+    found += [find(relations, relations[name], own) for (name, find), own in scans.items()]
+    return union_by_name(found)
+
+
+def _broken_rows(_: Frames, frame: DataFrame, rules: Mapping[int, RowRule]) -> DataFrame:
+    tests = fan_out({**_labels(n, rule), "is_broken": rule.is_broken(frame)} for n, rule in rules.items())
+    suspects = frame.where(any_of(rule.is_broken(frame) for rule in rules.values()))
+    return suspects.select(tests, _record(frame.columns).alias("record")).where("is_broken").drop("is_broken")
+
+
+def _orphans(relations: Frames, frame: DataFrame, rules: Mapping[int, Relationship]) -> DataFrame:
+    columns = sorted({rule.column_name for rule in rules.values()})
+    used = frame.groupingSets([[name] for name in columns], *columns).agg(F.count("*").alias("orphan_rows"))
+    tests = []
+    for number, rule in rules.items():
+        value, listed = F.col(rule.column_name), f"_listed_{number}"
+        parent = relations[rule.parent].select(F.col(rule.parent_column).alias(listed))
+        used = used.join(parent, value == F.col(listed), "left")
+        record, is_orphan = _record([rule.column_name, "orphan_rows"]), value.isNotNull() & F.isnull(listed)
+        tests.append({**_labels(number, rule), "record": record, "is_broken": is_orphan})
+    # A parent that lists a value twice would double what another rule on the same column finds.
+    return used.select(fan_out(tests)).where("is_broken").drop("is_broken").distinct()
+
+
+def _labels(number: int, rule: Rule) -> dict[str, Column]:
     return {
+        "rule_no": F.lit(number),
         "relation_name": F.lit(rule.relation),
         "test_kind": F.lit(rule.kind),
         "column_name": F.lit(rule.column_name),
+        "failures": rule.failures().cast("bigint"),
     }
 
 
-def _record(frame: DataFrame) -> Column:
-    return F.to_json(F.struct(*frame.columns), {"ignoreNullFields": "false"}).alias("record")
+def _record(columns: Sequence[str]) -> Column:
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

@@ -139,7 +139,7 @@ def headline_figures(
     by_condition = F.map_from_entries(F.collect_list(F.struct("weather_condition", "ratio_to_dry")))
     ratios = effects.select(by_condition).scalar()
     card_tip = F.avg(F.when(F.col("payment_type_id") == CARD, F.col("tip_percentage")))
-    return fact.agg(*trips_and_revenue(), card_tip.alias("avg_card_tip_percentage")).select(
+    return fact.agg(*trips_and_revenue(fact), card_tip.alias("avg_card_tip_percentage")).select(
         "trip_count",
         "total_revenue",
         busiest.select("pickup_location_id").scalar().alias("top_zone_id"),

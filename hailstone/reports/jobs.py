@@ -9,13 +9,13 @@ from hailstone.models.staging import AMOUNTS
 from hailstone.models.validation import ROUTE
 from hailstone.operators.intervals import daily_peak_overlap
 from hailstone.reports import dashboard, revenue, routes, sketches, zones
-from hailstone.settings import DEFAULTS, Settings
+from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore
 
 FILE_SKETCHES = Table("results/file_sketches")
 
 
-def demand_heatmap(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def demand_heatmap(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Trips within the calendar as a matrix of weekdays by pickup hours."""
     run = Relations.over(spark, source, settings)
     slot = ["pickup_date", "pickup_hour"]
@@ -23,98 +23,101 @@ def demand_heatmap(spark: SparkSession, source: str, settings: Settings = DEFAUL
     return dashboard.demand_heatmap(marts.join_calendar(counts, run["dim_dates"]))
 
 
-def weather_effects(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weather_effects(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Daily trips and revenue compared across weather conditions."""
     run = Relations.over(spark, source, settings)
-    days = run.fact("pickup_date", "total_amount").groupBy("pickup_date").agg(*marts.trips_and_revenue())
+    fact = run.fact("pickup_date", "total_amount")
+    days = fact.groupBy("pickup_date").agg(*marts.trips_and_revenue(fact))
     return dashboard.weather_effects(marts.describe_days(days, run["stage_weather"], run["dim_dates"]))
 
 
-def zone_rankings(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def zone_rankings(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The ten leading pickup zones by trips, and the ten by revenue."""
     run = Relations.over(spark, source, settings)
     fact = run.fact("pickup_location_id", "total_amount")
-    totals = fact.groupBy("pickup_location_id").agg(*marts.trips_and_revenue())
+    totals = fact.groupBy("pickup_location_id").agg(*marts.trips_and_revenue(fact))
     return dashboard.zone_rankings(totals, run["dim_zones"])
 
 
-def speed_patterns(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def speed_patterns(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Traffic speed by pickup hour, on weekdays and at weekends."""
     run = Relations.over(spark, source, settings)
     return dashboard.speed_patterns(run.fact(*dashboard.SPEED_INPUTS))
 
 
-def tipping_patterns(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def tipping_patterns(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Tips on card payments by borough, zone, hour and tariff."""
     run = Relations.over(spark, source, settings)
     return dashboard.tipping_patterns(run.fact(*dashboard.TIPPING_INPUTS))
 
 
-def daily_zone_tipping(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def daily_zone_tipping(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """For each zone and day, the tip on card trips beside the zone mart's blended figure."""
     run = Relations.over(spark, source, settings)
     fact = run.fact("pickup_date", "pickup_location_id", "payment_type_id", "tip_percentage")
     return zones.daily_zone_tipping(fact)
 
 
-def airport_traffic(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def airport_traffic(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Daily trips, revenue and fees from and to each airport zone."""
     run = Relations.over(spark, source, settings)
     fact = run.fact(*ROUTE, "pickup_date", "total_amount", "airport_fee_amount", "trip_duration_minutes")
     return zones.airport_traffic(fact, run["dim_zones"])
 
 
-def zone_hourly_balance(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def zone_hourly_balance(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Where cabs pile up or run short through the day."""
     run = Relations.over(spark, source, settings)
     return zones.zone_hourly_balance(run.fact(*ROUTE, "pickup_at", "dropoff_at"), run["dim_zones"])
 
 
-def weather_lift_by_zone(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def weather_lift_by_zone(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Which zones gain or lose demand and speed in rain and snow."""
     run = Relations.over(spark, source, settings)
     fact = run.fact("pickup_date", "pickup_location_id", "average_speed_mph")
     return zones.weather_lift_by_zone(fact, run["dim_zones"], run["stage_weather"], run["dim_dates"])
 
 
-def zone_demand_trend(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def zone_demand_trend(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Each zone's daily demand with its moving average, weekly change, revenue and spikes."""
     run = Relations.over(spark, source, settings)
     fact = run.fact("pickup_date", "pickup_location_id", "total_amount")
     return zones.zone_demand_trend(fact, run["dim_zones"], run["dim_dates"])
 
 
-def route_flows(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def route_flows(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The table of origins and destinations."""
     run = Relations.over(spark, source, settings)
     return routes.route_flows(run.fact(*ROUTE, "total_amount", "trip_duration_minutes"), run["dim_zones"])
 
 
-def route_duration_percentiles(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def route_duration_percentiles(
+    spark: SparkSession, source: str, settings: Settings | None = None
+) -> DataFrame:
     """Exact percentiles of the travel time on each route."""
     run = Relations.over(spark, source, settings)
     return routes.route_duration_percentiles(run.fact(*ROUTE, "pickup_date", "trip_duration_minutes"))
 
 
-def approx_frequent_routes(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_frequent_routes(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The combinations of route and hour that hold at least one trip in 2,000."""
     return routes.frequent_routes(Relations.over(spark, source, settings).fact(*ROUTE, "pickup_hour"))
 
 
-def revenue_rollup(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def revenue_rollup(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Revenue by charge for each month, borough and zone, with subtotals."""
     run = Relations.over(spark, source, settings)
     return revenue.revenue_rollup(run.fact("pickup_date", "pickup_location_id", *AMOUNTS), run["dim_zones"])
 
 
-def peak_trips_in_progress(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def peak_trips_in_progress(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """The fleet that each pickup borough needs each day: the most trips under way at once."""
     fact = Relations.over(spark, source, settings).fact("pickup_borough", "pickup_at", "dropoff_at")
     peaks = daily_peak_overlap(fact, ["pickup_borough"], "pickup_at", "dropoff_at")
     return peaks.withColumnsRenamed({"day": "service_date", "active": "active_trips", "peak": "peak_trips"})
 
 
-def approx_trip_quantiles(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
+def approx_trip_quantiles(spark: SparkSession, source: str, settings: Settings | None = None) -> DataFrame:
     """Approximate medians and tails of four trip measures by borough and hour."""
     run = Relations.over(spark, source, settings)
     return sketches.trip_quantiles(run.fact("pickup_borough", "pickup_hour", *sketches.QUANTILE_MEASURES))

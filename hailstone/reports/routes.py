@@ -13,7 +13,7 @@ from hailstone.runtime import checkpoint
 
 def route_flows(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Volume, revenue and return flow of every route. Null and unlisted ids keep their rows."""
-    routes = fact.groupBy(*ROUTE).agg(*trips_and_revenue(), *means("trip_duration_minutes"))
+    routes = fact.groupBy(*ROUTE).agg(*trips_and_revenue(fact), *means("trip_duration_minutes"))
     origin, destination = (F.col(name) for name in ROUTE)
     trips = F.col("trip_count")
     from_origin = Window.partitionBy(origin)

@@ -30,7 +30,7 @@ def airport_traffic(fact: DataFrame, zones: DataFrame) -> DataFrame:
         fact.select(ends, "*")
         .groupBy(*grain)
         .agg(
-            *trips_and_revenue(),
+            *trips_and_revenue(fact),
             money_sum("airport_fee_amount").alias("airport_fees"),
             *means("trip_duration_minutes"),
         )
@@ -132,7 +132,7 @@ def zone_demand_trend(fact: DataFrame, zones: DataFrame, dates: DataFrame) -> Da
     A zone's window holds at most one row for each day of the calendar.
     """
     daily = fact.groupBy(F.col("pickup_location_id").alias("location_id"), "pickup_date")
-    daily = checkpoint(join_calendar(daily.agg(*trips_and_revenue()), dates, "left_semi"))
+    daily = checkpoint(join_calendar(daily.agg(*trips_and_revenue(fact)), dates, "left_semi"))
     span = daily.select(F.sequence(F.min("pickup_date"), F.max("pickup_date"))).scalar()
     grid = zones.withColumn("span", span).select("location_id", F.explode("span").alias("pickup_date"))
     series = grid.join(daily, ["location_id", "pickup_date"], "left").fillna(0, ["trip_count"])

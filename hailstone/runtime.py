@@ -108,7 +108,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(each)) for each in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
         return [action.result() for action in running]
 
 

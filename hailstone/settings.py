@@ -1,8 +1,14 @@
-"""The parameters of a run. Nothing in the library takes its run date from the clock."""
+"""The parameters of a run. The run date has no default, and is never taken from the clock."""
 
-from dataclasses import dataclass
+import json
+import os
+from dataclasses import asdict, dataclass
 from datetime import date
 
+RUN_DATE_VARIABLE = "HAILSTONE_RUN_DATE"
+TRIP_FILE_NAMES = "trips_{month}.parquet"
+WEATHER_SITE = "city"
+
 
 @dataclass(frozen=True)
 class TripLimits:
@@ -28,9 +34,25 @@ class Settings:
     limits: TripLimits = TripLimits()
     calendar_start: date = date(2024, 1, 1)
     calendar_end: date = date(2027, 1, 1)
-    trip_file_names: str = "trips_{month}.parquet"
-    weather_site: str = "city"
+    trip_file_names: str = TRIP_FILE_NAMES
+    weather_site: str = WEATHER_SITE
     time_zone: str = "America/New_York"
 
-
-DEFAULTS = Settings(run_date=date(2025, 4, 30))
+    @classmethod
+    def from_environment(cls) -> "Settings":
+        """The settings of a job that is given none: a scheduler must then export the run date."""
+        if RUN_DATE_VARIABLE not in os.environ:
+            raise ValueError(f"a run needs a run date: pass settings, or set {RUN_DATE_VARIABLE}")
+        return cls(date.fromisoformat(os.environ[RUN_DATE_VARIABLE]))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Settings":
+        values = json.loads(text)
+        limits = values.pop("limits")
+        limits["earliest_pickup"] = date.fromisoformat(limits["earliest_pickup"])
+        for name in ("run_date", "calendar_start", "calendar_end"):
+            values[name] = date.fromisoformat(values[name])
+        return cls(limits=TripLimits(**limits), **values)
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=date.isoformat)

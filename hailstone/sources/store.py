@@ -34,9 +34,9 @@ class Table:
     ``partitions`` maps each partition's name to a SQL expression over the table's columns, whose
     values must be letters and digits. Partitions shape the folders only; they are not columns.
 
-    Each task writes a file into every partition that it has rows for. For tables of trips that
-    gives files of a fair size, and saves shuffling their wide rows again. A ``compact`` table is
-    shuffled into files of even size first, which suits tables of totals.
+    Each task writes a file into every partition that it has rows for, which suits rows that arrive
+    grouped that way. A ``compact`` table is first shuffled by partition into tasks of even size, so
+    its files number about its partitions or its size in files, whichever is more.
     """
 
     name: str
@@ -61,6 +61,16 @@ def month_of(column: str) -> str:
     return f"coalesce(year({column}) * 100 + month({column}), 0)"
 
 
+def day_of(column: str) -> str:
+    """A partition expression: the ``YYYYMMDD`` of a date or a wall-clock time, and 0 for null."""
+    return f"coalesce(year({column}) * 10000 + month({column}) * 100 + day({column}), 0)"
+
+
+def days_of(dates: Iterable[date]) -> set[str]:
+    """The ``day_of`` partitions that hold ``dates``."""
+    return {str(day.year * 10000 + day.month * 100 + day.day) for day in dates}
+
+
 def months_of(dates: Iterable[date]) -> set[str]:
     """The ``month_of`` partitions that hold ``dates``."""
     return {str(day.year * 100 + day.month) for day in dates}
@@ -81,17 +91,30 @@ class TableStore:
         self._load_manifest()
         log.info("tables are in %s, at version %d", self.root, self.version)
 
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return FileSystem(spark, root).exists(f"{root}/_manifests")
+
     def __contains__(self, table: Table) -> bool:
         return table.name in self._tables
 
     def read(self, table: Table, **partitions: Collection[str]) -> DataFrame:
         """The table as it is now, with the changes of the open transaction."""
-        entry = self._tables[table.name]
-        return self._scan(entry["schema"], _within(entry["folders"], partitions))
+        return self.read_folders(table, self.folders(table, **partitions))
+
+    def folders(self, table: Table, **partitions: Collection[str]) -> list[str]:
+        """The folders that hold the selected partitions, oldest first and relative to ``root``."""
+        return within(self._tables[table.name]["folders"], partitions) if table in self else []
+
+    def read_folders(self, table: Table, folders: list[str]) -> DataFrame:
+        return self._scan(self._tables[table.name]["schema"], folders)
+
+    def folder_size(self, folder: str) -> int:
+        return self._files.size(f"{self.root}/{folder}")
 
     def partition_values(self, table: Table, name: str) -> set[str]:
         """The values that the partition ``name`` has in the stored table."""
-        parts = (part for folder in self._folders(table) for part in folder.split("/"))
+        parts = (part for folder in self.folders(table) for part in folder.split("/"))
         return {part.removeprefix(f"{name}=") for part in parts if part.startswith(f"{name}=")}
 
     def publish(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -130,10 +153,12 @@ class TableStore:
 
         A selected partition for which ``rows`` holds nothing disappears. Returns the stored rows.
         """
+        return self.replace_folders(table, rows, self.folders(table, **partitions))
+
+    def replace_folders(self, table: Table, rows: DataFrame, folders: Iterable[str]) -> DataFrame:
         self._require_transaction()
-        folders = self._folders(table)
-        replaced = set(_within(folders, partitions))
-        kept = [folder for folder in folders if folder not in replaced]
+        replaced = set(folders)
+        kept = [folder for folder in self.folders(table) if folder not in replaced]
         return self._record(self.write(table, rows), kept)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -143,34 +168,38 @@ class TableStore:
     def write(self, table: Table, rows: DataFrame) -> Written:
         """Write rows in the table's layout, without making them a part of it yet."""
         schema = rows.schema.jsonValue()
-        folders = [f"{table.name}/{uuid4().hex}"]
+        folder = f"{table.name}/{uuid4().hex}"
         rows = rows.select("*", *table.partition_columns())
         if table.compact:
             rows = rows.hint("rebalance", *table.partitions)
-        rows.write.partitionBy(*table.partitions).parquet(f"{self.root}/{folders[0]}")
-        for partition in table.partitions:
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in self._files.names(f"{self.root}/{folder}")
-                if name.startswith(f"{partition}=")
-            ]
+        rows.write.partitionBy(*table.partitions).parquet(f"{self.root}/{folder}")
+        folders = [folder]
+        if pattern := "/".join(f"{name}=*" for name in table.partitions):
+            folders = [f"{folder}/{part}" for part in self._files.matches(f"{self.root}/{folder}", pattern)]
         return Written(table, schema, folders, self._scan(schema, folders))
 
     def attach(self, written: Written) -> DataFrame:
         """Add written rows to their table."""
         self._require_transaction()
-        return self._record(written, self._folders(written.table))
+        return self._record(written, self.folders(written.table))
 
     def rename(self, table: Table, new: Table) -> None:
         """Let ``table`` take the place of ``new``, without moving any data."""
         self._require_transaction()
         self._tables[new.name] = self._tables.pop(table.name)
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that earlier versions used and the current one doesn't."""
+    def forget(self, table: Table) -> None:
+        """Take a table out of the store, if it is there. Its folders count as superseded."""
+        self._require_transaction()
+        self._tables.pop(table.name, None)
+
+    def superseded_folders(self, since: int = 1) -> list[str]:
+        """Folders that the current version doesn't use, and one from ``since`` on did.
+
+        A retention job passes the version that it saw last time, and so reads each manifest once.
+        """
         used = set()
-        for version in range(1, self.version):
+        for version in range(since, self.version):
             for entry in self._read_manifest(version)["tables"].values():
                 used.update(entry["folders"])
         for entry in self._tables.values():
@@ -189,9 +218,6 @@ class TableStore:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
 
-    def _folders(self, table: Table) -> list[str]:
-        return self._tables[table.name]["folders"] if table in self else []
-
     def _require_transaction(self) -> None:
         if not self._in_transaction:
             raise RuntimeError("tables change only inside a transaction")
@@ -218,7 +244,8 @@ def replace_table(store: TableStore, table: Table, rows: DataFrame) -> int:
     return row_count
 
 
-def _within(folders: list[str], partitions: Mapping[str, Collection[str]]) -> list[str]:
+def within(folders: list[str], partitions: Mapping[str, Collection[str]]) -> list[str]:
+    """Those of a table's folders that have one of the given values for each partition."""
     for name, values in partitions.items():
         wanted = {f"{name}={value}" for value in values}
         folders = [folder for folder in folders if wanted.intersection(folder.split("/"))]

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from hailstone.operators.frames import union_by_name
 from hailstone.runtime import concurrently
-from hailstone.settings import DEFAULTS
+from hailstone.settings import TRIP_FILE_NAMES
 from hailstone.sources.filesystem import FileSystem
 from hailstone.sources.tables import lower_case_columns
 
@@ -50,7 +50,7 @@ class MonthRange:
 
 
 def month_paths(
-    spark: SparkSession, folder: str, months: MonthRange, template: str = DEFAULTS.trip_file_names
+    spark: SparkSession, folder: str, months: MonthRange, template: str = TRIP_FILE_NAMES
 ) -> list[str]:
     """The path of each month's file. A gap in the range is an error, not an empty month."""
     paths = [f"{folder}/{template.format(month=month)}" for month in months.months()]
@@ -61,7 +61,7 @@ def month_paths(
 
 
 def read_months(
-    spark: SparkSession, folder: str, months: MonthRange, template: str = DEFAULTS.trip_file_names
+    spark: SparkSession, folder: str, months: MonthRange, template: str = TRIP_FILE_NAMES
 ) -> DataFrame:
     """Every row of the months' files, with the base name of its file in ``filename``.
 

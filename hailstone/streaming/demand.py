@@ -4,7 +4,7 @@ Both need only columns of the trip key, which all copies of a trip share. So it
 count each key when it is first seen, and to add the new trips to the stored figures.
 """
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,13 +17,21 @@ from hailstone.models.marts import trips_and_revenue
 from hailstone.models.staging import stage_trips
 from hailstone.models.validation import TRIP_KEY, validate_trips
 from hailstone.operators.intervals import merge_spans
-from hailstone.runtime import checkpoint
+from hailstone.runtime import materialize
 from hailstone.settings import Settings
-from hailstone.sources.store import Table, TableStore, month_of, months_of
+from hailstone.sources.store import Table, TableStore, day_of, days_of
 from hailstone.streaming.feeds import Feed, start_job
 
-DEMAND_WINDOWS = Table("streaming/demand_windows", {"month": month_of("window_start")}, compact=True)
-BUSY_SPELLS = Table("streaming/busy_spells", {"month": month_of("spell_end")}, compact=True)
+DEMAND_WINDOWS = Table("streaming/demand_windows", {"day": day_of("window_start")}, compact=True)
+
+# A spell may last for days. It lies under its first and last day, which tell if a trip can touch it.
+_SPELL_DAYS = f"concat_ws('to', string({day_of('spell_start')}), string({day_of('spell_end')}))"
+BUSY_SPELLS = Table("streaming/busy_spells", {"days": _SPELL_DAYS}, compact=True)
+
+_SEEN_BY_WINDOWS, _SEEN_BY_SPELLS = (
+    Table(f"streaming/trips_seen_by_{job}", {"day": day_of("trip.pickup_at")}, compact=True)
+    for job in ("sliding_demand", "busy_spells")
+)
 
 WINDOW_STEP = "15 minutes"
 STEPS_PER_WINDOW = 4
@@ -39,7 +47,7 @@ def sliding_demand(trips: DataFrame) -> DataFrame:
     start = F.col("step") - step * F.col("steps_back")
     return (
         trips.groupBy(floor_time(F.col("pickup_at"), WINDOW_STEP).alias("step"), "pickup_location_id")
-        .agg(*trips_and_revenue())
+        .agg(*trips_and_revenue(trips))
         .withColumn("steps_back", F.explode(F.lit(list(range(STEPS_PER_WINDOW)))))
         .withColumns({"window_start": start, "window_end": start + step * STEPS_PER_WINDOW})
         .transform(_add_up_windows)
@@ -56,7 +64,7 @@ def busy_spells(trips: DataFrame, earlier: DataFrame | None = None) -> DataFrame
     spans = (
         trips.where(F.isnotnull("pickup_location_id"))
         .groupBy("pickup_location_id", ticks(pickup, SPELL_GAP).alias("slot"))
-        .agg(F.min(pickup).alias("spell_start"), F.max(pickup).alias("spell_end"), *trips_and_revenue())
+        .agg(F.min(pickup).alias("spell_start"), F.max(pickup).alias("spell_end"), *trips_and_revenue(trips))
         .drop("slot")
     )
     spans = spans if earlier is None else spans.unionByName(earlier)
@@ -67,33 +75,42 @@ def start_sliding_demand(store: TableStore, feed: Feed, settings: Settings) -> S
     """Keep the table of ``sliding_demand`` current."""
 
     def update(keys: DataFrame) -> None:
-        windows = sliding_demand(_first_seen(store, "sliding_demand", keys))
+        windows = sliding_demand(_first_seen(store, _SEEN_BY_WINDOWS, keys))
         if DEMAND_WINDOWS not in store:
             store.replace(DEMAND_WINDOWS, windows)
             return
-        windows = checkpoint(windows)
+        windows = materialize(windows)
         dates = distinct_dates(windows, "window_start")
         together = read_dates(store, DEMAND_WINDOWS, "window_start", dates).unionByName(windows)
         replace_dates(store, DEMAND_WINDOWS, "window_start", dates, _add_up_windows(together))
 
-    return start_job(store, "sliding_demand", feed, _valid_keys(store, feed, settings), update)
+    arriving = _valid_keys(store, feed, settings)
+    return start_job(store, "sliding_demand", feed, arriving, update, [_SEEN_BY_WINDOWS])
 
 
 def start_busy_spells(store: TableStore, feed: Feed, settings: Settings) -> StreamingQuery:
     """Keep the table of ``busy_spells`` current. A late trip may extend spells, or join two."""
 
     def update(keys: DataFrame) -> None:
-        trips = _first_seen(store, "busy_spells", keys)
+        trips = _first_seen(store, _SEEN_BY_SPELLS, keys)
         if BUSY_SPELLS not in store:
             store.replace(BUSY_SPELLS, busy_spells(trips))
-        elif dates := distinct_dates(trips, "pickup_at"):
-            # A spell that ended before the eve of the earliest new trip can't change.
-            (earliest,) = months_of([dates[0] - timedelta(days=1)])
-            months = {each for each in store.partition_values(BUSY_SPELLS, "month") if each >= earliest}
-            spells = busy_spells(trips, store.read(BUSY_SPELLS, month=months))
-            store.replace(BUSY_SPELLS, spells, month=months)
+        elif dates := distinct_dates(trips.select(_within_gap(F.col("pickup_at")).alias("reach")), "reach"):
+            near = _spans_reaching(store.partition_values(BUSY_SPELLS, "days"), dates)
+            store.replace(BUSY_SPELLS, busy_spells(trips, store.read(BUSY_SPELLS, days=near)), days=near)
+
+    arriving = _valid_keys(store, feed, settings)
+    return start_job(store, "busy_spells", feed, arriving, update, [_SEEN_BY_SPELLS])
+
+
+def _within_gap(time: Column) -> Column:
+    return F.explode(F.array(time - interval(SPELL_GAP), time + interval(SPELL_GAP)))
+
 
-    return start_job(store, "busy_spells", feed, _valid_keys(store, feed, settings), update)
+def _spans_reaching(spans: set[str], dates: list[date]) -> set[str]:
+    days = [int(day) for day in days_of(dates)]
+    bounds = {span: [int(day) for day in span.split("to")] for span in spans}
+    return {span for span, (first, last) in bounds.items() if any(first <= day <= last for day in days)}
 
 
 def _valid_keys(store: TableStore, feed: Feed, settings: Settings) -> DataFrame:
@@ -101,9 +118,8 @@ def _valid_keys(store: TableStore, feed: Feed, settings: Settings) -> DataFrame:
     return valid.select(F.struct(*TRIP_KEY).alias("trip"))
 
 
-def _first_seen(store: TableStore, job: str, keys: DataFrame) -> DataFrame:
+def _first_seen(store: TableStore, seen: Table, keys: DataFrame) -> DataFrame:
     """Record the trips that the job hasn't seen before, and return them."""
-    seen = Table(f"streaming/trips_seen_by_{job}", {"month": month_of("trip.pickup_at")})
     new = keys.distinct()
     if seen in store:
         new = new.join(possible_matches(store, seen, keys, ["trip"]), "trip", "left_anti")

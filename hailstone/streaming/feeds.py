@@ -1,15 +1,23 @@
 """Folders of arriving files as streams, and applying their batches to a store exactly once."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from hailstone.sources.store import TableStore
+from hailstone.incremental.merging import compact
+from hailstone.runtime import scratch_scope
+from hailstone.sources.filesystem import FileSystem
+from hailstone.sources.store import Table, TableStore
 from hailstone.sources.tables import RAW_TRIP_SCHEMA
 
 
+class LostCheckpointError(RuntimeError):
+    """A job's checkpoint isn't the one that its tables were written under."""
+
+
 @dataclass(frozen=True)
 class Feed:
     """A folder in which Parquet files land.
@@ -39,26 +47,36 @@ def start_job(
     feed: Feed,
     stream: DataFrame,
     apply: Callable[[DataFrame], object],
+    growing: Sequence[Table] = (),
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Run ``apply`` on each batch of ``stream``, inside a transaction of the store.
 
     Spark replays the last batch if a job stops before its progress is saved. The batch's number
     is committed with its changes, so a replay of committed work is recognised and passed over.
+    Under a lost or reset checkpoint the numbers would mean other files, so the job then fails.
+
+    After each batch the ``growing`` tables are compacted where need be, and scratch tables removed.
     """
-    progress = f"last_batch_of_{name}"
+    progress, checkpoint = f"last_batch_of_{name}", f"{store.root}/_streams/{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
+        query = json.loads(FileSystem(store.spark, checkpoint).read_text(f"{checkpoint}/metadata"))["id"]
+        last = store.notes.get(progress, {"query": query, "number": -1})
+        if query != last["query"] or number < last["number"]:
+            raise LostCheckpointError(f"{checkpoint} was lost or reset; restore it, or start on a new store")
         # A complete result does no harm twice, and Spark needs it read to save its own state.
-        if number > store.notes.get(progress, -1) or output_mode == "complete":
-            with store.transaction():
+        if number > last["number"] or output_mode == "complete":
+            with scratch_scope(), store.transaction():
                 apply(batch)
-                store.notes[progress] = number
+                for table in growing:
+                    compact(store, table)
+                store.notes[progress] = {"query": query, "number": number}
 
     return (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(apply_once)
-        .option("checkpointLocation", f"{store.root}/_streams/{name}")
+        .option("checkpointLocation", checkpoint)
         .trigger(**feed.trigger)
         .start()
     )

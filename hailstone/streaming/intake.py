@@ -31,7 +31,8 @@ def start_staging(store: TableStore, feed: Feed, settings: Settings) -> Streamin
         ]
         concurrently(store.spark, appends)
 
-    return start_job(store, "staging", feed, stage_trips(feed.read(store.spark)), sort_records)
+    records = stage_trips(feed.read(store.spark))
+    return start_job(store, "staging", feed, records, sort_records, [PASSING_RECORDS, QUARANTINED_RECORDS])
 
 
 def staged_records(store: TableStore) -> DataFrame:
@@ -64,4 +65,5 @@ def start_quality_monitor(store: TableStore, feed: Feed, settings: Settings) ->
     job's first start, so a few are enough.
     """
     rates = failure_rates(stage_trips(feed.read(store.spark)), settings)
-    return start_job(store, "quality", feed, rates, partial(store.replace, QUALITY_COUNTS), "complete")
+    publish = partial(store.replace, QUALITY_COUNTS)
+    return start_job(store, "quality", feed, rates, publish, output_mode="complete")

@@ -18,12 +18,14 @@ from hailstone.incremental.weather import WEATHER_DAYS, upsert_responses
 from hailstone.models import marts
 from hailstone.models.star import date_spine, dim_dates, fct_trips
 from hailstone.operators.frames import union_by_name
-from hailstone.runtime import checkpoint, concurrently
+from hailstone.runtime import concurrently, materialize
 from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore, month_of
 from hailstone.sources.tables import WEATHER_RESPONSE_SCHEMA
+from hailstone.sources.weather import UNUSABLE_RESPONSES
 from hailstone.streaming.feeds import Feed, start_job
 
+# A month of this mart has a row for each zone and day at most, however many trips there are.
 ZONE_MART = Table("streaming/daily_zone_performance", {"month": month_of("pickup_date")}, compact=True)
 
 # These two have one row per day, and so need no partitions.
@@ -34,7 +36,7 @@ WEATHER_MART = Table("streaming/daily_weather_trip_summary")
 def start_fact(store: TableStore, feed: Feed, zones: DataFrame, settings: Settings) -> StreamingQuery:
     """Upsert arriving trips into the stored fact, where rank and not arrival picks the survivor."""
     merge = partial(merge_into_fact, store, zones=zones, settings=settings)
-    return start_job(store, "fact", feed, feed.read(store.spark), merge)
+    return start_job(store, "fact", feed, feed.read(store.spark), merge, [MERGED_FACT])
 
 
 def start_zone_mart(store: TableStore, feed: Feed, zones: DataFrame, settings: Settings) -> StreamingQuery:
@@ -45,7 +47,7 @@ def start_zone_mart(store: TableStore, feed: Feed, zones: DataFrame, settings: S
         fresh = marts.daily_zone_performance(_trips_on(store, dates), zones)
         replace_dates(store, ZONE_MART, "pickup_date", dates, fresh)
 
-    return start_job(store, "zone_mart", feed, feed.read(store.spark), update)
+    return start_job(store, "zone_mart", feed, feed.read(store.spark), update, [MERGED_FACT])
 
 
 def start_weather_mart(
@@ -68,7 +70,7 @@ def start_weather_mart(
         return dates
 
     def take_weather(batch: DataFrame) -> list[date]:
-        merge = upsert_responses(store, checkpoint(_unwrap(batch, "response")))
+        merge = upsert_responses(store, materialize(_unwrap(batch, "response")))
         in_calendar = F.col("observation_date").between(settings.calendar_start, settings.calendar_end)
         return distinct_dates(merge.changes.where(at_site & in_calendar), "observation_date")
 
@@ -85,7 +87,8 @@ def start_weather_mart(
             responses.read(spark, WEATHER_RESPONSE_SCHEMA).select(F.struct("*").alias("response")),
         ]
     )
-    return start_job(store, "weather_mart", trips, both, update)
+    growing = [MERGED_FACT, WEATHER_DAYS, UNUSABLE_RESPONSES]
+    return start_job(store, "weather_mart", trips, both, update, growing)
 
 
 def _trips_on(store: TableStore, dates: list[date]) -> DataFrame:

@@ -9,8 +9,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from hailstone.settings import Settings
 from hailstone.sources.tables import RAW_TRIP_SCHEMA
 
+RUN = Settings(run_date=date(2025, 4, 30))
 LOADED_AT = datetime(2025, 4, 30, 6)
 
 PLAIN_TRIP = {
@@ -62,6 +64,11 @@ def trip(pickup: str = "2025-02-01 10:00", seconds: float = 900, **changes) -> d
     return PLAIN_TRIP | times | changes
 
 
+def spaced(*changes: dict) -> list[dict]:
+    """Distinct trips within one hour, a minute apart, each with its own changes."""
+    return [trip(f"2025-02-01 10:{minute:02d}", **change) for minute, change in enumerate(changes)]
+
+
 def trip_table(trips: Iterable[dict]) -> pa.Table:
     return pa.Table.from_pylist(list(trips), TRIP_SCHEMA)
 
@@ -74,6 +81,21 @@ def zone_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(ZONES)).withColumnRenamed("locationid", "location_id")
 
 
+def zone_table(zones: Iterable[tuple]) -> pa.Table:
+    """A zone list of (id, borough, name, service zone) rows."""
+    schema = pa.Table.from_pylist(ZONES).schema
+    return pa.Table.from_pylist([dict(zip(schema.names, zone)) for zone in zones], schema)
+
+
+def weather_table(days: dict[str, tuple]) -> pa.Table:
+    """Daily weather with the given precipitation and snowfall."""
+    records = [
+        WEATHER_DAY | {"observation_date": date.fromisoformat(day), "precipitation_mm": mm, "snowfall_cm": cm}
+        for day, (mm, cm) in days.items()
+    ]
+    return pa.Table.from_pylist(records, pa.Table.from_pylist([WEATHER_DAY]).schema)
+
+
 def payload(days: list, rain: list | None = None, **arrays) -> str:
     """The JSON of a weather response for ``days``."""
     daily = {

@@ -6,10 +6,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from hailstone.runtime import local_session
+from hailstone.settings import RUN_DATE_VARIABLE
 from hailstone.sources.store import TableStore
+from tests.builders import RUN
 from tests.odd_tables import write_odd_tables
 
 
+@pytest.fixture(scope="session", autouse=True)
+def run_date():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DATE_VARIABLE, RUN.run_date.isoformat())
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     session = local_session()

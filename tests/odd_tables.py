@@ -35,6 +35,7 @@ def write_odd_tables(source: str, folder: Path) -> None:
             response(-1, payload(["2025-02-01", "2025-02-01"], [1, None]), hour=23),
             response(-2, payload(["2025-02-01"], ["1.5"])),
             response(-3, payload(["2025-02-01"]) + " and more"),
+            response(-5, payload(["2025-02-01"]) + ',"x":1'),
             response(-4, payload(["2025-02-01"]), site="City"),
         ],
     }
@@ -43,6 +44,7 @@ def write_odd_tables(source: str, folder: Path) -> None:
         longer = pa.concat_tables([table, pa.Table.from_pylist(records, table.schema)])
         pq.write_table(longer, folder / f"{name}.parquet", row_group_size=1000)
     shutil.copy(f"{source}/zone_csv_lines.parquet", folder)
+    shutil.copy(f"{source}/trips_patchy.parquet", folder)
 
 
 def _odd_trips() -> list[dict]:

@@ -6,12 +6,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hailstone.incremental import jobs, merging, republishing, trips, weather
+from hailstone.incremental import jobs, merging, trips, warehouse, weather
 from hailstone.models import jobs as models
-from hailstone.settings import DEFAULTS
+from hailstone.models.catalog import Relations
+from hailstone.models.staging import stage_trips
+from hailstone.models.validation import TIME_FIRST_KEY
+from hailstone.plans.build import publish_layers
 from hailstone.sources.store import TableStore
 from hailstone.sources.weather import UNUSABLE_RESPONSES
 from tests.builders import (
+    RUN,
     payload,
     raw_trips,
     response,
@@ -20,14 +24,13 @@ from tests.builders import (
     trip,
     trip_table,
     write_source,
-    zone_frame,
 )
 
 
 @pytest.mark.parametrize("small_delivery", [0, merging.SMALL_DELIVERY_ROWS])
 def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, store, monkeypatch, small_delivery):
     def merge(*records: dict) -> tuple[int, int]:
-        return trips.merge_trips(store, raw_trips(spark, records), DEFAULTS)[1:]
+        return trips.merge_trips(store, raw_trips(spark, records), RUN)[1:]
 
     monkeypatch.setattr(merging, "SMALL_DELIVERY_ROWS", small_delivery)
     merge(trip("2025-01-05"), trip("2025-02-06"))
@@ -42,26 +45,42 @@ def test_a_merge_rewrites_only_the_files_that_lose_a_row(spark, store, monkeypat
     assert first_files < set(store.read(trips.MERGED_TRIPS).inputFiles())
 
 
-def test_a_compacted_month_keeps_its_rows_and_takes_further_merges(spark, store):
-    for day in (1, 2, 3):
-        trips.merge_trips(store, raw_trips(spark, [trip(f"2025-02-0{day}", passenger_count=day)]), DEFAULTS)
-    merging.compact(store, trips.MERGED_TRIPS, month=["202502"])
-    assert store.partition_values(trips.MERGED_TRIPS, "version") == {"0"}
-    assert trips.merge_trips(store, raw_trips(spark, [trip("2025-02-03")]), DEFAULTS).updated == 1
+def test_a_merge_reads_only_its_days_and_rewrites_only_the_shares_that_lose_a_row(spark, store):
+    for hour in (8, 9):
+        batch = [trip(f"2025-02-0{day} 0{hour}:00", passenger_count=2) for day in (1, 2, 3)]
+        trips.merge_trips(store, raw_trips(spark, batch), RUN)
+    better = raw_trips(spark, [trip("2025-02-01 08:00"), trip("2025-02-02 09:00")])
+    read = merging.possible_matches(store, trips.MERGED_TRIPS, stage_trips(better), TIME_FIRST_KEY)
+    assert len(read.inputFiles()) == 4 and "day=20250203" not in "".join(read.inputFiles())
+
+    before = set(store.folders(trips.MERGED_TRIPS))
+    assert trips.merge_trips(store, better, RUN).updated == 2
+    rewritten = sorted(folder.split("/", 3)[3] for folder in before - set(store.folders(trips.MERGED_TRIPS)))
+    assert rewritten == ["day=20250201/version=1", "day=20250202/version=2"]
+
+
+def test_a_compacted_day_keeps_its_rows_and_takes_further_merges(spark, store, monkeypatch):
+    for hour in (1, 2, 3):
+        batch = raw_trips(spark, [trip(f"2025-02-01 0{hour}:00", passenger_count=hour)])
+        trips.merge_trips(store, batch, RUN)
+    monkeypatch.setattr(merging, "MOST_FOLDERS_PER_PERIOD", 2)
+    merging.compact(store, trips.MERGED_TRIPS)
+    assert len(store.folders(trips.MERGED_TRIPS)) == 1
+    assert trips.merge_trips(store, raw_trips(spark, [trip("2025-02-01 03:00")]), RUN).updated == 1
     assert rows(store.read(trips.MERGED_TRIPS), "passenger_count") == [1, 1, 2]
 
 
-def test_a_backfill_skips_finished_files_and_redoes_the_one_that_failed(spark, store):
-    zones = zone_frame(spark)
+def test_a_backfill_skips_finished_files_and_redoes_the_one_that_failed(spark, store, tmp_path):
+    publish_layers(Relations.over(spark, write_source(tmp_path, [])), store, ["fct_trips"])
     first, second = trip(filename="a"), trip("2025-02-02", filename="b")
     with pytest.raises(PySparkException):
-        trips.backfill(store, raw_trips(spark, [first, second | {"extra": 1e12}]), zones, DEFAULTS)
+        warehouse.backfill(store, raw_trips(spark, [first, second | {"extra": 1e12}]))
 
     restarted = TableStore(spark, store.root)
-    assert restarted.notes["backfilled_files"] == ["a"]
+    assert rows(restarted.read(warehouse.FACT), "pickup_date") == [date(2025, 2, 1)]
     repaired = raw_trips(spark, [first, trip("2025-02-03", filename="a"), second])
-    assert trips.backfill(restarted, repaired, zones, DEFAULTS) == 0
-    assert rows(restarted.read(trips.MERGED_FACT), "source_file") == ["a", "b"]
+    assert warehouse.backfill(restarted, repaired) == 0
+    assert rows(restarted.read(warehouse.FACT), "pickup_date") == [date(2025, 2, 1), date(2025, 2, 2)]
 
 
 @pytest.fixture
@@ -87,14 +106,14 @@ def test_a_withdrawn_record_gives_way_to_its_copy_in_another_file(spark, store,
             (date(2025, 2, 11), "added", None),
             (date(2025, 2, 11), "removed", None),
         ]
-        assert rows(TableStore(spark, store.root).read(republishing.FACT), "passenger_count") == [1, 1, 1, 3]
+        assert rows(TableStore(spark, store.root).read(warehouse.FACT), "passenger_count") == [1, 1, 1, 3]
 
 
 def test_a_stored_zone_mart_follows_the_fact(spark, store, republished):
     models.daily_zone_performance(spark, republished, store.root)
     jobs.replace_republished_files(spark, republished, store.root)
     after = TableStore(spark, store.root)
-    mart, fact = after.read(republishing.ZONE_MART), after.read(republishing.FACT)
+    mart, fact = after.read(warehouse.ZONE_MART), after.read(warehouse.FACT)
     assert rows(mart, "pickup_date", "total_revenue") == rows(fact, "pickup_date", "total_amount")
 
 
@@ -103,7 +122,7 @@ def test_a_refresh_drops_emptied_dates_and_survives_a_stop(spark, store, republi
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(republishing, "require_reconciled", stop)
+        patch.setattr(warehouse, "require_reconciled", stop)
         jobs.refresh_zone_mart(spark, republished, store.root)
     mart = jobs.refresh_zone_mart(spark, republished, store.root)
     assert rows(mart, "pickup_date", "total_revenue", "is_refreshed") == [
@@ -114,6 +133,14 @@ def test_a_refresh_drops_emptied_dates_and_survives_a_stop(spark, store, republi
     ]
 
 
+def test_a_date_that_only_lost_a_trip_counts_as_refreshed_in_a_rerun_too(spark, store, tmp_path):
+    loaded = [trip(filename="a"), trip("2025-02-01 11:00", filename="b")]
+    source = write_source(tmp_path, loaded, trips_incoming=trip_table([trip("2025-02-02", filename="a")]))
+    for _ in range(2):
+        mart = jobs.refresh_zone_mart(spark, source, store.root)
+        assert rows(mart, "trip_count", "is_refreshed") == [(1, True), (1, True)]
+
+
 @pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
 def test_the_latest_fetch_wins_whenever_it_arrives(spark, store, order):
     batches = [

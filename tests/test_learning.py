@@ -13,7 +13,7 @@ from hailstone.learning.least_squares import least_squares
 from hailstone.models.catalog import Relations
 from hailstone.runtime import small_frame
 from hailstone.sources.store import TableStore
-from tests.builders import rows, trip, write_source
+from tests.builders import rows, trip, weather_table, write_source
 from tests.comparing import assert_same_rows, query
 
 # Each trip model, what it must not know of a scored trip, and what the plain trip teaches it.
@@ -115,6 +115,20 @@ def test_the_forecast_finds_the_weekly_pattern_despite_a_one_off_event(spark, tm
     assert [row[3] for row in forecast] == pytest.approx([usual(row[1]) for row in forecast], rel=0.03)
 
 
+def test_a_nearly_empty_snow_day_teaches_the_forecast(spark, tmp_path):
+    history = {jobs.FORECAST_START - timedelta(age): 50 for age in range(1, 43)} | {date(2025, 3, 5): 2}
+    trips = [trip(f"{day} 10:{minute:02d}") for day, size in history.items() for minute in range(size)]
+    weather = weather_table({"2025-03-05": (20, 40), "2025-03-19": (20, 40)})
+    forecast = rows(jobs.forecast_zone_demand(spark, write_source(tmp_path, trips, weather_daily=weather)))
+    # The ridge penalty keeps a single day from being believed in full.
+    assert forecast[0][3] == pytest.approx(50, rel=0.03) and 2 < forecast[1][3] < 50 / 4
+
+
+def test_a_tip_may_be_estimated_above_the_fare(spark, tmp_path):
+    source = write_source(tmp_path, [trip(tip_amount=30.0), trip("2025-03-02")])
+    assert rows(jobs.estimate_unrecorded_tips(spark, source), "estimated_tip") == pytest.approx([30])
+
+
 @pytest.mark.parametrize("history", [[], [trip()]])
 def test_the_forecast_needs_no_history_and_ignores_the_future(spark, tmp_path, history):
     source = write_source(tmp_path, [*history, trip("2025-03-18", pulocationid=2)])
@@ -198,3 +212,13 @@ def test_planted_anomalies_are_ranked_with_their_reason(spark, store, small, tmp
     assert all(rank == 1 + sum(other > score for _, other in ranked) for rank, score in ranked)
     scores = TableStore(spark, store.root).read(jobs.ANOMALY_SCORES).where(F.col("anomaly_score") >= 0)
     assert scores.count() == Relations.over(spark, source).fact("trip_id").count()
+
+
+def test_scores_move_smoothly_with_the_size_of_the_peer_group(spark, tmp_path):
+    trips = [trip(f"2025-02-01 10:{n // 60:02d}:{n % 60:02d}") for n in range(400)]
+    for size in (18, 19, 20, 21):
+        trips += [trip(f"2025-02-01 10:{n:02d}", dolocationid=size, trip_distance=30.0) for n in range(size)]
+    queue = jobs.score_trip_anomalies(spark, write_source(tmp_path, trips), threshold=0.5)
+    scores = dict(rows(queue, "dropoff_location_id", "anomaly_score"))
+    assert list(scores) == [18, 19, 20, 21]
+    assert all(0 < scores[size] - scores[size + 1] < 0.3 for size in (18, 19, 20))

@@ -9,13 +9,13 @@ from math import nan
 import pytest
 from pyspark.sql import functions as F
 
-from hailstone.models import marts, star
+from hailstone.models import jobs, marts, star
 from hailstone.models.catalog import Relations
 from hailstone.models.staging import stage_trips
 from hailstone.models.validation import rejected_trips, validate_trips, validated_trips
 from hailstone.runtime import small_frame
-from hailstone.settings import DEFAULTS, TripLimits
-from tests.builders import raw_trips, rows, trip, write_source
+from hailstone.settings import RUN_DATE_VARIABLE, TripLimits
+from tests.builders import RUN, raw_trips, rows, trip, write_source
 from tests.comparing import assert_same_rows
 
 RULE_CASES = [
@@ -43,16 +43,16 @@ def test_each_record_passes_or_is_rejected_with_all_its_reasons(spark):
     records = [record | {"vendorid": n} for n, (record, _) in enumerate(RULE_CASES)]
     staged = stage_trips(raw_trips(spark, records))
     expected = list(enumerate(reason for _, reason in RULE_CASES))
-    rejected = rows(rejected_trips(staged, DEFAULTS), "vendor_id", "failed_rules")
+    rejected = rows(rejected_trips(staged, RUN), "vendor_id", "failed_rules")
     assert rejected == [(n, reason) for n, reason in expected if reason]
-    assert rows(validate_trips(staged, DEFAULTS), "vendor_id") == [n for n, reason in expected if not reason]
+    assert rows(validate_trips(staged, RUN), "vendor_id") == [n for n, reason in expected if not reason]
 
 
 def test_run_date_and_limits_are_parameters(spark):
     staged = stage_trips(raw_trips(spark, [trip("2025-02-01"), trip("2025-02-02", trip_distance=50.0)]))
-    assert validate_trips(staged, DEFAULTS).count() == 2
-    assert validate_trips(staged, replace(DEFAULTS, run_date=date(2025, 2, 1))).count() == 1
-    assert validate_trips(staged, replace(DEFAULTS, limits=TripLimits(miles_below=50))).count() == 1
+    assert validate_trips(staged, RUN).count() == 2
+    assert validate_trips(staged, replace(RUN, run_date=date(2025, 2, 1))).count() == 1
+    assert validate_trips(staged, replace(RUN, limits=TripLimits(miles_below=50))).count() == 1
 
 
 def test_staging_takes_any_case_extra_columns_and_older_layouts(spark):
@@ -77,7 +77,7 @@ def test_the_survivor_follows_the_order_and_not_the_input(spark, seed):
     pairs = [[trip(pulocationid=n, **each) for each in pair] for n, pair in enumerate(winner_and_loser)]
     records = [record for pair in pairs for record in pair * 2]
     random.Random(seed).shuffle(records)
-    survivors = validated_trips(stage_trips(raw_trips(spark, records)), DEFAULTS)
+    survivors = validated_trips(stage_trips(raw_trips(spark, records)), RUN)
     assert_same_rows(survivors.drop("trip_id"), stage_trips(raw_trips(spark, (pair[0] for pair in pairs))))
 
 
@@ -108,7 +108,7 @@ def test_airports_are_known_by_name_or_service_zone(spark):
 
 
 def test_the_calendar_leaves_out_its_end(spark):
-    days = rows(star.dim_dates(star.date_spine(spark, DEFAULTS.calendar_start, DEFAULTS.calendar_end)))
+    days = rows(star.dim_dates(star.date_spine(spark, RUN.calendar_start, RUN.calendar_end)))
     assert len(days) == 1096
     assert days[6] == (date(2024, 1, 7), 2024, 1, "January", 7, "Sunday", 7, True)
     assert days[-1] == (date(2026, 12, 31), 2026, 12, "December", 31, "Thursday", 4, False)
@@ -138,3 +138,14 @@ def test_marts_read_a_fact_that_is_stored_after_they_were_planned(spark, tmp_pat
     run["fct_trips"] = run["fct_trips"].where(F.col("pickup_date") == date(2025, 2, 1))
     assert run["daily_zone_performance"].count() == 1
     assert marts.daily_trip_totals(run.fact(*marts.DAILY_TOTAL_INPUTS)).count() == 1
+
+
+def test_no_job_assumes_a_run_date(spark, tmp_path, monkeypatch):
+    source = write_source(tmp_path, [trip(), trip("2025-06-01")])
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
+    assert jobs.stage_trips(spark, source).count() == 2
+    with pytest.raises(ValueError, match="run date"):
+        jobs.validated_trips(spark, source)
+    assert jobs.validated_trips(spark, source, RUN).count() == 1
+    monkeypatch.setenv(RUN_DATE_VARIABLE, "2025-06-01")
+    assert jobs.validated_trips(spark, source).count() == 2

@@ -12,9 +12,8 @@ from hailstone.audits import jobs as audits
 from hailstone.models.catalog import MODELS, Relations
 from hailstone.plans import build, ingest
 from hailstone.plans.dashboard import HEADLINES, publish_dashboard
-from hailstone.plans.refresh import loaded_relations
+from hailstone.quality import stored
 from hailstone.quality.checks import DataError
-from hailstone.settings import DEFAULTS
 from hailstone.sources.store import Table, TableStore
 from tests.builders import payload, response, rows, trip, trip_table, write_parquet, write_source
 
@@ -73,16 +72,39 @@ def test_the_command_line_runs_from_landed_files_to_the_dashboard(spark, store,
 
     finished = TableStore(spark, store.root)
     assert rows(finished.read(build.RUN_RESULTS), "status") == ["pass"] * 12
+    assert rows(finished.read(build.TEST_RESULTS).where("relation_rows > 0"), "status") == ["pass"] * 34
+    assert finished.read(stored.TEST_VIOLATIONS).isEmpty()
     assert rows(finished.read(HEADLINES), "trip_count", "heavy_rain_ratio", "snow_ratio") == [(2, 1.0, None)]
 
     later = spark.newSession()
     reopened = TableStore(later, store.root)
-    build.open_warehouse(loaded_relations(reopened, DEFAULTS), reopened)
+    build.open_warehouse(reopened)
     assert later.sql("SELECT * FROM intermediate__validated_trips").count() == 2
     summary = later.table("marts__daily_weather_trip_summary")
     assert rows(summary, "weather_condition") == ["Dry", "Heavy rain"]
 
 
+def test_the_command_line_changes_a_built_warehouse(spark, store, landing):
+    land_weather(landing)
+    land_trips(landing, "2025-03", [trip("2025-03-06")])
+    (landing / "draft.csv").write_text("id,borough,name,service\n1,North,Quay,Core\n2,North,Market,Core\n")
+
+    def month(name: str) -> list[str]:
+        return ["--landing", str(landing), "--months", name, name]
+
+    for command in (
+        ["ingest", *month("2025-02")],
+        ["build", "--untested", "--run-date", "2025-02-28"],
+        ["deliver", *month("2025-03"), "--run-date", "2025-03-31"],
+        ["backfill", *month("2025-01")],
+        ["rezone", "--draft", str(landing / "draft.csv"), "--effective", "2025-04-01"],
+    ):
+        assert main([*command, "--target", store.root]) == 0
+    mart = Relations.over(spark, store.root)["daily_zone_performance"]
+    days = [date(2025, 1, 31), date(2025, 2, 1), date(2025, 3, 5), date(2025, 3, 6)]
+    assert rows(mart, "pickup_date", "zone_name", "trip_count") == [(day, "Quay", 1) for day in days]
+
+
 def test_the_command_line_takes_other_file_names_and_a_longer_calendar(spark, store, landing):
     land_weather(landing)
     write_parquet(trip_table([trip("2027-01-05")]), landing / "trips" / "cabs-2027-01.parquet")

@@ -7,8 +7,11 @@ from math import nan
 
 import pytest
 
+from hailstone.functions.money import currency_of
+from hailstone.models.catalog import MODELS, ZONE_SEED, Relations
 from hailstone.models.staging import stage_trips
-from hailstone.quality import checks, currency, jobs, rules, runs
+from hailstone.plans import build
+from hailstone.quality import checks, currency, jobs, rules, runs, stored
 from hailstone.quality.contracts import MODEL_CONTRACTS
 from hailstone.quality.suite import DATA_TESTS
 from hailstone.runtime import small_frame
@@ -91,20 +94,84 @@ def test_only_a_missing_passenger_count_conflicts(spark):
     staged = {"staged": stage_trips(raw_trips(spark, records))}
     rule = rules.DuplicatesAgree("staged")
     assert rows(rule.violations(staged), "pickup_location_id") == [0, 3]
-    assert rule.failures(staged).first()[0] == 2
+    assert runs.run_checks(spark, staged, [rule])[0].failures == 2
 
 
 def test_a_column_in_another_currency_is_reported(spark, caplog):
     euros = currency.tag_currency(small_frame(spark, CLEAN, SCHEMA), ["amount"], "EUR")
-    assert currency.currency_of(currency.tag_currency(euros, ["amount"]), "amount") == "EUR"
+    assert currency_of(currency.tag_currency(euros, ["amount"]), "amount") == "EUR"
     assert "already tagged as EUR" in caplog.text
     assert runs.run_checks(spark, {"t": euros}, [rules.Money("t", "amount")])[0].failures == 2
+    fractions = currency.tag_currency(small_frame(spark, BROKEN, SCHEMA), ["amount"], "EUR")
+    assert rows(currency.check_money(fractions, ["amount"]), "currency") == ["USD", "USD"]
 
 
 def test_a_run_stores_its_verdict_and_the_violating_rows(spark, store, tmp_path):
     source = write_source(tmp_path, [trip(), trip(dolocationid=99)])
     jobs.run_data_tests(spark, source, store.root, suite=runs.by_relation(DATA_TESTS)["fct_trips"])
     finished = TableStore(spark, store.root)
-    (violation,) = finished.read(jobs.TEST_VIOLATIONS).collect()
+    (violation,) = finished.read(stored.TEST_VIOLATIONS).collect()
     assert finished.notes["verdict"] == "error"
     assert json.loads(violation.record) == {"dropoff_location_id": 99, "orphan_rows": 1}
+
+
+def relation_folders(store: TableStore) -> dict[str, list[str]]:
+    now = TableStore(store.spark, store.root)
+    return {name: now.folders(model.table) for name, model in MODELS.items()}
+
+
+def test_checks_catch_tables_that_drifted_and_leave_them_as_they_are(spark, store, tmp_path):
+    source, zone_mart = write_source(tmp_path, [trip(), trip("2025-02-02")]), MODELS["daily_zone_performance"]
+    build.publish_layers(Relations.over(spark, source), store)
+    store.publish(zone_mart.table, store.read(zone_mart.table).where("day(pickup_date) = 1"))
+    store.publish(ZONE_SEED, store.read(ZONE_SEED).union(store.read(ZONE_SEED).where("locationid = 3")))
+    before = relation_folders(store)
+
+    compared = jobs.check_reconciles(spark, source, store.root)
+    assert rows(compared, "mart_name", "mart_trips", "reconciles") == [
+        ("daily_weather_trip_summary", 2, True),
+        ("daily_zone_performance", 1, False),
+        ("hourly_demand_patterns", 2, True),
+    ]
+    jobs.run_data_tests(spark, source, store.root)
+    assert rows(TableStore(spark, store.root).read(build.TEST_RESULTS).where("status != 'pass'")) == [
+        ("daily_zone_performance", "reconciles", "*", 1, "error", 1),
+        ("stage_zones", "unique", "location_id", 1, "error", 4),
+        ("zone_lookup", "unique", "locationid", 1, "error", 4),
+    ]
+    assert relation_folders(store) == before
+
+
+def test_marts_that_a_gate_held_back_are_errors_and_stay_unpublished(spark, store, tmp_path):
+    source = write_source(tmp_path, [trip(pulocationid=99)])
+    build.build_with_test_gates(spark, source, store.root)
+    before = relation_folders(store)
+    held = {name for name, model in MODELS.items() if "fct_trips" in model.inputs}
+    for job in (jobs.run_data_tests, jobs.verify_model_contracts):
+        errors = rows(job(spark, source, store.root).where("status = 'error'"), "relation_name", "failures")
+        assert set(errors) == {("fct_trips", 1), *((name, None) for name in held)}
+    assert rows(jobs.check_reconciles(spark, source, store.root), "reconciles") == [False] * 3
+    assert relation_folders(store) == before and not any(before[name] for name in held)
+
+
+def test_models_inherit_their_currency_and_a_fare_in_euros_fails(spark, store, tmp_path):
+    source = write_source(tmp_path / "source", [])
+    in_euros = currency.tag_currency(raw_trips(spark, [trip()]), ["fare_amount"], "EUR")
+    in_euros.write.mode("overwrite").parquet(f"{source}/yellow_trips.parquet")
+    broken = jobs.verify_model_contracts(spark, source, store.root).where("status = 'error'")
+    assert rows(broken, "relation_name", "rule_kind") == [("fct_trips", "money"), ("stage_trips", "money")]
+
+    built = TableStore(spark, store.root)
+    carried = stored.verify_currencies(built)
+    assert Counter(rows(carried, "currency")) == {"USD": 35, "EUR": 5}
+    foreign = carried.where("currency = 'EUR'")
+    assert rows(foreign, "relation_name", "column_name", "max_amount", "status") == [
+        ("daily_zone_performance", "avg_fare_amount", 12, None),
+        ("enriched_trips", "fare_amount", 12, None),
+        ("fct_trips", "fare_amount", 12, "error"),
+        ("stage_trips", "fare_amount", 12, "error"),
+        ("validated_trips", "fare_amount", 12, None),
+    ]
+    assert rows(built.read(stored.CURRENCY_FINDINGS), "found") == ["EUR", "EUR"]
+    files = spark.read.parquet(*built.read(MODELS["daily_zone_performance"].table).inputFiles())
+    assert (currency_of(files, "total_revenue"), built.notes["currency_verdict"]) == ("USD", "error")

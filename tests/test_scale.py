@@ -4,12 +4,19 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hailstone.audits import jobs as audits
+from hailstone.models import jobs as models
 from hailstone.models.catalog import Relations
 from hailstone.models.validation import ROUTE
+from hailstone.operators.skew import join_hot_keys_apart, prefix_scan
 from hailstone.quality import jobs as quality
+from hailstone.quality.rules import Relationship
+from hailstone.quality.runs import violating_rows
+from hailstone.quality.suite import DATA_TESTS
 from hailstone.reports import jobs as reports
+from tests.builders import rows, trip, write_source
 from tests.comparing import assert_same_rows
 
 # HotSpot never compiles a method with more bytecode than this, and it then runs three times slower.
@@ -84,3 +91,45 @@ def test_one_scan_and_no_product_single_task_or_python(static, small, explain, j
     plan = explain(job(static, small))
     assert plan.count("yellow_trips.parquet") == 1
     assert not re.search("CartesianProduct|NestedLoop|SinglePartition|Python", plan)
+
+
+@pytest.mark.parametrize("job", [quality.duplicate_groups, audits.audit_window_ties])
+def test_duplicates_are_found_in_one_scan_and_counted_before_any_shuffle(static, small, explain, job):
+    static.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = explain(job(static, small))
+    assert plan.count("yellow_trips.parquet") == 1 and "Join" not in plan
+    assert "partial_count" in plan.rpartition("Exchange")[2]
+
+
+def test_one_scan_serves_all_references_of_the_fact(static, small, explain):
+    references = [rule for rule in DATA_TESTS if isinstance(rule, Relationship)]
+    plan = explain(violating_rows(static, Relations.over(static, small), references))
+    assert (len(references), plan.count("yellow_trips.parquet")) == (3, 1)
+
+
+def test_the_files_of_the_fact_follow_its_days_and_not_its_tasks(spark, store, tmp_path, explain):
+    in_many_tasks = spark.newSession()
+    in_many_tasks.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    source = write_source(tmp_path, [trip(f"2025-02-0{1 + n % 3} 10:{n:02d}") for n in range(60)])
+    files = models.fct_trips(in_many_tasks, source, store.root).inputFiles()
+    assert sorted(file.split("/")[-2] for file in files) == ["day=20250201", "day=20250202", "day=20250203"]
+
+    from_warehouse = reports.route_flows(spark, store.root)
+    assert "tpep_pickup_datetime" not in explain(from_warehouse)
+    assert rows(from_warehouse, "trip_count") == [60]
+
+
+def test_a_hot_key_is_joined_without_bringing_its_rows_together(static):
+    static.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keyed = static.range(3000, numPartitions=6).withColumn("key", F.expr("if(id % 3 = 0, 0, id)"))
+    joined = join_hot_keys_apart(keyed, keyed.groupBy("key").count().where("key != 1"), "key", "count")
+    assert rows(joined, "id") == [0, *range(2, 3000)]
+    assert max(rows(joined.groupBy(F.spark_partition_id()).count(), "count")) < 1000
+
+
+def test_a_prefix_scan_carries_each_group_across_ranges(static):
+    numbers = static.range(1, 200).withColumn("kind", F.when(F.col("id") % 10 == 0, "round"))
+    scanned = prefix_scan(numbers, ["id"], {"total": (F.sum, "id"), "last": (F.max, "id")}, ["kind"])
+    earlier = {n: [m for m in range(1, n) if (m % 10 == 0) == (n % 10 == 0)] for n in range(1, 200)}
+    expected = [(n, sum(before), max(before, default=0)) for n, before in earlier.items()]
+    assert rows(scanned, "id", "total", "last") == expected

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from hailstone.runtime import materialize, shared_folder, small_frame
+from hailstone.runtime import concurrently, materialize, materialize_result, shared_folder, small_frame
 from hailstone.sources.store import Table, TableStore, month_of, replace_table
 from tests.builders import rows
 
@@ -79,6 +79,19 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(Path(shared_folder(spark)).name in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_the_scratch_tables_behind_a_stored_result_are_released(spark):
+    files = []
+
+    def compute():
+        (step,) = concurrently(spark, [lambda: materialize(spark.range(3))])
+        files.extend(Path(name.removeprefix("file:")) for name in step.inputFiles())
+        assert files and all(file.exists() for file in files)
+        return step
+
+    assert rows(materialize_result(spark, compute), "id") == [0, 1, 2]
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

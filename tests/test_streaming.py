@@ -2,19 +2,22 @@
 
 from datetime import datetime
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from hailstone.incremental import merging
 from hailstone.incremental.trips import MERGED_FACT
 from hailstone.models.catalog import Relations
 from hailstone.models.star import fct_trips
-from hailstone.settings import DEFAULTS
+from hailstone.runtime import materialize, shared_folder
 from hailstone.sources.filesystem import FileSystem
-from hailstone.sources.store import TableStore
+from hailstone.sources.store import Table, TableStore
 from hailstone.streaming import demand, intake, marts
-from hailstone.streaming.feeds import Feed
+from hailstone.streaming.feeds import Feed, start_job
 from tests.builders import (
+    RUN,
     payload,
     response,
     response_table,
@@ -58,7 +61,7 @@ def stream(spark, store, tmp_path):
         feed = Feed(f"{tmp_path}/inbox")
         for number, batch in enumerate(BATCHES):
             write_parquet(trip_table(batch), tmp_path / "inbox" / f"{number}.parquet")
-            start(TableStore(spark, store.root), feed, settings=DEFAULTS).awaitTermination()
+            start(TableStore(spark, store.root), feed, settings=RUN).awaitTermination()
         return TableStore(spark, store.root)
 
     return run
@@ -89,15 +92,15 @@ def test_a_batch_replayed_after_its_commit_counts_once(
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(FileSystem, "create_text", commit_and_fail)
-        start(store, feed, DEFAULTS).awaitTermination()
+        start(store, feed, RUN).awaitTermination()
     restarted = TableStore(spark, store.root)
-    start(restarted, feed, DEFAULTS).awaitTermination()
+    start(restarted, feed, RUN).awaitTermination()
     assert rows(restarted.read(table), column) == expected
 
 
 def test_failure_rates_add_up_across_restarts(stream, rebuilt):
     counts = stream(intake.start_quality_monitor).read(intake.QUALITY_COUNTS)
-    assert_same_rows(counts, intake.failure_rates(rebuilt["stage_trips"], DEFAULTS))
+    assert_same_rows(counts, intake.failure_rates(rebuilt["stage_trips"], RUN))
     assert ("cutoff", 8, 2, True) in rows(counts, "rule_name", "rows_seen", "rows_failed", "is_alert")
 
 
@@ -141,5 +144,52 @@ def test_weather_may_come_before_or_after_its_trips(spark, store, tmp_path):
     feeds = Feed(f"{tmp_path}/trips"), Feed(f"{tmp_path}/weather")
     for number, (kind, table, expected) in enumerate(arrivals):
         write_parquet(table, tmp_path / kind / f"{number}.parquet")
-        marts.start_weather_mart(store, *feeds, zone_frame(spark), DEFAULTS).awaitTermination()
+        marts.start_weather_mart(store, *feeds, zone_frame(spark), RUN).awaitTermination()
         assert rows(store.read(marts.WEATHER_MART), "weather_condition", "trip_count") == expected
+
+
+@pytest.mark.parametrize(
+    ("start", "table"),
+    [(demand.start_busy_spells, demand.BUSY_SPELLS), (demand.start_sliding_demand, demand.DEMAND_WINDOWS)],
+)
+def test_late_trips_leave_the_files_of_other_days_alone(store, tmp_path, start, table):
+    files = []
+    for number, batch in enumerate([[trip("2025-02-02 10:00")], [trip("2020-03-08 10:00"), trip()]]):
+        write_parquet(trip_table(batch), tmp_path / "inbox" / f"{number}.parquet")
+        start(store, Feed(f"{tmp_path}/inbox"), RUN).awaitTermination()
+        files.append(set(store.read(table).inputFiles()))
+    assert files[0] and files[0] < files[1]
+
+
+def test_a_late_trip_finds_the_spell_that_runs_through_its_whole_day(store, tmp_path):
+    unbroken = [trip(f"2025-02-0{1 + n // 96} {n // 4 % 24:02d}:{n % 4 * 15:02d}") for n in range(90, 200)]
+    for number, batch in enumerate([unbroken, [trip("2025-02-02 12:01")]]):
+        write_parquet(trip_table(batch), tmp_path / "inbox" / f"{number}.parquet")
+        demand.start_busy_spells(store, Feed(f"{tmp_path}/inbox"), RUN).awaitTermination()
+    assert rows(store.read(demand.BUSY_SPELLS), "trip_count") == [111]
+
+
+def test_a_job_that_has_lost_its_checkpoint_fails_instead_of_skipping_files(store, tmp_path):
+    feed, checkpoint = Feed(f"{tmp_path}/inbox"), Path(store.root, "_streams", "staging")
+    write_parquet(trip_table([trip()]), tmp_path / "inbox" / "0.parquet")
+    intake.start_staging(store, feed, RUN).awaitTermination()
+    checkpoint.rename(checkpoint.with_name("mislaid"))
+    write_parquet(trip_table([trip("2025-02-02")]), tmp_path / "inbox" / "1.parquet")
+    with pytest.raises(StreamingQueryException, match="lost or reset"):
+        intake.start_staging(store, feed, RUN).awaitTermination()
+
+
+def test_many_batches_leave_few_folders_and_no_scratch_tables(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr(merging, "MOST_FOLDERS_PER_PERIOD", 3)
+    for number in range(9):
+        write_parquet(trip_table([trip(pulocationid=number)]), tmp_path / "inbox" / f"{number}.parquet")
+    feed, table = Feed(f"{tmp_path}/inbox", files_per_batch=1), Table("layer/records")
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    scratch = set(shared.glob("scratch-*"))
+
+    def append(batch):
+        store.append(table, materialize(batch))
+
+    start_job(store, "appends", feed, feed.read(spark), append, [table]).awaitTermination()
+    assert rows(store.read(table), "pulocationid") == list(range(9)) and len(store.folders(table)) <= 3
+    assert set(shared.glob("scratch-*")) == scratch
