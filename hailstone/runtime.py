@@ -47,24 +47,25 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="hailstone-")
+        local = os.path.realpath(tempfile.gettempdir())
+        folder, _ = FileSystem(spark, local).make_scratch_folder(local)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under the shared one, which lasts as long as the application or the scope."""
+def scratch_folder(spark: SparkSession, scoped: bool = True) -> str:
+    """Make a new folder under the shared one. It lasts until the ``scratch_scope`` or application ends."""
     shared = shared_folder(spark)
     folder, remove = FileSystem(spark, shared).make_scratch_folder(shared)
-    if scope := _scope.get():
+    if scoped and (scope := _scope.get()):
         scope.callback(remove)
     return folder
 

@@ -17,6 +17,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme, so that it means the same to readers other than Spark's."""
+        return self._hadoop.makeQualified(self._path(path)).toString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of the entries of ``folder``; none if it doesn't exist."""
         if not self.exists(folder):

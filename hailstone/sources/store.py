@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hailstone.runtime import concurrently, shared_folder
+from hailstone.runtime import concurrently, scratch_folder
 from hailstone.sources.filesystem import FileSystem
 
 log = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ def months_of(dates: Iterable[date]) -> set[str]:
 
 
 class TableStore:
-    """The tables published under ``root``; without one, in a new folder under the shared folder.
+    """The tables published under ``root``; without one, in a folder that lasts for the application.
 
     Methods that take ``**partitions`` select by partition values, as in ``month=["202503"]``.
     ``notes`` holds small JSON values, such as progress, that are committed with the tables.
@@ -85,7 +85,7 @@ class TableStore:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or f"{shared_folder(spark)}/warehouse-{uuid4().hex}").rstrip("/")
+        self.root = (root or scratch_folder(spark, scoped=False)).rstrip("/")
         self._files = FileSystem(spark, self.root)
         self._in_transaction = False
         self._load_manifest()
