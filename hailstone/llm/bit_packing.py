@@ -52,6 +52,7 @@ def write_packed_tokens(
     ignored. An empty table gives an empty index. An existing data set is never replaced.
     """
     spark = docs.sparkSession
+    folder = FileSystem(spark, folder).qualified(folder)
     if FileSystem(spark, folder).exists(f"{folder}/index"):
         raise FileExistsError(f"{folder} already holds a data set")
     bits = max(1, vocabulary.largest_id().bit_length())
@@ -82,6 +83,7 @@ def read_packed_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
     ``ids`` holds little-endian unsigned 32-bit integers.
     """
+    folder = FileSystem(spark, folder).qualified(folder)
 
     def read(batches: Batches) -> Batches:
         for entry in rows_of(batches):

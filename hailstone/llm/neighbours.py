@@ -116,9 +116,10 @@ def _ids_and_vectors(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), components.reshape(len(rows), -1)
 
 
-def _narrowed(vectors: np.ndarray, axis: int | None = None) -> np.ndarray:
-    """Single precision steers the search; scaling keeps its products from overflowing."""
-    return (vectors / np.abs(vectors).max(axis=axis, keepdims=True)).astype(np.float32)
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """Single precision steers the search. Sizes are taken relative to the median, within its range."""
+    sizes = np.abs(vectors).max(axis=1, keepdims=True)
+    return (vectors / sizes * (sizes / np.median(sizes)).clip(1e-12, 1e12)).astype(np.float32)
 
 
 def _search_shard(visit: dict, k: int, beam: int | None) -> Iterator[pa.RecordBatch]:
@@ -132,7 +133,7 @@ def _search_shard(visit: dict, k: int, beam: int | None) -> Iterator[pa.RecordBa
         if beam is None:
             query, node = _true_best(queries, vectors, k + 1)
         else:
-            found = graph.search(_narrowed(queries, axis=1), max(beam, k + 1))
+            found = graph.search(_narrowed(queries), max(beam, k + 1))
             query, node = np.nonzero(found != NO_NODE)[0], found[found != NO_NODE]
         score = np.zeros(len(node))
         for component in range(visit["dimension"]):

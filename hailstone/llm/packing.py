@@ -133,7 +133,7 @@ def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0)
 
 
 def _deal_into_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
-    """Choose a ``pool`` by each row's hash; a row repeated beyond a pool's size takes several."""
+    """Choose a ``pool`` by each row's hash; a row repeated beyond a pool's size, also by its partition."""
     hashed = texts.withColumn("lot", F.xxhash64("doc_id", "text"))
     sizes = materialize(
         hashed.groupBy("lot").agg(
@@ -143,9 +143,8 @@ def _deal_into_pools(texts: DataFrame, pool_bytes: int) -> DataFrame:
     total = sizes.agg(F.sum("bytes")).first()[0] or 1
     pools = math.ceil(total / pool_bytes)
     heavy = sizes.where((F.col("copies") > 1) & (F.col("bytes") > max(pool_bytes, total / MOST_SPREAD_ROWS)))
-    spreads = heavy.select("lot", F.ceil(F.col("bytes") / pool_bytes).alias("spread"))
-    salt = F.coalesce(F.pmod(F.xxhash64(F.monotonically_increasing_id()), "spread"), F.lit(0))
+    salt = F.when(F.isnotnull("copies"), F.spark_partition_id()).otherwise(0)
     pool = F.pmod(F.pmod("lot", F.lit(pools)) + salt, F.lit(pools)).cast("int")
-    dealt = hashed.join(F.broadcast(spreads), "lot", "left").select("doc_id", "text", pool.alias("pool"))
+    dealt = hashed.join(F.broadcast(heavy), "lot", "left").select("doc_id", "text", pool.alias("pool"))
     tasks = max(min(pools, 2 * shuffle_width(texts.sparkSession)), math.ceil(pools / MOST_POOLS_PER_TASK))
     return dealt.repartitionById(tasks, "pool")

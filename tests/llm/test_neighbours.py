@@ -18,6 +18,7 @@ SHAPES = {
     "scattered": lambda chance, noise: noise,
     "clustered": lambda chance, noise: chance.choice(noise[:15], 3000) + noise / 10,
     "of many lengths": lambda chance, noise: noise * chance.lognormal(size=(3000, 1)),
+    "with a giant": lambda chance, noise: np.vstack([noise[:-1], noise[-1] * 1e35]),
 }
 
 
