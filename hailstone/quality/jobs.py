@@ -22,7 +22,7 @@ from hailstone.plans.build import publish_layers
 from hailstone.quality import checks, currency, rules, runs, stored
 from hailstone.quality.contracts import MODEL_CONTRACTS, declared
 from hailstone.quality.suite import DATA_TESTS, NON_NEGATIVE_AMOUNTS, REQUIRED_TRIP_COLUMNS
-from hailstone.runtime import materialize, scratch_scope
+from hailstone.runtime import materialize
 from hailstone.settings import Settings
 from hailstone.sources.store import TableStore
 
@@ -53,13 +53,8 @@ def run_data_tests(
 ) -> DataFrame:
     """Run every data test on the warehouse; store the outcomes, the violations and the verdict."""
     store = TableStore(spark, target)
-    if _has_relations(store):
-        return stored.run_suite(store, suite).drop("relation_rows")
-    with scratch_scope():
-        run = Relations.over(spark, source, settings)
-        run["validated_trips"] = materialize(run["validated_trips"])
-        publish_layers(run, store, [name for name, model in MODELS.items() if not model.is_view])
-        return stored.run_suite(store, suite, run).drop("relation_rows")
+    just_built = _build_if_empty(store, source, settings) and not TableStore.exists(spark, source)
+    return stored.run_suite(store, suite, count_rows=False, just_built=just_built)
 
 
 def verify_model_contracts(
@@ -73,7 +68,9 @@ def verify_model_contracts(
 
     One finding per broken rule is stored, together with the verdict.
     """
-    return stored.verify_contracts(_warehouse(spark, source, target, settings), contracts)
+    store = TableStore(spark, target)
+    _build_if_empty(store, source, settings)
+    return stored.verify_contracts(store, contracts)
 
 
 def check_not_null(spark: SparkSession, source: str) -> DataFrame:
@@ -139,7 +136,9 @@ def check_reconciles(
     spark: SparkSession, source: str, target: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
     """The trips and revenue of each stored mart against the stored fact's. A missing mart is empty."""
-    run = Relations.as_stored(_warehouse(spark, source, target, settings))
+    store = TableStore(spark, target)
+    _build_if_empty(store, source, settings)
+    run = Relations.as_stored(store)
     if "fct_trips" in run.unpublished():
         raise FileNotFoundError(f"the warehouse in {target} has no fact to reconcile with")
     marts = {name: run[name].where(F.lit(name not in run.unpublished())) for name in _AGGREGATE_MARTS}
@@ -202,15 +201,11 @@ def check_money(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def _warehouse(spark: SparkSession, source: str, target: str | None, settings: Settings | None) -> TableStore:
-    store = TableStore(spark, target)
-    if not _has_relations(store):
-        publish_layers(Relations.over(spark, source, settings), store)
-    return store
-
-
-def _has_relations(store: TableStore) -> bool:
-    return any(model.table in store for model in MODELS.values())
+def _build_if_empty(store: TableStore, source: str, settings: Settings | None) -> bool:
+    is_empty = not any(model.table in store for model in MODELS.values())
+    if is_empty:
+        publish_layers(Relations.over(store.spark, source, settings), store)
+    return is_empty
 
 
 def _per_relation(run: Relations, wanted: Sequence[rules.Rule], check: Callable[..., DataFrame]) -> DataFrame:

@@ -15,6 +15,7 @@ from hailstone.models.catalog import MODELS, Relations
 from hailstone.operators.frames import union_by_name
 from hailstone.plans.build import TEST_RESULTS
 from hailstone.quality import runs
+from hailstone.quality.checks import check_unique
 from hailstone.quality.contracts import MODEL_CONTRACTS, declared
 from hailstone.quality.currency import currency_summary, money_columns
 from hailstone.quality.rules import ERROR, PASS, Money, Rule
@@ -28,21 +29,23 @@ CURRENCY_FINDINGS = Table("results/currency_findings")
 
 
 def run_suite(
-    store: TableStore, suite: Sequence[Rule] = DATA_TESTS, run: Relations | None = None
+    store: TableStore, suite: Sequence[Rule] = DATA_TESTS, count_rows: bool = True, just_built: bool = False
 ) -> DataFrame:
     """Run data tests; store their violating rows, their outcomes and the verdict; return the outcomes.
 
-    Each outcome has the size of its relation in ``relation_rows``. A build that has just ended may
-    pass its ``run``, to have what it computed tested without computing it again.
+    With ``count_rows``, each outcome has the size of its relation in ``relation_rows``. If the warehouse
+    was ``just_built``, the trips that the build de-duplicated are tested without doing that again.
     """
     with scratch_scope(), store.transaction():
-        run = run or _opened_for(store, suite)
+        run = _opened_for(store, suite, just_built)
         outcomes = runs.record_checks(store, TEST_VIOLATIONS, run, suite, run.unpublished())
-        tested = sorted(runs.by_relation(suite).keys() - run.unpublished())
-        sizes = zip(tested, concurrently(store.spark, [run[name].count for name in tested]))
-        rows = small_frame(store.spark, sizes, "relation_name string, relation_rows bigint")
         store.notes["verdict"] = runs.report("data tests", outcomes)
-        results = runs.outcome_frame(store.spark, outcomes).join(rows, "relation_name", "left")
+        results = runs.outcome_frame(store.spark, outcomes)
+        if count_rows:
+            tested = sorted(runs.by_relation(suite).keys() - run.unpublished())
+            sizes = zip(tested, concurrently(store.spark, [run[name].count for name in tested]))
+            rows = small_frame(store.spark, sizes, "relation_name string, relation_rows bigint")
+            results = results.join(rows, "relation_name", "left")
         return store.replace(TEST_RESULTS, results.coalesce(1))
 
 
@@ -94,12 +97,16 @@ def verify_currencies(store: TableStore) -> DataFrame:
     return carried.join(judged.drop("declared", "found"), ["relation_name", "column_name"], "left")
 
 
-def _opened_for(store: TableStore, suite: Sequence[Rule]) -> Relations:
-    """The warehouse with its de-duplicating view computed once, as far as ``suite`` reads it."""
+def _opened_for(store: TableStore, suite: Sequence[Rule], just_built: bool) -> Relations:
+    """The warehouse with its de-duplicating view computed at most once, as far as ``suite`` reads it."""
     run = Relations.as_stored(store)
-    read = [each for rule in suite for each in rule.reads()]
+    read = {each for rule in suite for each in rule.reads()}
+    wanted = {column for relation, column in read if relation == "validated_trips"}
     if any(relation == "enriched_trips" for relation, _ in read):
         run["validated_trips"] = materialize(run["validated_trips"])
-    elif wanted := [name for name in run["validated_trips"].columns if ("validated_trips", name) in read]:
-        run["validated_trips"] = materialize(run["validated_trips"].select(*wanted))
+    elif just_built and wanted == {"trip_id"} and check_unique(run["zone_lookup"], "locationid").isEmpty():
+        # The fact has each of the view's ids as often as the view, unless a zone is listed twice.
+        run["validated_trips"] = run["fct_trips"].select("trip_id")
+    elif present := [name for name in run["validated_trips"].columns if name in wanted]:
+        run["validated_trips"] = materialize(run["validated_trips"].select(*present))
     return run

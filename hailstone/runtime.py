@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from hailstone.sources.filesystem import FileSystem
 
-CONCURRENT_ACTIONS = 8
+CONCURRENT_ACTIONS = 12
 
 T = TypeVar("T")
 
@@ -35,6 +35,7 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", cores)
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
         .config("spark.sql.files.openCostInBytes", "512k")
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", 10_000)
         .config("spark.sql.codegen.cache.maxEntries", 2000)

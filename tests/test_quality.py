@@ -133,11 +133,10 @@ def test_checks_catch_tables_that_drifted_and_leave_them_as_they_are(spark, stor
         ("daily_zone_performance", 1, False),
         ("hourly_demand_patterns", 2, True),
     ]
-    jobs.run_data_tests(spark, source, store.root)
-    assert rows(TableStore(spark, store.root).read(build.TEST_RESULTS).where("status != 'pass'")) == [
-        ("daily_zone_performance", "reconciles", "*", 1, "error", 1),
-        ("stage_zones", "unique", "location_id", 1, "error", 4),
-        ("zone_lookup", "unique", "locationid", 1, "error", 4),
+    assert rows(jobs.run_data_tests(spark, source, store.root).where("status != 'pass'")) == [
+        ("daily_zone_performance", "reconciles", "*", 1, "error"),
+        ("stage_zones", "unique", "location_id", 1, "error"),
+        ("zone_lookup", "unique", "locationid", 1, "error"),
     ]
     assert relation_folders(store) == before
 
