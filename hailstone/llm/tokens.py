@@ -4,6 +4,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,9 @@ from hailstone.llm.arrays import list_array, offsets_of, text_slices
 from hailstone.llm.tasks import map_column
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 2 << 20
-REMEMBERED_WORDS = 500_000
+SLICE_BYTES = 4 << 20
+WORDS_PER_CALL = 256
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_WORD = 64
 
 _SPACING_PROBE = " It's  two\tWORDS,\n\nor 12 \x0b\x0c\r ́e ΟΔΟΣ - 語. "
@@ -67,27 +69,52 @@ class _Encoder:
         self._tokenizer = tokenizer
         self._known: dict[str, bytes] = {}
         self._by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
+        vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
+        self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
+        if mark and not tokenizer.model.unk_token and self._ids("a.") == self._ids("a ."):
+            self._is_marked[[number for token, number in vocabulary.items() if token.endswith(mark)]] = True
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if not self._by_word:
             return _ragged([self._ids(text) for text in texts.to_pylist()])
         split = pc.ascii_split_whitespace(texts)
         coded = split.values.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids, offsets = _ragged([self._known.get(word) or self._learn(word) for word in distinct])
+        ids, offsets = _ragged(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()))
         spelled = list_array(ids, offsets).take(coded.indices)
         return spelled.values.to_numpy(), spelled.offsets.take(split.offsets).to_numpy().astype(np.int64)
 
-    def _learn(self, word: str) -> bytes:
-        ids = self._ids(word)
+    def _look_up(self, words: list[str]) -> list[bytes]:
+        found = list(map(self._known.get, words))
+        new = [word for word, ids in zip(words, found) if ids is None]
+        learned = {}
+        if self._is_marked.any():
+            plain = [word for word in new if word.rstrip(".,;:!?").isalpha()]
+            for first in range(0, len(plain), WORDS_PER_CALL):
+                learned |= self._encode_together(plain[first : first + WORDS_PER_CALL])
+        learned |= {word: self._ids(word) for word in new if word not in learned}
         if len(self._known) >= REMEMBERED_WORDS:
-            self._known.clear()
-        if len(word) <= LONGEST_REMEMBERED_WORD:
-            self._known[word] = ids
-        return ids
+            # The frequent words were met early.
+            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
+        self._known |= {word: ids for word, ids in learned.items() if len(word) <= LONGEST_REMEMBERED_WORD}
+        return [learned[word] if ids is None else ids for word, ids in zip(words, found)]
+
+    def _encode_together(self, words: list[str]) -> dict[str, bytes]:
+        """Encode words of letters in one call, and part them at the tokens that mark the end of a word.
+
+        Letters give at least one such token, and closing punctuation another. If there are more than
+        that in all, it is open whose they are, and nothing is returned.
+        """
+        encoded = self._ids(" ".join(words))
+        marks = np.flatnonzero(self._is_marked[np.frombuffer(encoded, ID_TYPE)])
+        expected = np.cumsum([2 - word.isalpha() for word in words])
+        if len(marks) != expected[-1]:
+            return {}
+        ends = ((marks[expected - 1] + 1) * ID_TYPE.itemsize).tolist()
+        return {word: encoded[begin:end] for word, begin, end in zip(words, [0, *ends], ends)}
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, ID_TYPE).tobytes()
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, ID_TYPE).tobytes()
 
 
 def _ragged(encoded: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
