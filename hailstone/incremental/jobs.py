@@ -6,6 +6,7 @@ other mart that the target holds follows the fact in the same commit.
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from hailstone.sources.store import Table, TableStore
 log = logging.getLogger(__name__)
 
 CHANGE_LOG = Table("results/fact_changes")
+UPKEEP_STEPS = ("build", "backfill", "delivery", "weather", "run_date")
 
 _FOR_FACT = ("zone_lookup", "fct_trips")
 _FOR_ZONE_MART = (*_FOR_FACT, "dim_zones", "daily_zone_performance")
@@ -110,25 +112,38 @@ def maintain_warehouse(
 
     Returns the three marts as they stood after each ``step_name``, to show what that step changed.
     """
-    run, store = Relations.over(spark, source, settings), TableStore(spark, target)
-    next_run = run.settings.run_date + timedelta(days_to_next_run)
-    steps = {
-        "build": lambda: publish_layers(run, store),
-        "backfill": lambda: warehouse.backfill(store, run.source("trips_archive")),
-        "delivery": lambda: warehouse.apply_delivery(store, run.source("trips_incoming")),
-        "weather": lambda: warehouse.revise_weather(store, run.source("weather_responses")),
-        "run_date": lambda: warehouse.move_run_date(store, next_run),
-    }
-    states = []
-    for name, step in steps.items():
-        step()
-        if name == "build":
-            warehouse.reconcile(store)
-        states += [_mart_state(store, name, mart) for mart in (ZONE_MART, WEATHER_MART, HOURLY_MART)]
+    settings = settings or Settings.from_environment()
+    next_run = replace(settings, run_date=settings.run_date + timedelta(days_to_next_run))
+    target, states = target or TableStore(spark).root, []
+    for step in UPKEEP_STEPS:
+        store = run_upkeep_step(spark, source, target, step, next_run if step == "run_date" else settings)
+        states += [_mart_state(store, step, mart) for mart in (ZONE_MART, WEATHER_MART, HOURLY_MART)]
     shown = ["step_name", "mart_name", *_MART_GRAINS, *DAILY_FIGURES, "weather_condition"]
     return union_by_name(states).select(*shown)
 
 
+def run_upkeep_step(
+    spark: SparkSession, source: str, target: str, step: str, settings: Settings
+) -> TableStore:
+    """One of the ``UPKEEP_STEPS`` for the run date of ``settings``. Repeating it changes no row."""
+    if step not in UPKEEP_STEPS:
+        raise ValueError(f"{step!r} is not one of {UPKEEP_STEPS}")
+    if step == "build":
+        store = TableStore(spark, target)
+        with store.transaction():
+            publish_layers(Relations.over(spark, source, settings), store)
+            warehouse.reconcile(store)
+        return store
+    run, store = _opened(spark, source, target, settings, MODELS)
+    if step == "backfill":
+        warehouse.backfill(store, run.source("trips_archive"))
+    elif step == "delivery":
+        warehouse.apply_delivery(store, run.source("trips_incoming"))
+    elif step == "weather":
+        warehouse.revise_weather(store, run.source("weather_responses"))
+    return store
+
+
 def _mart_state(store: TableStore, step: str, mart: Table) -> DataFrame:
     labels = {"step_name": F.lit(step), "mart_name": F.lit(mart.name.removeprefix("marts/"))}
     return store.read(mart).withColumnRenamed("date_day", "pickup_date").withColumns(labels)
@@ -137,7 +152,7 @@ def _mart_state(store: TableStore, step: str, mart: Table) -> DataFrame:
 def _opened(
     spark: SparkSession, source: str, target: str | None, settings: Settings | None, needed: Collection[str]
 ) -> tuple[Relations, TableStore]:
-    """The run over ``source``, and the target with the ``needed`` tables as of that run's date."""
+    """The run over ``source``, and the target with the ``needed`` tables, moved on to a later run date."""
     run, store = Relations.over(spark, source, settings), TableStore(spark, target)
     if FACT not in store:
         stale = [name for name, model in MODELS.items() if model.table in store]

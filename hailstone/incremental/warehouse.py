@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.keys import fingerprint
 from hailstone.functions.money import USD, currency_of
-from hailstone.incremental.merging import distinct_dates, falls_on, read_dates, replace_dates
+from hailstone.incremental.merging import compact, distinct_dates, falls_on, read_dates, replace_dates
 from hailstone.incremental.weather import WEATHER_DAYS, upsert_responses
 from hailstone.models import marts, star
 from hailstone.models.catalog import (
@@ -36,6 +36,7 @@ from hailstone.quality.checks import require_reconciled
 from hailstone.runtime import concurrently
 from hailstone.sources.store import Table, TableStore, days_of, month_of, within
 from hailstone.sources.trip_files import with_load_time
+from hailstone.sources.weather import UNUSABLE_RESPONSES
 
 log = logging.getLogger(__name__)
 
@@ -109,6 +110,8 @@ def revise_weather(store: TableStore, responses: DataFrame) -> list[date]:
     run, observation = Relations.as_stored(store), ["observation_date", *WEATHER_MEASURES]
     with store.transaction():
         upsert_responses(store, responses)
+        for growing in (WEATHER_DAYS, UNUSABLE_RESPONSES):
+            compact(store, growing)
         fetched = store.read(WEATHER_DAYS).where(F.col("site") == run.settings.weather_site)
         news = fetched.select(*observation).subtract(run["stage_weather"].select(*observation))
         if dates := distinct_dates(news, "observation_date"):

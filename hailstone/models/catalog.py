@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hailstone.models import marts, staging, star, validation
 from hailstone.runtime import materialize
 from hailstone.settings import Settings
+from hailstone.sources.filesystem import FileSystem
 from hailstone.sources.store import Table, TableStore, day_of, month_of
 from hailstone.sources.tables import read_table
 
@@ -116,6 +117,12 @@ MODELS = {
 }
 
 
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` holds a store, and no raw trips beside it."""
+    raw_trips = f"{folder}/yellow_trips.parquet"
+    return TableStore.exists(spark, folder) and not FileSystem(spark, folder).exists(raw_trips)
+
+
 def mark_untested(store: TableStore) -> None:
     """Call this when tables change, so that no earlier verdict seems to cover the new rows."""
     store.notes.update(verdict=UNTESTED, contract_verdict=UNTESTED, currency_verdict=UNTESTED)
@@ -146,8 +153,8 @@ class Relations:
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str, settings: Settings | None = None) -> "Relations":
-        """The relations over a folder of source tables; or, if it holds a warehouse, as stored there."""
-        if not TableStore.exists(spark, folder):
+        """The relations over a folder of source tables; or, if it is a warehouse, as stored there."""
+        if not is_warehouse(spark, folder):
             return cls(spark, settings, folder)
         run = cls.as_stored(TableStore(spark, folder))
         if settings not in (None, run.settings):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.functions.codes import PAYMENT_TYPES, RATE_CODES, VENDORS
-from hailstone.models.catalog import MODELS, Relations
+from hailstone.models.catalog import MODELS, Relations, is_warehouse
 from hailstone.models.staging import MONEY_COLUMNS
 from hailstone.models.validation import RIDE_KEY, TRIP_KEY, trip_id
 from hailstone.operators.frames import union_by_name
@@ -53,7 +53,7 @@ def run_data_tests(
 ) -> DataFrame:
     """Run every data test on the warehouse; store the outcomes, the violations and the verdict."""
     store = TableStore(spark, target)
-    just_built = _build_if_empty(store, source, settings) and not TableStore.exists(spark, source)
+    just_built = _build_if_empty(store, source, settings) and not is_warehouse(spark, source)
     return stored.run_suite(store, suite, count_rows=False, just_built=just_built)
 
 
