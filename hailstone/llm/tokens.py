@@ -4,7 +4,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +17,7 @@ from hailstone.llm.tasks import map_column
 ID_TYPE = np.dtype("<u4")
 SLICE_BYTES = 4 << 20
 WORDS_PER_CALL = 256
-REMEMBERED_WORDS = 1_000_000
-LONGEST_REMEMBERED_WORD = 64
+REMEMBERED_BYTES = 14 << 20
 
 _SPACING_PROBE = " It's  two\tWORDS,\n\nor 12 \x0b\x0c\r ́e ΟΔΟΣ - 語. "
 
@@ -50,7 +48,8 @@ class Vocabulary:
         """
         encoder = _encoder(self.path, self.specials_as_text)
         for rows in text_slices(texts, SLICE_BYTES):
-            ids, offsets = encoder.encode(texts[rows].fill_null(""))
+            ids, offsets = encoder.encode(texts[rows].fill_null("").cast(pa.string()))
+            pa.default_memory_pool().release_unused()
             yield rows, np.insert(ids, offsets[1:], self.end_id), np.diff(offsets) + 1
 
     def count(self, text: Column) -> Column:
@@ -67,7 +66,7 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._known: dict[str, bytes] = {}
+        self._words, self._spellings = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
         self._by_word = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
         vocabulary, mark = tokenizer.get_vocab(), getattr(tokenizer.model, "end_of_word_suffix", None)
         self._is_marked = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -79,24 +78,29 @@ class _Encoder:
             return _ragged([self._ids(text) for text in texts.to_pylist()])
         split = pc.ascii_split_whitespace(texts)
         coded = split.values.dictionary_encode()
-        ids, offsets = _ragged(self._look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist()))
-        spelled = list_array(ids, offsets).take(coded.indices)
+        spelled = self._look_up(coded.dictionary).take(coded.indices)
         return spelled.values.to_numpy(), spelled.offsets.take(split.offsets).to_numpy().astype(np.int64)
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        new = [word for word, ids in zip(words, found) if ids is None]
-        learned = {}
+    def _look_up(self, distinct: pa.Array) -> pa.ListArray:
+        met = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[met[met >= 0]] = np.flatnonzero(met >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(met) + np.arange(len(new))
+        words = pa.concat_arrays([self._words, new])
+        spellings = pa.concat_arrays([self._spellings, self._spell(new.to_pylist())])
+        # The words that were met first stay, and the frequent ones are among them.
+        staying = next(text_slices(words, REMEMBERED_BYTES))
+        self._words, self._spellings = words[staying], spellings[staying]
+        return spellings.take(places)
+
+    def _spell(self, words: list[str]) -> pa.ListArray:
+        together = {}
         if self._is_marked.any():
-            plain = [word for word in new if word.rstrip(".,;:!?").isalpha()]
+            plain = [word for word in words if word.rstrip(".,;:!?").isalpha()]
             for first in range(0, len(plain), WORDS_PER_CALL):
-                learned |= self._encode_together(plain[first : first + WORDS_PER_CALL])
-        learned |= {word: self._ids(word) for word in new if word not in learned}
-        if len(self._known) >= REMEMBERED_WORDS:
-            # The frequent words were met early.
-            self._known = dict(islice(self._known.items(), REMEMBERED_WORDS * 3 // 4))
-        self._known |= {word: ids for word, ids in learned.items() if len(word) <= LONGEST_REMEMBERED_WORD}
-        return [learned[word] if ids is None else ids for word, ids in zip(words, found)]
+                together |= self._encode_together(plain[first : first + WORDS_PER_CALL])
+        return list_array(*_ragged([together.get(word) or self._ids(word) for word in words]))
 
     def _encode_together(self, words: list[str]) -> dict[str, bytes]:
         """Encode words of letters in one call, and part them at the tokens that mark the end of a word.
