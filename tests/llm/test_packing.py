@@ -66,7 +66,7 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark, vocabular
 
 
 def test_a_row_that_is_repeated_very_often_is_spread_over_pools(spark, vocabulary):
-    docs = documents(spark, [(1, prose(1, 10))] * 2000)
+    docs = documents(spark, [(1, prose(1, 10))] * 2000).repartition(20)
     found = rows(pack_documents(docs, vocabulary, pool_bytes=40_000), "sequence_id", "length", "doc_tokens")
     assert sum(length for _, length, _ in found) == 2000 * found[0][2]
     assert max(Counter(sequence_id >> 32 for sequence_id, _, _ in found).values()) < 500
