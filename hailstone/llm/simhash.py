@@ -72,8 +72,10 @@ def near_duplicate_groups(
 def keep_representatives(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of its ``near_duplicate_groups``, even if that row is repeated."""
     chosen = groups.where("is_representative").select("key").distinct()
-    rows = set_aside(docs, key=row_key(), variant=F.xxhash64(F.struct("*").cast("string")))
-    return restore(deduplicate(rows, ["key"], ["variant"]).join(chosen, "key", "left_semi"), docs)
+    # With keys of exactly one type, the join's partitioning serves the ranking too: texts move once.
+    key = row_key().cast(chosen.schema["key"].dataType)
+    rows = set_aside(docs, key=key, variant=F.xxhash64(F.struct("*").cast("string")))
+    return restore(deduplicate(rows.join(chosen, "key"), ["key"], ["variant"]), docs)
 
 
 def shingle_hashes(tokens: Column, size: int) -> Column:

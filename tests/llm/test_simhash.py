@@ -2,16 +2,18 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from hailstone.llm import jobs
 from hailstone.llm.bk_trees import Forest, hamming
+from hailstone.llm.documents import row_key
 from hailstone.llm.simhash import (
     close_fingerprints,
     keep_representatives,
     near_duplicate_groups,
     routing_masks,
 )
-from hailstone.runtime import small_frame
+from hailstone.runtime import materialize, small_frame
 from tests.builders import rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
@@ -75,6 +77,15 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [*sorted(set(firsts.values())), None]
 
 
+def test_keeping_the_representatives_shuffles_the_texts_once(spark, small, capsys):
+    unbroadcast = spark.newSession()
+    unbroadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    docs = unbroadcast.read.parquet(f"{small}/documents.parquet")
+    groups = materialize(docs.select(row_key().alias("key"), F.lit(True).alias("is_representative")))
+    keep_representatives(docs, groups).explain()
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
