@@ -6,7 +6,7 @@ Tasks scan each page's interval tree, and an aggregation joins the intervals tha
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hailstone.llm.arrays import bounded_slices, list_array, offsets_of, one_list, rows_of, struct_array
 from hailstone.llm.documents import ids_and_texts, restore, set_aside, text_or_empty
 from hailstone.llm.interval_tree import INTERVAL_TYPE, repeat_intervals
+from hailstone.llm.long_repeats import LongRepeats, follow_repeats
 from hailstone.llm.repeat_sieve import DIVERSE, PLACES_SCHEMA, starting_suffixes
 from hailstone.llm.tasks import Batches, map_batches, map_column, stored_step
 
@@ -28,29 +29,28 @@ class Repeats:
     """The repeats of a corpus, as intervals of its suffix array.
 
     ``pages`` lists the ``doc_ids`` and ``starts`` of each ``page`` in suffix order. ``intervals`` has a
-    row for each repeat and page that it occurs in. Nested repeats share their occurrences, which is
-    why they are listed only on request.
+    row for each repeat and page that it occurs in. A repeat as long as the array's depth or longer is
+    there as overlapping pieces, the first of which ``is_opening``. They suffice to remove it, so it is
+    followed to its end in the ``texts`` only when groups or occurrences are asked for.
     """
 
     pages: DataFrame
     intervals: DataFrame
+    texts: DataFrame
+    page_size: int
 
     def groups(self) -> DataFrame:
-        """Each ``repeat``, as bytes, with its ``n_occurrences`` and ``first_doc_id``.
+        """Each maximal ``repeat``, whole and as bytes, with its ``first_doc_id`` and ``n_occurrences``.
 
-        A repeat ``is_maximal`` if it can't be extended to either side without losing an occurrence. The
-        others are overlapping pieces of those that are too long for the suffix array's depth.
+        A repeat is maximal if it can't be extended to either side without losing an occurrence.
         """
-        return self.intervals.groupBy("repeat", "is_maximal", "first_doc_id").agg(
-            F.sum(F.col("end") - F.col("first")).alias("n_occurrences")
-        )
+        parts = self.intervals.where("is_maximal").groupBy("repeat", "first_doc_id")
+        short = parts.agg(F.sum(F.col("end") - F.col("first")).alias("n_occurrences"))
+        return short.unionByName(self._long.groups)
 
     def occurrences(self) -> DataFrame:
-        """Every occurrence of every ``repeat``: its ``doc_id`` and its ``start`` in bytes."""
-        met = self._by_page("repeat", "is_maximal").select("doc_ids", "starts", F.inline("intervals"))
-        first, count = F.col("first") + 1, F.col("end") - F.col("first")
-        places = F.arrays_zip(F.slice("doc_ids", first, count), F.slice("starts", first, count))
-        return met.select("repeat", "is_maximal", F.inline(places).alias("doc_id", "start"))
+        """Every occurrence of every maximal ``repeat``: its ``doc_id`` and its ``start`` in bytes."""
+        return self._occurrences_where("is_maximal").unionByName(self._long.occurrences)
 
     def later_spans(self) -> DataFrame:
         """From each occurrence, the longest repeat that a smaller ``doc_id`` has too: ``start``, ``end``."""
@@ -65,12 +65,23 @@ class Repeats:
                 spans = pa.record_batch({"doc_id": doc_ids, "start": starts, "end": starts + reach})
                 yield spans.filter(reach > 0)
 
-        pages = self._by_page("length", "first_doc_id")
+        pages = self._by_page(self.intervals, "length", "first_doc_id")
         return map_batches(pages, longest, "doc_id long, start int, end int")
 
-    def _by_page(self, *fields: str) -> DataFrame:
+    @cached_property
+    def _long(self) -> LongRepeats:
+        return follow_repeats(self.texts, self._occurrences_where("is_opening"), self.page_size)
+
+    def _occurrences_where(self, flag: str) -> DataFrame:
+        pages = self._by_page(self.intervals.where(flag), "repeat")
+        met = pages.select("doc_ids", "starts", F.inline("intervals"))
+        first, count = F.col("first") + 1, F.col("end") - F.col("first")
+        places = F.arrays_zip(F.slice("doc_ids", first, count), F.slice("starts", first, count))
+        return met.select("repeat", F.inline(places).alias("doc_id", "start"))
+
+    def _by_page(self, intervals: DataFrame, *fields: str) -> DataFrame:
         gathered = F.collect_list(F.struct("first", "end", *fields)).alias("intervals")
-        return self.pages.join(self.intervals.groupBy("page").agg(gathered), "page")
+        return self.pages.join(intervals.groupBy("page").agg(gathered), "page")
 
 
 def find_repeats(
@@ -82,9 +93,10 @@ def find_repeats(
 ) -> Repeats:
     """The maximal repeats of at least ``min_length`` UTF-8 bytes that occur in more than one document.
 
-    Suffixes are compared by their first ``depth`` bytes. Repeats never cross the end of a document. A
-    null text is empty, rows with a null ``doc_id`` take no part, and repeated rows are one document
-    whose occurrences are listed once for each row. Other columns are ignored.
+    Suffixes are sorted by their first ``depth`` bytes, which changes the cost but no result. Repeats
+    never cross the end of a document. A null text is empty, rows with a null ``doc_id`` take no part,
+    and repeated rows are one document whose occurrences are listed once for each row. Other columns
+    are ignored, and an empty table has no repeats.
     """
     if not 1 < min_length < depth:
         raise ValueError("min_length must be above 1 and below the depth")
@@ -97,18 +109,19 @@ def find_repeats(
                 yield pa.record_batch(lists | {"intervals": one_list(repeat_intervals(page, min_length))})
 
     def scanned_pages() -> DataFrame:
-        texts = ids_and_texts(docs).dropna().withColumn("text", F.col("text").cast("binary"))
         suffixes = stored_step(spark, partial(starting_suffixes, texts, min_length, depth, block_bytes))
         ordered = suffixes.repartitionByRange("suffix", "block").sortWithinPartitions("suffix").drop("block")
         return map_batches(ordered, scan, PAGE_SCHEMA).withColumn("page", F.monotonically_increasing_id())
 
     spark = docs.sparkSession
+    texts = ids_and_texts(docs).dropna().withColumn("text", F.col("text").cast("binary"))
     pages = stored_step(spark, scanned_pages)
     intervals = pages.select("page", F.inline("intervals"))
     whole = intervals.where(~F.col("at_edge")).unionByName(_joined_across_pages(intervals.where("at_edge")))
-    is_maximal = (F.col("left") == DIVERSE) & (F.col("length") < depth)
-    columns = ["page", "first", "end", "repeat", "length", "first_doc_id", is_maximal.alias("is_maximal")]
-    return Repeats(pages.drop("intervals"), whole.select(*columns))
+    is_diverse, is_short = F.col("left") == DIVERSE, F.col("length") < depth
+    kinds = (is_diverse & is_short).alias("is_maximal"), (is_diverse & ~is_short).alias("is_opening")
+    described = whole.select("page", "first", "end", "repeat", "length", "first_doc_id", *kinds)
+    return Repeats(pages.drop("intervals"), described, texts, page_size)
 
 
 def remove_repeats(docs: DataFrame, repeats: Repeats) -> DataFrame:

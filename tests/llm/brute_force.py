@@ -37,13 +37,13 @@ def without_repeats(texts: dict[int, str | None], length: int) -> dict[int, tupl
     return results
 
 
-def maximal_repeats(texts: dict[int, str], shortest: int, longest: int) -> dict[bytes, list]:
+def maximal_repeats(texts: dict[int, str], shortest: int) -> dict[bytes, list]:
     """The occurrences of each string in several documents that can't be extended to either side."""
     found = defaultdict(list)
     for doc_id, text in texts.items():
         data = text.encode()
         for start in range(len(data)):
-            for end in range(start + shortest, min(start + longest, len(data)) + 1):
+            for end in range(start + shortest, len(data) + 1):
                 left = data[start - 1] if start else ("edge", doc_id)
                 right = data[end] if end < len(data) else ("edge", doc_id)
                 found[data[start:end]].append((doc_id, left, right, start))

@@ -35,15 +35,31 @@ def test_groups_hold_all_occurrences_wherever_pages_end(spark, block_bytes, page
     docs = documents(spark, texts.items())
     repeats = find_repeats(docs, min_length=6, depth=20, block_bytes=block_bytes, page_size=page_size)
 
-    expected, found = brute_force.maximal_repeats(texts, 6, 19), defaultdict(list)
-    for repeat, doc_id, start in rows(repeats.occurrences().where("is_maximal"), "repeat", "doc_id", "start"):
+    expected, found = brute_force.maximal_repeats(texts, 6), defaultdict(list)
+    assert max(map(len, expected)) > 60
+    for repeat, doc_id, start in rows(repeats.occurrences(), "repeat", "doc_id", "start"):
         found[bytes(repeat)].append((doc_id, start))
     assert found == expected
-    groups = rows(repeats.groups().where("is_maximal"), "repeat", "first_doc_id", "n_occurrences")
+    groups = rows(repeats.groups(), "repeat", "first_doc_id", "n_occurrences")
     assert groups == sorted((repeat, places[0][0], len(places)) for repeat, places in expected.items())
     assert dict(removals(docs, repeats)) == brute_force.without_repeats(texts, 6)
 
 
+def test_repeats_far_longer_than_the_depth_come_whole(spark):
+    text = prose(3, 4000, "abcdefgh")
+    edited = f"{text[:2048]}!{text[2049:]}"
+    records = [(1, text), (2, f"<{text}>"), *[(3, edited)] * 2, (3, "another text"), (4, None), (None, text)]
+    repeats = find_repeats(with_clashing_columns(documents(spark, records)))
+    whole, head, tail = text.encode(), text[:2048].encode(), text[2049:].encode()
+    assert rows(repeats.groups()) == sorted([(whole, 1, 2), (head, 1, 4), (tail, 1, 4)])
+    places = {
+        whole: [(1, 0), (2, 1)],
+        head: [(1, 0), (2, 1), (3, 0), (3, 0)],
+        tail: [(1, 2049), (2, 2050), (3, 2049), (3, 2049)],
+    }
+    assert rows(repeats.occurrences()) == sorted((each, *place) for each in places for place in places[each])
+
+
 def test_odd_rows(spark):
     fifty, long_text = prose(7, 30, "abcdefgh")[:50], ODD_TEXTS[-1]
     texts = [*ODD_TEXTS, *ODD_TEXTS, f"<{fifty}>", f"[{fifty}]", f"({fifty[:49]})", fifty[:25], fifty[25:]]
@@ -61,7 +77,9 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("texts", [[], [prose(1, 40), prose(2, 40)]])
 def test_a_corpus_without_repeats_loses_nothing(spark, texts):
     docs = documents(spark, enumerate(texts))
-    assert removals(docs, find_repeats(docs)) == [(n, ([], text.encode())) for n, text in enumerate(texts)]
+    repeats = find_repeats(docs)
+    assert removals(docs, repeats) == [(n, ([], text.encode())) for n, text in enumerate(texts)]
+    assert repeats.groups().isEmpty()
 
 
 def test_the_job_on_a_whole_table(spark, small):
