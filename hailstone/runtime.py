@@ -1,6 +1,7 @@
 """Small services that jobs need from their Spark session."""
 
 import os
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -24,12 +25,19 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
-    """A session sized for one machine. On a cluster, use the session that spark-submit gives."""
+    """A session sized for one machine. On a cluster, use the session that spark-submit gives.
+
+    Without its native library, Hadoop starts a process for every local file and folder that it makes.
+    So processes are started the cheap way, and Parquet's page checksums stand in for checksum files.
+    """
     cores = cores or os.cpu_count()
-    return (
+    launch = " -Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else ""
+    spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName("hailstone")
         .config("spark.driver.memory", memory)
+        .config("spark.driver.defaultJavaOptions", f"-XX:+UseParallelGC{launch}")
+        .config("spark.hadoop.parquet.page.verify-checksum.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
@@ -43,6 +51,8 @@ def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
+    FileSystem(spark, "file:///").omit_checksum_files()
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -14,6 +14,10 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._hadoop = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def omit_checksum_files(self) -> None:
+        """From now on, this process writes no checksum file beside the files that it makes."""
+        self._hadoop.setWriteChecksum(False)
+
     def exists(self, path: str) -> bool:
         return self._hadoop.exists(self._path(path))
 
