@@ -1,11 +1,14 @@
 """Nearest neighbours by inner product, from one small-world graph for each shard of the vectors.
 
 Rows are dealt into shards by the hash of ``vec_id``, so a frequent vector crowds no shard. Queries
-travel in blocks, each block visits each shard, and the shards' best are merged for each query.
+travel in blocks. A task loads one shard, the blocks stream past it, and the shards' best are merged
+for each query. So the index moves once, however many queries there are.
 """
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -68,24 +71,25 @@ def search_index(
         return pa.table(place | {"query_ids": one_list(ids), "queries": one_list(points.ravel())})
 
     def search(batches: Batches) -> Batches:
-        for visit in rows_of(batches):
-            yield from _search_shard(visit, k, beam)
+        for _, rows in groupby(rows_of(batches), itemgetter("dimension")):
+            shard = next(rows)
+            if shard["block"] is None:
+                yield from _search_shard(shard, rows, k, beam)
 
     schema = "dimension int, block int, query_ids array<long>, queries array<double>"
     blocks = materialize(map_groups(_dealt(queries, block_size), ["dimension", "part"], gather, schema))
     shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
     n_blocks = (blocks.agg(F.max("block")).first()[0] or 0) + 1
-    tasks = min(shards * n_blocks, max(shards, n_blocks, shuffle_width(index.sparkSession)))
-
-    def sent_to_all(frame: DataFrame, other: str, count: int) -> DataFrame:
-        copies = frame.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        task = (F.col("block").cast("long") * shards + F.col("shard")) % tasks
-        return copies.withColumn("task", task.cast("int"))
-
-    visits = sent_to_all(index, "block", n_blocks).join(
-        sent_to_all(blocks, "shard", shards), ["dimension", "shard", "block", "task"]
+    # With fewer shards than tasks, each shard is copied into lanes that share the blocks.
+    lanes = min(n_blocks, math.ceil(shuffle_width(index.sparkSession) / shards))
+    hosts = index.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    visitors = blocks.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
+    visits = (
+        hosts.unionByName(visitors.withColumn("lane", F.col("block") % lanes), allowMissingColumns=True)
+        .repartitionById(shards * lanes, F.col("shard") * lanes + F.col("lane"))
+        .sortWithinPartitions("dimension", F.asc_nulls_first("block"))
     )
-    found = map_batches(visits.repartitionById(tasks, "task"), search, FOUND_SCHEMA)
+    found = map_batches(visits, search, FOUND_SCHEMA)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -122,21 +126,27 @@ def _narrowed(vectors: np.ndarray) -> np.ndarray:
     return (vectors / sizes * (sizes / np.median(sizes)).clip(1e-12, 1e12)).astype(np.float32)
 
 
-def _search_shard(visit: dict, k: int, beam: int | None) -> Iterator[pa.RecordBatch]:
-    arrays = {name: value.to_numpy() for name, value in visit.items() if isinstance(value, pa.Array)}
-    vectors, block = (arrays[name].reshape(-1, visit["dimension"]) for name in ("vectors", "queries"))
-    graph = Graph(_narrowed(vectors), visit["degree"], arrays["layer_sizes"], arrays["neighbours"])
+def _query_steps(blocks: Iterator[dict]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The blocks' ids and vectors, as many at a time as are searched in step."""
+    for block in blocks:
+        ids = block["query_ids"].to_numpy()
+        cuts = range(SEARCHES_IN_STEP, len(ids), SEARCHES_IN_STEP)
+        yield from zip(np.split(ids, cuts), np.split(block["queries"].to_numpy().reshape(len(ids), -1), cuts))
+
+
+def _search_shard(shard: dict, blocks: Iterator[dict], k: int, beam: int | None) -> Batches:
+    arrays = {name: value.to_numpy() for name, value in shard.items() if isinstance(value, pa.Array)}
+    vectors = arrays["vectors"].reshape(-1, shard["dimension"])
+    graph = Graph(_narrowed(vectors), shard["degree"], arrays["layer_sizes"], arrays["neighbours"])
     offsets = arrays["member_offsets"]
-    for first in range(0, len(block), SEARCHES_IN_STEP):
-        some = slice(first, first + SEARCHES_IN_STEP)
-        queries, query_ids = block[some], arrays["query_ids"][some]
+    for query_ids, queries in _query_steps(blocks):
         if beam is None:
             query, node = _true_best(queries, vectors, k + 1)
         else:
             found = graph.search(_narrowed(queries), max(beam, k + 1))
             query, node = np.nonzero(found != NO_NODE)[0], found[found != NO_NODE]
         score = np.zeros(len(node))
-        for component in range(visit["dimension"]):
+        for component in range(shard["dimension"]):
             score += queries[query, component] * vectors[node, component]
 
         # Of a node's equal members only the first k, and one in case of the query itself, can rank.

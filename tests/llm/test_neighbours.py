@@ -76,6 +76,14 @@ def test_odd_rows(spark):
     ]
 
 
+def test_each_query_meets_only_the_shards_of_its_dimension(spark):
+    records = [(n, [float(n), 1.0]) for n in range(1, 40)] + [(50, [1.0, 2.0, 3.0])]
+    index = build_index(vector_table(spark, records), shard_size=10)
+    queries = vector_table(spark, [(100, [1.0]), (101, [1.0, 0.0]), (102, [1.0] * 3), (103, [1.0] * 4)])
+    found = search_index(index, queries, k=2, block_size=1)
+    assert rows(found) == [(101, 1, 39, 39.0), (101, 2, 38, 38.0), (102, 1, 50, 6.0)]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     table = vector_table(spark, [])
     assert search_index(build_index(table), table).isEmpty()
