@@ -70,12 +70,15 @@ def near_duplicate_groups(
 
 
 def keep_representatives(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each of its ``near_duplicate_groups``, even if that row is repeated."""
+    """One row of ``docs`` for each of its ``near_duplicate_groups``, even if that row is repeated.
+
+    Repeats of a row are dropped within each task first, so they never gather in one.
+    """
     chosen = groups.where("is_representative").select("key").distinct()
-    # With keys of exactly one type, the join's partitioning serves the ranking too: texts move once.
+    # With keys of exactly one type, the ranking's partitioning serves the join too: texts move once.
     key = row_key().cast(chosen.schema["key"].dataType)
     rows = set_aside(docs, key=key, variant=F.xxhash64(F.struct("*").cast("string")))
-    return restore(deduplicate(rows.join(chosen, "key"), ["key"], ["variant"]), docs)
+    return restore(deduplicate(rows, ["key"], ["variant"]).join(chosen, "key"), docs)
 
 
 def shingle_hashes(tokens: Column, size: int) -> Column:

@@ -83,7 +83,9 @@ def test_keeping_the_representatives_shuffles_the_texts_once(spark, small, capsy
     docs = unbroadcast.read.parquet(f"{small}/documents.parquet")
     groups = materialize(docs.select(row_key().alias("key"), F.lit(True).alias("is_representative")))
     keep_representatives(docs, groups).explain()
-    assert capsys.readouterr().out.count("Exchange") == 2
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 2
+    assert "WindowGroupLimit" in plan.split("Exchange")[1], "repeats of a row must go before the shuffle"
 
 
 def test_an_empty_table_gives_no_rows(spark):
