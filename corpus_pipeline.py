@@ -19,8 +19,9 @@ from hailstone.llm.simhash import keep_representatives, near_duplicate_groups
 from hailstone.runtime import materialize_result
 from hailstone.sources.tables import read_table
 
-# Repeating documents would undo the de-duplication, so the large sources are thinned instead.
-SINGLE_EPOCH = MixingPolicy(budget=None, max_epochs=1.0)
+# Repeating documents would undo the de-duplication, so the large sources are thinned instead: only
+# those above their weight, and by no more than a tenth of all tokens, however small the others are.
+SINGLE_EPOCH = MixingPolicy(budget=1.0, min_budget=0.9, max_epochs=1.0)
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,7 +40,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Flatten the sources' token shares, keeping as much as is possible without repeating any."""
+    """Flatten the sources' token shares, keeping 90% of the tokens or more and repeating none."""
     tokens = training_vocabulary().count(F.col("text"))
     return take_drawn(docs, draw_mixture(docs, tokens, policy=SINGLE_EPOCH))
 

@@ -25,7 +25,12 @@ class MixingPolicy:
     The entropy of the weights is raised to ``entropy_bits``, or without that by the part
     ``flattening`` of the way from the natural shares to equal ones. ``budget`` is the mixture's size
     as a multiple of the corpus. No source is read more than ``max_epochs`` times: that limit holds
-    the exponent up if need be. With no budget, the mixture is as large as the limit allows.
+    the exponent up if need be. With no budget, the mixture ends where the smallest source reaches the
+    limit, however little of the others that takes.
+
+    With ``min_budget``, a source that reaches the limit just stops there, and the exponent stays. The
+    mixture may then fall short of ``budget``, but not of ``min_budget`` times the corpus: the other
+    sources make up for that much, in proportion to their weights.
     """
 
     entropy_bits: float | None = None
@@ -34,12 +39,15 @@ class MixingPolicy:
     max_epochs: float = 4.0
     block_tokens: int = 1 << 16
     seed: int = 0
+    min_budget: float | None = None
 
     def __post_init__(self):
         if self.max_epochs <= 0 or not 0 <= self.flattening <= 1:
             raise ValueError("max_epochs must be positive, and flattening between 0 and 1")
         if self.budget is not None and not 0 < self.budget <= self.max_epochs:
             raise ValueError("the budget must be positive and within max_epochs times the corpus")
+        if self.min_budget is not None and not 0 < self.min_budget <= (self.budget or 0):
+            raise ValueError("min_budget must be positive, and needs a budget that is at least as large")
 
 
 def draw_mixture(
@@ -94,6 +102,11 @@ def weigh_sources(sources: DataFrame, policy: MixingPolicy) -> DataFrame:
         sizes = counts = np.ones(1)
     exponent, budget = solve_exponent(sizes, counts, policy)
     weight = F.pow("source_tokens", F.lit(exponent)) / float(counts @ sizes**exponent)
+    if policy.min_budget is not None:
+        shares, limits = sizes**exponent / (counts @ sizes**exponent), policy.max_epochs * sizes
+        offer = max(budget, _least_offer(shares, limits, counts, policy.min_budget * (counts @ sizes)))
+        budget = float(counts @ np.minimum(shares * offer, limits))
+        weight = F.least(weight * offer, policy.max_epochs * F.col("source_tokens")) / budget
     allotted = F.round(weight * budget).cast("long")
     return sources.withColumns({"exponent": F.lit(exponent), "weight": weight, "budget_tokens": allotted})
 
@@ -118,6 +131,8 @@ def solve_exponent(sizes: np.ndarray, counts: np.ndarray, policy: MixingPolicy)
     if policy.budget is None:
         return exponent, largest_budget(exponent)
     budget = policy.budget * total
+    if policy.min_budget is not None:
+        return exponent, budget
     return max(exponent, _least_exponent(lambda tried: largest_budget(tried) >= budget)), budget
 
 
@@ -127,6 +142,17 @@ def take_drawn(docs: DataFrame, draws: DataFrame, source: str = "source") -> Dat
     return restore(rows.join(draws.select(F.struct("doc_id", "source").alias("key")), "key"), docs)
 
 
+def _least_offer(shares: np.ndarray, limits: np.ndarray, counts: np.ndarray, needed: float) -> float:
+    """The tokens to offer by ``shares`` so that sources which stop at their ``limits`` take ``needed``.
+
+    The sources come in order of size, which is the order in which they run out. However many of the
+    first are taken to their limits, the offer must be large enough for the rest to fill the gap.
+    """
+    taken_before = np.cumsum(counts * limits) - counts * limits
+    share_left = np.cumsum((counts * shares)[::-1])[::-1]
+    return float(((needed - taken_before) / share_left).max())
+
+
 def _least_exponent(suffices: Callable[[float], bool]) -> float:
     """Bisect for the least exponent from 0 to 1 that suffices; 1 if none does."""
     low, high = 0.0, 0.0 if suffices(0.0) else 1.0

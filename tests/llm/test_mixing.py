@@ -37,6 +37,22 @@ def test_a_budget_beyond_the_repetition_limit_is_refused():
         MixingPolicy(budget=3, max_epochs=2)
 
 
+@pytest.mark.parametrize("budget", [None, 0.5])
+def test_a_minimum_beyond_the_budget_is_refused(budget):
+    with pytest.raises(ValueError, match="min_budget"):
+        MixingPolicy(budget=budget, min_budget=0.9)
+
+
+def test_the_surplus_of_exhausted_sources_goes_to_the_others(spark):
+    sources = ["a"] * 50 + ["b"] * 40 + ["c"] * 5 + [None] * 5
+    docs = documents(spark, [(n, "x" * 10, source) for n, source in enumerate(sources)])
+    policy = MixingPolicy(flattening=1, min_budget=0.8, max_epochs=1)
+    draws = draw_mixture(docs, F.length("text"), policy=policy).collect()
+    drawn = Counter(draw.source for draw in draws)
+    assert drawn == {"a": 35, "b": 35, "c": 5, None: 5}
+    assert all(draw.epoch == 0 and draw.weight == pytest.approx(drawn[draw.source] / 80) for draw in draws)
+
+
 def test_budgets_are_met_by_whole_blocks_in_a_new_order_each_epoch(spark):
     docs = documents(spark, [(n, "x" * 10, "large" if n < 900 else "small") for n in range(1000)])
     policy = MixingPolicy(entropy_bits=ENTROPY_AT_HALF, block_tokens=100)

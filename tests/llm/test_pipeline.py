@@ -32,7 +32,8 @@ def test_every_stage_takes_effect(spark, vocabulary):
     assert [row[0] for row in judged] == [row[0] for row in stripped] == sorted([*clean, 130, 204])
     assert distinct == expected
     assert len(set(mixed)) == len(mixed) and set(mixed) < set(expected)
-    assert 0.1 < sum(doc_id < 90 for doc_id, _, _ in mixed) / len(mixed) < 0.4
+    # A tenth of the 150 documents goes, all of it from the hot source.
+    assert len(mixed) == 135 and mixed[75:] == expected[90:]
     packed = Counter()
     for doc_id, length in rows(states[5], "doc_id", "length"):
         packed[doc_id] += length
@@ -40,6 +41,22 @@ def test_every_stage_takes_effect(spark, vocabulary):
     assert packed == {row[0]: len(own) for row, own in zip(mixed, ids)}
 
 
+@pytest.mark.parametrize(
+    ("sizes", "rare", "n_kept"), [([50] * 20, "rare", 1000), ([300] + [35] * 20, None, 900)]
+)
+def test_a_source_of_one_document_barely_changes_what_mixing_keeps(spark, sizes, rare, n_kept):
+    # All documents have the same text, so their number stands for their tokens.
+    text, sources = prose(0, 20), [f"site {n}" for n, size in enumerate(sizes) for _ in range(size)]
+    records = [(n, text, source) for n, source in enumerate(sources)]
+    alone, joined = (
+        rows(corpus_pipeline.mix_sources(spark, documents(spark, records + added), ""), "doc_id")
+        for added in ([], [(1000, text, rare)])
+    )
+    assert len(joined) == pytest.approx(len(alone), rel=0.025)
+    assert len(alone) == n_kept
+    assert len(set(joined)) == len(joined) >= 900 and 1000 in joined
+
+
 @pytest.mark.parametrize(("texts", "survivors"), [([], set()), (ODD_TEXTS, {len(ODD_TEXTS) - 1})])
 def test_a_run_over_odd_tables(spark, tmp_path, texts, survivors):
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
