@@ -44,14 +44,14 @@ def remove_lines(frame: DataFrame, lines: DataFrame, unwanted: DataFrame, on: st
     )
     return frame.join(materialize(removed), "key", "left").withColumns(
         {
-            "clean_text": F.coalesce(_without_lines(F.col("text"), F.col("removed")), "text"),
+            "clean_text": F.coalesce(without_lines(F.col("text"), F.col("removed")), "text"),
             "n_removed_lines": F.coalesce(F.array_size("removed"), F.lit(0)).cast("long"),
             "n_removed_words": F.coalesce("n_removed_words", F.lit(0)),
         }
     )
 
 
-def _without_lines(text: Column, numbers: Column) -> Column:
+def without_lines(text: Column, numbers: Column) -> Column:
     def rejoin(lines: Column) -> Column:
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")

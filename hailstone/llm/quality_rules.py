@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hailstone.llm.documents import WORD, restore, row_key, set_aside, text_or_empty, words
-from hailstone.llm.lines import hashed_lines, remove_lines
+from hailstone.llm.lines import hashed_lines, without_lines
 from hailstone.operators.skew import join_hot_keys_apart
 from hailstone.runtime import materialize
 
@@ -25,6 +25,10 @@ class QualityLimits:
     A line is template if it is in more than ``line_documents`` of a host's documents and in more
     than ``line_share`` of them. A document is depleted if removing such lines leaves fewer than
     ``min_words_left`` of its words, or less than ``min_share_left`` of them.
+
+    However large the host, the share never asks for more than ``line_ceiling`` documents. Lines that
+    are template only for that reason stay in a document that would be depleted without them: they are
+    the body that it shares with its copies, of which de-duplication should still get to keep one.
     """
 
     min_words: int = 50
@@ -33,6 +37,7 @@ class QualityLimits:
     line_share: float = 0.005
     min_words_left: int = 20
     min_share_left: float = 0.3
+    line_ceiling: int = 10
 
 
 def apply_quality_rules(
@@ -53,13 +58,12 @@ def apply_quality_rules(
     """
     lines = hashed_lines(docs, host).withColumn("host_line", F.struct("host", "line"))
     measured = _with_measures(set_aside(docs, key=row_key(host), text=F.col("text")))
-    cleaned = remove_lines(measured, lines, _template_lines(docs, lines, host, limits), "host_line")
+    cleaned = _remove_template(measured, lines, _template_lines(docs, lines, host, limits), limits)
 
-    n_words, lost = F.col("n_words"), F.col("n_removed_words")
+    n_words = F.col("n_words")
     repetitive = 100 * F.col("n_repeat_words") > limits.max_repeat_percent * n_words
     base_failed = (n_words < limits.min_words) | repetitive
-    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * n_words)
-    depleted = (lost > 0) & (n_words - lost < needed)
+    depleted = _is_depleted(F.col("n_removed_words"), limits)
     columns = {name: F.col(name) for name in (*MEASURES, "clean_text", "n_removed_lines", "n_removed_words")}
     verdict = {"base_failed": base_failed, "depleted": depleted, "kept": ~base_failed & ~depleted}
     return restore(cleaned, docs, **columns, **verdict)
@@ -73,11 +77,42 @@ def _template_lines(docs: DataFrame, lines: DataFrame, host: str, limits: Qualit
     frequent = materialize(counted.where(F.col("occurrences") > limits.line_documents))
     return materialize(
         join_hot_keys_apart(frequent, hosts, "host", "host_documents")
-        .where(F.col("occurrences") > limits.line_share * F.col("host_documents"))
-        .select(F.struct("host", "line").alias("host_line"), "occurrences")
+        .withColumn("over_share", F.col("occurrences") > limits.line_share * F.col("host_documents"))
+        .where(F.col("over_share") | (F.col("occurrences") > limits.line_ceiling))
+        .select(F.struct("host", "line").alias("host_line"), "occurrences", "over_share")
+    )
+
+
+def _remove_template(
+    measured: DataFrame, lines: DataFrame, template: DataFrame, limits: QualityLimits
+) -> DataFrame:
+    def loss(goes: Column) -> Column:
+        numbers, n_words = (F.when(goes, F.col(name)) for name in ("line_no", "n_words"))
+        return F.struct(F.collect_list(numbers).alias("lines"), F.sum(n_words).alias("words"))
+
+    losses = materialize(
+        join_hot_keys_apart(lines, template, "host_line", "occurrences")
+        .select("key", "line_no", "n_words", "over_share")
+        .distinct()
+        .groupBy("key")
+        .agg(loss(F.lit(True)).alias("whole"), loss(F.col("over_share")).alias("by_share"))
+    )
+    lost = F.when(_is_depleted(F.col("whole.words"), limits), F.col("by_share")).otherwise(F.col("whole"))
+    return measured.join(losses, "key", "left").withColumns(
+        {
+            "clean_text": F.coalesce(without_lines(F.col("text"), lost["lines"]), "text"),
+            "n_removed_lines": F.coalesce(F.array_size(lost["lines"]), F.lit(0)).cast("long"),
+            "n_removed_words": F.coalesce(lost["words"], F.lit(0)),
+        }
     )
 
 
+def _is_depleted(lost: Column, limits: QualityLimits) -> Column:
+    n_words = F.col("n_words")
+    needed = F.greatest(F.lit(limits.min_words_left), limits.min_share_left * n_words)
+    return (lost > 0) & (n_words - lost < needed)
+
+
 def _with_measures(frame: DataFrame) -> DataFrame:
     text, tokens, lines = text_or_empty(), F.col("words"), F.col("worded_lines")
     split = frame.withColumns(

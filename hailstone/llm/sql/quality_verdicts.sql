@@ -17,11 +17,19 @@ WITH split AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normalised) AS holders
     FROM normalised_lines
     WHERE line_words > 0
+), template_lines AS (
+    SELECT doc_id, line, line_words, len(words) AS doc_words,
+           holders > 3 AND holders > 0.005 * host_documents AS over_share,
+           over_share OR holders > 10 AS is_template
+    FROM held_lines JOIN split USING (doc_id)
+), judged_lines AS (
+    SELECT *, over_share OR (is_template AND sum(if(is_template, 0, line_words)) OVER (PARTITION BY doc_id)
+                                             >= greatest(20, 0.3 * doc_words)) AS goes
+    FROM template_lines
 ), line_figures AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS dup_lines,
-           count(*) FILTER (holders > 3 AND holders > 0.005 * host_documents) AS lost_lines,
-           sum(line_words) FILTER (holders > 3 AND holders > 0.005 * host_documents) AS lost_words
-    FROM held_lines JOIN split USING (doc_id)
+           count(*) FILTER (goes) AS lost_lines, sum(line_words) FILTER (goes) AS lost_words
+    FROM judged_lines
     GROUP BY doc_id
 ), measured AS (
     SELECT doc_id, len(words) AS n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,

@@ -59,6 +59,18 @@ def test_a_line_must_also_exceed_its_share_of_a_large_host(spark):
     assert rows(judged, "doc_id", "clean_text") == list(enumerate(staying))
 
 
+def test_a_line_above_the_ceiling_goes_on_any_host_but_copies_keep_their_body(spark):
+    # The share alone would ask for more than 20 of these 4,000 documents.
+    body, copied = prose(5000, 80), prose(5001, 80)
+    staying = [prose(n, 50) + "\nat the ceiling" * (n < 10) for n in range(3970)]
+    staying += [copied] * 15 + [f"{body}\n{prose(6000 + n, 5)}" for n in range(15)]
+    texts = [text + "\neverywhere" + "\nover it" * (n < 11) for n, text in enumerate(staying)]
+    judged = apply_quality_rules(documents(spark, enumerate(texts)))
+    assert rows(judged, "doc_id", "clean_text", "n_removed_lines", "n_removed_words", "kept") == [
+        (n, text, *((2, 3) if n < 11 else (1, 1)), True) for n, text in enumerate(staying)
+    ]
+
+
 def test_filtering_by_the_verdict_runs_no_python_and_measures_once(spark, small, capsys):
     apply_quality_rules(spark.read.parquet(f"{small}/documents.parquet")).where("kept").explain()
     plan = capsys.readouterr().out
