@@ -18,7 +18,6 @@ from hailstone.incremental.trips import MERGED_TRIPS
 from hailstone.incremental.warehouse import FACT, HOURLY_MART, WEATHER_MART, ZONE_MART
 from hailstone.models.catalog import MODELS, Relations
 from hailstone.models.marts import DAILY_FIGURES
-from hailstone.models.validation import validated_trips
 from hailstone.operators.frames import union_by_name
 from hailstone.plans.build import publish_layers
 from hailstone.settings import Settings
@@ -81,9 +80,7 @@ def backfill_archive(
     """Add the archive's files, or the next ``max_files``, to the fact; return it with each trip's file."""
     run, store = _opened(spark, source, target, settings, _FOR_FACT)
     warehouse.backfill(store, run.source("trips_archive"), max_files)
-    built = Relations.as_stored(store)
-    origins = validated_trips(built["stage_trips"], built.settings, ["source_file"])
-    return store.read(FACT).join(origins.select("trip_id", "source_file"), "trip_id", "left")
+    return warehouse.fact_with_origins(store)
 
 
 def apply_zone_draft(

@@ -144,7 +144,7 @@ def restate_dates(store: TableStore, dates: Collection[date]) -> DataFrame:
     _lay_out_raw_trips(store)
     run = Relations.as_stored(store)
     records = stage_trips(read_dates(store, RAW_FILES, "tpep_pickup_datetime", dates))
-    fresh = star.fct_trips(star.enrich_with_zones(validated_trips(records, run.settings), run["stage_zones"]))
+    fresh = star.fact_by_day(records, run["stage_zones"], run.settings)
 
     def zone_mart(trips: DataFrame) -> None:
         rows = marts.daily_zone_performance(trips, run["dim_zones"])
@@ -162,7 +162,7 @@ def restate_dates(store: TableStore, dates: Collection[date]) -> DataFrame:
 
     refreshes = {ZONE_MART: zone_mart, WEATHER_MART: weather_mart, HOURLY_MART: hourly_mart}
     with store.transaction():
-        trips = store.replace(FACT, fresh, day=days_of(dates))
+        trips = store.replace(FACT.as_grouped, fresh, day=days_of(dates))
         concurrently(store.spark, [partial(refreshes[mart], trips) for mart in refreshes if mart in store])
         mark_untested(store)
         reconcile(store)
@@ -179,6 +179,17 @@ def reconcile(store: TableStore) -> None:
     concurrently(store.spark, [partial(require_reconciled, *each) for each in stored])
 
 
+def fact_with_origins(store: TableStore) -> DataFrame:
+    """The stored fact with each trip's ``source_file``. Where that wasn't stored, the raw trips tell it."""
+    fact = store.read_with_unlisted(FACT)
+    untraced = fact.where(F.isnull(star.ORIGIN)).drop(star.ORIGIN)
+    if not untraced.count():
+        return fact
+    run = Relations.as_stored(store)
+    origins = validated_trips(run["stage_trips"], run.settings, [star.ORIGIN]).select("trip_id", star.ORIGIN)
+    return fact.where(F.isnotnull(star.ORIGIN)).unionByName(untraced.join(origins, "trip_id", "left"))
+
+
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """One row per trip that was added, removed or changed, with the columns that changed."""
     columns = sorted(name for name in before.columns if name != "trip_id")

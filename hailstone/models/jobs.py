@@ -47,7 +47,7 @@ def fct_trips(
     run, store = Relations.over(spark, source, settings), TableStore(spark, target)
     with store.transaction():
         run.record(store)
-        stored = _publish(store, "fct_trips", run["fct_trips"])
+        stored = store.replace(*run.for_storing("fct_trips"))
     log.info("fct_trips: %d rows", stored.count())
     return stored
 

@@ -144,7 +144,7 @@ def _publish(run: Relations, store: TableStore, models: Sequence[Model]) -> None
     if tables := [model for model in models if not model.is_view]:
         with store.transaction():
             run.record(store)
-            stored = store.publish_together({model.table: run[model.name] for model in tables})
+            stored = store.publish_together(dict(run.for_storing(model.name) for model in tables))
         for model, rows in zip(tables, stored):
             run[model.name] = rows
     for model in models:
