@@ -4,12 +4,15 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from hailstone.incremental import jobs, warehouse
 from hailstone.models.catalog import Relations
+from hailstone.models.staging import stage_trips
+from hailstone.models.validation import validated_trips
 from hailstone.operators import days
 from hailstone.plans.build import publish_layers
-from tests.builders import rows, spaced, trip, trip_table, write_source
+from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source
 from tests.comparing import assert_same_rows
 
 
@@ -63,3 +66,16 @@ def test_a_busy_day_is_split_and_a_flood_of_copies_goes_first(
     assert len(shuffles(*written(warehouse.FACT.name))) == exchanges
     assert 1 < len(store.read(warehouse.FACT).inputFiles()) <= 8
     assert_same_rows(store.read(warehouse.FACT), Relations.over(spark, source)["fct_trips"])
+
+
+def test_labels_are_decoded_after_the_shuffle_and_still_break_ties(spark):
+    # Pairs of records whose fractional payment codes round to the same id.
+    records = [trip(total_amount=total, extra=code) for total, code in [(1, 1.2), (1, 1), (6, 6), (6, 6.2)]]
+    raw = raw_trips(spark, records).withColumns({"payment_type": F.col("extra"), "extra": F.lit(0.0)})
+    survivors = validated_trips(stage_trips(raw), RUN)
+    assert "Curb Mobility" not in plan_of(survivors.select("fare_amount")).partition(") Exchange")[2]
+    assert "Curb Mobility" in plan_of(survivors).partition(") Exchange")[2]
+    assert rows(survivors, "payment_type_id", "payment_type_description") == [
+        (1, "Credit card"),
+        (6, "Unknown"),
+    ]
