@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
+from hailstone.functions.keys import surrogate_key
 from hailstone.incremental import jobs, warehouse
 from hailstone.models.catalog import Relations
 from hailstone.models.staging import stage_trips
 from hailstone.models.validation import validated_trips
 from hailstone.operators import days
 from hailstone.plans.build import publish_layers
+from hailstone.sources.store import Table
 from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source
 from tests.comparing import assert_same_rows
 
@@ -79,3 +81,9 @@ def test_labels_are_decoded_after_the_shuffle_and_still_break_ties(spark):
         (1, "Credit card"),
         (6, "Unknown"),
     ]
+
+
+def test_a_stored_id_takes_little_more_than_its_sixteen_bytes(spark, store):
+    table = Table("marts/ids")
+    store.publish(table, spark.range(20_000, numPartitions=1).select(surrogate_key("id").alias("trip_id")))
+    assert store.folder_size(*store.folders(table)) < 20_000 * 22
