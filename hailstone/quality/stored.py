@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.money import currency_of
 from hailstone.models.catalog import MODELS, Relations
+from hailstone.models.validation import TRIP_KEY, trip_id, validated_trips
 from hailstone.operators.frames import union_by_name
 from hailstone.plans.build import TEST_RESULTS
 from hailstone.quality import runs
@@ -107,6 +108,10 @@ def _opened_for(store: TableStore, suite: Sequence[Rule], just_built: bool) -> R
     elif just_built and wanted == {"trip_id"} and check_unique(run["zone_lookup"], "locationid").isEmpty():
         # The fact has each of the view's ids as often as the view, unless a zone is listed twice.
         run["validated_trips"] = run["fct_trips"].select("trip_id")
+    elif wanted == {"trip_id"}:
+        # An id follows from the trip key, so no other column is needed to choose a survivor.
+        trips = validated_trips(run["stage_trips"], run.settings, order=())
+        run["validated_trips"] = materialize(trips.select(*TRIP_KEY)).select(trip_id())
     elif present := [name for name in run["validated_trips"].columns if name in wanted]:
         run["validated_trips"] = materialize(run["validated_trips"].select(*present))
     return run

@@ -10,9 +10,10 @@ from hailstone.functions.keys import surrogate_key
 from hailstone.incremental import jobs, warehouse
 from hailstone.models.catalog import Relations
 from hailstone.models.staging import stage_trips
-from hailstone.models.validation import validated_trips
+from hailstone.models.validation import TRIP_KEY, validated_trips
 from hailstone.operators import days
 from hailstone.plans.build import publish_layers
+from hailstone.quality import rules, stored
 from hailstone.sources.store import Table
 from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source
 from tests.comparing import assert_same_rows
@@ -87,3 +88,11 @@ def test_a_stored_id_takes_little_more_than_its_sixteen_bytes(spark, store):
     table = Table("marts/ids")
     store.publish(table, spark.range(20_000, numPartitions=1).select(surrogate_key("id").alias("trip_id")))
     assert store.folder_size(*store.folders(table)) < 20_000 * 22
+
+
+def test_testing_the_ids_of_the_validated_trips_moves_only_their_keys(spark, store, tmp_path, written):
+    source = write_source(tmp_path, [*spaced({}, {}), trip(passenger_count=2)])
+    publish_layers(Relations.over(spark, source), store, ["zone_lookup"])
+    outcomes = stored.run_suite(store, [rules.Unique("validated_trips", "trip_id")])
+    assert rows(outcomes, "failures", "relation_rows") == [(0, 2)]
+    assert shuffles(*written("rows")) == [set(TRIP_KEY)]
