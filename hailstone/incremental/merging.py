@@ -21,6 +21,9 @@ from hailstone.sources.store import Table, TableStore, days_of, months_of
 # The keys of a delivery of up to this many rows are broadcast, as hashes of eight bytes each.
 SMALL_DELIVERY_ROWS = 1_000_000
 
+# Up to this many whole keys, such as trip ids, are broadcast at once.
+MOST_BROADCAST_KEYS = 500_000
+
 MOST_FOLDERS_PER_PERIOD = 16
 
 _VERSION = "version"
@@ -138,6 +141,25 @@ def with_merge_action(merged: DataFrame, version: int) -> DataFrame:
     return merged.withColumn("merge_action", action).drop("merged_in", "replaces")
 
 
+def in_rounds(counts: Iterable[Row]) -> list[list[Row]]:
+    """Rows that each have a ``count`` of keys, in groups whose keys can be broadcast together.
+
+    A row with too many keys for that is a group of its own.
+    """
+    rounds, room = [], 0
+    for row in counts:
+        if row["count"] > room:
+            rounds.append([])
+            room = MOST_BROADCAST_KEYS
+        rounds[-1].append(row)
+        room -= row["count"]
+    return rounds
+
+
+def can_broadcast(counts: Iterable[Row]) -> bool:
+    return sum(row["count"] for row in counts) <= MOST_BROADCAST_KEYS
+
+
 def distinct_dates(frame: DataFrame, column: str) -> list[date]:
     """The dates of the valid trips or observations in ``frame``, whose ``column`` is never null."""
     return sorted(row[0] for row in frame.select(F.col(column).cast("date")).distinct().collect())

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from hailstone.functions.keys import fingerprint
 from hailstone.functions.money import USD, currency_of
-from hailstone.incremental.merging import compact, distinct_dates, falls_on, read_dates, replace_dates
+from hailstone.incremental.merging import (
+    can_broadcast,
+    compact,
+    distinct_dates,
+    falls_on,
+    in_rounds,
+    read_dates,
+    replace_dates,
+)
 from hailstone.incremental.weather import WEATHER_DAYS, upsert_responses
 from hailstone.models import marts, star
 from hailstone.models.catalog import (
@@ -32,8 +40,9 @@ from hailstone.models.catalog import (
 )
 from hailstone.models.staging import MONEY_COLUMNS, WEATHER_MEASURES, conform_layout, stage_trips
 from hailstone.models.validation import validate_trips, validated_trips
+from hailstone.operators.frames import union_by_name
 from hailstone.quality.checks import require_reconciled
-from hailstone.runtime import concurrently
+from hailstone.runtime import concurrently, materialize
 from hailstone.sources.store import Table, TableStore, days_of, month_of, within
 from hailstone.sources.trip_files import with_load_time
 from hailstone.sources.weather import UNUSABLE_RESPONSES
@@ -49,6 +58,8 @@ HOURLY_MART = MODELS["hourly_demand_patterns"].table
 # Some layouts hold these as fractions, which staging must still see.
 _CODES = ("vendorid", "passenger_count", "ratecodeid", "payment_type")
 
+_LOGGED = ("pickup_date", "pickup_location_id", "total_amount")
+
 
 class Delivered(NamedTuple):
     """The pickup ``dates`` that a delivery touched, and their fact rows before and after this call."""
@@ -191,7 +202,27 @@ def fact_with_origins(store: TableStore) -> DataFrame:
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """One row per trip that was added, removed or changed, with the columns that changed."""
+    """One row per trip that was added, removed or changed, with the columns that changed.
+
+    Trips are first matched by id with a checksum of their row. Whole rows are fetched and compared
+    only for the trips on both sides whose checksums differ.
+    """
+    columns = sorted(before.columns)
+    briefs = (
+        fact.select("trip_id", *_LOGGED, fingerprint(*columns).alias("checksum")) for fact in (before, after)
+    )
+    found, is_changed = materialize(_differences(*briefs)), F.col("change_type") == "changed"
+    changes = [found.where(~is_changed)]
+    for days in in_rounds(sorted(found.where(is_changed).groupBy("pickup_date").count().collect())):
+        on_days = falls_on("pickup_date", [day.pickup_date for day in days])
+        ids = found.where(is_changed & on_days).select("trip_id")
+        ids = F.broadcast(ids) if can_broadcast(days) else ids
+        whole = (fact.where(on_days).join(ids, "trip_id", "left_semi") for fact in (before, after))
+        changes.append(materialize(_differences(*whole)))
+    return union_by_name(changes)
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
     columns = sorted(name for name in before.columns if name != "trip_id")
     old, new = F.col("old"), F.col("new")
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
@@ -205,7 +236,7 @@ def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
             "trip_id",
             change.alias("change_type"),
             F.when(change == "changed", F.concat_ws(",", *differing)).alias("changed_columns"),
-            *(either[name].alias(name) for name in ("pickup_date", "pickup_location_id", "total_amount")),
+            *(either[name].alias(name) for name in _LOGGED),
         )
     )
 

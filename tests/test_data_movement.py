@@ -7,15 +7,17 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from hailstone.functions.keys import surrogate_key
-from hailstone.incremental import jobs, warehouse
+from hailstone.incremental import jobs, merging, warehouse
 from hailstone.models.catalog import Relations
 from hailstone.models.staging import stage_trips
+from hailstone.models.star import fact_by_day
 from hailstone.models.validation import TRIP_KEY, validated_trips
 from hailstone.operators import days
 from hailstone.plans.build import publish_layers
 from hailstone.quality import rules, stored
+from hailstone.runtime import materialize
 from hailstone.sources.store import Table
-from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source
+from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source, zone_frame
 from tests.comparing import assert_same_rows
 
 
@@ -96,3 +98,22 @@ def test_testing_the_ids_of_the_validated_trips_moves_only_their_keys(spark, sto
     outcomes = stored.run_suite(store, [rules.Unique("validated_trips", "trip_id")])
     assert rows(outcomes, "failures", "relation_rows") == [(0, 2)]
     assert shuffles(*written("rows")) == [set(TRIP_KEY)]
+
+
+@pytest.mark.parametrize("most_keys", [0, merging.MOST_BROADCAST_KEYS])
+def test_the_change_log_compares_whole_rows_only_of_changed_trips(spark, monkeypatch, written, most_keys):
+    def fact(*records: dict) -> DataFrame:
+        return materialize(fact_by_day(stage_trips(raw_trips(spark, records)), zone_frame(spark), RUN))
+
+    monkeypatch.setattr(merging, "MOST_BROADCAST_KEYS", most_keys)
+    before = fact(trip(), trip("2025-02-02"), trip("2025-02-03"), trip("2025-02-04"))
+    corrected = trip("2025-02-02", passenger_count=None), trip("2025-02-03", extra=2.0)
+    changes = warehouse.fact_changes(before, fact(trip(), *corrected, trip("2025-02-05")))
+    assert "passenger_count, passenger_count#" not in plan_of(written("rows")[2])
+    assert not shuffles(changes)
+    assert rows(changes.fillna(""), "change_type", "changed_columns") == [
+        ("added", ""),
+        ("changed", "extra_amount"),
+        ("changed", "passenger_count"),
+        ("removed", ""),
+    ]
