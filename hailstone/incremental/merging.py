@@ -11,12 +11,13 @@ from datetime import date
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hailstone.functions.keys import fingerprint
+from hailstone.operators.days import SHARE, DayShares
 from hailstone.operators.duplicates import deduplicate
-from hailstone.sources.store import Table, TableStore, days_of, months_of
+from hailstone.sources.store import Table, TableStore, days_of, months_of, within
 
 # The keys of a delivery of up to this many rows are broadcast, as hashes of eight bytes each.
 SMALL_DELIVERY_ROWS = 1_000_000
@@ -69,20 +70,25 @@ def winning_rows(
     The least row under ``order`` wins, or else the greatest; null is greater than any value. On a
     tie the stored row stays. The first key column must decide the row's period and never be null;
     in the others null equals null. Adds ``replaces``: the beaten row's ``merged_in``, if any.
+    If the table is stored by day, the winners come grouped that way.
     """
-    # Ranking and join use the same two columns, so they share one shuffle and one sort.
-    rest_of_key, on = F.struct(*key[1:]).alias("_key"), [key[0], "_key"]
     direction = F.desc_nulls_first if greatest_wins else F.asc_nulls_last
-    best = deduplicate(incoming.select("*", rest_of_key), on, [direction(name) for name in order])
-    if table not in store:
-        return best.drop("_key").withColumn("replaces", F.lit(None).cast("int"))
-
-    rank = F.struct(*(part for name in order for part in (F.isnull(name), F.col(name))))
-    rivals = possible_matches(store, table, incoming, key).select(
-        key[0], rest_of_key, rank.alias("_rival"), F.col("merged_in").alias("replaces")
-    )
-    beats = rank > F.col("_rival") if greatest_wins else rank < F.col("_rival")
-    winners = best.join(rivals, on, "left").where(F.isnull("replaces") | beats)
+    ranking, rows = [direction(name) for name in order], incoming
+    shares = DayShares.of(incoming, key[0]) if _is_by_day(table) else None
+    if not shares or shares.is_flooded:
+        rows = deduplicate(rows, key, ranking)
+    rows = rows.withColumn("merged_in", F.lit(None).cast("int"))
+    if table in store:
+        rivals = possible_matches(store, table, incoming, key).select(*key, *order, "merged_in")
+        rows = rows.unionByName(rivals, allowMissingColumns=True)
+    if shares:
+        rows, key = shares.deal(rows, key), [*key, SHARE]
+
+    # Incoming rows and their stored rival are ranked together, in one shuffle and one sort.
+    ranked = Window.partitionBy(*key).orderBy(*ranking, F.asc_nulls_last("merged_in"))
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    judged = {"_place": F.row_number().over(ranked), "replaces": F.max("merged_in").over(whole)}
+    winners = rows.withColumns(judged).where((F.col("_place") == 1) & F.isnull("merged_in"))
     return winners.select(*incoming.columns, "replaces")
 
 
@@ -92,17 +98,23 @@ def upsert(store: TableStore, table: Table, winners: DataFrame, key: Sequence[st
     ``key`` identifies a row and holds no nulls. Each row keeps in ``merged_in`` the version of the
     store that got it; ``compact`` puts a negative number there.
     """
-    written = store.write(table, winners.withColumn("merged_in", F.lit(store.version + 1)))
+    layout = table.as_grouped if _is_by_day(table) else table
+    written = store.write(layout, winners.withColumn("merged_in", F.lit(store.version + 1)))
     places = [*_periods(table).partition_columns(), F.col("replaces").alias(_VERSION)]
     counts = written.rows.groupBy(*places).count().collect()
     losing = [place for place in counts if place[_VERSION] is not None]
     with store.transaction():
-        if losing:
-            shares = [store.folders(table, **_selection([place], table.partitions)) for place in losing]
+        for some in in_rounds(sorted(losing)):
+            shares = [store.folders(table, **_selection([place], table.partitions)) for place in some]
             folders = [folder for share in shares for folder in share]
-            replaced = written.rows.where(F.isnotnull("replaces")).select(*key)
+            beside = within(written.folders, _selection(some, _periods(table).partitions))
+            labels = ["/".join(str(place[name]) for name in table.partitions) for place in some]
+            beating = store.read_folders(table, beside).where(F.concat_ws("/", *places).isin(labels))
+            replaced, layout = beating.select(*key), table
+            if can_broadcast(some):
+                replaced, layout = F.broadcast(replaced), table.as_grouped
             remaining = store.read_folders(table, folders).join(replaced, list(key), "left_anti")
-            store.replace_folders(table, remaining.select(*written.rows.columns), folders)
+            store.replace_folders(layout, remaining.select(*written.rows.columns), folders)
         store.attach(written)
     changed, updated = (sum(place["count"] for place in some) for some in (counts, losing))
     return Merge(written.rows, changed - updated, updated)
@@ -186,6 +198,10 @@ def falls_on(column: str, dates: Collection[date]) -> Column:
     return F.expr(f"date({column}) IN ({listed})") if dates else F.lit(False)
 
 
+def _is_by_day(table: Table) -> bool:
+    return "day" in table.partitions
+
+
 def _periods(table: Table) -> Table:
     return Table(table.name, {name: value for name, value in table.partitions.items() if name != _VERSION})
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from hailstone.functions.keys import surrogate_key
-from hailstone.incremental import jobs, merging, warehouse
+from hailstone.incremental import jobs, merging, trips, warehouse
 from hailstone.models.catalog import Relations
 from hailstone.models.staging import stage_trips
 from hailstone.models.star import fact_by_day
@@ -117,3 +117,20 @@ def test_the_change_log_compares_whole_rows_only_of_changed_trips(spark, monkeyp
         ("changed", "passenger_count"),
         ("removed", ""),
     ]
+
+
+def test_a_merge_shuffles_its_winners_once_and_the_trips_that_stay_never(spark, store, written):
+    trips.merge_trips(store, raw_trips(spark, spaced({"passenger_count": 2}, {})), RUN)
+    assert trips.merge_trips(store, raw_trips(spark, spaced({}, {}, {})), RUN)[1:] == (1, 1)
+    assert [len(shuffles(frame)) for frame in written(trips.MERGED_TRIPS.name)] == [1, 1, 0]
+    assert rows(store.read(trips.MERGED_TRIPS), "passenger_count") == [1, 1, 1]
+
+
+def test_a_merge_takes_a_flood_of_copies_and_more_losers_than_a_broadcast_holds(spark, store, monkeypatch):
+    monkeypatch.setattr(merging, "MOST_BROADCAST_KEYS", 1)
+    monkeypatch.setattr(days, "ROWS_PER_TASK", 3)
+    times = ["2025-02-01 08:00", "2025-02-01 09:00", "2025-02-02 08:00", "2025-02-02 09:00"]
+    trips.merge_trips(store, raw_trips(spark, [trip(time, passenger_count=2) for time in times]), RUN)
+    better = raw_trips(spark, [trip(time) for time in times[:3]] * 4)
+    assert trips.merge_trips(store, better, RUN)[1:] == (0, 3)
+    assert rows(store.read(trips.MERGED_TRIPS), "passenger_count") == [1, 1, 1, 2]
