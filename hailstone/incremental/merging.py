@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from hailstone.functions.keys import fingerprint
 from hailstone.operators.days import SHARE, DayShares
 from hailstone.operators.duplicates import deduplicate
+from hailstone.operators.frames import all_of
 from hailstone.sources.store import Table, TableStore, days_of, months_of, within
 
-# The keys of a delivery of up to this many rows are broadcast, as hashes of eight bytes each.
+# The keys of up to this many rows of a delivery are broadcast, as hashes of eight bytes each.
 SMALL_DELIVERY_ROWS = 1_000_000
 
 # Up to this many whole keys, such as trip ids, are broadcast at once.
@@ -46,15 +47,23 @@ def merged_table(name: str, **period: str) -> Table:
 def possible_matches(store: TableStore, table: Table, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """Stored rows among which are all that share a key with ``incoming``.
 
-    They are those of the same periods. If the delivery is counted to be small, they are also
-    sifted by its keys where they lie, so that a batch of minutes doesn't shuffle a day.
+    They are those of the same periods. The periods that get the fewest rows are also sifted by
+    the arriving keys where they lie. So neither a batch of minutes nor the few late records of a
+    large delivery make whole days move.
     """
-    sizes = incoming.groupBy(*_periods(table).partition_columns()).count().collect()
-    stored = store.read(table, **_selection(sizes, _periods(table).partitions))
-    if sum(period["count"] for period in sizes) > SMALL_DELIVERY_ROWS:
-        return stored
-    arriving = F.broadcast(incoming.select(fingerprint(*key).alias("_arriving")))
-    return stored.join(arriving, fingerprint(*key) == F.col("_arriving"), "left_semi")
+    periods = _periods(table)
+    counted = incoming.groupBy(*periods.partition_columns()).count().collect()
+    known = {name: store.partition_values(table, name) for name in periods.partitions}
+    sizes = [size for size in counted if all(str(size[name]) in known[name] for name in known)]
+    sizes.sort(key=lambda size: size["count"])
+    few = sum(total <= SMALL_DELIVERY_ROWS for total in accumulate(size["count"] for size in sizes))
+    sparse, dense = (_selection(some, known) for some in (sizes[:few], sizes[few:]))
+    if not few:
+        return store.read(table, **dense)
+    is_sparse = all_of(F.expr(periods.partitions[name]).cast("string").isin(sparse[name]) for name in known)
+    arriving = F.broadcast(incoming.where(is_sparse).select(fingerprint(*key).alias("_arriving")))
+    sifted = store.read(table, **sparse).join(arriving, fingerprint(*key) == F.col("_arriving"), "left_semi")
+    return sifted.unionByName(store.read(table, **dense)) if sizes[few:] else sifted
 
 
 def winning_rows(

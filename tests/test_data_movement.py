@@ -134,3 +134,12 @@ def test_a_merge_takes_a_flood_of_copies_and_more_losers_than_a_broadcast_holds(
     better = raw_trips(spark, [trip(time) for time in times[:3]] * 4)
     assert trips.merge_trips(store, better, RUN)[1:] == (0, 3)
     assert rows(store.read(trips.MERGED_TRIPS), "passenger_count") == [1, 1, 1, 2]
+
+
+def test_a_late_record_in_a_large_delivery_does_not_move_its_whole_day(spark, store, monkeypatch):
+    monkeypatch.setattr(merging, "SMALL_DELIVERY_ROWS", 2)
+    earlier = [trip(f"2025-01-05 0{hour}:00", passenger_count=hour) for hour in (2, 3, 4)]
+    trips.merge_trips(store, raw_trips(spark, [*earlier, trip()]), RUN)
+    delivery = stage_trips(raw_trips(spark, [earlier[1], *spaced({}, {}, {})]))
+    matches = merging.possible_matches(store, trips.MERGED_TRIPS, delivery, TRIP_KEY)
+    assert rows(matches, "passenger_count") == [1, 3]
