@@ -17,6 +17,8 @@ from hailstone.plans.build import publish_layers
 from hailstone.quality import rules, stored
 from hailstone.runtime import materialize
 from hailstone.sources.store import Table
+from hailstone.streaming import marts
+from hailstone.streaming.feeds import Feed
 from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source, zone_frame
 from tests.comparing import assert_same_rows
 
@@ -143,3 +145,11 @@ def test_a_late_record_in_a_large_delivery_does_not_move_its_whole_day(spark, st
     delivery = stage_trips(raw_trips(spark, [earlier[1], *spaced({}, {}, {})]))
     matches = merging.possible_matches(store, trips.MERGED_TRIPS, delivery, TRIP_KEY)
     assert rows(matches, "passenger_count") == [1, 3]
+
+
+def test_a_stream_stores_each_batch_of_the_fact_in_one_shuffle(spark, store, tmp_path, written):
+    feed = Feed(str(tmp_path / "inbox"))
+    raw_trips(spark, [trip(passenger_count=2), trip()]).write.parquet(feed.folder)
+    marts.start_fact(store, feed, zone_frame(spark), RUN).awaitTermination()
+    assert len(shuffles(*written(trips.MERGED_FACT.name))) == 1
+    assert rows(store.read(trips.MERGED_FACT), "passenger_count", "pickup_zone_name") == [(1, "Harbour")]
