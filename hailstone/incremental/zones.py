@@ -15,7 +15,7 @@ from hailstone.models.staging import stage_zones
 from hailstone.models.star import ZONE_ROLES, dim_zones, with_zone
 from hailstone.operators.frames import any_of, fan_out
 from hailstone.runtime import concurrently
-from hailstone.sources.store import Table, TableStore
+from hailstone.sources.store import Table, TableStore, days_of
 
 log = logging.getLogger(__name__)
 
@@ -107,8 +107,9 @@ def _restate_fact(store: TableStore, zones: DataFrame) -> None:
     changing = renamed(fact).where(differs).groupBy("pickup_date")
     days = changing.agg(F.count("*").alias("trips"), F.count_if(delisted).alias("delisted")).collect()
     if dates := [day.pickup_date for day in days]:
-        trips = renamed(read_dates(store, FACT, "pickup_date", dates))
-        replace_dates(store, FACT, "pickup_date", dates, trips.select(*fact.columns))
+        # Trips keep their day, so each task writes back what it has read.
+        trips = store.read_with_unlisted(FACT, day=days_of(dates))
+        replace_dates(store, FACT.as_grouped, "pickup_date", dates, renamed(trips).select(*trips.columns))
     log.info("%s: %d rows restated", FACT.name, sum(day.trips for day in days))
     if orphans := sum(day.delisted for day in days):
         log.warning("%d trips start or end in a zone that is no longer listed", orphans)

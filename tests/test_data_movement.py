@@ -19,7 +19,7 @@ from hailstone.runtime import materialize
 from hailstone.sources.store import Table
 from hailstone.streaming import marts
 from hailstone.streaming.feeds import Feed
-from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source, zone_frame
+from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source, zone_frame, zone_table
 from tests.comparing import assert_same_rows
 
 
@@ -153,3 +153,11 @@ def test_a_stream_stores_each_batch_of_the_fact_in_one_shuffle(spark, store, tmp
     marts.start_fact(store, feed, zone_frame(spark), RUN).awaitTermination()
     assert len(shuffles(*written(trips.MERGED_FACT.name))) == 1
     assert rows(store.read(trips.MERGED_FACT), "passenger_count", "pickup_zone_name") == [(1, "Harbour")]
+
+
+def test_new_zone_names_are_written_without_a_shuffle_and_keep_the_origins(spark, store, tmp_path, written):
+    draft = spark.createDataFrame(zone_table([(1, "North", "Docks", "Core Zone")]))
+    jobs.apply_zone_draft(spark, write_source(tmp_path, [trip(filename="a")]), store.root, draft=draft)
+    assert not shuffles(written(warehouse.FACT.name)[-1])
+    fact = TableStore(spark, store.root).read_with_unlisted(warehouse.FACT)
+    assert rows(fact, "pickup_zone_name", "source_file") == [("Docks", "a")]
