@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from hailstone.functions.money import TOTAL, money_sum, total_or_zero
 from hailstone.functions.numbers import nan_to_null
 from hailstone.models.validation import TIME_FIRST_KEY, TRIP_KEY
+from hailstone.operators.days import DayShares
 from hailstone.operators.duplicates import disagree, duplicate_groups
 from hailstone.operators.frames import any_of, fan_out, group_by_each, names_where, sum_or_zero, union_by_name
 
@@ -135,7 +136,13 @@ def duplicate_trip_groups(staged: DataFrame) -> DataFrame:
 
 
 def check_duplicate_conflicts(staged: DataFrame) -> DataFrame:
-    """The ``duplicate_trip_groups`` whose records disagree."""
+    """The ``duplicate_trip_groups`` whose records disagree.
+
+    One shuffle by trip key serves every grouping, unless a flood of copies must be counted first.
+    """
+    shares = DayShares.of(staged, "pickup_at")
+    if not shares.is_flooded:
+        staged = staged.repartition(shares.tasks, *TIME_FIRST_KEY)
     groups = duplicate_trip_groups(staged)
     return groups.where(any_of(F.col(name) > 1 for name in groups.columns if name.endswith("_variants")))
 

@@ -14,7 +14,7 @@ from hailstone.models.star import fact_by_day
 from hailstone.models.validation import TRIP_KEY, validated_trips
 from hailstone.operators import days
 from hailstone.plans.build import publish_layers
-from hailstone.quality import rules, stored
+from hailstone.quality import checks, rules, stored
 from hailstone.runtime import materialize
 from hailstone.sources.store import Table
 from hailstone.streaming import marts
@@ -161,3 +161,14 @@ def test_new_zone_names_are_written_without_a_shuffle_and_keep_the_origins(spark
     assert not shuffles(written(warehouse.FACT.name)[-1])
     fact = TableStore(spark, store.root).read_with_unlisted(warehouse.FACT)
     assert rows(fact, "pickup_zone_name", "source_file") == [("Docks", "a")]
+
+
+def test_the_search_for_conflicts_shuffles_all_records_once_unless_copies_flood_a_task(spark, monkeypatch):
+    staged = stage_trips(raw_trips(spark, [*spaced({}, {}) * 3, trip(passenger_count=2)]))
+    usual = checks.check_duplicate_conflicts(staged)
+    monkeypatch.setattr(days, "ROWS_PER_TASK", 3)
+    flooded = checks.check_duplicate_conflicts(staged)
+    # The last two shuffles count the variants of the repeated keys alone.
+    assert [len(shuffles(found)[:-2]) for found in (usual, flooded)] == [1, 2]
+    assert "count" in shuffles(flooded)[0]
+    assert rows(usual, "row_count") == rows(flooded, "row_count") == [4]
