@@ -16,7 +16,7 @@ from hailstone.operators import days
 from hailstone.plans.build import publish_layers
 from hailstone.quality import checks, rules, stored
 from hailstone.runtime import materialize
-from hailstone.sources.store import Table
+from hailstone.sources.store import Table, TableStore
 from hailstone.streaming import marts
 from hailstone.streaming.feeds import Feed
 from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source, zone_frame, zone_table
@@ -172,3 +172,12 @@ def test_the_search_for_conflicts_shuffles_all_records_once_unless_copies_flood_
     assert [len(shuffles(found)[:-2]) for found in (usual, flooded)] == [1, 2]
     assert "count" in shuffles(flooded)[0]
     assert rows(usual, "row_count") == rows(flooded, "row_count") == [4]
+
+
+@pytest.mark.parametrize("chosen, expected", [(None, str(16 * 2**20)), ("64m", "64m")])
+def test_scans_take_small_splits_unless_the_session_has_chosen(spark, tmp_path, chosen, expected):
+    session, setting = spark.newSession(), "spark.sql.files.maxPartitionBytes"
+    if chosen:
+        session.conf.set(setting, chosen)
+    TableStore(session, str(tmp_path))
+    assert session.conf.get(setting) == expected
