@@ -181,3 +181,13 @@ def test_scans_take_small_splits_unless_the_session_has_chosen(spark, tmp_path,
         session.conf.set(setting, chosen)
     TableStore(session, str(tmp_path))
     assert session.conf.get(setting) == expected
+
+
+def test_the_tasks_that_restate_dates_follow_the_number_of_trips(
+    spark, store, tmp_path, monkeypatch, written
+):
+    monkeypatch.setattr(days, "ROWS_PER_TASK", 2)
+    source = write_source(tmp_path, [], trips_incoming=trip_table(spaced(*[{}] * 40)))
+    assert rows(jobs.refresh_zone_mart(spark, source, store.root), "trip_count") == [40]
+    tasks = max(20, spark.sparkContext.defaultParallelism)
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(written(warehouse.FACT.name)[-1])
