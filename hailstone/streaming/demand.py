@@ -15,7 +15,8 @@ from hailstone.functions.money import money_sum
 from hailstone.incremental.merging import distinct_dates, possible_matches, read_dates, replace_dates
 from hailstone.models.marts import trips_and_revenue
 from hailstone.models.staging import stage_trips
-from hailstone.models.validation import TRIP_KEY, validate_trips
+from hailstone.models.validation import TIME_FIRST_KEY, TRIP_KEY, validate_trips
+from hailstone.operators.days import SHARE, DayShares
 from hailstone.operators.intervals import merge_spans
 from hailstone.runtime import materialize
 from hailstone.settings import Settings
@@ -119,11 +120,18 @@ def _valid_keys(store: TableStore, feed: Feed, settings: Settings) -> DataFrame:
 
 
 def _first_seen(store: TableStore, seen: Table, keys: DataFrame) -> DataFrame:
-    """Record the trips that the job hasn't seen before, and return them."""
-    new = keys.distinct()
+    """Record the trips that the job hasn't seen before, and return them.
+
+    One shuffle by day drops the copies, drops the known trips, and lays out the rest for writing.
+    """
+    arriving = keys.select("trip.*", F.lit(False).alias("is_known"))
+    shares = DayShares.of(arriving, "pickup_at")
+    trips = arriving.distinct() if shares.is_flooded else arriving
     if seen in store:
-        new = new.join(possible_matches(store, seen, keys, ["trip"]), "trip", "left_anti")
-    return store.append(seen, new).select("trip.*")
+        trips = trips.union(possible_matches(store, seen, keys, ["trip"]).select("trip.*", F.lit(True)))
+    by_trip = shares.deal(trips, TIME_FIRST_KEY).groupBy(*TIME_FIRST_KEY, SHARE)
+    new = by_trip.agg(F.bool_or("is_known").alias("is_known")).where(~F.col("is_known"))
+    return store.append(seen.as_grouped, new.select(F.struct(*TRIP_KEY).alias("trip"))).select("trip.*")
 
 
 def _add_up_windows(parts: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from hailstone.plans.build import publish_layers
 from hailstone.quality import checks, rules, stored
 from hailstone.runtime import materialize
 from hailstone.sources.store import Table, TableStore
-from hailstone.streaming import marts
+from hailstone.streaming import demand, marts
 from hailstone.streaming.feeds import Feed
 from tests.builders import RUN, raw_trips, rows, spaced, trip, trip_table, write_source, zone_frame, zone_table
 from tests.comparing import assert_same_rows
@@ -191,3 +191,12 @@ def test_the_tasks_that_restate_dates_follow_the_number_of_trips(
     assert rows(jobs.refresh_zone_mart(spark, source, store.root), "trip_count") == [40]
     tasks = max(20, spark.sparkContext.defaultParallelism)
     assert f", {tasks}), REPARTITION_BY_NUM" in plan_of(written(warehouse.FACT.name)[-1])
+
+
+def test_a_stream_finds_its_new_trips_in_one_shuffle(spark, store, tmp_path, written):
+    feed, unnamed = Feed(str(tmp_path / "inbox")), trip(vendorid=None)
+    for batch in ([unnamed, unnamed], [unnamed, trip("2025-02-01 10:05")]):
+        raw_trips(spark, batch).write.parquet(feed.folder, mode="append")
+        demand.start_busy_spells(store, feed, RUN).awaitTermination()
+    assert rows(store.read(demand.BUSY_SPELLS), "trip_count") == [2]
+    assert [len(shuffles(frame)) for frame in written("streaming/trips_seen")] == [1, 1]
