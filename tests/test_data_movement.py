@@ -16,6 +16,7 @@ from hailstone.operators import days
 from hailstone.plans.build import publish_layers
 from hailstone.quality import checks, rules, stored
 from hailstone.runtime import materialize
+from hailstone.sources.filesystem import FileSystem
 from hailstone.sources.store import Table, TableStore
 from hailstone.streaming import demand, marts
 from hailstone.streaming.feeds import Feed
@@ -200,3 +201,13 @@ def test_a_stream_finds_its_new_trips_in_one_shuffle(spark, store, tmp_path, wri
         demand.start_busy_spells(store, feed, RUN).awaitTermination()
     assert rows(store.read(demand.BUSY_SPELLS), "trip_count") == [2]
     assert [len(shuffles(frame)) for frame in written("streaming/trips_seen")] == [1, 1]
+
+
+def test_the_partitions_of_the_de_duplication_follow_the_size_of_the_trips(spark, tmp_path, monkeypatch):
+    session, source = spark.newSession(), write_source(tmp_path, spaced({}, {}) * 2)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    size = FileSystem(session, source).size(f"{source}/yellow_trips.parquet")
+    monkeypatch.setattr("hailstone.runtime.TASK_INPUT_BYTES", size // 5 + 1)
+    survivors = Relations.over(session, source)["validated_trips"]
+    assert ", 5), ENSURE_REQUIREMENTS" in plan_of(survivors)
+    assert survivors.count() == 2
