@@ -203,11 +203,14 @@ def test_a_stream_finds_its_new_trips_in_one_shuffle(spark, store, tmp_path, wri
     assert [len(shuffles(frame)) for frame in written("streaming/trips_seen")] == [1, 1]
 
 
-def test_the_partitions_of_the_de_duplication_follow_the_size_of_the_trips(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("view", ["validated_trips", "enriched_trips"])
+def test_the_partitions_of_the_de_duplication_follow_the_size_of_the_trips(
+    spark, tmp_path, monkeypatch, view
+):
     session, source = spark.newSession(), write_source(tmp_path, spaced({}, {}) * 2)
     session.conf.set("spark.sql.shuffle.partitions", 2)
     size = FileSystem(session, source).size(f"{source}/yellow_trips.parquet")
     monkeypatch.setattr("hailstone.runtime.TASK_INPUT_BYTES", size // 5 + 1)
-    survivors = Relations.over(session, source)["validated_trips"]
+    survivors = Relations.over(session, source)[view]
     assert ", 5), ENSURE_REQUIREMENTS" in plan_of(survivors)
     assert survivors.count() == 2
