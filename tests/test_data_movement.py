@@ -214,3 +214,11 @@ def test_the_partitions_of_the_de_duplication_follow_the_size_of_the_trips(
     survivors = Relations.over(session, source)[view]
     assert ", 5), ENSURE_REQUIREMENTS" in plan_of(survivors)
     assert survivors.count() == 2
+
+
+def test_the_validated_trips_are_scanned_in_bounded_splits(spark, tmp_path, monkeypatch):
+    session, source = spark.newSession(), write_source(tmp_path, spaced({}, {}))
+    monkeypatch.setattr("hailstone.runtime.TASK_INPUT_BYTES", 2000)
+    run = Relations.over(session, source)
+    assert run["stage_trips"].rdd.getNumPartitions() > 1
+    assert run["validated_trips"].count() == 2
