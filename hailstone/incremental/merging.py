@@ -6,7 +6,7 @@ merge's share of that period again, and a stream of small batches doesn't rewrit
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date
 from itertools import accumulate
 from typing import NamedTuple
@@ -44,26 +44,37 @@ def merged_table(name: str, **period: str) -> Table:
     return Table(name, {**period, _VERSION: "merged_in"}, compact=True)
 
 
-def possible_matches(store: TableStore, table: Table, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+def possible_matches(
+    store: TableStore, table: Table, incoming: DataFrame, key: Sequence[str], time: str | None = None
+) -> DataFrame:
     """Stored rows among which are all that share a key with ``incoming``.
 
-    They are those of the same periods. The periods that get the fewest rows are also sifted by
-    the arriving keys where they lie. So neither a batch of minutes nor the few late records of a
-    large delivery make whole days move.
+    They are those of the same periods or, given the key's ``time`` column, of the same hours. The
+    ones that get the fewest rows are also sifted by the arriving keys where they lie. So neither a
+    batch that holds part of a day nor the few late records of a large delivery make whole days move.
     """
     periods = _periods(table)
-    counted = incoming.groupBy(*periods.partition_columns()).count().collect()
+    parts = [F.expr(value) for value in periods.partitions.values()]
+    slot = F.concat_ws("/", *parts, F.hour(time) if time else F.lit(0))
+    counted = incoming.groupBy(*periods.partition_columns(), slot.alias("_slot")).count().collect()
     known = {name: store.partition_values(table, name) for name in periods.partitions}
     sizes = [size for size in counted if all(str(size[name]) in known[name] for name in known)]
     sizes.sort(key=lambda size: size["count"])
     few = sum(total <= SMALL_DELIVERY_ROWS for total in accumulate(size["count"] for size in sizes))
-    sparse, dense = (_selection(some, known) for some in (sizes[:few], sizes[few:]))
-    if not few:
-        return store.read(table, **dense)
-    is_sparse = all_of(F.expr(periods.partitions[name]).cast("string").isin(sparse[name]) for name in known)
-    arriving = F.broadcast(incoming.where(is_sparse).select(fingerprint(*key).alias("_arriving")))
-    sifted = store.read(table, **sparse).join(arriving, fingerprint(*key) == F.col("_arriving"), "left_semi")
-    return sifted.unionByName(store.read(table, **dense)) if sizes[few:] else sifted
+    sparse, dense = sizes[:few], sizes[few:]
+
+    def rows_of(frame: DataFrame, some: Sequence[Row]) -> DataFrame:
+        # As one SQL text, thousands of values take a single call into the JVM.
+        listed = ", ".join(f"'{size['_slot']}'" for size in some)
+        return frame.withColumn("_slot", slot).where(f"_slot IN ({listed or 'NULL'})").drop("_slot")
+
+    whole = rows_of(store.read(table, **_selection(dense, known)), dense)
+    if not sparse:
+        return whole
+    arriving = F.broadcast(rows_of(incoming, sparse).select(fingerprint(*key).alias("_arriving")))
+    stored = store.read(table, **_selection(sparse, known))
+    sifted = stored.join(arriving, fingerprint(*key) == F.col("_arriving"), "left_semi")
+    return sifted.unionByName(whole) if dense else sifted
 
 
 def winning_rows(
@@ -73,6 +84,7 @@ def winning_rows(
     key: Sequence[str],
     order: Sequence[str],
     greatest_wins: bool = False,
+    stand_ins: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """The best incoming row of each key, if the key is new or the row beats the stored one.
 
@@ -80,6 +92,9 @@ def winning_rows(
     tie the stored row stays. The first key column must decide the row's period and never be null;
     in the others null equals null. Adds ``replaces``: the beaten row's ``merged_in``, if any.
     If the table is stored by day, the winners come grouped that way.
+
+    ``stand_ins`` are smaller values that rank like the columns of their names. They are shuffled
+    and returned in the place of those columns.
     """
     direction = F.desc_nulls_first if greatest_wins else F.asc_nulls_last
     ranking, rows = [direction(name) for name in order], incoming
@@ -88,8 +103,10 @@ def winning_rows(
         rows = deduplicate(rows, key, ranking)
     rows = rows.withColumn("merged_in", F.lit(None).cast("int"))
     if table in store:
-        rivals = possible_matches(store, table, incoming, key).select(*key, *order, "merged_in")
-        rows = rows.unionByName(rivals, allowMissingColumns=True)
+        rivals = possible_matches(store, table, incoming, key, key[0] if shares else None)
+        rows = rows.unionByName(rivals.select(*key, *order, "merged_in"), allowMissingColumns=True)
+    if stand_ins:
+        rows = rows.withColumns(dict(stand_ins))
     if shares:
         rows, key = shares.deal(rows, key), [*key, SHARE]
 

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 from hailstone.incremental.merging import Merge, merged_table, upsert, winning_rows
 from hailstone.models.staging import stage_trips
 from hailstone.models.star import enrich_with_zones
-from hailstone.models.validation import TIME_FIRST_KEY, TOTAL_ORDER, trip_id, validate_trips
+from hailstone.models.validation import (
+    TIME_FIRST_KEY,
+    TOTAL_ORDER,
+    labels_as_ranks,
+    ranks_as_labels,
+    trip_id,
+    validate_trips,
+)
 from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore, day_of
 
@@ -33,4 +40,5 @@ def merge_into_fact(store: TableStore, raw: DataFrame, zones: DataFrame, setting
 
 def _winners(store: TableStore, table: Table, raw: DataFrame, settings: Settings) -> DataFrame:
     valid = validate_trips(stage_trips(raw), settings)
-    return winning_rows(store, table, valid, TIME_FIRST_KEY, TOTAL_ORDER).select(trip_id(), "*")
+    winners = winning_rows(store, table, valid, TIME_FIRST_KEY, TOTAL_ORDER, stand_ins=labels_as_ranks())
+    return winners.withColumns(ranks_as_labels()).select(trip_id(), "*")

@@ -222,3 +222,28 @@ def test_the_validated_trips_are_scanned_in_bounded_splits(spark, tmp_path, monk
     run = Relations.over(session, source)
     assert run["stage_trips"].rdd.getNumPartitions() > 1
     assert run["validated_trips"].count() == 2
+
+
+def test_a_stream_moves_only_the_stored_hours_that_its_batch_fills(
+    spark, store, tmp_path, monkeypatch, written
+):
+    monkeypatch.setattr(merging, "SMALL_DELIVERY_ROWS", 1)
+    moved, find = [], merging.possible_matches
+    monkeypatch.setattr(merging, "possible_matches", lambda *given: moved.append(find(*given)) or moved[-1])
+    feed, times = Feed(str(tmp_path / "inbox")), ["07:00", "08:00", "08:30", "10:00"]
+    morning = [trip(f"2025-02-01 {time}", passenger_count=count) for count, time in enumerate(times, 2)]
+    for batch in (morning, [trip("2025-02-01 08:00"), *spaced({}, {}, {})]):
+        raw_trips(spark, batch).write.parquet(feed.folder, mode="append")
+        marts.start_fact(store, feed, zone_frame(spark), RUN).awaitTermination()
+    assert rows(*moved, "passenger_count") == [3, 5]
+    assert rows(store.read(trips.MERGED_FACT), "passenger_count") == [1, 1, 1, 1, 2, 4]
+    assert "Curb Mobility" in plan_of(written(trips.MERGED_FACT.name)[1]).partition(") Exchange")[2]
+
+
+def test_labels_break_ties_between_stored_and_arriving_trips(spark, store):
+    # Fractional payment codes that round to the ids 1 and 6.
+    for codes, updated in [((1.2, 6.0), 0), ((1.0, 6.2), 2), ((1.2, 6.0), 0)]:
+        raw = raw_trips(spark, spaced(*({"extra": code} for code in codes)))
+        raw = raw.withColumns({"payment_type": F.col("extra"), "extra": F.lit(0.0)})
+        assert trips.merge_trips(store, raw, RUN).updated == updated
+    assert rows(store.read(trips.MERGED_TRIPS), "payment_type_description") == ["Credit card", "Unknown"]
