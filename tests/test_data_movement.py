@@ -247,3 +247,19 @@ def test_labels_break_ties_between_stored_and_arriving_trips(spark, store):
         raw = raw.withColumns({"payment_type": F.col("extra"), "extra": F.lit(0.0)})
         assert trips.merge_trips(store, raw, RUN).updated == updated
     assert rows(store.read(trips.MERGED_TRIPS), "payment_type_description") == ["Credit card", "Unknown"]
+
+
+def test_no_task_of_the_fact_gets_several_full_days(spark, monkeypatch):
+    monkeypatch.setattr(days, "ROWS_PER_TASK", 4)
+    full = [trip(f"2025-02-{day:02d} 0{hour}:00") for day in range(1, 25) for hour in range(4)]
+    quiet = [trip(f"2025-03-{day:02d}") for day in range(1, 9)]
+    fact = fact_by_day(stage_trips(raw_trips(spark, full + quiet)), zone_frame(spark), RUN)
+    loads = rows(fact.groupBy(F.spark_partition_id()).count(), "count")
+    assert (sum(loads), max(loads)) == (104, 4)
+
+
+def test_dealing_keeps_rows_without_a_time_and_of_days_that_were_not_counted(spark):
+    staged = stage_trips(raw_trips(spark, [trip(), trip(tpep_pickup_datetime=None), trip("2025-03-01")] * 2))
+    shares = days.DayShares.of(staged.where("pickup_at IS NULL OR month(pickup_at) = 2"), "pickup_at")
+    dealt = shares.deal(staged, ["pickup_at"])
+    assert rows(dealt.groupBy("pickup_at", F.spark_partition_id()).count(), "count") == [2, 2, 2]
