@@ -263,3 +263,22 @@ def test_dealing_keeps_rows_without_a_time_and_of_days_that_were_not_counted(spa
     shares = days.DayShares.of(staged.where("pickup_at IS NULL OR month(pickup_at) = 2"), "pickup_at")
     dealt = shares.deal(staged, ["pickup_at"])
     assert rows(dealt.groupBy("pickup_at", F.spark_partition_id()).count(), "count") == [2, 2, 2]
+
+
+def stored_view(spark, store: TableStore, folder, monkeypatch, view: str) -> DataFrame:
+    """A view over loaded raw trips that are five tasks' input, in a session with two shuffle partitions."""
+    publish_layers(Relations.over(spark, write_source(folder, [])), store, ["zone_lookup"])
+    with store.transaction():
+        store.replace(warehouse.RAW_FILES, raw_trips(spark, [trip(), trip("2025-03-01")] * 2))
+        store.notes["loaded"] = ["yellow_trips"]
+    size = sum(map(store.folder_size, store.folders(warehouse.RAW_FILES)))
+    monkeypatch.setattr("hailstone.runtime.TASK_INPUT_BYTES", size // 5 + 1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    return Relations.over(session, store.root)[view]
+
+
+def test_the_partitions_of_the_enriched_trips_follow_a_warehouse_too(spark, store, tmp_path, monkeypatch):
+    enriched = stored_view(spark, store, tmp_path, monkeypatch, "enriched_trips")
+    assert ", 5), ENSURE_REQUIREMENTS" in plan_of(enriched)
+    assert rows(enriched, "pickup_zone_name") == ["Harbour", "Harbour"]
