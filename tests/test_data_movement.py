@@ -282,3 +282,9 @@ def test_the_partitions_of_the_enriched_trips_follow_a_warehouse_too(spark, stor
     enriched = stored_view(spark, store, tmp_path, monkeypatch, "enriched_trips")
     assert ", 5), ENSURE_REQUIREMENTS" in plan_of(enriched)
     assert rows(enriched, "pickup_zone_name") == ["Harbour", "Harbour"]
+
+
+def test_the_partitions_of_the_validated_trips_follow_a_warehouse_too(spark, store, tmp_path, monkeypatch):
+    validated = stored_view(spark, store, tmp_path, monkeypatch, "validated_trips")
+    assert ", 5), ENSURE_REQUIREMENTS" in plan_of(validated)
+    assert validated.count() == 2
