@@ -5,6 +5,7 @@ table is read back once it is written, so the aggregate marts come from the stor
 sees every published relation as ``<layer>__<name>``.
 """
 
+from collections import ChainMap
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hailstone.models.catalog import MODELS, Model, Relations
+from hailstone.models.star import ENRICHMENT_INPUTS, enrich_with_zones
 from hailstone.operators.frames import sum_or_zero, union_by_name
 from hailstone.quality import runs
 from hailstone.quality.rules import ERROR, Rule
 from hailstone.quality.suite import DATA_TESTS
-from hailstone.runtime import concurrently, small_frame
+from hailstone.runtime import concurrently, materialize, scratch_scope, small_frame
 from hailstone.settings import Settings
 from hailstone.sources.store import Table, TableStore
 
@@ -50,6 +52,7 @@ def publish_layers(run: Relations, store: TableStore, names: Collection[str] = t
             _publish(run, store, [model for model in level if model.name in names])
 
 
+@scratch_scope()
 def publish_tested_layers(
     run: Relations, store: TableStore, tests: Sequence[Rule] = DATA_TESTS
 ) -> GatedBuild:
@@ -60,6 +63,7 @@ def publish_tested_layers(
     """
     runs.require_declared_columns(run, tests)
     tests_of, statuses, results, outcomes = runs.by_relation(tests), {}, [], []
+    examined = ChainMap({}, run)
     for level in _levels():
         ready = []
         for model in level:
@@ -69,7 +73,9 @@ def publish_tested_layers(
             else:
                 ready.append(model)
         _publish(run, store, ready)
-        actions = [partial(runs.examine, run, model.name, tests_of[model.name]) for model in ready]
+        if MODELS["validated_trips"] in ready:
+            examined.update(_trip_views(run, tests))
+        actions = [partial(runs.examine, examined, model.name, tests_of[model.name]) for model in ready]
         for model, (row_count, own) in zip(ready, concurrently(run.spark, actions)):
             statuses[model.name] = runs.verdict(own)
             failed = sum(outcome.failures > 0 for outcome in own)
@@ -140,6 +146,18 @@ def _levels() -> Iterator[list[Model]]:
             del waiting[model.name]
 
 
+def _trip_views(run: Relations, tests: Sequence[Rule]) -> dict[str, DataFrame]:
+    """The validated and the enriched trips with the columns that ``tests`` read, de-duplicated once.
+
+    On the views themselves, every count and every test would repeat the de-duplication.
+    """
+    views, validated = ("validated_trips", "enriched_trips"), run["validated_trips"]
+    read = {column for rule in tests for relation, column in rule.reads() if relation in views}
+    wanted = [name for name in validated.columns if name in read or name in ENRICHMENT_INPUTS]
+    trips = materialize(validated.select(*wanted))
+    return dict(zip(views, (trips, enrich_with_zones(trips, run["stage_zones"]))))
+
+
 def _publish(run: Relations, store: TableStore, models: Sequence[Model]) -> None:
     if tables := [model for model in models if not model.is_view]:
         with store.transaction():

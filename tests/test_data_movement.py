@@ -13,8 +13,8 @@ from hailstone.models.staging import stage_trips
 from hailstone.models.star import fact_by_day
 from hailstone.models.validation import TRIP_KEY, validated_trips
 from hailstone.operators import days
-from hailstone.plans.build import publish_layers
-from hailstone.quality import checks, rules, stored
+from hailstone.plans.build import publish_layers, publish_tested_layers
+from hailstone.quality import checks, rules, runs, stored
 from hailstone.runtime import materialize
 from hailstone.sources.filesystem import FileSystem
 from hailstone.sources.store import Table, TableStore
@@ -288,3 +288,28 @@ def test_the_partitions_of_the_validated_trips_follow_a_warehouse_too(spark, sto
     validated = stored_view(spark, store, tmp_path, monkeypatch, "validated_trips")
     assert ", 5), ENSURE_REQUIREMENTS" in plan_of(validated)
     assert validated.count() == 2
+
+
+def test_a_gated_build_de_duplicates_once_for_all_tests_of_its_views(spark, store, tmp_path, monkeypatch):
+    examined, examine = {}, runs.examine
+
+    def record(relations, name, own):
+        examined[name] = plan_of(relations[name])
+        return examine(relations, name, own)
+
+    monkeypatch.setattr(runs, "examine", record)
+    source = write_source(tmp_path, spaced({}, {"passenger_count": None}, {"pulocationid": 99}) * 2)
+    tests = [
+        rules.Unique("validated_trips", "trip_id"),
+        rules.NotNull("enriched_trips", "passenger_count"),
+        rules.NotNull("enriched_trips", "pickup_zone_name"),
+        rules.NotNull("enriched_trips", "tip_percentage"),
+    ]
+    build = publish_tested_layers(Relations.over(spark, source), store, tests)
+    assert "Window" not in examined["validated_trips"] + examined["enriched_trips"]
+    assert rows(build.results.where("tests_run > 0"), "relation_name", "row_count", "tests_failed") == [
+        ("enriched_trips", 3, 2),
+        ("validated_trips", 3, 0),
+    ]
+    assert build.statuses["fct_trips"] == "skipped"
+    assert_same_rows(build.rows("validated_trips"), Relations.over(spark, source)["validated_trips"])
