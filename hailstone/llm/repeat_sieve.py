@@ -126,17 +126,26 @@ def _blocks(stretches: DataFrame, block_bytes: int) -> DataFrame:
     """Consecutive stretches gathered into numbered blocks, which must be stored before they are used."""
 
     def gather(batches: Batches) -> Batches:
-        for batch in batches:
-            for rows in text_slices(batch["text"], block_bytes):
-                parts = batch["text"][rows].to_pylist()
-                lengths = np.array([len(part) for part in parts])
-                lists = {"doc_ids": batch["doc_id"][rows], "starts": batch["start"][rows], "lengths": lengths}
-                content = {"data": [b"".join(parts)], "n_bytes": [lengths.sum()]}
-                yield pa.record_batch(content | {name: one_list(values) for name, values in lists.items()})
+        for batch in _refilled(batches, block_bytes):
+            parts = batch["text"].to_pylist()
+            lengths = np.array([len(part) for part in parts])
+            lists = {"doc_ids": batch["doc_id"], "starts": batch["start"], "lengths": lengths}
+            content = {"data": [b"".join(parts)], "n_bytes": [lengths.sum()]}
+            yield pa.record_batch(content | {name: one_list(values) for name, values in lists.items()})
 
     return map_batches(stretches, gather, BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
 
 
+def _refilled(batches: Batches, text_bytes: int) -> Batches:
+    """The same rows in batches that are filled up to ``text_bytes``, wherever the given ones end."""
+    parts = []
+    for batch in batches:
+        rows = pa.concat_batches([*parts[-1:], batch])
+        parts = [rows[part] for part in text_slices(rows["text"], text_bytes)]
+        yield from parts[:-1]
+    yield from parts[-1:]
+
+
 def _sieve(blocks: DataFrame, marks_of: Callable[[Block], Marks]) -> DataFrame:
     """Add to each block its keys that have ``passed``: in several documents, with diverse predecessors.
 

@@ -4,11 +4,15 @@ import hashlib
 import random
 from collections import defaultdict
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from hailstone.llm import jobs
+from hailstone.llm import jobs, repeat_sieve
 from hailstone.llm.interval_tree import lcp_intervals
 from hailstone.llm.repeats import find_repeats, remove_repeats
+from hailstone.llm.tasks import map_batches, stored_step
 from tests.builders import rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose, table_rows, with_clashing_columns
@@ -82,6 +86,37 @@ def test_a_corpus_without_repeats_loses_nothing(spark, texts):
     assert repeats.groups().isEmpty()
 
 
+def test_large_rows_pass_through_files_and_python_a_few_at_a_time(spark):
+    def noise(batches):
+        for number in range(24):
+            yield pa.record_batch({"data": [random.Random(number).randbytes(2**20)]})
+
+    def count(batches):
+        for batch in batches:
+            yield pa.record_batch({"n_rows": [batch.num_rows]})
+
+    session = spark.newSession()
+    session.conf.set("parquet.block.size", 2**28)
+    settings = session.conf.getAll
+    large = stored_step(session, lambda: map_batches(session.range(0, 1, 1, 1), noise, "data binary"))
+    batches = stored_step(session, lambda: map_batches(large.coalesce(1), count, "n_rows long"))
+    sizes = rows(batches, "n_rows")
+    assert sum(sizes) == 24 and max(sizes) <= 2
+    (file,) = map(pq.read_metadata, large.inputFiles())
+    assert max(file.row_group(number).num_rows for number in range(file.num_row_groups)) <= 4
+    assert session.conf.getAll == settings
+
+
+def test_blocks_are_filled_wherever_batches_end(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    text = F.format_string("%010d", "id").cast("binary")
+    stretches = session.range(0, 23, 1, 1).select("id", "id", text).toDF("doc_id", "start", "text")
+    members = [list(range(23))[first : first + 5] for first in range(0, 23, 5)]
+    expected = [(ids, ids, b"".join(b"%010d" % each for each in ids)) for ids in members]
+    assert rows(repeat_sieve._blocks(stretches, 50), "doc_ids", "starts", "data") == expected
+
+
 def test_the_job_on_a_whole_table(spark, small):
     texts = {row["doc_id"]: row["text"] for row in table_rows(small)}
     assert rows(jobs.repeated_passages(spark, small)) == [
