@@ -290,6 +290,28 @@ def test_the_partitions_of_the_validated_trips_follow_a_warehouse_too(spark, sto
     assert validated.count() == 2
 
 
+@pytest.mark.parametrize("loaded", [False, True])
+def test_the_scan_of_the_trips_follows_their_size_even_if_large_splits_are_allowed(
+    spark, store, tmp_path, monkeypatch, loaded
+):
+    if loaded:
+        stored_view(spark, store, tmp_path, monkeypatch, "validated_trips")
+        source, size = store.root, sum(map(store.folder_size, store.folders(warehouse.RAW_FILES)))
+    else:
+        source = write_source(tmp_path, spaced({}, {}) * 2)
+        size = FileSystem(spark, source).size(f"{source}/yellow_trips.parquet")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    session.conf.set("spark.sql.files.openCostInBytes", 1)
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 2)
+    for tasks in (5, 20):
+        monkeypatch.setattr("hailstone.runtime.TASK_INPUT_BYTES", size // tasks + 1)
+        run = Relations.over(session, source)
+        assert run["stage_trips"].rdd.getNumPartitions() >= tasks
+        assert run["validated_trips"].count() == 2
+    assert session.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
 def test_a_gated_build_de_duplicates_once_for_all_tests_of_its_views(spark, store, tmp_path, monkeypatch):
     examined, examine = {}, runs.examine
 
